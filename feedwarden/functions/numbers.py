@@ -6,8 +6,6 @@ from collections.abc import Mapping
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwarden.functions.text import strip
-
 # Spark's own cast also accepts '12d', hexadecimal floats, 'NaN' and 'Infinity'.
 _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
 
@@ -22,9 +20,9 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(number) < math.inf, number)
 
 
-def parse_number(text: Column | str) -> Column:
-    """The finite double that `text` spells in ASCII digits, or null."""
-    return finite(F.regexp_substr(strip(text), F.lit(_DECIMAL_NUMBER)).try_cast("double"))
+def parse_number(text: Column) -> Column:
+    """The finite double that stripped `text` spells in ASCII digits, or null."""
+    return F.when(text.rlike(_DECIMAL_NUMBER), finite(text.try_cast("double")))
 
 
 def ratio(amount: Column, base: Column) -> Column:

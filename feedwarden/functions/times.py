@@ -5,25 +5,29 @@ from datetime import datetime, timezone
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedwarden.functions.text import strip
-
 _ISO_TIME = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T][0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
 
 # The whole years that nanosecond timestamps can hold, so that any consumer can load the output.
 FIRST_YEAR, LAST_YEAR = 1678, 2261
 
+_EPOCH = datetime(1970, 1, 1)
+
 STAMP_FORMAT = "%Y%m%dT%H%M%SZ"
 
 
-def parse_time(text: Column | str) -> Column:
-    """`yyyy-MM-dd` with an optional `HH:mm:ss`; null for other formats and impossible times."""
-    time = F.regexp_substr(strip(text), F.lit(_ISO_TIME)).try_cast("timestamp_ntz")
-    return F.when(F.year(time).between(FIRST_YEAR, LAST_YEAR), time)
+def parse_time(text: Column) -> Column:
+    """Stripped `yyyy-MM-dd` with an optional `HH:mm:ss`; null for anything else or impossible."""
+    in_range = (text >= str(FIRST_YEAR)) & (text < str(LAST_YEAR + 1))
+    return F.when(in_range & text.rlike(_ISO_TIME), text.try_cast("timestamp_ntz"))
+
+
+def _exact_seconds(start: Column, end: Column) -> Column:
+    return (end - start).cast("interval second").cast("decimal(20,6)")
 
 
 def seconds_between(start: Column, end: Column) -> Column:
     """`end - start` in fractional seconds, unaffected by daylight saving."""
-    return (end - start).cast("interval second").cast("decimal(20,6)").cast("double")
+    return _exact_seconds(start, end).cast("double")
 
 
 def _interval(seconds: float) -> Column:
@@ -40,9 +44,14 @@ def time_literal(time: datetime) -> Column:
     return F.lit(time.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")
 
 
+def epoch_micros(time: Column) -> Column:
+    """Microseconds on the wall clock since the start of 1970."""
+    return (_exact_seconds(time_literal(_EPOCH), time) * 1_000_000).cast("long")
+
+
 def from_epoch_micros(micros: Column) -> Column:
     """The UTC wall clock at `micros` since 1970."""
-    return time_literal(datetime(1970, 1, 1)) + _interval(0.000001) * micros
+    return time_literal(_EPOCH) + _interval(0.000001) * micros
 
 
 def from_epoch_nanos(nanos: Column) -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from feedwarden.errors import MissingColumnsError
 from feedwarden.functions.csv import escape_formula
 from feedwarden.functions.numbers import nan_to_null
+from feedwarden.functions.text import strip
 
 
 def quoted(name: str) -> str:
@@ -34,6 +35,11 @@ def nans_to_nulls(frame: DataFrame) -> DataFrame:
     return frame.withColumns({name: nan_to_null(quoted(name)) for name in floats})
 
 
+def strip_columns(frame: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Strip the columns in a step of its own, which the parsers after it then do not repeat."""
+    return frame.withColumns({name: strip(quoted(name)) for name in columns})
+
+
 def escape_formulas(frame: DataFrame, columns: Collection[str]) -> DataFrame:
     """Make the text among `columns` safe to open in a spreadsheet. Numbers stay as they are."""
     texts = [name for name in text_columns(frame) if name in columns]

@@ -11,40 +11,73 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.functions.times import plus_seconds
+from feedwarden.functions.times import epoch_micros
 from feedwarden.operators.groups import join_groups, keep_first
-from feedwarden.operators.running import by_time, largest, over_earlier, over_later, smallest
-from feedwarden.scratch import materialize, materialize_counting
+from feedwarden.scratch import materialize
 
+_WAITS_PER_SLICE = 100
 
-def _successors(instants: DataFrame, time: str, seconds: float) -> DataFrame:
-    """Add `_next`: the burst's first instant at least `seconds` later, if there is one."""
-    at = F.col(time)
-    probes = instants.select("_burst", time, plus_seconds(at, seconds).alias("_at"))
-    targets = instants.select("_burst", at.alias("_at"), at.alias("_target"))
-    timeline = probes.unionByName(targets, allowMissingColumns=True)
-    # A probe has a null target, so it sorts before a target at the same instant and finds it.
-    order = by_time("_at", "_target")
-    found = over_later(timeline, ["_burst"], order, _next=smallest(F.col("_target")))
-    return found.where("_target IS NULL").select("_burst", time, "_next")
 
+def _link(instants: DataFrame, wait: int) -> DataFrame:
+    """What would follow if each instant (`version`, `at`, `events`) were accepted.
 
-def _accepted_instants(instants: DataFrame, time: str, seconds: float) -> DataFrame:
-    """The instants that are reached from the start of their burst, hop by hop."""
-    unfinished = F.expr("_accepted AND _next IS NOT NULL")
-    nodes = _successors(instants, time, seconds).withColumn(
-        "_accepted", F.col(time) == F.col("_burst.start")
+    `covered` counts the events in its waiting time and `next` is the first instant after that.
+    `accepted` is true if silence precedes it. All this lies within two waits of the instant, so a
+    group is cut into slices of time that also get a copy of their neighbours' edges.
+    """
+    span = wait * _WAITS_PER_SLICE
+
+    def slice_of(moment: str) -> str:
+        return f"({moment}) - pmod({moment}, {span})"
+
+    reach = f"array_distinct(array({slice_of(f'at - {2 * wait}')}, {slice_of(f'at + {wait}')}))"
+    marks = (
+        instants.selectExpr("*", f"explode({reach}) AS slice")
+        .selectExpr(
+            "* EXCEPT (events)",
+            f"slice = {slice_of('at')} AS is_own",
+            f"stack(2, at, events, at + {wait}, 0L) AS (moment, events)",
+        )
+        .where("is_own OR events > 0")
     )
-    while True:
-        nodes, hops_left = materialize_counting(nodes, unfinished)
-        if not hops_left:
-            return nodes.where("_accepted").select("_burst", time)
-        reached = nodes.where(unfinished).selectExpr("_burst", f"_next AS {time}", "true AS _hit")
-        onward = nodes.selectExpr("_burst", f"{time} AS _next", "_next AS _after_next")
-        nodes = join_groups(nodes, reached, ["_burst", time], "left")
-        nodes = join_groups(nodes, onward, ["_burst", "_next"], "left").selectExpr(
-            "_burst", time, "_after_next AS _next", "_accepted OR _hit IS NOT NULL AS _accepted"
+    # The end of a wait is marked as a moment without events, which sorts before any others there.
+    window = "OVER (PARTITION BY version, slice ORDER BY moment {0}, events {0} ROWS {1})"
+    before = window.format("ASC", "BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING")
+    from_here = window.format("DESC", "UNBOUNDED PRECEDING")
+    links = (
+        "any_value(event, true) AS event",
+        "max(remaining) - min(remaining) AS covered",
+        f"max(if(events = 0 AND upcoming < at + {2 * wait}, upcoming, NULL)) AS next",
+        f"NOT bool_or(events > 0 AND (at - previous < {wait}) IS TRUE) AS accepted",
+    )
+    return (
+        marks.selectExpr(
+            "*",
+            f"max(if(events > 0, at, NULL)) {before} AS previous",
+            f"min(if(events > 0, at, NULL)) {from_here} AS upcoming",
+            f"sum(events) {from_here} AS remaining",
+        )
+        .where("is_own")
+        .groupBy("version", "slice", "at")
+        .agg(*map(F.expr, links))
+    )
+
+
+def _follow(links: DataFrame) -> DataFrame:
+    """The instants that are reached from an accepted one. Every pass doubles the length of a link."""
+    nodes = links.where("next IS NOT NULL OR NOT accepted").select("version", "at", "next", "accepted")
+    while not (frontier := nodes.where("accepted AND next IS NOT NULL")).isEmpty():
+        reached = frontier.selectExpr("version", "next AS at", "accepted")
+        onward = nodes.selectExpr("version", "at AS next", "if(accepted, NULL, next) AS after_next")
+        doubled = join_groups(nodes, onward, ["version", "next"], "left").selectExpr(
+            "version", "at", "after_next AS next", "accepted"
+        )
+        nodes = materialize(
+            doubled.unionByName(reached, allowMissingColumns=True)
+            .groupBy("version", "at")
+            .agg(F.max("next").alias("next"), F.bool_or("accepted").alias("accepted"))
         )
+    return nodes.where("accepted").selectExpr("version", "at", "true AS reached")
 
 
 def throttle(
@@ -54,31 +87,19 @@ def throttle(
 
     Ignored events do not extend the wait. `suppressed_events` counts them for each kept event.
     """
-    if seconds <= 0:
+    wait = round(seconds * 1e6)
+    if wait <= 0:
         raise ValueError("the suppression time must be positive")
-    at = F.col(time)
-    instants = keep_first(events, [*keys, time], [tie_breaker], _events=F.count("*"))
-    instants = over_earlier(instants, keys, by_time(time), _previous=largest(at))
-    waiting = at < plus_seconds(F.col("_previous"), seconds)
-    instants = instants.withColumn("_leader", F.when(waiting, None).otherwise(at))
-    instants = materialize(_follow_leaders(materialize(instants), keys, time))
-
-    # Up to here each burst follows its first event, which is final unless it outlasts the wait.
-    in_bursts = instants.withColumn("_burst", F.struct(*keys, F.col("_leader").alias("start")))
-    overdue = in_bursts.where(at >= plus_seconds(F.col("_leader"), seconds))
-    if not overdue.isEmpty():
-        long_bursts = overdue.select("_burst").distinct()
-        contested = join_groups(in_bursts, long_bursts, ["_burst"])
-        accepted = _accepted_instants(contested, time, seconds).withColumn("_promoted", at)
-        marked = join_groups(in_bursts, accepted, ["_burst", time], "left")
-        leader = F.coalesce("_promoted", "_leader")
-        instants = _follow_leaders(marked.withColumn("_leader", leader), keys, time)
-
-    kept = keep_first(instants, [*keys, "_leader"], [time], suppressed_events=F.sum("_events") - 1)
-    return kept.select(*events.columns, "suppressed_events")
-
-
-def _follow_leaders(instants: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Carry the latest `_leader` forward through each group."""
-    carried = over_earlier(instants, keys, by_time(time), _earlier=largest(F.col("_leader")))
-    return carried.withColumn("_leader", F.greatest("_leader", "_earlier")).drop("_earlier")
+    timed = events.select(
+        F.struct(*keys).alias("version"),
+        epoch_micros(F.col(time)).alias("at"),
+        F.struct(*(name for name in events.columns if name not in keys)).alias("event"),
+    )
+    instants = keep_first(timed, ["version", "at"], [f"event.{tie_breaker}"], events=F.count("*"))
+    links = materialize(_link(instants, wait))
+    return (
+        links.join(_follow(links), ["version", "at"], "left")
+        .where("accepted OR reached")
+        .selectExpr("version.*", "event.*", "covered - 1 AS suppressed_events")
+        .select(*events.columns, "suppressed_events")
+    )

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.operators.columns import evaluate_once
 from feedwarden.operators.groups import join_groups, keep_first
 from feedwarden.plans.admissions import reaudit
 from feedwarden.plans.admissions.records import STAY, enrich, validate
@@ -36,7 +37,8 @@ def process(records: DataFrame) -> DataFrame:
 
 def publishable_stays(records: DataFrame) -> DataFrame:
     """The processed records of the deliveries that pass the re-audit, without writing anything."""
-    stays = process(records)
+    # Both uses share one scan and shuffle, as long as no later filter is moved into either.
+    stays = evaluate_once(process(records))
     failing = reaudit.failing_runs(stays, "delivery_id")
     return join_groups(stays, failing, ["delivery_id"], "left_anti")
 

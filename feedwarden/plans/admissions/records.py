@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.numbers import label_up_to, parse_number, round_cents
-from feedwarden.functions.text import lower_code, strip, upper_code
+from feedwarden.functions.text import lower_code, upper_code
 from feedwarden.functions.times import parse_time
-from feedwarden.operators.columns import evaluate_once, require_columns
+from feedwarden.operators.columns import evaluate_once, require_columns, strip_columns
 from feedwarden.operators.rules import broken_rules
 
 FIELDS = (
@@ -71,24 +71,22 @@ RULES = {
 }
 
 
-def _gender(text: Column) -> Column:
-    return F.regexp_replace(upper_code(strip(text)), r"\A(?:(M)ALE|(F)EMALE)\z", "$1$2")
-
-
 def normalize(records: DataFrame) -> DataFrame:
     """Turn the twelve text fields into trimmed text, codes, numbers and times, or null."""
     require_columns(records, FIELDS)
+    present = {it: F.expr(f"if({it} IN {MISSING_TOKENS}, NULL, {it})") for it in FIELDS}
     parsers = {
-        "gender": _gender,
-        "readmission": lambda text: lower_code(strip(text)),
+        "gender": upper_code,
+        "readmission": lower_code,
         **dict.fromkeys(("age", "cost_eur"), parse_number),
         **dict.fromkeys(DATES, parse_time),
     }
-
-    def present(field: str) -> Column:
-        return F.expr(f"if({field} IN {MISSING_TOKENS}, NULL, {field})")
-
-    return records.withColumns({it: parsers.get(it, strip)(present(it)) for it in FIELDS})
+    abbreviated = "CASE gender WHEN 'MALE' THEN 'M' WHEN 'FEMALE' THEN 'F' ELSE gender END"
+    return (
+        strip_columns(records.withColumns(present), FIELDS)
+        .withColumns({field: parse(F.col(field)) for field, parse in parsers.items()})
+        .withColumn("gender", F.expr(abbreviated))
+    )
 
 
 def validate(records: DataFrame) -> DataFrame:

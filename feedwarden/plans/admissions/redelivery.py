@@ -19,8 +19,8 @@ _READABLE_LENGTH = 160
 
 def _as_file_name(source_file: str) -> Column:
     """A legal, visible file name that differs wherever the delivered names differ."""
-    encoded = F.url_encode(source_file)
-    visible = F.regexp_replace(F.regexp_replace(encoded, r"\A\.", "%2E"), r"\A_", "%5F")
+    # Readers skip names that start with a dot or an underscore. Encoding never yields a tilde.
+    visible = F.regexp_replace(F.url_encode(source_file), r"\A(?![A-Za-z0-9])", "~")
     shortened = F.concat(F.substring(visible, 1, _READABLE_LENGTH), F.sha2(source_file, 256))
     return F.when(F.length(visible) <= _READABLE_LENGTH, visible).otherwise(shortened)
 

@@ -1,5 +1,6 @@
 """The current version of each stay, computed at once or kept up to date in a table."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,18 +37,19 @@ def _newest(versions: DataFrame) -> DataFrame:
     )
 
 
-def current_stays(records: DataFrame) -> DataFrame:
-    """One row per stay of the publishable deliveries: its most recently received record."""
+def current_stays(records: DataFrame, columns: Sequence[str] = (*FIELDS, *DERIVED)) -> DataFrame:
+    """One row per stay of the publishable deliveries: its most recently received record.
+
+    Spark cannot prune inside a chosen row, so naming fewer `columns` makes for a lighter shuffle.
+    """
     return _newest(
         publishable_stays(records).selectExpr(
-            "site_id",
-            "record_id",
+            *STAY_KEY,
+            *_NEWEST,
             "delivery_id",
-            "received_at",
             "received_at AS first_received_at",
             "1L AS times_delivered",
-            *FIELDS,
-            *DERIVED,
+            *(name for name in columns if name not in STAY),
         )
     )
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.plans.admissions.deliveries import in_two_runs
+from feedwarden.plans.admissions.records import DERIVED
 from feedwarden.plans.stays import models, reports, timeline
 from feedwarden.plans.stays.current import StayTable, change_history, current_stays
 from feedwarden.scratch import scratch_folder
@@ -17,8 +18,8 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "admissions")
 
 
-def _stays(spark: SparkSession, data_dir: str) -> DataFrame:
-    return current_stays(_records(spark, data_dir))
+def _stays(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    return current_stays(_records(spark, data_dir), columns)
 
 
 def stays_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,22 +40,22 @@ def stays_change_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stays_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's overlapping stays merged into episodes, which exposes near-duplicates."""
-    return timeline.episodes(_stays(spark, data_dir))
+    return timeline.episodes(_stays(spark, data_dir, "length_of_stay_days"))
 
 
 def stays_readmission_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each readmission flag agrees with the patient's own earlier discharges."""
-    return timeline.check_readmissions(_stays(spark, data_dir))
+    return timeline.check_readmissions(_stays(spark, data_dir, "readmission"))
 
 
 def stays_ward_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occupied beds, admissions and cost per ward and day."""
-    return reports.ward_census(_stays(spark, data_dir))
+    return reports.ward_census(_stays(spark, data_dir, "ward", *DERIVED))
 
 
 def stays_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stays, patients, cost and readmissions by site, ward and age group, with subtotals."""
-    return reports.cost_rollup(_stays(spark, data_dir))
+    return reports.cost_rollup(_stays(spark, data_dir, "ward", "cost_eur", "readmission", *DERIVED))
 
 
 def admissions_cost_impute(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,4 +66,4 @@ def admissions_cost_impute(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stays_readmission_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The modelled probability of readmission beside the flag that each recent stay came with."""
-    return models.readmission_probabilities(_stays(spark, data_dir), HELD_OUT_FROM)
+    return models.readmission_probabilities(current_stays(_records(spark, data_dir)), HELD_OUT_FROM)

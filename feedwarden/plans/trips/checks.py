@@ -4,7 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedwarden.functions.paths import stem
-from feedwarden.functions.text import strip, upper_code
 from feedwarden.operators.rules import ERROR, WARNING, Check
 from feedwarden.plans.trips.layout import (
     DROPOFF,
@@ -50,13 +49,18 @@ ERROR_CHECKS = (
 
 
 def _outside_named_year() -> Column:
+    """The year is what follows the last underscore of the file's stem, up to any hyphen."""
     named = F.substring_index(F.substring_index(stem("source_file"), "_", -1), "-", 1)
-    return F.when(named.rlike(r"\A[0-9]+\z"), F.year(PICKUP) != named.cast("double"))
+    differs = F.when(named.rlike(r"\A[0-9]+\z"), F.year(PICKUP) != named.cast("double"))
+    # Nearly every row is cleared by this comparison, without the name being taken apart.
+    plainly_same = f"""endswith(source_file, '.parquet')
+        AND startswith(substring_index(source_file, '_', -1), year({PICKUP}) || '-')"""
+    return ~F.expr(plainly_same) & differs
 
 
 def warning_checks() -> list[Check]:
     """The suspicious values that never block publication."""
-    unknown_flag = ~upper_code(strip("store_and_fwd_flag")).isin("Y", "N")
+    unknown_flag = r"NOT store_and_fwd_flag RLIKE r'(?U)\A\s*+[YNyn]\s*+\z'"
     conditions = [
         ("passenger_count", "below_minimum", "passenger_count < 0"),
         ("passenger_count", "above_maximum", f"passenger_count > {MAX_PASSENGERS}"),

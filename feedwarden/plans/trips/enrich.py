@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.functions.numbers import label_below, parse_number, ratio
 from feedwarden.functions.times import parse_time, seconds_between
-from feedwarden.operators.columns import nans_to_nulls, require_columns, text_columns
+from feedwarden.operators.columns import nans_to_nulls, require_columns, strip_columns, text_columns
 from feedwarden.plans.trips.layout import DROPOFF, PICKUP, TIMES
 
 AMOUNTS = ("trip_distance", "fare_amount", "total_amount")
@@ -29,9 +29,9 @@ def duration_minutes() -> Column:
 
 def _parse_text(trips: DataFrame) -> DataFrame:
     text = text_columns(trips)
-    times = {name: parse_time(name) for name in TIMES if name in text}
-    numbers = {name: parse_number(name) for name in (*AMOUNTS, "passenger_count") if name in text}
-    return trips.withColumns(times | numbers)
+    parsed = {it: parse_time(F.col(it)) for it in TIMES if it in text}
+    parsed |= {it: parse_number(F.col(it)) for it in (*AMOUNTS, "passenger_count") if it in text}
+    return strip_columns(trips, parsed).withColumns(parsed)
 
 
 def derive(trips: DataFrame) -> DataFrame:

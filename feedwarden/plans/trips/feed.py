@@ -10,6 +10,7 @@ from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZTyp
 
 from feedwarden.errors import MissingInputError
 from feedwarden.functions.numbers import parse_number
+from feedwarden.functions.text import strip
 from feedwarden.functions.times import from_epoch_micros, parse_time
 from feedwarden.operators.columns import quoted
 from feedwarden.plans.trips import layout
@@ -55,9 +56,9 @@ def _convert(name: str, found: DataType, wanted: DataType) -> Column:
     if isinstance(wanted, TimestampNTZType):
         if isinstance(found, TimestampType):
             return from_epoch_micros(F.unix_micros(column))
-        return column if found == wanted else parse_time(column.cast("string"))
+        return column if found == wanted else parse_time(strip(column.cast("string")))
     if isinstance(wanted, NumericType) and not isinstance(found, NumericType):
-        column = parse_number(column.cast("string"))
+        column = parse_number(strip(column.cast("string")))
     return column.try_cast(wanted)
 
 

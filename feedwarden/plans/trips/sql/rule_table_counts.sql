@@ -8,8 +8,8 @@ WITH numbers AS (
         source_file,
         rule_id,
         count(value) AS checked_rows,
-        count(value) FILTER (value < nullif(min_value, 'NaN')) AS below_rows,
-        count(value) FILTER (value > nullif(max_value, 'NaN')) AS above_rows,
+        count(value) FILTER (value < if(isnan(min_value), NULL, min_value)) AS below_rows,
+        count(value) FILTER (value > if(isnan(max_value), NULL, max_value)) AS above_rows,
         count(value) FILTER (NOT list_contains(allowed_values, value)) AS outside_rows
     FROM numbers JOIN audit_rules USING (column_name)
     GROUP BY ALL

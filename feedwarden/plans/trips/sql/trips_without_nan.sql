@@ -1,13 +1,13 @@
 SELECT * REPLACE (
-    nullif(trip_distance, 'NaN') AS trip_distance,
-    nullif(fare_amount, 'NaN') AS fare_amount,
-    nullif(extra, 'NaN') AS extra,
-    nullif(tip_amount, 'NaN') AS tip_amount,
-    nullif(tolls_amount, 'NaN') AS tolls_amount,
-    nullif(total_amount, 'NaN') AS total_amount,
-    nullif(congestion_surcharge, 'NaN') AS congestion_surcharge,
-    nullif(airport_fee, 'NaN') AS airport_fee,
-    nullif(cbd_congestion_fee, 'NaN') AS cbd_congestion_fee
+    if(isnan(trip_distance), NULL, trip_distance) AS trip_distance,
+    if(isnan(fare_amount), NULL, fare_amount) AS fare_amount,
+    if(isnan(extra), NULL, extra) AS extra,
+    if(isnan(tip_amount), NULL, tip_amount) AS tip_amount,
+    if(isnan(tolls_amount), NULL, tolls_amount) AS tolls_amount,
+    if(isnan(total_amount), NULL, total_amount) AS total_amount,
+    if(isnan(congestion_surcharge), NULL, congestion_surcharge) AS congestion_surcharge,
+    if(isnan(airport_fee), NULL, airport_fee) AS airport_fee,
+    if(isnan(cbd_congestion_fee), NULL, cbd_congestion_fee) AS cbd_congestion_fee
 )
 FROM (
     SELECT 'original' AS edition, * FROM trips

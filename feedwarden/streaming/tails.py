@@ -48,7 +48,7 @@ class TailRevision:
 
     def apply(self, changed: DataFrame, version: int) -> DataFrame:
         """Follow the `changed` rows of that version of the inputs; returns the changed results."""
-        tail = self._from(materialize(self._restart_points(changed, version)))
+        tail = self._from(materialize(self._restart_points(changed, version))) if version else None
         fresh = self.compute(self.inputs.read(before=version + 1, narrow=tail))
         stale = self.results.read(before=version, narrow=tail)
         return self.results.write(version, fresh, replacing=stale)

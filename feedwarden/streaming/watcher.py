@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from feedwarden.functions.paths import is_top_level_csv
 from feedwarden.functions.times import plus_seconds, time_literal
 from feedwarden.operators.groups import keep_last
-from feedwarden.operators.running import by_time, over_later, smallest
+from feedwarden.operators.running import by_time, largest, over_earlier, over_neighbours, smallest, total
 from feedwarden.operators.throttle import throttle
 from feedwarden.scratch import materialize
 from feedwarden.sinks.versioned import VersionedTable
@@ -54,29 +54,27 @@ def settle(arrivals: DataFrame, quiet_seconds: float, min_age_seconds: float) ->
     seen, path, in_time = F.col("seen_at"), ["file_path"], by_time("seen_at")
     quiet, aged = plus_seconds(seen, quiet_seconds), plus_seconds(F.col("modified_at"), min_age_seconds)
     # Of the arrivals at one instant only the last can be released.
-    instants = keep_last(arrivals, [*path, "seen_at"], ["event_id"], merged_events=F.count("*"))
-    judged = materialize(
-        over_later(instants, path, in_time, next_seen=smallest(seen))
+    instants = keep_last(arrivals, [*path, "seen_at"], ["event_id"], events=F.count("*"))
+    earlier, later = {"earlier": total(F.col("events"))}, {"next_seen": smallest(seen)}
+    released = materialize(
+        over_neighbours(instants, path, in_time, earlier, later)
         .withColumn("released_at", F.greatest(quiet, aged))
-        .selectExpr(
-            "* EXCEPT (next_seen)",
-            "if(modified_at IS NULL OR next_seen < released_at, NULL, seen_at) AS release",
-        )
+        .where("modified_at IS NOT NULL AND (next_seen < released_at) IS NOT TRUE")
+        .selectExpr(*arrivals.columns, "released_at", "earlier + events AS arrival_no")
     )
-    merged = (
-        over_later(judged, path, in_time, next_release=smallest(F.col("release")))
-        .withColumn("release", F.coalesce("release", "next_release"))
-        .where("release IS NOT NULL")
+    return over_earlier(released, path, in_time, last_no=largest(F.col("arrival_no"))).selectExpr(
+        *arrivals.columns, "released_at", "arrival_no - coalesce(last_no, 0) AS merged_events"
     )
-    releases = keep_last(merged, [*path, "release"], ["seen_at"], merged_events=F.sum("merged_events"))
-    return releases.drop("release", "next_release")
 
 
 def _suppression(
     events: VersionedTable, kept: VersionedTable, time: str, seconds: float
 ) -> TailRevision:
     """Throttling per file version, which can be taken up again at any event that it kept."""
-    suppress = partial(throttle, keys=_VERSION, time=time, tie_breaker="event_id", seconds=seconds)
+
+    def suppress(rows: DataFrame) -> DataFrame:
+        return throttle(rows.where("modified_at IS NOT NULL"), _VERSION, time, "event_id", seconds)
+
     return TailRevision(events, kept, _VERSION, time, restart=time, compute=suppress)
 
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 
 def run_sql(statement: str, data_dir: str | Path | None = None, **tables: pa.Table) -> pa.Table:
@@ -48,3 +49,9 @@ def assert_same_tables(actual: pa.Table, expected: pa.Table) -> None:
     for found, wanted in zip(actual_rows, expected_rows):
         wrong = {name: pair for name, *pair in zip(names, found, wanted) if not _same(*pair)}
         assert not wrong, f"found and expected {wrong} in {found[:3]}"
+
+
+def assert_rows(actual: DataFrame, expected: list[dict]) -> None:
+    """`actual` holds the `expected` rows, as far as its own columns go."""
+    found = actual.toArrow()
+    assert_same_tables(found, pa.Table.from_pylist(expected, found.schema))
