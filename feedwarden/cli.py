@@ -4,15 +4,19 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.errors import FeedError
+from feedwarden.functions.times import utc_now
 from feedwarden.plans.admissions import queries as admission_queries
 from feedwarden.plans.admissions.outputs import compact_outputs, publish_deliveries
 from feedwarden.plans.admissions.records import RECORD_SCHEMA
 from feedwarden.plans.landing import queries as landing_queries
 from feedwarden.plans.landing.cleaning import clean_landing_folder
+from feedwarden.plans.landing.manifest import manifest, oldest_ready_file, stable_files
+from feedwarden.plans.landing.reading import VERDICT, inspect_files
 from feedwarden.plans.runs import queries as run_queries
 from feedwarden.plans.runs.ledger import RunLedger, parse_states
 from feedwarden.plans.runs.staged import resume_staged
@@ -23,8 +27,9 @@ from feedwarden.plans.trips.feed import TripFeed, feed_from_folder, feed_from_ta
 from feedwarden.plans.trips.layout import TRIP_SCHEMA, file_for, periods_between
 from feedwarden.plans.trips.load import backfill, load_months
 from feedwarden.session import build_session
+from feedwarden.sinks.reports import append_report
 from feedwarden.sinks.snapshots import publish_area, take_snapshot
-from feedwarden.sources.landing import MAX_FILE_BYTES, MIN_AGE_SECONDS
+from feedwarden.sources.landing import MAX_FILE_BYTES, MIN_AGE_SECONDS, read_landing_folder
 from feedwarden.sources.tables import load_table, read_parquet_stream
 from feedwarden.streaming import admissions, run_alerts, trips, watcher
 from feedwarden.streaming.landing import BacklogArchiver, LandingWatcher
@@ -33,12 +38,18 @@ log = logging.getLogger(__name__)
 
 SUCCEEDED, FAILED, WITHHELD = 0, 1, 3
 
-QUERIES = {
-    name: function
-    for module in (trip_queries, admission_queries, stay_queries, landing_queries, run_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
+
+def queries_in(*modules: ModuleType) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions that the modules define, by name."""
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
+QUERIES = queries_in(trip_queries, admission_queries, stay_queries, landing_queries, run_queries)
 
 # Each job with the schema of each stream that it reads.
 STREAM_JOBS = {
@@ -82,7 +93,8 @@ def _conclude(outcomes: DataFrame, outcome: str, *good: str) -> int:
 def load_trips(spark: SparkSession, args) -> int:
     """Audit monthly trip files and publish those that pass."""
     processed = args.processed or args.output
-    loaded = load_months(_trip_feed(spark, args, args.periods), processed, args.errors, args.periods)
+    feed = _trip_feed(spark, args, args.periods)
+    loaded = load_months(feed, processed, args.errors, args.periods)
     if not loaded.outcomes.where("status = 'published'").isEmpty():
         publish_area(spark, processed, args.output, "period")
         take_snapshot(spark, args.output, args.snapshot_store, args.snapshot_prefix)
@@ -97,6 +109,17 @@ def backfill_trips(spark: SparkSession, args) -> int:
     return _conclude(journal, "status", "published")
 
 
+def inspect_landing(spark: SparkSession, args) -> int:
+    """Report on every file in a landing folder and name the next one due, changing nothing."""
+    files = read_landing_folder(spark, args.landing, args.max_bytes, recursive=True)
+    inspected = inspect_files(files, args.max_bytes)
+    report = append_report(manifest(inspected, *VERDICT), args.report)
+    stable = stable_files(report, utc_now(), max_bytes=args.max_bytes)
+    if file := oldest_ready_file(stable).first():
+        print(f"next: {file.file_path}")
+    return _conclude(report, "status", "ok", "ignored")
+
+
 def clean_landing(spark: SparkSession, args) -> int:
     """Clean every CSV file in a landing folder once, leaving the folder as it is."""
     folders = (args.landing, args.output, args.errors, args.mirror)
@@ -205,13 +228,13 @@ def build_parser() -> argparse.ArgumentParser:
     for end in ("--first", "--last"):
         backfilling.add_argument(end, required=True, type=_period, metavar="YYYY-MM")
     for options in (loading, backfilling):
-        options.add_argument("--tables", action="store_true", help="read loaded tables, not raw files")
+        options.add_argument("--tables", action="store_true", help="read tables, not raw files")
 
     cleaning = command(clean_landing, "landing", "output", "errors")
     watching = command(watch_landing, "landing", "archive", "output", "errors", "state")
     watching.add_argument("--min-age-seconds", type=float, default=MIN_AGE_SECONDS)
     watching.add_argument("--drain", action="store_true", help="stop once no file is ready")
-    for options in (cleaning, watching):
+    for options in (cleaning, watching, command(inspect_landing, "landing", "report")):
         options.add_argument("--max-bytes", type=int, default=MAX_FILE_BYTES)
     for options in (cleaning, watching, command(clean_deliveries, "input", "output", "errors")):
         options.add_argument("--mirror", metavar="FOLDER", help="also copy the outputs here")

@@ -11,7 +11,7 @@ _PACKAGE = Path(__file__).parent
 
 
 def definition(name: str, also_in: Path | None = None) -> str:
-    """The statement `{name}.sql` with all that it uses prepended, so that it reads base tables only.
+    """The statement `{name}.sql`, preceded by all that it uses so that it reads base tables only.
 
     `also_in` is a further folder to look in, for statements kept outside this package.
     """

@@ -35,4 +35,7 @@ def lower_code(code: Column | str) -> Column:
 
 def snake_case(name: Column | str) -> Column:
     """The canonical spelling of a header name: ' Cost (EUR) ' becomes 'cost_eur'."""
-    return F.btrim(F.regexp_replace(lower_code(name), "[^a-z0-9]+", "_"), F.lit("_"))
+    # Only two letters outside ASCII have a lower case within it, so no case tables are needed.
+    dotted = F.replace(name, F.lit("\N{LATIN CAPITAL LETTER I WITH DOT ABOVE}"), F.lit("i_"))
+    lowered = F.translate(dotted, _UPPER + "\N{KELVIN SIGN}", _LOWER + "k")
+    return F.btrim(F.regexp_replace(lowered, "[^a-z0-9]+", "_"), F.lit("_"))

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.groups import join_groups
-from feedwarden.scratch import materialize, materialize_counting
+from feedwarden.scratch import materialize
 
 # A value exactly on the limit stays; the margin keeps floating-point noise from deciding that.
 _TIE_MARGIN = 1e-12
@@ -22,13 +21,13 @@ def clip_outliers(
     """Remove values more than `deviations` from their group's mean, until a pass removes none.
 
     Returns one row per group: `initial_count`, `passes` that removed something, and `kept_count`,
-    `mean`, `minimum` and `maximum` of what is left.
+    `mean`, `minimum` and `maximum` of what is left. Rows with a null key or value are left out.
 
     What a group keeps is always an interval, so no pass rewrites the values: it aggregates those
     inside the current interval of each group that is still shrinking.
     """
     value = F.col(column)
-    values = materialize(frame.select(*keys, column))
+    values = materialize(frame.select(*keys, column).dropna())
     statistics = [
         F.count("*").alias("kept_count"),
         F.avg(value).alias("mean"),
@@ -50,12 +49,12 @@ def clip_outliers(
         F.count("*").alias("initial_count"), F.lit(0).alias("passes"), *statistics
     )
     for _ in range(max_passes):
-        groups, unfinished = materialize_counting(groups, shrinking)
-        if not unfinished:
+        groups = materialize(groups)
+        if groups.where(shrinking).isEmpty():
             break
         intervals = groups.where(shrinking).select(*keys, "initial_count", *next_interval)
         trimmed = (
-            join_groups(values, intervals, keys)
+            values.join(intervals, list(keys))
             .where(inside)
             .groupBy(*keys, "initial_count", "passes")
             .agg(*statistics)

@@ -26,7 +26,7 @@ def with_features(
     parts = list(inputs)
     frame = frame.withColumns(inputs | labels)
     if labels:
-        hasher = FeatureHasher(inputCols=list(labels), outputCol="_hashed", numFeatures=HASH_BUCKETS)
+        hasher = FeatureHasher(inputCols=[*labels], outputCol="_hashed", numFeatures=HASH_BUCKETS)
         frame = hasher.transform(frame)
         parts.append("_hashed")
     assembler = VectorAssembler(inputCols=parts, outputCol="features")

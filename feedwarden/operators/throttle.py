@@ -64,8 +64,9 @@ def _link(instants: DataFrame, wait: int) -> DataFrame:
 
 
 def _follow(links: DataFrame) -> DataFrame:
-    """The instants that are reached from an accepted one. Every pass doubles the length of a link."""
-    nodes = links.where("next IS NOT NULL OR NOT accepted").select("version", "at", "next", "accepted")
+    """The instants that are reached from an accepted one. Every pass doubles a link's length."""
+    involved = links.where("next IS NOT NULL OR NOT accepted")
+    nodes = involved.select("version", "at", "next", "accepted")
     while not (frontier := nodes.where("accepted AND next IS NOT NULL")).isEmpty():
         reached = frontier.selectExpr("version", "next AS at", "accepted")
         onward = nodes.selectExpr("version", "at AS next", "if(accepted, NULL, next) AS after_next")

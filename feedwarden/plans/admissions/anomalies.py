@@ -60,7 +60,8 @@ def _habits(measures: DataFrame, keys: list[str], prefix: str) -> DataFrame:
         .selectExpr(
             *keys,
             f"""struct(deliveries, variance, quartiles[1] AS centre,
-                       (quartiles[2] - quartiles[0]) / {_IQR_PER_DEVIATION} AS spread) AS {prefix}""",
+                       (quartiles[2] - quartiles[0]) / {_IQR_PER_DEVIATION} AS spread)
+                AS {prefix}""",
         )
     )
 

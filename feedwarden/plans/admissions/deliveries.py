@@ -97,7 +97,8 @@ def assess(
         "count_if(is_valid) AS processed_rows",
     )
     claims = screened.groupBy(key, *attributes).agg(*map(F.expr, counts))
-    audited = reaudit.report(claims.withColumn("column_names", F.lit(processed.columns)), processed, key)
+    claims = claims.withColumn("column_names", F.lit(processed.columns))
+    audited = reaudit.report(claims, processed, key)
     summary = audited.selectExpr(
         "* EXCEPT (column_names, first_failure)",
         "first_failure AS failure",

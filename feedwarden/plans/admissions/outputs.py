@@ -50,6 +50,7 @@ class Publisher:
     stem: str = "delivery_id"
     lineage: Sequence[str] = LINEAGE
     extras: bool = False
+    rows_per_file: int = named_files.ROWS_PER_FILE
 
     def _name(self, kind: str) -> Column:
         return F.expr(f"concat({self.stem}, '{SUFFIXES[kind]}')")
@@ -74,7 +75,8 @@ class Publisher:
         lines = escape_formulas(rows, FIELDS).select(
             key, F.col(self.assessment.order).alias("position"), line.alias("line")
         )
-        return self._receipts(named_files.write_outputs(outputs, lines, key, location), kind, location)
+        files = named_files.write_outputs(outputs, lines, key, location, self.rows_per_file)
+        return self._receipts(files, kind, location)
 
     def write_clean(self, output_dir: str) -> DataFrame:
         """Write the remaining records of each delivery that passed."""
@@ -140,7 +142,8 @@ def publish_deliveries(
     files = Publisher(assessment).publish(output_dir, error_dir)
     if mirror_dir is None:
         return Publication(assessment.summary, None)
-    named = assessment.passed.select("delivery_id", "received_at", stem("source_file").alias("stem"))
+    stems = stem("source_file").alias("stem")
+    named = assessment.passed.select("delivery_id", "received_at", stems)
     latest = keep_last(named, ["stem"], ["received_at", "delivery_id"])
     flat_name = F.expr("concat(stem, substr(name, length(delivery_id) + 1))")
     chosen = files.join(latest, "delivery_id").withColumn("target_name", flat_name)
@@ -159,7 +162,7 @@ def read_quarantine(spark: SparkSession, error_dir: str) -> DataFrame:
 
 
 def compact_outputs(spark: SparkSession, output_dir: str, table: str) -> DataFrame:
-    """Rebuild `table`, by admission month, from the clean files; checked against their summaries."""
+    """Rebuild `table` by admission month from the clean files, checked against their summaries."""
     rows = read_clean(spark, output_dir).withColumn(
         "admission_month", F.substring("admission_date", 1, len("yyyy-MM"))
     )
@@ -167,9 +170,10 @@ def compact_outputs(spark: SparkSession, output_dir: str, table: str) -> DataFra
         spark, output_dir, SUFFIXES["summary"], "output_rows bigint"
     )
     # Rebalancing gives a small month one file, and a large one as many as its size calls for.
+    by_month = rows.hint("rebalance", "admission_month")
     _, expected = side_by_side(
         spark,
-        lambda: replace_partitions(rows.hint("rebalance", "admission_month"), table, "admission_month"),
+        lambda: replace_partitions(by_month, table, "admission_month"),
         lambda: summaries.agg(F.zeroifnull(F.sum("output_rows"))).first()[0],
     )
     compacted = read_parquet(spark, table, rows.schema)

@@ -1,4 +1,4 @@
-"""The admissions jobs as queries over a folder of tables. What they write goes to scratch folders."""
+"""The admissions jobs as queries over a folder of tables. They write to scratch folders."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

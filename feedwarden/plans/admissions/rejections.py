@@ -22,9 +22,10 @@ from feedwarden.sinks.named_files import write_csv_outputs
 
 
 def removed_duplicates(records: DataFrame) -> DataFrame:
-    """Each valid record that deduplication discards, with the fields in which the kept one differs."""
+    """Each valid record that deduplication discards, and where it differs from the one kept."""
     stay = ["delivery_id", *STAY]
-    valid = materialize(validate(records).where("is_valid").select("record_id", "delivery_id", *FIELDS))
+    judged = validate(records)
+    valid = materialize(judged.where("is_valid").select("record_id", "delivery_id", *FIELDS))
     # Repeats are rare, so they are found on the keys alone before any whole record is shuffled.
     repeated = valid.groupBy(*stay).count().where("count > 1").select(*stay)
     copies = join_groups(valid, materialize(repeated), stay, "left_semi")

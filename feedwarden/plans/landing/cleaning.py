@@ -1,6 +1,7 @@
 """The admissions job on delivered files: from raw bytes to clean, invalid and summary files."""
 
 from dataclasses import dataclass, replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,11 @@ from pyspark.sql import functions as F
 from feedwarden.functions.paths import stem
 from feedwarden.operators.columns import escape_formulas
 from feedwarden.plans.admissions.deliveries import assess
-from feedwarden.plans.admissions.outputs import Publisher, mirror_files
+from feedwarden.plans.admissions.outputs import SUFFIXES, Publisher, mirror_files
 from feedwarden.plans.admissions.records import DERIVED, FIELDS
+from feedwarden.plans.landing.manifest import stable_files, sweep
 from feedwarden.plans.landing.reading import inspect_files, read_files
+from feedwarden.plans.runs.ledger import RunLedger
 from feedwarden.scratch import materialize
 from feedwarden.sources.landing import MAX_FILE_BYTES, read_landing_folder
 
@@ -50,7 +53,9 @@ def clean_files(
     summary = materialize(assessment.summary.join(accepted, "file_path"))
     assessment = replace(assessment, summary=summary)
 
-    written = Publisher(assessment, stem="stem", lineage=(), extras=True).publish(output_dir, error_dir)
+    # The size guard already bounds a delivery, so each of its outputs can be a single file.
+    publisher = Publisher(assessment, "stem", lineage=(), extras=True, rows_per_file=max_bytes)
+    written = publisher.publish(output_dir, error_dir)
     if mirror_dir is not None:
         complete = written.join(assessment.passed, "file_path", "left_semi")
         mirror_files(complete.withColumn("target_name", F.col("name")), mirror_dir, error_dir)
@@ -85,3 +90,34 @@ def clean_landing_folder(
     """Run `clean_files` once on everything in `landing_dir`, leaving the folder as it is."""
     files = read_landing_folder(spark, landing_dir, max_bytes)
     return clean_files(files, output_dir, error_dir, mirror_dir, max_bytes)
+
+
+def catch_up(
+    files: DataFrame,
+    ledger: RunLedger,
+    output_dir: str,
+    error_dir: str,
+    as_of: datetime | None = None,
+) -> DataFrame:
+    """Run the stable files that no run in the ledger has finished, as after a watcher's outage.
+
+    The new runs are recorded, so the next sweep retries only those that failed. Returns their
+    outcomes, each with the sweep's `verdict` on why the file was due.
+    """
+    listing = materialize(files.drop("file_bytes"))
+    stable = listing.join(stable_files(listing, as_of), "file_path", "left_semi")
+    runs = materialize(ledger.runs())
+    last_run = runs.agg(F.zeroifnull(F.max("run_id"))).first()[0]
+    due = materialize(
+        sweep(stable, runs)
+        .where("needs_run")
+        .join(listing.drop("sha256"), "file_path")
+        .withColumn("run_id", F.monotonically_increasing_id() + (last_run + 1))
+    )
+    ledger.record(due, "picked")
+    cleaned = clean_files(files.join(due, "file_path", "left_semi"), output_dir, error_dir)
+    outcomes = due.join(cleaned.outcomes.drop("size_bytes", "sha256"), "file_path")
+    clean_path = F.concat(F.lit(f"{output_dir}/"), "output_stem", F.lit(SUFFIXES["clean"]))
+    succeeded = outcomes.where("failure IS NULL").withColumn("processed_csv_path", clean_path)
+    ledger.record(succeeded, "succeeded")
+    return outcomes.select("file_path", "verdict", "status", "failure", "output_rows")

@@ -14,7 +14,7 @@ from feedwarden.scratch import materialize
 from feedwarden.sources.landing import MAX_FILE_BYTES, MIN_AGE_SECONDS
 
 
-def manifest(files: DataFrame) -> DataFrame:
+def manifest(files: DataFrame, *other_columns: str) -> DataFrame:
     """The name, lower-case extension, size, modification time and digest of every file."""
     return files.select(
         "file_path",
@@ -23,6 +23,7 @@ def manifest(files: DataFrame) -> DataFrame:
         "size_bytes",
         "modified_at",
         "sha256",
+        *other_columns,
     )
 
 
@@ -52,7 +53,8 @@ def oldest_ready_file(stable: DataFrame, suffix: str = ".csv") -> DataFrame:
 def duplicate_files(files: DataFrame) -> DataFrame:
     """Each file whose bytes an older file has too, with that original."""
     content = ["sha256", "size_bytes"]
-    digests = materialize(files.where("size_bytes > 0").select("file_path", "modified_at", *content))
+    filled = files.where("size_bytes > 0")
+    digests = materialize(filled.select("file_path", "modified_at", *content))
     originals = (
         keep_first(digests, content, ["modified_at", "file_path"], group_files=F.count("*"))
         .where("group_files > 1")

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.plans.landing import manifest, reading
-from feedwarden.plans.runs.ledger import current_runs, parse_states
+from feedwarden.plans.landing.cleaning import catch_up
+from feedwarden.plans.runs.ledger import RunLedger, current_runs, parse_states
+from feedwarden.scratch import scratch_folder
 from feedwarden.sources.landing import describe_bytes
 from feedwarden.sources.tables import load_table
 
@@ -38,6 +40,14 @@ def landing_sweep_unprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
     return manifest.sweep(_files(spark, data_dir), runs)
 
 
+def landing_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The outcome of running just those stable files that the run history has not finished."""
+    area = scratch_folder(spark, "catch-up")
+    ledger = RunLedger(spark, f"{area}/ledger")
+    ledger.append(parse_states(load_table(spark, data_dir, "run_states")))
+    return catch_up(_files(spark, data_dir), ledger, f"{area}/output", f"{area}/error")
+
+
 def landing_file_guards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each file's records may be used, and if not, why."""
     inspected = reading.inspect_files(_files(spark, data_dir).drop("sha256"))

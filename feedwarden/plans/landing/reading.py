@@ -53,7 +53,7 @@ def _split(files: DataFrame, max_bytes: int) -> DataFrame:
 def inspect_files(
     files: DataFrame, max_bytes: int = MAX_FILE_BYTES, max_columns: int = MAX_COLUMNS
 ) -> DataFrame:
-    """Add each file's `status`, 'ok' or the first reason to reject it, and the facts behind that."""
+    """Add each file's `status`, 'ok' or the first reason to reject it, and the facts behind it."""
     problem = first_where(
         {
             "no_rows": "size(records) < 2",
@@ -83,7 +83,7 @@ def list_headers(inspected: DataFrame) -> DataFrame:
     same_name = Window.partitionBy("file_path", "column_name")
     return (
         inspected.where("column_count IS NOT NULL")
-        .selectExpr("file_path", "posexplode(arrays_zip(header, column_names)) AS (position, field)")
+        .selectExpr("*", "posexplode(arrays_zip(header, column_names)) AS (position, field)")
         .selectExpr(
             "file_path",
             "position + 1 AS field_no",

@@ -4,13 +4,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from feedwarden.functions.times import from_epoch_nanos, seconds_between
+from feedwarden.functions.times import from_epoch_nanos, seconds_between, time_literal, utc_now
 from feedwarden.operators.columns import evaluate_once
 from feedwarden.operators.groups import keep_last
 from feedwarden.operators.quantiles import nearest_rank, order_statistics
 from feedwarden.scratch import materialize
-from feedwarden.sources.tables import empty_table, read_parquet
+from feedwarden.sources.tables import read_parquet
 
 STATE_SCHEMA = (
     "state_id bigint, run_id bigint, saved_at timestamp_ntz, status string, file_path string, "
@@ -28,7 +29,9 @@ DETAILS = (
 
 # Variants keep each value's JSON type; declared strings and numbers would be converted silently.
 _DOCUMENT = """struct<status variant, archived_source_file variant, processed_csv_path variant,
-    source_snapshot struct<path variant, size_bytes variant, modified_at_ns variant, sha256 variant>,
+    source_snapshot struct<
+        path variant, size_bytes variant, modified_at_ns variant, sha256 variant
+    >,
     closes bigint>"""
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -70,7 +73,7 @@ def first_saved(status: str) -> Column:
 
 def current_runs(parsed: DataFrame) -> DataFrame:
     """One row per run, from its latest readable state. Repeated states change nothing."""
-    ranked = parsed.selectExpr("*", "status IS NOT NULL AS readable", "status = 'succeeded' AS done")
+    ranked = parsed.selectExpr("*", "isnotnull(status) AS readable", "status = 'succeeded' AS done")
     latest = keep_last(
         ranked,
         ["run_id"],
@@ -97,9 +100,15 @@ class RunLedger:
     location: str
 
     def append(self, parsed: DataFrame) -> None:
-        """Add states in the shape of `parse_states`."""
-        schema = empty_table(self.spark, STATE_SCHEMA).schema
-        parsed.to(schema).write.mode("append").parquet(self.location)
+        """Add states in the shape of `parse_states`; columns that they lack are null."""
+        parsed.to(StructType.fromDDL(STATE_SCHEMA)).write.mode("append").parquet(self.location)
+
+    def record(self, runs: DataFrame, status: str) -> None:
+        """Save a new state for each run: its latest, even if an earlier clock ran ahead."""
+        last_saved = self.states().groupBy("run_id").agg(F.max("saved_at").alias("saved_at"))
+        now = F.greatest("saved_at", time_literal(utc_now()))
+        state = {"saved_at": now, "status": F.lit(status)}
+        self.append(runs.join(last_saved, "run_id", "left").withColumns(state))
 
     def states(self) -> DataFrame:
         """Every state appended so far."""

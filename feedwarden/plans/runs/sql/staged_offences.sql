@@ -1,6 +1,9 @@
 WITH stays AS (
     SELECT
-        * REPLACE (if(isnan(cost_eur), NULL, cost_eur) AS cost_eur, if(isnan(cost_per_day), NULL, cost_per_day) AS cost_per_day),
+        * REPLACE (
+            if(isnan(cost_eur), NULL, cost_eur) AS cost_eur,
+            if(isnan(cost_per_day), NULL, cost_per_day) AS cost_per_day
+        ),
         length_of_stay_days AS days,
         CASE WHEN regexp_full_match(admission_date || '/' || discharge_date, '\d{4}-\d\d-\d\d/\d{4}-\d\d-\d\d')
              THEN try_cast(discharge_date AS DATE) - try_cast(admission_date AS DATE) END AS true_days,

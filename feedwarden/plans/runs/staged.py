@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.functions.csv import is_formula
-from feedwarden.functions.times import time_literal, utc_now
 from feedwarden.operators.columns import text_columns
 from feedwarden.plans.admissions import reaudit
 from feedwarden.plans.admissions.deliveries import SUMMARY_COUNTERS
@@ -34,21 +33,9 @@ def _publish(runs: DataFrame, stays: DataFrame, output_dir: str) -> None:
     write_json_documents(summaries, name, SUMMARY_COUNTERS, output_dir)
 
 
-def _record_success(runs: DataFrame, ledger: RunLedger, output_dir: str) -> None:
-    # The new state must be the latest one even where an earlier writer's clock ran ahead.
-    last_saved = ledger.states().groupBy("run_id").agg(F.max("saved_at").alias("saved_at"))
-    states = runs.join(last_saved, "run_id", "left").withColumns(
-        {
-            "state_id": F.lit(None).cast("long"),
-            "saved_at": F.greatest("saved_at", time_literal(utc_now())),
-            "status": F.lit("succeeded"),
-            "processed_csv_path": F.concat(F.lit(f"{output_dir}/"), "name"),
-        }
-    )
-    ledger.append(states)
-
-
-def resume_staged(runs: DataFrame, stays: DataFrame, ledger: RunLedger, output_dir: str) -> DataFrame:
+def resume_staged(
+    runs: DataFrame, stays: DataFrame, ledger: RunLedger, output_dir: str
+) -> DataFrame:
     """Publish each unfinished run whose staged output passes the re-audit; returns every outcome.
 
     Success is recorded after the files are written, so a second resume publishes only what the
@@ -71,7 +58,8 @@ def resume_staged(runs: DataFrame, stays: DataFrame, ledger: RunLedger, output_d
     )
     publishing = decided.where("outcome = 'published'")
     _publish(publishing, stays, output_dir)
-    _record_success(publishing, ledger, output_dir)
+    written = publishing.withColumn("processed_csv_path", F.concat(F.lit(f"{output_dir}/"), "name"))
+    ledger.record(written, "succeeded")
     return decided.selectExpr(
         "run_id",
         "source_file",

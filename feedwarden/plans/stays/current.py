@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import join_groups, keep_last
-from feedwarden.operators.running import by_time, largest, over_earlier, over_neighbours, smallest, total
+from feedwarden.operators.running import (
+    by_time,
+    largest,
+    over_earlier,
+    over_neighbours,
+    smallest,
+    total,
+)
 from feedwarden.plans.admissions.deliveries import publishable_stays
 from feedwarden.plans.admissions.records import DERIVED, FIELDS, STAY
 from feedwarden.scratch import materialize

@@ -58,6 +58,11 @@ def stays_cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.cost_rollup(_stays(spark, data_dir, "ward", "cost_eur", "readmission", *DERIVED))
 
 
+def stays_reporting_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each site takes to deliver a stay, which tells when a month can be trusted."""
+    return reports.reporting_delays(_stays(spark, data_dir))
+
+
 def admissions_cost_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """A suggested cost for each record that lacks only a valid one, and for held-out stays."""
     records = _records(spark, data_dir)

@@ -1,10 +1,10 @@
-"""Occupancy and cost of the current stays."""
+"""Occupancy, cost and timeliness of the current stays."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import join_groups
-from feedwarden.operators.quantiles import medians
+from feedwarden.operators.quantiles import medians, nearest_rank, order_statistics
 from feedwarden.plans.admissions.records import IS_IDENTIFIED
 from feedwarden.scratch import materialize
 
@@ -54,3 +54,21 @@ def cost_rollup(stays: DataFrame) -> DataFrame:
     return join_groups(totals, middle, group).selectExpr(
         "* EXCEPT (readmission_share)", "readmission_share"
     )
+
+
+def reporting_delays(stays: DataFrame, late_after_days: int = 30) -> DataFrame:
+    """Per site and month of discharge, how many days it took for stays to be first delivered."""
+    group = ["site_id", "discharge_month"]
+    delays = materialize(
+        stays.selectExpr(
+            "site_id",
+            "left(discharge_date, 7) AS discharge_month",
+            "datediff(date(first_received_at), date(discharge_date)) AS days",
+        )
+    )
+    is_late = F.col("days") > late_after_days
+    late = delays.groupBy(*group).agg(F.count_if(is_late).alias("late_stays"))
+    spread = order_statistics(
+        delays, group, "days", median_days=nearest_rank(1, 2), p95_days=nearest_rank(19, 20)
+    )
+    return spread.withColumnRenamed("value_count", "stays").join(late, group)

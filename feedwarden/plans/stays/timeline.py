@@ -16,7 +16,10 @@ _PATIENT = ("site_id", "patient_id")
 
 def _dated(stays: DataFrame, *columns: str) -> DataFrame:
     return stays.where(IS_IDENTIFIED).selectExpr(
-        *_PATIENT, "date(admission_date) AS admitted", "date(discharge_date) AS discharged", *columns
+        *_PATIENT,
+        "date(admission_date) AS admitted",
+        "date(discharge_date) AS discharged",
+        *columns,
     )
 
 
@@ -25,7 +28,11 @@ def episodes(stays: DataFrame) -> DataFrame:
     in_time = Window.partitionBy(*_PATIENT).orderBy("admitted")
     occupied_until = F.max("discharged").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("admitted") <= occupied_until, None).otherwise(F.col("admitted"))
-    totals = [F.max("discharged").alias("discharged"), F.sum("stays").alias("stays"), F.sum("days").alias("days")]
+    totals = [
+        F.max("discharged").alias("discharged"),
+        F.sum("stays").alias("stays"),
+        F.sum("days").alias("days"),
+    ]
     return (
         _dated(stays, "length_of_stay_days AS days", "1 AS stays")
         .groupBy(*_PATIENT, "admitted")

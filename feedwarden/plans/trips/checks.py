@@ -33,11 +33,13 @@ def _null_error(column: str) -> Check:
 
 
 def _minimum_error(column: str, bound: int) -> Check:
-    return Check(ERROR, "range_check", column, f"{column} < {bound}", f"Values below minimum ({bound})")
+    detail = f"Values below minimum ({bound})"
+    return Check(ERROR, "range_check", column, f"{column} < {bound}", detail)
 
 
 def _maximum_error(column: str, bound: int) -> Check:
-    return Check(ERROR, "range_check", column, f"{column} > {bound}", f"Values above maximum ({bound})")
+    detail = f"Values above maximum ({bound})"
+    return Check(ERROR, "range_check", column, f"{column} > {bound}", detail)
 
 
 ERROR_CHECKS = (

@@ -66,7 +66,8 @@ def _conform(raw: DataFrame, schema: StructType) -> DataFrame:
     """Give the known columns their standard types; publishers change them between months."""
     found = {field.name: field.dataType for field in raw.schema}
     differing = [it for it in schema if found.get(it.name, it.dataType) != it.dataType]
-    return raw.withColumns({it.name: _convert(it.name, found[it.name], it.dataType) for it in differing})
+    converted = {it.name: _convert(it.name, found[it.name], it.dataType) for it in differing}
+    return raw.withColumns(converted)
 
 
 def _text_view(raw: DataFrame, schema: StructType) -> DataFrame | None:
@@ -116,7 +117,8 @@ def scan_files(files: DataFrame, *tables: DataFrame) -> DataFrame:
         .select(layout.file_for_month(F.col("month")).alias("source_file"))
     )
     listed = files.select("source_file", F.isnotnull("footer").alias("readable"))
-    counts = _union([table.select("source_file") for table in tables]).groupBy("source_file").count()
+    rows = _union([table.select("source_file") for table in tables])
+    counts = rows.groupBy("source_file").count()
     return (
         listed.join(expected, "source_file", "full")
         .join(counts, "source_file", "left")

@@ -116,7 +116,8 @@ def backfill(
     """
     spark = feed.rows.sparkSession
     if period_range is not None:
-        feed = feed.only_files([layout.file_for(it) for it in layout.periods_between(*period_range)])
+        periods = layout.periods_between(*period_range)
+        feed = feed.only_files([layout.file_for(period) for period in periods])
     journal = VersionedTable(spark, journal_dir, _JOURNAL_SCHEMA)
     finished = journal.read()
     run = finished.agg(F.zeroifnull(F.max("finished_in_run"))).first()[0] + 1

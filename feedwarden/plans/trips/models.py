@@ -75,7 +75,7 @@ def load_fare_model(spark: SparkSession, location: str) -> LinearRegressionModel
 
 
 def score_fares(trips: DataFrame, model: LinearRegressionModel) -> DataFrame:
-    """`expected_fare` of each usable trip, and whether its fare is over twice or under half that."""
+    """Each usable trip's `expected_fare`, and whether its fare is over twice or under half that."""
     return (
         model.transform(with_features(_priced(trips), _TARIFF_TERMS))
         .withColumn("expected_fare", F.greatest("prediction", F.lit(_LOWEST_FARE)))

@@ -54,6 +54,32 @@ def quality_by_vendor_day(trips: DataFrame, baseline_days: int = 28) -> DataFram
     )
 
 
+def reconcile_amounts(trips: DataFrame, tolerance_cents: int = 1) -> DataFrame:
+    """Per file and vendor, the trips whose total is not their fare plus fees, and by how much.
+
+    A missing fee counts as nothing, so a fee column that a vendor stopped filling shows as a gap.
+    """
+    fees = " + ".join(f"coalesce({fee}, 0)" for fee in layout.FEES)
+    mismatch = f"abs(gap_cents) > {tolerance_cents:d}"
+    totals = (
+        "count(gap_cents) AS checked_trips",
+        f"count_if({mismatch} AND gap_cents > 0) AS overstated_trips",
+        f"count_if({mismatch} AND gap_cents < 0) AS understated_trips",
+        f"sum(if({mismatch}, gap_cents, 0)) AS net_gap_cents",
+    )
+    return (
+        nans_to_nulls(trips)
+        .selectExpr(
+            "source_file",
+            "vendorid",
+            f"total_amount - (fare_amount + {fees}) AS gap",
+            f"bigint(if(abs(gap) <= {MAX_COUNTED_AMOUNT}, rint(gap * 100), NULL)) AS gap_cents",
+        )
+        .groupBy("source_file", "vendorid")
+        .agg(*map(F.expr, totals))
+    )
+
+
 def daily_completeness(trips: DataFrame) -> DataFrame:
     """Trips per file and day of its month, marking the days that are empty or thin."""
     first_day = F.concat(layout.period_of("source_file"), F.lit("-01")).cast("date")

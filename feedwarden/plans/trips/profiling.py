@@ -6,7 +6,7 @@ from pyspark.sql.types import IntegralType, NumericType
 
 from feedwarden.functions.numbers import finite
 from feedwarden.operators.clipping import clip_outliers
-from feedwarden.operators.columns import quoted
+from feedwarden.operators.columns import evaluate_once, quoted
 from feedwarden.operators.groups import join_groups
 from feedwarden.operators.quantiles import nearest_rank, order_statistics
 from feedwarden.plans.trips.enrich import METRICS, derive, enrich
@@ -91,7 +91,7 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 20, fence: float = 3.
 
 def clipped_speed_bounds(trips: DataFrame) -> DataFrame:
     """Plausible speeds per pickup zone: what is left once outliers have been trimmed repeatedly."""
-    speeds = derive(trips.where("pulocationid IS NOT NULL"))
+    speeds = evaluate_once(derive(trips).select("pulocationid", "average_speed_mph"))
     usable = speeds.where(finite(F.col("average_speed_mph")) > 0)
     return clip_outliers(usable, ["pulocationid"], "average_speed_mph").selectExpr(
         "pulocationid",

@@ -224,6 +224,11 @@ def trips_quality_by_vendor_day(spark: SparkSession, data_dir: str) -> DataFrame
     return monitoring.quality_by_vendor_day(_trips(spark, data_dir))
 
 
+def trips_amount_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many totals are not the sum of their parts, per file and vendor."""
+    return monitoring.reconcile_amounts(_trips(spark, data_dir))
+
+
 def trips_daily_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every day of every monthly file, marked as empty, thin or ok."""
     return monitoring.daily_completeness(_trips(spark, data_dir))

@@ -28,7 +28,7 @@ def name_bad_columns(trips: DataFrame) -> DataFrame:
 def quarantine_rows(trips: DataFrame, output_dir: str, error_dir: str) -> DataFrame:
     """Publish the good trips enriched and set the bad ones aside; returns where each one went.
 
-    Both outputs get a new folder per run, so a file that has since been mended leaves nothing stale.
+    Both outputs get a new folder per run, so a file that was mended since leaves nothing stale.
     """
     spark = trips.sparkSession
     run = f"{utc_now():%Y%m%dT%H%M%S%fZ}"

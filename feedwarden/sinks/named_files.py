@@ -27,7 +27,7 @@ from feedwarden.sources import hadoop
 from feedwarden.sources.folder import Folder, folder_at
 from feedwarden.sources.tables import empty_table
 
-ROWS_PER_FILE = 500_000
+ROWS_PER_FILE = 100_000
 
 _RECEIPT = "name string, part int, parts int, row_count bigint"
 

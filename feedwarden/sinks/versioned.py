@@ -5,11 +5,13 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count, takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwarden.errors import PublishError
 from feedwarden.operators.groups import join_groups, keep_last
 from feedwarden.sources import hadoop
 from feedwarden.sources.tables import empty_table
@@ -19,7 +21,7 @@ _CHANGES, _SNAPSHOT = "changes", "snapshot"
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """Numbered folders of changes, of which readers take the newest row per key.
+    """Consecutively numbered folders of changes, of which readers take the newest row per key.
 
     A folder counts once Spark has marked it `_SUCCESS` and is never altered afterwards, so a write
     that stops midway leaves the table as it was. Writing a version again supersedes the earlier
@@ -38,20 +40,22 @@ class VersionedTable:
     clustered_by: str | None = None
     snapshot_every: int = 64
 
-    def _complete(self, pattern: str) -> list[str]:
-        """The finished folders that match `pattern`, by version and then by attempt."""
+    def _complete(self, pattern: str, before: int | None = None) -> dict[int, str]:
+        """Of the finished folders that match `pattern`, the latest attempt at each version."""
         markers = hadoop.glob(self.spark, self.location, f"{pattern}/_SUCCESS")
-        return [posixpath.dirname(marker) for marker in markers]
+        folders = (posixpath.dirname(marker) for marker in markers)
+        attempts = {int(posixpath.basename(it).split("-")[0]): it for it in folders}
+        return {number: it for number, it in attempts.items() if before is None or number < before}
 
     def _folders(self, before: int | None) -> dict[int, str]:
         """The folder of each version that a reader needs, from the latest snapshot on."""
-        attempts = {}
-        for folder in self._complete("[0-9]*"):
-            version = int(posixpath.basename(folder).split("-")[0])
-            if before is None or version < before:
-                attempts[version] = folder
-        start = max((n for n, folder in attempts.items() if folder.endswith(_SNAPSHOT)), default=0)
-        return {version: folder for version, folder in attempts.items() if version >= start}
+        start = max(self._complete(f"*-{_SNAPSHOT}", before), default=0)
+        folders: dict[int, str] = {}
+        # A hundred versions at a time, so that a long history is not looked at again and again.
+        hundreds = (self._complete(f"{it:010d}??-*", before) for it in count(start // 100))
+        for hundred in takewhile(bool, hundreds):
+            folders |= hundred
+        return {version: folder for version, folder in folders.items() if version >= start}
 
     @cached_property
     def _stored_schema(self) -> StructType:
@@ -113,11 +117,17 @@ class VersionedTable:
 
     def change(self, version: int) -> DataFrame | None:
         """The rows that a version wrote or withdrew; None if there is no such version."""
-        attempts = self._complete(f"{version:012d}-*-{_CHANGES}")
-        return self._load(attempts[-1]).select(*self._columns) if attempts else None
+        folder = self._complete(f"{version:012d}-*-{_CHANGES}").get(version)
+        return self._load(folder).select(*self._columns) if folder else None
 
     def write(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
-        """Upsert `rows`, withdraw the other keys of `replacing`, and return the stored change."""
+        """Upsert `rows`, withdraw the other keys of `replacing`, and return the stored change.
+
+        Only the last or the next version can be written, which also stops a stream whose
+        checkpoint was lost from starting over on top of its old tables.
+        """
+        if not 0 <= self.next_version() - version <= 1:
+            raise PublishError(f"version {version} neither repeats nor follows {self.location}")
         earlier = self._folders(version)
         if len(earlier) > self.snapshot_every:
             self._snapshot(max(earlier))

@@ -51,14 +51,14 @@ def read_content(folder: Folder, name: str, max_bytes: int = MAX_FILE_BYTES) ->
 
 
 def read_landing_folder(
-    spark: SparkSession, landing_dir: str, max_bytes: int = MAX_FILE_BYTES
+    spark: SparkSession, landing_dir: str, max_bytes: int = MAX_FILE_BYTES, recursive: bool = False
 ) -> DataFrame:
     """`file_path`, `modified_at`, `size_bytes`, `sha256` and `file_bytes` of every file.
 
     As with any file source, the folder is listed once and tasks read the files.
     """
     folder = folder_at(spark, landing_dir)
-    listed = folder.list_files(recursive=True)
+    listed = folder.list_files(recursive)
     listing = pa.table(
         {
             "file_path": pa.array([name for name, _, _ in listed], pa.string()),

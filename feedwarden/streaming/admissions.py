@@ -126,7 +126,7 @@ def _contribution(stays: DataFrame, sign: int) -> DataFrame:
 
 
 class WardTotals(StreamJob):
-    """Keeps totals per ward over the current stays, by adding new versions and taking old ones out."""
+    """Keeps totals per ward over the current stays: new versions are added, old ones taken out."""
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -140,7 +140,8 @@ class WardTotals(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         def summed(rows: DataFrame) -> DataFrame:
-            return rows.groupBy(*_WARD).agg(*(F.sum(it).alias(it) for it in rows.drop(*_WARD).columns))
+            measures = rows.drop(*_WARD).columns
+            return rows.groupBy(*_WARD).agg(*(F.sum(name).alias(name) for name in measures))
 
         change = self.stays.merge(batch, batch_id)
         moves = _contribution(change.after, 1).unionByName(_contribution(change.before, -1))

@@ -42,7 +42,7 @@ class StreamJob(ABC):
         """The result as of the last finished batch."""
 
     def start(self, *streams: DataFrame, every: str | None = None) -> StreamingQuery:
-        """Look for input `every` so often ('10 seconds'), or else process what is there and stop."""
+        """Look for input `every` so often ('10 seconds'), or process what is there and stop."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
             with transient_scratch(self.spark):

@@ -1,5 +1,6 @@
 """Jobs that consume a landing folder as its files arrive."""
 
+from functools import partial
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,7 @@ from feedwarden.sources.landing import (
     read_content,
     stream_ready_files,
 )
+from feedwarden.sources.tables import empty_table
 from feedwarden.streaming.job import StreamJob
 
 
@@ -75,12 +77,13 @@ class _ArchivingJob(StreamJob):
         archive = folder_at(self.spark, self.archive_dir)
         queued = batch.withColumn("queue_no", F.col("place") + self.picked.read(batch_id).count())
         named = for_each_file(
-            queued, ["file_path"], lambda file: _free_archive_name(archive, file), "archived_name string"
+            queued, ["file_path"], partial(_free_archive_name, archive), "archived_name string"
         )
         return self.picked.write(batch_id, named)
 
     def _archive(self, picked: DataFrame, max_bytes: int) -> DataFrame:
-        landing, archive = (folder_at(self.spark, it) for it in (self.landing_dir, self.archive_dir))
+        landing = folder_at(self.spark, self.landing_dir)
+        archive = folder_at(self.spark, self.archive_dir)
         return for_each_file(
             picked,
             ["file_path"],
@@ -135,14 +138,15 @@ class LandingWatcher(_ArchivingJob):
             "output_stem string",
         )
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        picked = self._pick(batch, batch_id)
-        if picked.isEmpty():
-            return
+    def _run(self, picked: DataFrame) -> DataFrame:
         files = self._archive(picked, self._max_bytes)
         outcomes = clean_files(files, *self._destinations, self._max_bytes).outcomes
-        runs = outcomes.join(picked, "file_path").withColumn("finished_at", time_literal(utc_now()))
-        self.finished.write(batch_id, runs)
+        return outcomes.join(picked, "file_path").withColumn("finished_at", time_literal(utc_now()))
+
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        picked = self._pick(batch, batch_id)
+        nothing = empty_table(self.spark, self.finished.schema)
+        self.finished.write(batch_id, nothing if picked.isEmpty() else self._run(picked))
 
     def read(self) -> DataFrame:
         """The ledger: one run per picked file, whose status is picked, succeeded or failed."""

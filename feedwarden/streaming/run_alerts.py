@@ -18,12 +18,14 @@ _CONTENT = ("file_path", "sha256")
 
 
 def answer_releases(releases: DataFrame, picks: DataFrame, patience_seconds: float) -> DataFrame:
-    """Add the first run that picked each released file in time: an as-of lookup, not a range join."""
+    """Add the first run that picked each released file in time, by an as-of lookup."""
     pick = F.struct("saved_at", "state_id", "run_id")
-    offers = picks.groupBy(*_CONTENT, F.col("saved_at").alias("seen_at")).agg(F.min(pick).alias("pick"))
+    instants = picks.groupBy(*_CONTENT, F.col("saved_at").alias("seen_at"))
+    offers = instants.agg(F.min(pick).alias("pick"))
     timeline = releases.unionByName(offers, allowMissingColumns=True)
     # A release has no pick of its own, so it sorts before a pick at the same instant and finds it.
-    found = over_later(timeline, _CONTENT, by_time("seen_at", "pick"), first=smallest(F.col("pick")))
+    order = by_time("seen_at", "pick")
+    found = over_later(timeline, _CONTENT, order, first=smallest(F.col("pick")))
     in_time = F.col("first.saved_at") <= plus_seconds(F.col("released_at"), patience_seconds)
     return (
         found.where("pick IS NULL")
@@ -48,7 +50,8 @@ class MissedArrivals(StreamJob):
         self._watcher = Releases(spark, folder)
         self._picks = self.table(
             "picks",
-            "state_id bigint, run_id bigint, saved_at timestamp_ntz, file_path string, sha256 string",
+            "state_id bigint, run_id bigint, saved_at timestamp_ntz, file_path string, "
+            "sha256 string",
         )
         self._answers = self.table(
             "answers",
@@ -60,11 +63,13 @@ class MissedArrivals(StreamJob):
     def prepare(self, events: DataFrame, states: DataFrame) -> DataFrame:
         arrivals = self._watcher.prepare(events).select(F.struct("*").alias("arrival"))
         picks = parse_states(states).where("status = 'picked'").dropna(subset=list(_CONTENT))
-        return arrivals.unionByName(picks.select(F.struct("*").alias("pick")), allowMissingColumns=True)
+        picks = picks.select(F.struct("*").alias("pick"))
+        return arrivals.unionByName(picks, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch)
-        arrivals, picks = (batch.dropna(subset=[it]).select(f"{it}.*") for it in ("arrival", "pick"))
+        arrivals = batch.where("arrival IS NOT NULL").select("arrival.*")
+        picks = batch.where("pick IS NOT NULL").select("pick.*")
         changed, picked = side_by_side(
             self.spark,
             lambda: self._watcher.apply(arrivals, batch_id),

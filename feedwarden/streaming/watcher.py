@@ -13,7 +13,14 @@ from pyspark.sql import functions as F
 from feedwarden.functions.paths import is_top_level_csv
 from feedwarden.functions.times import plus_seconds, time_literal
 from feedwarden.operators.groups import keep_last
-from feedwarden.operators.running import by_time, largest, over_earlier, over_neighbours, smallest, total
+from feedwarden.operators.running import (
+    by_time,
+    largest,
+    over_earlier,
+    over_neighbours,
+    smallest,
+    total,
+)
 from feedwarden.operators.throttle import throttle
 from feedwarden.scratch import materialize
 from feedwarden.sinks.versioned import VersionedTable
@@ -52,7 +59,8 @@ def settle(arrivals: DataFrame, quiet_seconds: float, min_age_seconds: float) ->
     if quiet_seconds <= 0:
         raise ValueError("the quiet time must be positive")
     seen, path, in_time = F.col("seen_at"), ["file_path"], by_time("seen_at")
-    quiet, aged = plus_seconds(seen, quiet_seconds), plus_seconds(F.col("modified_at"), min_age_seconds)
+    quiet = plus_seconds(seen, quiet_seconds)
+    aged = plus_seconds(F.col("modified_at"), min_age_seconds)
     # Of the arrivals at one instant only the last can be released.
     instants = keep_last(arrivals, [*path, "seen_at"], ["event_id"], events=F.count("*"))
     earlier, later = {"earlier": total(F.col("events"))}, {"next_seen": smallest(seen)}
@@ -79,7 +87,9 @@ def _suppression(
 
 
 def _due(releases: DataFrame, as_of: datetime | None) -> DataFrame:
-    return releases if as_of is None else releases.where(F.col("released_at") <= time_literal(as_of))
+    if as_of is None:
+        return releases
+    return releases.where(F.col("released_at") <= time_literal(as_of))
 
 
 class Arrivals(StreamJob):
@@ -105,7 +115,9 @@ class Arrivals(StreamJob):
 class DistinctArrivals(Arrivals):
     """Keeps the arrivals that do not announce an unchanged file again too soon."""
 
-    def __init__(self, spark: SparkSession, folder: str, suppress_seconds: float = SUPPRESS_SECONDS):
+    def __init__(
+        self, spark: SparkSession, folder: str, suppress_seconds: float = SUPPRESS_SECONDS
+    ):
         super().__init__(spark, folder)
         schema = f"{_EVENT}, {_SNAPSHOT}, suppressed_events bigint"
         self.accepted = self.table("accepted", schema, ["event_id"])
@@ -119,7 +131,7 @@ class DistinctArrivals(Arrivals):
 
 
 class Releases(Arrivals):
-    """Debounces arrivals. A path that is still waiting is stored with the time at which it is due."""
+    """Debounces arrivals. A path that still waits is stored with the time at which it is due."""
 
     def __init__(
         self,
@@ -158,7 +170,9 @@ class Triggers(Releases):
         super().__init__(spark, folder, quiet_seconds, min_age_seconds)
         schema = f"event_id bigint, file_path string, released_at timestamp_ntz, {_SNAPSHOT}"
         self.triggers = self.table("triggers", schema, ["event_id"])
-        self._suppression = _suppression(self.releases, self.triggers, "released_at", suppress_seconds)
+        self._suppression = _suppression(
+            self.releases, self.triggers, "released_at", suppress_seconds
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self._suppression.apply(super().apply(batch, batch_id), batch_id)

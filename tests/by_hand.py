@@ -63,7 +63,8 @@ def arrivals(events: list[dict]) -> list[dict]:
     found = {}
     for event in events:
         path = event["dest_path" if event["event_type"] == "moved" else "src_path"]
-        wanted = event["event_type"] in ("created", "modified", "moved") and not event["is_directory"]
+        appeared = event["event_type"] in ("created", "modified", "moved")
+        wanted = appeared and not event["is_directory"]
         if wanted and path and re.fullmatch(r"[^/]+\.csv", path.lower()):
             found[event["event_id"]] = event | {"file_path": path}
     return list(found.values())

@@ -16,12 +16,63 @@ from tests import rows
 GAP = datetime(2025, 3, 9, 2, 30)
 
 _AMOUNTS = [None, math.nan, math.inf, -math.inf, -21.0, -0.0, 0.0, 1.99, 2.0, 10.0, 20.0, 50.0, 2e9]
-_NUMBER_TEXTS = [None, "", " ", "NaN", "12d", "1,5", "0x1F", "+4", ".5", "6.", "1e1", "1e999", "-0",
-                 "-3", "\xa07\t", "18", "18.5", "120", "121", "2.03", "\u0663", "4\n"]
-_TIME_TEXTS = [None, "", "N/A", "2025-02-30", "2025-3-1", "03/01/2025", "1677-12-31", "2262-01-01",
-               "2025-03-01 24:00:00", "2025-03-01 10:00", " 2025-03-02\u3000", "2025-03-02T00:00:00"]
-_WORDS = [None, "", "\u2003", "NA", " NA", "None", "=1+1", " @home", "-", 'say "hi", twice', "a\\",
-          "two\r\nlines\nmore", "#1", "Zo\xeb \U0001f600", "north", "'quoted", "long " * 900]
+_NUMBER_TEXTS = [
+    None,
+    "",
+    " ",
+    "NaN",
+    "12d",
+    "1,5",
+    "0x1F",
+    "+4",
+    ".5",
+    "6.",
+    "1e1",
+    "1e999",
+    "-0",
+    "-3",
+    "\xa07\t",
+    "18",
+    "18.5",
+    "120",
+    "121",
+    "2.03",
+    "\u0663",
+    "4\n",
+]
+_TIME_TEXTS = [
+    None,
+    "",
+    "N/A",
+    "2025-02-30",
+    "2025-3-1",
+    "03/01/2025",
+    "1677-12-31",
+    "2262-01-01",
+    "2025-03-01 24:00:00",
+    "2025-03-01 10:00",
+    " 2025-03-02\u3000",
+    "2025-03-02T00:00:00",
+]
+_WORDS = [
+    None,
+    "",
+    "\u2003",
+    "NA",
+    " NA",
+    "None",
+    "=1+1",
+    " @home",
+    "-",
+    'say "hi", twice',
+    "a\\",
+    "two\r\nlines\nmore",
+    "#1",
+    "Zo\xeb \U0001f600",
+    "north",
+    "'quoted",
+    "long " * 900,
+]
 
 
 def _month(period: str) -> str:
@@ -39,7 +90,9 @@ def _spread_ids(random: Random, changes: list[dict], column: str) -> list[dict]:
 
 
 def _trip(random: Random, source_file: str, with_errors: bool) -> dict:
-    pickup = GAP + timedelta(days=random.choice([0, 0, 1, 28, 29, -400]), hours=random.choice([0, 15]))
+    pickup = GAP + timedelta(
+        days=random.choice([0, 0, 1, 28, 29, -400]), hours=random.choice([0, 15])
+    )
     length = timedelta(seconds=random.choice([-60, 0, 0.5, 600, 600, 600, 900, 900]))
     usable = [it for it in _AMOUNTS if it is not None and not math.isnan(it)]
     trip = {
@@ -49,15 +102,31 @@ def _trip(random: Random, source_file: str, with_errors: bool) -> dict:
         "fare_amount": random.choice([21.0, 21.0, 22.5, -21.0]),
     }
     trip |= _spoil(
-        random, 0.06, vendorid=[None, 2], passenger_count=[None, -1, 9, 10], ratecodeid=[None, 99],
-        store_and_fwd_flag=[None, "", " y\xa0", "yes"], payment_type=[0, 7], pulocationid=[1, 265],
-        trip_distance=[it for it in usable if it >= 0], fare_amount=usable, total_amount=usable,
-        tip_amount=_AMOUNTS, airport_fee=_AMOUNTS,
+        random,
+        0.06,
+        vendorid=[None, 2],
+        passenger_count=[None, -1, 9, 10],
+        ratecodeid=[None, 99],
+        store_and_fwd_flag=[None, "", " y\xa0", "yes"],
+        payment_type=[0, 7],
+        pulocationid=[1, 265],
+        trip_distance=[it for it in usable if it >= 0],
+        fare_amount=usable,
+        total_amount=usable,
+        tip_amount=_AMOUNTS,
+        airport_fee=_AMOUNTS,
     )
     return trip | _spoil(
-        random, 0.05 * with_errors, tpep_pickup_datetime=[None], tpep_dropoff_datetime=[None],
-        trip_distance=_AMOUNTS, pulocationid=[None, 0, 266], dolocationid=[None, -1, 999],
-        payment_type=[None], fare_amount=_AMOUNTS, total_amount=_AMOUNTS,
+        random,
+        0.05 * with_errors,
+        tpep_pickup_datetime=[None],
+        tpep_dropoff_datetime=[None],
+        trip_distance=_AMOUNTS,
+        pulocationid=[None, 0, 266],
+        dolocationid=[None, -1, 999],
+        payment_type=[None],
+        fare_amount=_AMOUNTS,
+        total_amount=_AMOUNTS,
     )
 
 
@@ -69,28 +138,38 @@ def trips(random: Random, has_errors: dict[str, bool]) -> pa.Table:
 def text_trips(random: Random) -> pa.Table:
     shape = {name: (pa.string(), str(value)) for name, (_, value) in rows.TRIP.items()}
     texts = {name: _TIME_TEXTS if "datetime" in name else _NUMBER_TEXTS for name in list(shape)[2:]}
-    changes = [_spoil(random, 0.3, **texts) | {"source_file": _month("2024-11")} for _ in range(150)]
+    changes = [
+        _spoil(random, 0.3, **texts) | {"source_file": _month("2024-11")} for _ in range(150)
+    ]
     return rows.table(shape | {"trip_id": rows.TRIP["trip_id"]}, changes)
 
 
 def trip_files() -> pa.Table:
     sound = {name: "timestamp_ntz" if "datetime" in name else "double" for name in rows.TRIP}
-    without = {name: kind for name, kind in sound.items() if name not in ("airport_fee", "ratecodeid")}
+    without = {
+        name: kind for name, kind in sound.items() if name not in ("airport_fee", "ratecodeid")
+    }
     footers = {
         _month("2024-10"): None,
         _month("2024-11"): [(name, "string") for name in sound],
-        _month("2025-01"): [(name.replace("pu", "PU").replace("fare", "x"), it) for name, it in sound.items()],
+        _month("2025-01"): [
+            (name.replace("pu", "PU").replace("fare", "x"), it) for name, it in sound.items()
+        ],
         _month("2025-02"): [("payment_type", None), *sound.items()],
-        _month("2025-03"): [("fare_amount", "decimal(9,2)"), *without.items(), ("fare_amount", "string")],
+        _month("2025-03"): [
+            ("fare_amount", "decimal(9,2)"), *without.items(), ("fare_amount", "string")
+        ],
         _month("2025-08"): list(sound.items()),
         _month("2025-13"): list(sound.items()),
     }
     entry = pa.struct([("column_name", pa.string()), ("column_type", pa.string())])
-    return pa.table({
-        "source_file": list(footers),
-        "modified_at": pa.array([GAP] * len(footers), rows.TIME),
-        "footer": pa.array(list(footers.values()), pa.list_(entry)),
-    })
+    return pa.table(
+        {
+            "source_file": list(footers),
+            "modified_at": pa.array([GAP] * len(footers), rows.TIME),
+            "footer": pa.array(list(footers.values()), pa.list_(entry)),
+        }
+    )
 
 
 def audit_rules() -> pa.Table:
@@ -102,23 +181,28 @@ def audit_rules() -> pa.Table:
         "allowed_values": (pa.list_(pa.float64()), None),
         "severity": (pa.string(), "warning"),
     }
-    return rows.table(shape, [
-        {},
-        {"min_value": 0.0, "max_value": 10.0, "allowed_values": [4.0, 4.0, None]},
-        {"min_value": math.nan, "max_value": math.nan},
-        {"min_value": -math.inf, "max_value": math.inf},
-        {"allowed_values": []},
-        {"allowed_values": [None]},
-        {"allowed_values": [float(number) for number in range(20)]},
-        {"column_name": "trip_id", "min_value": 0.0, "severity": "error"},
-        {"column_name": "TIP_AMOUNT", "min_value": 0.0},
-        {"column_name": "store_and_fwd_flag", "min_value": 0.0},
-        {"column_name": "it's `unknown`"},
-    ])
+    return rows.table(
+        shape,
+        [
+            {},
+            {"min_value": 0.0, "max_value": 10.0, "allowed_values": [4.0, 4.0, None]},
+            {"min_value": math.nan, "max_value": math.nan},
+            {"min_value": -math.inf, "max_value": math.inf},
+            {"allowed_values": []},
+            {"allowed_values": [None]},
+            {"allowed_values": [float(number) for number in range(20)]},
+            {"column_name": "trip_id", "min_value": 0.0, "severity": "error"},
+            {"column_name": "TIP_AMOUNT", "min_value": 0.0},
+            {"column_name": "store_and_fwd_flag", "min_value": 0.0},
+            {"column_name": "it's `unknown`"},
+        ],
+    )
 
 
 def admissions(random: Random) -> pa.Table:
-    names = ["a.csv", "a.CSV", "in/a.csv", "_b.csv", ".c", "", "d e:%41*.v2.csv", "\xe9" * 90 + ".csv"]
+    names = [
+        "a.csv", "a.CSV", "in/a.csv", "_b.csv", ".c", "", "d e:%41*.v2.csv", "\xe9" * 90 + ".csv"
+    ]
     failures = {
         1: {"admission_date": "2025-03-01 23:00:00", "discharge_date": "2025-03-02 01:00:00"},
         2: {"discharge_date": "2026-03-02"},
@@ -130,18 +214,30 @@ def admissions(random: Random) -> pa.Table:
         records = []
         for _ in range(random.choice([1, 5, 40])):
             admitted = GAP.date() + timedelta(days=random.choice([0, 0, 1, 3, 33, 34]))
-            records.append({
-                "patient_id": f"P000{random.randrange(10)}",
-                "name": random.choice([str.lower, str.upper])(f"Zo\xeb {random.randrange(400)}"),
-                "admission_date": str(admitted),
-                "discharge_date": str(admitted + timedelta(days=random.choice([0, 1, 3]))),
-            } | _spoil(
-                random, 0.05, patient_id=["p0001", "P001", "P\u0661\u0662\u0663\u0664", " P0001\n", None],
-                name=_WORDS, age=_NUMBER_TEXTS, gender=[" male", "Female", "m", "x", "\xe9", "+f", None],
-                admission_date=_TIME_TEXTS, discharge_date=_TIME_TEXTS, diagnosis=_WORDS, ward=_WORDS,
-                doctor_id=["DR1", "dr001", "DR002", None], cost_eur=_NUMBER_TEXTS, insurance=_WORDS,
-                readmission=[" TRUE", "true", "yes", "1", None],
-            ))
+            records.append(
+                {
+                    "patient_id": f"P000{random.randrange(10)}",
+                    "name": random.choice(["zo\xeb ", "ZO\xcb "]) + str(random.randrange(400)),
+                    "admission_date": str(admitted),
+                    "discharge_date": str(admitted + timedelta(days=random.choice([0, 1, 3]))),
+                }
+                | _spoil(
+                    random,
+                    0.05,
+                    patient_id=["p0001", "P001", "P\u0661\u0662\u0663\u0664", " P0001\n", None],
+                    name=_WORDS,
+                    age=_NUMBER_TEXTS,
+                    gender=[" male", "Female", "m", "x", "\xe9", "+f", None],
+                    admission_date=_TIME_TEXTS,
+                    discharge_date=_TIME_TEXTS,
+                    diagnosis=_WORDS,
+                    ward=_WORDS,
+                    doctor_id=["DR1", "dr001", "DR002", None],
+                    cost_eur=_NUMBER_TEXTS,
+                    insurance=_WORDS,
+                    readmission=[" TRUE", "true", "yes", "1", None],
+                )
+            )
         records += [{}, failures.get(delivery_id, {})]
         delivery = {
             "delivery_id": delivery_id,
@@ -173,40 +269,76 @@ def file_events(random: Random) -> pa.Table:
     for _ in range(400):
         seen_at += timedelta(seconds=random.choice([0, 1, 2, 2, 5, 10, 10, 15, 30]))
         fresh = [None, seen_at, seen_at - timedelta(seconds=10), seen_at + timedelta(hours=2)]
-        changes.append({"seen_at": seen_at} | _spoil(
-            random, 0.08, event_type=["created", "moved", "closed", "Moved"], is_directory=[True],
-            src_path=["a.csv", "a.CSV", ".csv", "in/a.csv", "a.tmp"], modified_at=fresh,
-            size_bytes=[None], sha256=[None, "bb"],
-        ) | _spoil(random, 0.7, dest_path=["march.csv", "archive/march.csv"]))
+        changes.append(
+            {"seen_at": seen_at}
+            | _spoil(
+                random,
+                0.08,
+                event_type=["created", "moved", "closed", "Moved"],
+                is_directory=[True],
+                src_path=["a.csv", "a.CSV", ".csv", "in/a.csv", "a.tmp"],
+                modified_at=fresh,
+                size_bytes=[None],
+                sha256=[None, "bb"],
+            )
+            | _spoil(random, 0.7, dest_path=["march.csv", "archive/march.csv"])
+        )
     random.shuffle(changes)
     changes = _spread_ids(random, changes, "event_id")
     return rows.table(rows.FILE_EVENT, changes + random.sample(changes, 40))
 
 
 def run_states(random: Random, files: pa.Table) -> pa.Table:
-    corrupt = [None, "", "{}", "[]", '"picked"', '{"status": "Picked"}', '{"status": ["picked"]}',
-               '{"status": "picked"} {}', '{"status": "picked"}, {}', "{'status': 'picked'}",
-               '[{"status": "picked"}]', rows.state_json("succeeded", path="a.csv")[:-1]]
+    corrupt = [
+        None,
+        "",
+        "{}",
+        "[]",
+        '"picked"',
+        '{"status": "Picked"}',
+        '{"status": ["picked"]}',
+        '{"status": "picked"} {}',
+        '{"status": "picked"}, {}',
+        "{'status': 'picked'}",
+        '[{"status": "picked"}]',
+        rows.state_json("succeeded", path="a.csv")[:-1],
+    ]
     changes = []
     for _ in range(150):
         file = random.choice(files.to_pylist())
-        nanos = (file["modified_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1) * 1000 + 999
-        snapshot = random.choice([{"path": "march.csv", "sha256": "aa"}, {
-            "path": file["file_path"],
-            "size_bytes": len(file["file_bytes"]),
-            "modified_at_ns": nanos,
-            "sha256": hashlib.sha256(file["file_bytes"]).hexdigest(),
-        }]) | _spoil(random, 0.3, path=[7, None], size_bytes=["7", 7.5], modified_at_ns=[True, 1], sha256=[{}, "bb"])
+        micros = (file["modified_at"] - datetime(1970, 1, 1)) // timedelta(microseconds=1)
+        snapshot = random.choice(
+            [
+                {"path": "march.csv", "sha256": "aa"},
+                {
+                    "path": file["file_path"],
+                    "size_bytes": len(file["file_bytes"]),
+                    "modified_at_ns": micros * 1000 + 999,
+                    "sha256": hashlib.sha256(file["file_bytes"]).hexdigest(),
+                },
+            ]
+        ) | _spoil(
+            random,
+            0.3,
+            path=[7, None],
+            size_bytes=["7", 7.5],
+            modified_at_ns=[True, 1],
+            sha256=[{}, "bb"],
+        )
         document = {
             "status": random.choice(["picked", "succeeded"]),
             "source_snapshot": random.choice([snapshot] * 9 + ["lost"]),
             "archived_source_file": random.choice(["archive/a.csv", 3]),
         }
-        changes.append({
-            "run_id": random.randrange(60),
-            "saved_at": GAP + timedelta(minutes=random.choice([0, 0, 30, 30.01, 100, 130])),
-            "state_json": random.choice(corrupt) if random.random() < 0.25 else json.dumps(document),
-        })
+        changes.append(
+            {
+                "run_id": random.randrange(60),
+                "saved_at": GAP + timedelta(minutes=random.choice([0, 0, 30, 30.01, 100, 130])),
+                "state_json": random.choice(corrupt)
+                if random.random() < 0.25
+                else json.dumps(document),
+            }
+        )
     changes = _spread_ids(random, changes, "state_id")
     return rows.table(rows.RUN_STATE, changes + random.sample(changes, 20))
 
@@ -233,12 +365,23 @@ def staged(random: Random) -> tuple[pa.Table, pa.Table]:
     for run_id in range(1, 120):
         size = random.choice([0, 1, 2, 4])
         claims = [None, (9, None, 0), (9, size + 1, 0)]
-        runs.append({"metrics": (9, size + 1, 1)} | _spoil(random, 0.08, metrics=claims, column_names=[[], [None]]))
+        runs.append(
+            {"metrics": (9, size + 1, 1)}
+            | _spoil(random, 0.08, metrics=claims, column_names=[[], [None]])
+        )
         stays += [
-            {"run_id": run_id, "patient_id": f"P000{number}"} | _spoil(random, 0.3, name=_WORDS) | _spoil(
-                random, 0.04, patient_id=[None, "P0000"], admission_date=_TIME_TEXTS, cost_eur=_AMOUNTS,
-                length_of_stay_days=[None, -1, 0, 366], age_group=[None, "Adult"],
-                cost_per_day=[*_AMOUNTS, 300.01, 300.02], readmission=[None, "true", "True"],
+            {"run_id": run_id, "patient_id": f"P000{number}"}
+            | _spoil(random, 0.3, name=_WORDS)
+            | _spoil(
+                random,
+                0.04,
+                patient_id=[None, "P0000"],
+                admission_date=_TIME_TEXTS,
+                cost_eur=_AMOUNTS,
+                length_of_stay_days=[None, -1, 0, 366],
+                age_group=[None, "Adult"],
+                cost_per_day=[*_AMOUNTS, 300.01, 300.02],
+                readmission=[None, "true", "True"],
             )
             for number in range(size)
         ]

@@ -74,7 +74,7 @@ def test_files_of_a_published_and_of_a_failed_delivery(spark, tmp_path, areas):
     assert rows_of("error/2_invalid.csv") == []
     summary = json.loads((tmp_path / "output/1_summary.json").read_text())
     assert len(summary) == 19
-    assert (summary["total_rows"], summary["duplicates_removed"], summary["output_rows"]) == (3, 1, 1)
+    assert summary.items() >= {"total_rows": 3, "duplicates_removed": 1, "output_rows": 1}.items()
     failures = spark.read.parquet(f"{areas[1]}/failures")
     assert values(failures, "delivery_id", "failure") == [(2, "stay_out_of_bounds")] * 2
 

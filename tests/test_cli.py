@@ -1,5 +1,8 @@
 """The commands, from arguments to exit codes."""
 
+import os
+import time
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -17,7 +20,8 @@ def run(spark, tmp_path):
 def test_trips_are_loaded_copied_and_snapshotted(run, tmp_path, capsys):
     (tmp_path / "raw").mkdir()
     for period, trip in {"2025-03": {}, "2025-04": {"trip_distance": -1.0}}.items():
-        pq.write_table(rows.table(rows.TRIP, [trip]), tmp_path / f"raw/yellow_tripdata_{period}.parquet")
+        path = tmp_path / f"raw/yellow_tripdata_{period}.parquet"
+        pq.write_table(rows.table(rows.TRIP, [trip]), path)
     folders = "--input @/raw --output @/output --errors @/error"
     stores = "--processed @/processed --snapshot-store @/store"
 
@@ -40,6 +44,15 @@ def test_a_landing_folder_is_cleaned_and_then_watched(run, tmp_path):
     assert once.read_text() == watched.read_text()
 
 
+def test_a_landing_folder_is_inspected(run, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    for name, age_seconds in {"a.csv": 0, "b.csv": 900, "c.csv": 600}.items():
+        (tmp_path / "landing" / name).write_bytes(rows.csv_file({}) if age_seconds else b'"half')
+        os.utime(tmp_path / "landing" / name, (time.time() - age_seconds,) * 2)
+    assert run("inspect-landing --landing @/landing --report @/report") == cli.WITHHELD
+    assert capsys.readouterr().out.splitlines() == ["next: b.csv", "malformed: 1, ok: 2"]
+
+
 def test_a_table_of_deliveries_is_cleaned_compacted_and_merged(spark, run, tmp_path):
     pq.write_table(rows.table(rows.RECORD, [{}]), tmp_path / "admissions.parquet")
     for line in (
@@ -56,7 +69,8 @@ def test_a_table_of_deliveries_is_cleaned_compacted_and_merged(spark, run, tmp_p
 def test_stream_settings_reach_the_job(spark, run, tmp_path):
     (tmp_path / "events").mkdir()
     pq.write_table(rows.table(rows.FILE_EVENT, [{}]), tmp_path / "events/1.parquet")
-    assert run("stream releases --events @/events --state @/state --quiet-seconds 7") == cli.SUCCEEDED
+    line = "stream releases --events @/events --state @/state --quiet-seconds 7"
+    assert run(line) == cli.SUCCEEDED
     assert Releases(spark, f"{tmp_path}/state").read().first().released_at.second == 7
 
 

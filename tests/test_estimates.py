@@ -23,12 +23,14 @@ from tests.rows import RECORD, TRIP, frame, values
 
 
 def scalar(expression: str, statement: str, where: str, data_dir: str):
-    return run_sql(f"SELECT {expression} FROM ({definition(statement)}) WHERE {where}", data_dir)[0][0].as_py()
+    query = f"SELECT {expression} FROM ({definition(statement)}) WHERE {where}"
+    return run_sql(query, data_dir)[0][0].as_py()
 
 
 def test_fares_are_predicted_to_within_a_dollar(spark, medium_dir):
     scored = trips.trips_fare_model(spark, medium_dir).toPandas()
-    usable = """trip_distance > 0 AND trip_distance <= 100 AND fare_amount > 0 AND fare_amount <= 10000
+    usable = """trip_distance > 0 AND trip_distance <= 100
+        AND fare_amount > 0 AND fare_amount <= 10000
         AND trip_duration_minutes > 0 AND trip_duration_minutes <= 180 AND pickup_year >= 2026"""
     assert len(scored) == scalar("count(*)", "enriched_trips", usable, medium_dir)
     assert (scored.fare_amount - scored.expected_fare).abs().median() < 1
@@ -41,7 +43,8 @@ def test_durations_beat_the_median_by_half(spark, medium_dir):
     error = (held_out.recorded_minutes - held_out.estimated_minutes).abs().mean()
     assert error < (held_out.recorded_minutes - held_out.recorded_minutes.median()).abs().mean() / 2
     broken = "trip_distance > 0 AND trip_distance <= 100 AND trip_duration_minutes <= 0"
-    assert len(estimated) - len(held_out) == scalar("count(*)", "enriched_trips", broken, medium_dir)
+    repaired = len(estimated) - len(held_out)
+    assert repaired == scalar("count(*)", "enriched_trips", broken, medium_dir)
 
 
 def test_costs_beat_the_median_by_half(spark, medium_dir):
@@ -64,7 +67,9 @@ def test_models_answer_without_anything_to_learn_from(spark):
     unseen = frame(spark, TRIP, {"pulocationid": None, "ratecodeid": None})
     records = frame(spark, RECORD, {})
     answers = {
-        "expected_fare": trip_models.score_fares(unseen, trip_models.train_fare_model(unseen.limit(0))),
+        "expected_fare": trip_models.score_fares(
+            unseen, trip_models.train_fare_model(unseen.limit(0))
+        ),
         "estimated_minutes": trip_models.repair_durations(unseen, datetime(2000, 1, 1)),
         "estimated_cost_eur": stay_models.suggest_costs(current_stays(records), records, date.min),
         "probability": stay_models.readmission_probabilities(current_stays(records), date.min),
@@ -92,18 +97,24 @@ def test_previewed_rates_are_near_the_true_ones(spark, medium_dir):
     exact = """
         UNPIVOT (
             SELECT source_file,
-                   count_if(tpep_dropoff_datetime <= tpep_pickup_datetime) / count(*) AS bad_duration,
+                   count_if(tpep_dropoff_datetime <= tpep_pickup_datetime) / count(*)
+                       AS bad_duration,
                    count_if(fare_amount < 0) / count(*) AS negative_fare,
                    count(*) FILTER (payment_type NOT BETWEEN 1 AND 6) / count(*) AS unknown_payment,
-                   count_if(isnan(congestion_surcharge) IS NOT FALSE) / count(*) AS missing_surcharge
+                   count_if(isnan(congestion_surcharge) IS NOT FALSE) / count(*)
+                       AS missing_surcharge
             FROM trips GROUP BY ALL
         ) ON COLUMNS(* EXCLUDE source_file)"""
-    shares = {(it["source_file"], it["name"]): it["value"] for it in run_sql(exact, medium_dir).to_pylist()}
+    shares = {
+        (it["source_file"], it["name"]): it["value"]
+        for it in run_sql(exact, medium_dir).to_pylist()
+    }
     previews = preview_warnings(table, sample_size=700).collect()
     assert len(previews) == len(shares)
     for row in previews:
         share, size = shares[row.source_file, row.finding], row.sample_rows
-        allowed = 0 if row.file_rows <= 700 else 5 * math.sqrt(share * (1 - share) / size) + 5 / size
+        noise = 5 * math.sqrt(share * (1 - share) / size) + 5 / size
+        allowed = 0 if row.file_rows <= 700 else noise
         assert size == pytest.approx(min(row.file_rows, 700), rel=0.15)
         assert abs(row.estimated_share - share) <= allowed
 
@@ -114,7 +125,8 @@ def test_sketches_of_separate_loads_count_a_patient_once(spark, medium_dir, tmp_
     exact = f"""
         SELECT ward, span, count(*), count(DISTINCT (site_id, patient_id))
         FROM ({definition("judged_records")}),
-             unnest([strftime(admission_date, '%Y-%m'), strftime(admission_date, '%Y'), 'ALL']) s(span)
+             unnest([strftime(admission_date, '%Y-%m'), strftime(admission_date, '%Y'), 'ALL'])
+                 AS spans(span)
         WHERE is_valid AND patient_id <> 'P0000'
         GROUP BY ALL"""
     expected = sorted(tuple(row.values()) for row in run_sql(exact, medium_dir).to_pylist())

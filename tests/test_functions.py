@@ -13,7 +13,7 @@ from tests.rows import to_frame
 CASES = {
     text.strip: {"\t\xa0a b\u3000\n": "a b", " ": "", "\u200ba": "\u200ba", None: None},
     text.upper_code: {"fe male": "FE MALE", "\xe9\xdf": "\xc9SS"},
-    text.snake_case: {" Cost (EUR) ": "cost_eur", "N\xf6tes": "n_tes", "__": "", "a_b": "a_b"},
+    text.snake_case: {" Cost (EUR) ": "cost_eur", "N\xf6tes": "n_tes", "\u212a\u0130LO": "ki_lo"},
     numbers.parse_number: {"+4": 4, ".5": 0.5, "6.": 6, "-1E1": -10}
     | dict.fromkeys(["", ".", "NaN", "Infinity", "12d", "1,5", "0x1F", "1e999", "1\n", "\u0663"]),
     numbers.nan_to_null: {math.nan: None, math.inf: math.inf, 1.0: 1.0},

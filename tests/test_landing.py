@@ -1,23 +1,25 @@
 """Reading and cleaning delivered files, against Python's own CSV reader."""
 
 import json
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedwarden.definitions import definition
-from feedwarden.plans.landing.cleaning import clean_files, clean_landing_folder
+from feedwarden.plans.landing.cleaning import catch_up, clean_files, clean_landing_folder
 from feedwarden.plans.landing.reading import VERDICT, inspect_files, list_headers, read_files
+from feedwarden.plans.runs.ledger import RunLedger
 from feedwarden.sources.landing import describe_bytes
 from tests import by_hand
 from tests.comparing import assert_rows, run_sql
-from tests.rows import ADMISSION_FIELDS, LANDING_FILE, RECORD, csv_file, table, values
+from tests.rows import ADMISSION_FIELDS, LANDING_FILE, RECORD, csv_file, frame, table, values
 
 HEADER = ",".join(ADMISSION_FIELDS)
 
 # Made up for the tests, and mostly damaged on purpose.
 ODD_FILES = {
-    "bom and crlf.CSV": b"\xef\xbb\xbf\r\n" + csv_file({}, {"name": '"a\r\n\r\nb"'}, end="\r\n\r\n"),
+    "crlf.CSV": b"\xef\xbb\xbf\r\n" + csv_file({}, {"name": '"a\r\n\r\nb"'}, end="\r\n\r\n"),
     "_quotes.csv": csv_file({"name": '5" \\ tall', "ward": '"say ""hi"", twice"', "age": '""'}),
     "short.csv": csv_file({}) + b'P0002,Short\n \n""',
     "long.csv": csv_file({"readmission": "false,"}),
@@ -27,7 +29,9 @@ ODD_FILES = {
     "swapped.csv": csv_file({}, header=HEADER.replace("name,age", " AGE?,Name")),
     "colliding.csv": csv_file({}, header=HEADER + ",Patient-ID,,?"),
     "semicolons.csv": csv_file({}).replace(b",", b";"),
-    "widest.csv": csv_file({"readmission": "true,,x"}, header=HEADER + "".join(f",c{n}" for n in range(188))),
+    "widest.csv": csv_file(
+        {"readmission": "true,,x"}, header=HEADER + "".join(f",c{n}" for n in range(188))
+    ),
     "too wide.csv": csv_file({}, header=HEADER + "".join(f",c{n}" for n in range(189))),
     "header only.csv": csv_file(),
     "blank.csv": b"\xef\xbb\xbf\n\n",
@@ -87,7 +91,9 @@ def test_records(files, delivered):
 def test_files_are_cleaned_like_deliveries(files, delivered, tmp_path):
     records = by_hand.landing_records(delivered)
     paths = [file["file_path"] for file in delivered]
-    admissions = table(RECORD, [it | {"delivery_id": paths.index(it["file_path"])} for it in records])
+    admissions = table(
+        RECORD, [it | {"delivery_id": paths.index(it["file_path"])} for it in records]
+    )
     clean = run_sql(definition("clean_records"), admissions=admissions).to_pylist()
     published = clean_files(files, f"{tmp_path}/output", f"{tmp_path}/error").published
     assert_rows(published, [records[row["record_id"] - 1] | row for row in clean])
@@ -131,3 +137,24 @@ def test_a_folder_is_cleaned_into_named_files(spark, tmp_path):
     assert len(list(tmp_path.glob("mirror/*"))) == 6
     rejected = spark.read.parquet(f"{tmp_path}/error/rejected_files")
     assert values(rejected, "status") == ["empty", "too_large"]
+
+
+def test_catching_up_runs_only_what_is_stable_and_unfinished(spark, tmp_path):
+    ledger = RunLedger(spark, f"{tmp_path}/ledger")
+
+    def outcomes(**contents: bytes) -> list:
+        dropped = [{"file_path": f"{name}.csv", "file_bytes": it} for name, it in contents.items()]
+        uploading = {"file_bytes": b"patient", "modified_at": datetime(2025, 4, 1)}
+        files = describe_bytes(frame(spark, LANDING_FILE, *dropped, uploading))
+        caught_up = catch_up(files, ledger, f"{tmp_path}/output", f"{tmp_path}/error")
+        return values(caught_up, "file_path", "verdict", "failure", "output_rows")
+
+    assert outcomes(a=csv_file({}), b=csv_file({}), c=csv_file()) == [
+        ("a.csv", "new", None, 1),
+        ("b.csv", "new", None, 1),
+        ("c.csv", "new", "no_rows", 0),
+    ]
+    assert outcomes(a=csv_file({}), b=csv_file({}, {"patient_id": "P0002"}), c=csv_file()) == [
+        ("b.csv", "changed", None, 2),
+        ("c.csv", "unfinished", "no_rows", 0),
+    ]

@@ -33,7 +33,7 @@ def skewed(spark):
     """A hot key, a null key and many small ones, with ids that span many slices."""
     return spark.range(3000).selectExpr(
         "id * 997 - 1000000 AS id",
-        "CASE pmod(hash(id), 3) WHEN 0 THEN 0 WHEN 1 THEN NULL ELSE pmod(hash(-id), 400) END AS key",
+        "nullif(if(pmod(hash(id), 3) < 2, pmod(hash(id), 3), pmod(hash(-id), 400)), 1) AS key",
         "nullif(pmod(hash(id, 1), 2001) - 1000, 7) / 8 AS value",
     )
 
@@ -74,7 +74,8 @@ def test_order_statistics_cope_with_extreme_values(spark):
 def test_first_and_last_rows_do_not_depend_on_partitioning(skewed):
     ends = skewed.groupBy("key").agg(F.min("id").alias("first"), F.max("id").alias("last"))
     scattered = skewed.repartition(7)
-    assert values(keep_first(scattered, ["key"], ["id"]), "key", "id") == values(ends, "key", "first")
+    firsts = keep_first(scattered, ["key"], ["id"])
+    assert values(firsts, "key", "id") == values(ends, "key", "first")
     assert values(keep_last(scattered, ["key"], ["id"]), "key", "id") == values(ends, "key", "last")
 
 
@@ -152,7 +153,9 @@ def test_approximate_samples_take_small_groups_whole(skewed):
 
 def test_null_offends_no_check_but_breaks_a_rule(spark):
     frame = to_frame(spark, pa.table({"key": [1, 1, 1], "value": [-1, 1, None]}))
-    checks = [Check("error", "low", "value", "value < 0"), Check("error", "high", "value", "value > 5")]
+    checks = [
+        Check("error", "low", "value", "value < 0"), Check("error", "high", "value", "value > 5")
+    ]
     (counted,) = tally(frame, ["key"], checks).collect()
     assert [(it.check_name, it.affected_rows) for it in counted.findings] == [("low", 1)]
     judged = frame.withColumn("broken", broken_rules({"low": "value >= 0", "high": "value <= 5"}))

@@ -60,5 +60,6 @@ def test_top_values_are_limited_before_the_shuffle(plan_of):
     "query", [admissions.admissions_validate, trips.trips_text_enrich, trips.trips_audit_warnings]
 )
 def test_generated_methods_are_small_enough_for_the_jit_compiler(spark, plan_of, query):
-    stages = spark._jvm.org.apache.spark.sql.execution.debug.package.codegenStringSeq(plan_of(query))
+    debugging = spark._jvm.org.apache.spark.sql.execution.debug.package
+    stages = debugging.codegenStringSeq(plan_of(query))
     assert all(stages.apply(it)._3().maxMethodCodeSize() < 8000 for it in range(stages.size()))

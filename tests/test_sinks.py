@@ -44,7 +44,9 @@ def test_reports_of_earlier_runs_are_kept(spark, tmp_path):
 @pytest.mark.parametrize("snapshot_every", [1, 64])
 def test_versioned_table_upserts_withdraws_and_replays(spark, tmp_path, snapshot_every):
     location = str(tmp_path / "odd [name]")
-    table = VersionedTable(spark, location, "key string, value bigint", ["key"], "key", snapshot_every)
+    table = VersionedTable(
+        spark, location, "key string, value bigint", ["key"], "key", snapshot_every
+    )
     assert table.read().isEmpty() and table.change(0) is None
     table.write(0, pairs(spark, a=1, b=1, c=1))
     table.write(1, pairs(spark, a=2), replacing=pairs(spark, a=1, b=1))
@@ -52,6 +54,8 @@ def test_versioned_table_upserts_withdraws_and_replays(spark, tmp_path, snapshot
     table.write(2, pairs(spark, c=3))
     with pytest.raises(Exception, match="a broke"):
         table.write(3, failing(pairs(spark, a=4)))
+    with pytest.raises(PublishError, match="neither repeats nor follows"):
+        table.write(0, pairs(spark, a=5))
 
     assert table.next_version() == 3
     assert values(table.read(), "key", "value") == [("a", 2), ("c", 3)]
@@ -64,7 +68,9 @@ def test_a_large_output_is_split_and_a_smaller_rerun_leaves_none_of_it(spark, tm
         outputs = pairs(spark, big=row_count, none=0).selectExpr(
             "key", "key || '.csv' AS name", "'n' AS header", "value AS row_count"
         )
-        lines = spark.range(row_count).selectExpr("'big' AS key", "id AS position", "string(id) AS line")
+        lines = spark.range(row_count).selectExpr(
+            "'big' AS key", "id AS position", "string(id) AS line"
+        )
         return write_outputs(outputs, lines, "key", str(tmp_path), rows_per_file=12_000)
 
     def read() -> list[int]:

@@ -90,7 +90,9 @@ def test_repeats_are_suppressed_across_batches(spark, tmp_path, odd_dir):
 
 def test_a_waiting_path_survives_a_restart(spark, tmp_path):
     job = watcher.Releases(spark, str(tmp_path), quiet_seconds=10, min_age_seconds=0)
-    first, second = (rows.table(rows.FILE_EVENT, [{"event_id": it, "seen_at": at(it)}]) for it in (1, 9))
+    first, second = (
+        rows.table(rows.FILE_EVENT, [{"event_id": it, "seen_at": at(it)}]) for it in (1, 9)
+    )
     run(job, (EVENTS, [first]), fail_after=None)
     assert job.read(as_of=at(5)).isEmpty()
     run(job, (EVENTS, [second]), fail_after=None)
@@ -98,9 +100,11 @@ def test_a_waiting_path_survives_a_restart(spark, tmp_path):
 
 
 def test_missed_arrivals(spark, tmp_path, odd_dir):
-    job, events = run_alerts.MissedArrivals(spark, str(tmp_path), 600), scattered(odd_dir, "file_events")
+    job = run_alerts.MissedArrivals(spark, str(tmp_path), patience_seconds=600)
+    events = scattered(odd_dir, "file_events")
     run(job, (EVENTS, events), (STATES, scattered(odd_dir, "run_states")))
-    states = f"FROM ({definition('parsed_states')}) WHERE status = 'picked' ORDER BY saved_at, state_id"
+    states = f"""
+        FROM ({definition("parsed_states")}) WHERE status = 'picked' ORDER BY saved_at, state_id"""
     picks = [pick for pick in run_sql(states, odd_dir).to_pylist() if pick["sha256"]]
     expected = []
     for release in by_hand.settle(arrivals_in(events)):
@@ -108,7 +112,8 @@ def test_missed_arrivals(spark, tmp_path, odd_dir):
             {"run_id": pick["run_id"], "picked_at": pick["saved_at"], "missed": False}
             for pick in picks
             if all(pick[it] == release[it] for it in ("file_path", "sha256"))
-            and release["seen_at"] <= pick["saved_at"] <= release["released_at"] + timedelta(minutes=10)
+            and pick["saved_at"] >= release["seen_at"]
+            and pick["saved_at"] <= release["released_at"] + timedelta(minutes=10)
         )
         expected.append(release | next(answers, {"missed": True}))
     assert {row["missed"] for row in expected} == {True, False}
@@ -147,7 +152,7 @@ def test_ward_totals_follow_corrections(spark, tmp_path, odd_dir):
     job = admissions.WardTotals(spark, str(tmp_path))
     run(job, (RECORD_SCHEMA, scattered(odd_dir, "admissions", "delivery_id")))
     expected = f"""
-        SELECT site_id, ward, count(*) AS stays, CAST(sum(length_of_stay_days) AS BIGINT) AS bed_days,
+        SELECT site_id, ward, count(*) AS stays, sum(length_of_stay_days)::BIGINT AS bed_days,
                sum(cost_eur) AS total_cost_eur, count(*) FILTER (readmission) AS readmissions
         FROM ({definition("current_stays")}) GROUP BY ALL"""
     assert_same_tables(job.read().toArrow(), run_sql(expected, odd_dir))
@@ -203,7 +208,8 @@ def test_the_landing_watcher_loses_and_repeats_nothing(spark, tmp_path, monkeypa
 
 
 def test_the_backlog_is_archived_in_name_order_without_overwriting(spark, tmp_path):
-    job = landing.BacklogArchiver(spark, *(f"{tmp_path}/{it}" for it in ("state", "landing", "archive")))
+    folders = (f"{tmp_path}/{name}" for name in ("state", "landing", "archive"))
+    job = landing.BacklogArchiver(spark, *folders)
     for name in ("b.csv", "B.csv", "_a.csv", "c.CSV"):
         drop(tmp_path / "landing", name, name.encode())
     for seconds in range(120):

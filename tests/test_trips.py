@@ -34,10 +34,12 @@ def raw_dir(tmp_path) -> str:
         return rows.set_column(rows.column_names.index(name), name, column)
 
     files = {
-        "2025-01": sound.rename_columns({"pulocationid": "PULocationID", "airport_fee": "Airport_fee"}),
-        "2025-02": retyped(sound, PICKUP, sound[PICKUP].cast(pa.timestamp("us", "UTC")))
-        .drop_columns("extra")
-        .append_column("meter.note", pa.array(["a", "b"])),
+        "2025-01": sound.rename_columns(
+            {"pulocationid": "PULocationID", "airport_fee": "Airport_fee"}
+        ),
+        "2025-02": retyped(
+            sound, PICKUP, sound[PICKUP].cast(pa.timestamp("us", "UTC"))
+        ) .drop_columns("extra") .append_column("meter.note", pa.array(["a", "b"])),
         "2025-03": retyped(sound, "trip_distance", pa.array(["1.5", "far"])),
         "2025-04": sound.drop_columns(["payment_type", "fare_amount"]),
         "2025-06": sound.slice(0, 0),
@@ -65,7 +67,8 @@ def test_periods():
 def test_category_edges_belong_to_the_upper_category(spark):
     amounts = [-1.0, 1.99, 2.0, 10.0, 20.0, 49.999999999, 50.0, math.inf, math.nan]
     trips = frame(spark, TRIP, *({"trip_distance": it, "fare_amount": it} for it in amounts))
-    _, distances, fares = zip(*values(enrich(trips), "trip_id", "trip_distance_category", "fare_category"))
+    categories = values(enrich(trips), "trip_id", "trip_distance_category", "fare_category")
+    _, distances, fares = zip(*categories)
     assert distances == ("Short", "Short", "Medium", "Long", "Long", "Long", "Long", None, None)
     assert fares == ("Low", "Low", "Low", "Low", "Medium", "Medium", "High", None, None)
 
