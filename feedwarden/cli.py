@@ -23,7 +23,13 @@ from feedwarden.plans.runs.staged import resume_staged
 from feedwarden.plans.stays import queries as stay_queries
 from feedwarden.plans.stays.current import StayTable
 from feedwarden.plans.trips import queries as trip_queries
-from feedwarden.plans.trips.feed import TripFeed, feed_from_folder, feed_from_tables
+from feedwarden.plans.trips.feed import (
+    TripFeed,
+    describe_gaps,
+    feed_from_folder,
+    feed_from_tables,
+    scan_files,
+)
 from feedwarden.plans.trips.layout import TRIP_SCHEMA, file_for, periods_between
 from feedwarden.plans.trips.load import backfill, load_months
 from feedwarden.session import build_session
@@ -90,6 +96,15 @@ def _conclude(outcomes: DataFrame, outcome: str, *good: str) -> int:
     return SUCCEEDED if set(counts) <= set(good) else WITHHELD
 
 
+def _conclude_months(feed: TripFeed, outcomes: DataFrame, periods: Sequence[str] | None) -> int:
+    """`_conclude`, counting a month that is missing, unreadable or empty as withheld too."""
+    code = _conclude(outcomes, "status", "published")
+    if gaps := describe_gaps(scan_files(feed.files, outcomes), periods):
+        log.warning(gaps)
+        return WITHHELD
+    return code
+
+
 def load_trips(spark: SparkSession, args) -> int:
     """Audit monthly trip files and publish those that pass."""
     processed = args.processed or args.output
@@ -98,7 +113,7 @@ def load_trips(spark: SparkSession, args) -> int:
     if not loaded.outcomes.where("status = 'published'").isEmpty():
         publish_area(spark, processed, args.output, "period")
         take_snapshot(spark, args.output, args.snapshot_store, args.snapshot_prefix)
-    return _conclude(loaded.outcomes, "status", "published")
+    return _conclude_months(feed, loaded.outcomes, args.periods)
 
 
 def backfill_trips(spark: SparkSession, args) -> int:
@@ -106,7 +121,7 @@ def backfill_trips(spark: SparkSession, args) -> int:
     months = (args.first, args.last)
     feed = _trip_feed(spark, args, periods_between(*months))
     journal = backfill(feed, args.output, args.errors, args.journal, months)
-    return _conclude(journal, "status", "published")
+    return _conclude_months(feed, journal, periods_between(*months))
 
 
 def inspect_landing(spark: SparkSession, args) -> int:

@@ -45,7 +45,8 @@ def join_groups(
     The keys are joined as one struct. Besides making nulls equal, that gives `facts` a shuffle of
     its own even when it was just aggregated on the same keys, and Spark splits the partition of
     a hot group only where both sides come straight from a shuffle. Whether `facts` is broadcast
-    instead is left to Spark, which decides on its size.
+    instead is left to Spark, which decides on its size. If `facts` is materialized, that size is
+    known beforehand, and a small one spares `rows` the shuffle altogether.
     """
     group = F.struct(*keys)
     facts = facts.withColumn("_group", group).drop(*keys)

@@ -5,8 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.operators.groups import join_groups
-from feedwarden.operators.running import by_value, over_earlier, total
+from feedwarden.operators.running import by_value, over_neighbours, total
 
 Position = Callable[[Column], Column]
 """From the number of values in a group to a position among them, counted from 1."""
@@ -27,15 +26,16 @@ def order_statistics(
     histogram = (
         frame.where(F.isnotnull(column)).groupBy(*keys, column).agg(F.count("*").alias("_copies"))
     )
-    copies = F.col("_copies")
-    sizes = histogram.groupBy(*keys).agg(F.sum(copies).alias("value_count"))
-    ranked = over_earlier(histogram, keys, by_value(column), _smaller=total(copies))
+    copies = total(F.col("_copies"))
+    ranked = over_neighbours(
+        histogram, keys, by_value(column), earlier={"_smaller": copies}, later={"_larger": copies}
+    )
 
     def value_at(position: Position) -> Column:
         return F.max(F.when(F.col("_smaller") < position(F.col("value_count")), F.col(column)))
 
     return (
-        join_groups(ranked, sizes, keys)
+        ranked.withColumn("value_count", F.expr("_smaller + _copies + _larger"))
         .groupBy(*keys, "value_count")
         .agg(*(value_at(position).alias(name) for name, position in positions.items()))
     )

@@ -11,8 +11,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from feedwarden.operators.groups import join_groups
-
 
 @dataclass(frozen=True, eq=False)
 class Order:
@@ -75,19 +73,20 @@ def over_neighbours(
     later: Mapping[str, Fold],
 ) -> DataFrame:
     """Add a column per fold, over the rows of the group before, or after, each row."""
-    slice_keys = [*keys, "_slice"]
+    slice_keys = ["_group", "_slice"]
     summaries, across_slices, within_slice, merged = [], {}, {}, {}
     for folds, direction in ((earlier, F.asc), (later, F.desc)):
         for name, fold in folds.items():
             carry = f"_carried_{name}"
             summary = fold.aggregate(fold.value)
             summaries.append(summary.alias(carry))
-            other_slices = _rows_before(keys, ["_slice"], direction)
+            other_slices = _rows_before(["_group"], ["_slice"], direction)
             across_slices[carry] = fold.aggregate(carry).over(other_slices)
             within_slice[name] = summary.over(_rows_before(slice_keys, order.columns, direction))
             merged[name] = fold.merge(F.col(carry), F.col(name))
 
-    sliced = frame.withColumn("_slice", order.slice)
+    # As a struct the keys are equal where null, and window and join can share one shuffle.
+    sliced = frame.withColumns({"_group": F.struct(*keys), "_slice": order.slice})
     carried = (
         sliced.groupBy(*slice_keys)
         .agg(*summaries)
@@ -95,8 +94,8 @@ def over_neighbours(
         # Most groups fit one slice and carry nothing, which keeps this side of the join small.
         .dropna(how="all", subset=list(across_slices))
     )
-    joined = join_groups(sliced.withColumns(within_slice), carried, slice_keys, "left")
-    return joined.withColumns(merged).drop("_slice", *across_slices)
+    joined = sliced.withColumns(within_slice).join(carried, slice_keys, "left")
+    return joined.withColumns(merged).drop(*slice_keys, *across_slices)
 
 
 def over_earlier(frame: DataFrame, keys: Sequence[str], order: Order, **folds: Fold) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwarden.operators.groups import join_groups
+from feedwarden.scratch import materialize
 
 
 def _group_sizes(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -20,7 +21,7 @@ def sample_about(
     Every row tosses its own coin, so nothing is sorted.
     """
     coin = F.shiftrightunsigned(F.xxhash64(F.lit(seed), row_id), 11) / float(2**53)
-    sized = join_groups(frame, _group_sizes(frame, keys), keys)
+    sized = join_groups(frame, materialize(_group_sizes(frame, keys)), keys)
     return sized.where(coin * F.col("group_rows") < size)
 
 

@@ -29,6 +29,7 @@ def drop_repeats(trips: DataFrame) -> DataFrame:
 def diff_editions(original: DataFrame, reissued: DataFrame) -> DataFrame:
     """The rows that each reissued file removes and adds, copies of a trip counting one by one."""
     trip = ["source_file", *_content(original)]
+    reported = [*LINEAGE, PICKUP, "total_amount"]
     # One name per monthly file. As a literal filter it lets the scan skip all other months.
     names = [row.source_file for row in reissued.select("source_file").distinct().collect()]
     before = original.where(F.col("source_file").isin(names))
@@ -52,9 +53,12 @@ def diff_editions(original: DataFrame, reissued: DataFrame) -> DataFrame:
     )
     # A single surplus row is the last of its edition. Only larger surpluses need numbering.
     single = changed.where("surplus = 1").withColumnRenamed("last_id", "trip_id")
-    copies = materialize(join_groups(rows, changed.where("surplus > 1"), [*trip, "side"]))
-    several = number_rows(copies, trip, by_id("trip_id"), "copy_no").where("copy_no > matched")
-    shown = ["if(side > 0, 'added', 'removed') AS change_kind", *LINEAGE, PICKUP, "total_amount"]
+    larger = materialize(changed.where("surplus > 1"))
+    copies = join_groups(rows, larger, [*trip, "side"])
+    copies = materialize(copies.select(*reported, "side", "last_id", "matched"))
+    numbered = number_rows(copies, ["side", "last_id"], by_id("trip_id"), "copy_no")
+    several = numbered.where("copy_no > matched")
+    shown = ["if(side > 0, 'added', 'removed') AS change_kind", *reported]
     return single.selectExpr(*shown).unionByName(several.selectExpr(*shown))
 
 

@@ -11,6 +11,7 @@ from feedwarden.operators.groups import join_groups
 from feedwarden.operators.quantiles import nearest_rank, order_statistics
 from feedwarden.plans.trips.enrich import METRICS, derive, enrich
 from feedwarden.plans.trips.layout import ZONES
+from feedwarden.scratch import materialize
 
 PERCENTILES = (1, 50, 95, 99)
 
@@ -80,10 +81,11 @@ def route_fare_outliers(trips: DataFrame, min_trips: int = 20, fence: float = 3.
     quartiles = order_statistics(
         fares, ZONES, "fare_amount", q1=nearest_rank(1, 4), q3=nearest_rank(3, 4)
     ).withColumnRenamed("value_count", "route_trips")
+    busy_routes = materialize(quartiles.where(F.col("route_trips") >= min_trips))
     q1, q3 = F.col("q1"), F.col("q3")
     reach = (q3 - q1) * fence
     return (
-        join_groups(fares, quartiles.where(F.col("route_trips") >= min_trips), ZONES)
+        join_groups(fares, busy_routes, ZONES)
         .withColumn("side", F.when(fare > q3 + reach, "high").when(fare < q1 - reach, "low"))
         .where("side IS NOT NULL")
     )

@@ -17,6 +17,8 @@ def build_session(app_name: str) -> SparkSession:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        # A streaming job runs the same few hundred generated classes for every batch.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .getOrCreate()
     )
@@ -24,11 +26,11 @@ def build_session(app_name: str) -> SparkSession:
 
 def task_count(spark: SparkSession) -> int:
     """Tasks for a stage whose cost is in the files it touches, which Spark cannot estimate."""
-    shuffle_partitions = spark.conf.get("spark.sql.shuffle.partitions")
-    cores = spark.sparkContext.defaultParallelism
-    if spark.sparkContext.master.startswith("local[") or not shuffle_partitions.isdigit():
-        return cores
-    return max(cores, int(shuffle_partitions))
+    context = spark.sparkContext
+    if context.master.startswith("local["):
+        return context.defaultParallelism
+    # A cluster that allocates executors on demand has few cores until it is given tasks.
+    return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import count, takewhile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,11 @@ from feedwarden.operators.groups import join_groups, keep_last
 from feedwarden.sources import hadoop
 from feedwarden.sources.tables import empty_table
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+
+def _span(folder: str) -> tuple[int, int]:
+    """The last version in a folder, and how many versions it holds."""
+    last, _attempt, versions = posixpath.basename(folder).split("-")[:3]
+    return int(last), int(versions)
 
 
 @dataclass(frozen=True)
@@ -27,10 +31,10 @@ class VersionedTable:
     that stops midway leaves the table as it was. Writing a version again supersedes the earlier
     attempt, which makes a replayed micro-batch harmless. Without a key, rows only accumulate.
 
-    Every `snapshot_every` versions the whole table is written out once, and readers start from
-    there; folders before the latest snapshot can be expired. `clustered_by` names a column that
-    tends to rise from batch to batch, by which lookups skip files. There must be one writer at a
-    time.
+    Every `merge_every` folders are merged into one, and so in turn are those, so that readers open
+    few folders while no row is rewritten more than a few times. `clustered_by` is an SQL
+    expression, fixed per key, that tends to rise from batch to batch; readers skip files by it.
+    There must be one writer at a time.
     """
 
     spark: SparkSession
@@ -38,32 +42,42 @@ class VersionedTable:
     schema: str
     key: Sequence[str] = ()
     clustered_by: str | None = None
-    snapshot_every: int = 64
+    merge_every: int = 16
 
     def _complete(self, pattern: str, before: int | None = None) -> dict[int, str]:
-        """Of the finished folders that match `pattern`, the latest attempt at each version."""
+        """Of the finished folders that match `pattern`, the latest that ends at each version."""
         markers = hadoop.glob(self.spark, self.location, f"{pattern}/_SUCCESS")
-        folders = (posixpath.dirname(marker) for marker in markers)
-        attempts = {int(posixpath.basename(it).split("-")[0]): it for it in folders}
-        return {number: it for number, it in attempts.items() if before is None or number < before}
-
-    def _folders(self, before: int | None) -> dict[int, str]:
-        """The folder of each version that a reader needs, from the latest snapshot on."""
-        start = max(self._complete(f"*-{_SNAPSHOT}", before), default=0)
-        folders: dict[int, str] = {}
-        # A hundred versions at a time, so that a long history is not looked at again and again.
-        hundreds = (self._complete(f"{it:010d}??-*", before) for it in count(start // 100))
-        for hundred in takewhile(bool, hundreds):
-            folders |= hundred
-        return {version: folder for version, folder in folders.items() if version >= start}
+        latest = {_span(folder)[0]: folder for folder in map(posixpath.dirname, markers)}
+        return {last: it for last, it in latest.items() if before is None or last < before}
+
+    def _folders(self, before: int | None = None) -> list[str]:
+        """Folders that hold each version exactly once, newest first."""
+        by_last = self._complete("*-merged", before)
+        # Single versions matter only after the last merge, and are listed a hundred at a time.
+        hundreds = count(max(by_last, default=0) // 100)
+        for found in takewhile(bool, (self._complete(f"{n:010d}??-*", before) for n in hundreds)):
+            by_last |= found
+        folders, version = [], max(by_last, default=-1)
+        while version >= 0:
+            folders.append(by_last[version])
+            version -= _span(folders[-1])[1]
+        return folders
+
+    def _as_stored(self, rows: DataFrame, version: int, live: bool) -> DataFrame:
+        return rows.to(self._declared).selectExpr(
+            "*",
+            f"{version}L AS _version",
+            f"{live} AS _live",
+            f"{self.clustered_by or 0} AS _cluster",
+        )
 
     @cached_property
-    def _stored_schema(self) -> StructType:
-        return StructType.fromDDL(f"{self.schema}, _version bigint, _live boolean")
+    def _declared(self) -> StructType:
+        return StructType.fromDDL(self.schema)
 
-    @property
-    def _columns(self) -> list[str]:
-        return self._stored_schema.names[:-2]
+    @cached_property
+    def _stored_schema(self) -> StructType:
+        return self._as_stored(empty_table(self.spark, self._declared), 0, True).schema.toNullable()
 
     def _load(self, *folders: str) -> DataFrame:
         if not folders:
@@ -71,54 +85,61 @@ class VersionedTable:
         reader = self.spark.read.schema(self._stored_schema)
         return reader.parquet(*map(hadoop.escape_glob, folders))
 
-    def _save(self, rows: DataFrame, version: int, kind: str) -> str:
-        folder = f"{self.location}/{version:012d}-{time.time_ns()}-{kind}"
-        stored = rows.withColumn("_version", F.lit(version)).to(self._stored_schema)
+    def _save(self, stored: DataFrame, last: int, label: str) -> str:
+        folder = f"{self.location}/{last:012d}-{time.time_ns()}-{label}"
         writer = stored.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
         writer.parquet(folder)
         return folder
 
-    def _snapshot(self, version: int) -> None:
-        whole = self.read(before=version + 1).withColumn("_live", F.lit(True))
-        column = self.clustered_by
-        arranged = whole.repartitionByRange(column) if column else whole.hint("rebalance")
-        self._save(arranged, version, _SNAPSHOT)
+    def _merge_before(self, version: int) -> None:
+        versions = 1
+        while version and version % (versions * self.merge_every) == 0:
+            versions *= self.merge_every
+        folders = [it for it in self._folders(version) if _span(it)[0] >= version - versions]
+        if len(folders) > 1:
+            rows = self._load(*folders)
+            newest = keep_last(rows, self.key, ["_version"]) if self.key else rows
+            self._save(newest.hint("rebalance"), version - 1, f"{versions}-merged")
 
     def next_version(self) -> int:
         """The number after the last complete version."""
-        return max(self._folders(None), default=-1) + 1
+        return sum(_span(folder)[1] for folder in self._folders())
 
     def read(
-        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
+        self,
+        before: int | None = None,
+        narrow: Callable[[DataFrame], DataFrame] | None = None,
+        skip_below: Column | None = None,
     ) -> DataFrame:
         """The rows as they stand, or as they stood before a version.
 
         `narrow` filters the rows before versions are reconciled, which spares the others a
-        shuffle. It may look only at columns that never change for a key.
+        shuffle; it may look only at what is fixed per key. Rows whose `clustered_by` lies under
+        `skip_below` are left out without being read.
         """
         folders = self._folders(before)
-        rows = self._load(*folders.values())
-        if narrow and folders:
+        rows = self._load(*folders)
+        if folders and skip_below is not None:
+            rows = rows.where(F.isnull("_cluster") | (F.col("_cluster") >= skip_below))
+        if folders and narrow:
             rows = narrow(rows).select(*self._stored_schema.names)
         if self.key and len(folders) > 1:
             rows = keep_last(rows, self.key, ["_version"])
-        return rows.where("_live").select(*self._columns)
+        return rows.where("_live").select(*self._declared.names)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of `wanted`, distinct values of some of the columns."""
-
-        def matching(rows: DataFrame) -> DataFrame:
-            if (column := self.clustered_by) in wanted.columns:
-                low, high = wanted.agg(F.min(column), F.max(column)).first()
-                rows = rows.where(F.col(column).between(low, high))
-            return join_groups(rows, wanted, wanted.columns, "left_semi")
-
-        return self.read(before, matching)
+        """The rows that match a row of `wanted`, which has the columns of `clustered_by` too."""
+        lowest = wanted.selectExpr(f"min({self.clustered_by})") if self.clustered_by else None
+        return self.read(
+            before,
+            narrow=lambda rows: join_groups(rows, wanted, wanted.columns, "left_semi"),
+            skip_below=None if lowest is None else lowest.scalar(),
+        )
 
     def change(self, version: int) -> DataFrame | None:
         """The rows that a version wrote or withdrew; None if there is no such version."""
-        folder = self._complete(f"{version:012d}-*-{_CHANGES}").get(version)
-        return self._load(folder).select(*self._columns) if folder else None
+        folder = self._complete(f"{version:012d}-*-1").get(version)
+        return self._load(folder).select(*self._declared.names) if folder else None
 
     def write(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Upsert `rows`, withdraw the other keys of `replacing`, and return the stored change.
@@ -128,12 +149,10 @@ class VersionedTable:
         """
         if not 0 <= self.next_version() - version <= 1:
             raise PublishError(f"version {version} neither repeats nor follows {self.location}")
-        earlier = self._folders(version)
-        if len(earlier) > self.snapshot_every:
-            self._snapshot(max(earlier))
-        change = rows.withColumn("_live", F.lit(True))
-        if replacing is not None and earlier:
-            withdrawn = replacing.withColumn("_live", F.lit(False))
-            both = change.unionByName(withdrawn, allowMissingColumns=True)
-            change = keep_last(both.select(*self._columns, "_live"), self.key, ["_live"])
-        return self._load(self._save(change, version, _CHANGES)).select(*self._columns)
+        self._merge_before(version)
+        change = self._as_stored(rows, version, live=True)
+        if replacing is not None and version > 0:
+            withdrawn = self._as_stored(replacing, version, live=False)
+            change = keep_last(change.union(withdrawn), self.key, ["_live"])
+        self._save(change, version, "1")
+        return self.change(version)

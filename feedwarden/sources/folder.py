@@ -94,4 +94,4 @@ class Folder:
 
 def folder_at(spark: SparkSession, location: str) -> Folder:
     """The folder that Spark itself would take `location` to mean."""
-    return Folder(hadoop.qualify(spark, location))
+    return Folder(location if "://" in location else hadoop.qualify(spark, location))

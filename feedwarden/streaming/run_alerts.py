@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.functions.times import plus_seconds
-from feedwarden.operators.groups import join_groups
 from feedwarden.operators.running import by_time, over_later, smallest
 from feedwarden.plans.runs.ledger import first_saved, parse_states
 from feedwarden.scratch import materialize
 from feedwarden.session import side_by_side
 from feedwarden.streaming.job import StreamJob
+from feedwarden.streaming.tails import read_tails
 from feedwarden.streaming.watcher import Releases
 
 RUN_STATE_SCHEMA = "state_id bigint, run_id bigint, saved_at timestamp_ntz, state_json string"
@@ -52,6 +52,7 @@ class MissedArrivals(StreamJob):
             "picks",
             "state_id bigint, run_id bigint, saved_at timestamp_ntz, file_path string, "
             "sha256 string",
+            clustered_by="date(saved_at)",
         )
         self._answers = self.table(
             "answers",
@@ -76,14 +77,14 @@ class MissedArrivals(StreamJob):
             lambda: self._picks.write(batch_id, picks),
         )
 
-        def since(news: DataFrame, time):
-            starts = news.groupBy(*_CONTENT).agg(F.min("seen_at").alias("_since"))
-            return lambda rows: join_groups(rows, starts, _CONTENT).where(time >= F.col("_since"))
-
-        news = changed.select(*_CONTENT, "seen_at").union(picked.select(*_CONTENT, "saved_at"))
-        deadline = plus_seconds(F.col("released_at"), self.patience_seconds)
-        affected = materialize(self._watcher.releases.read(batch_id + 1, since(news, deadline)))
-        candidates = self._picks.read(batch_id + 1, since(affected, F.col("saved_at")))
+        news = changed.select(*_CONTENT, "released_at").union(picked.select(*_CONTENT, "saved_at"))
+        reach = plus_seconds(F.col("released_at"), -self.patience_seconds).alias("since")
+        releases, starts = self._watcher.releases, news.select(*_CONTENT, reach)
+        affected = materialize(
+            read_tails(releases, "released_at", starts, batch_id + 1).dropna(subset="released_at")
+        )
+        arrived = affected.selectExpr(*_CONTENT, "seen_at AS since")
+        candidates = read_tails(self._picks, "saved_at", arrived, batch_id + 1)
         answers = answer_releases(affected, candidates, self.patience_seconds)
         self._answers.write(batch_id, answers, replacing=changed.select("event_id"))
 

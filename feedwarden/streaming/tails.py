@@ -10,45 +10,45 @@ from feedwarden.operators.groups import join_groups
 from feedwarden.scratch import materialize
 from feedwarden.sinks.versioned import VersionedTable
 
-# How far before a change to look for a restart point. A group without one is recomputed from its
-# beginning, so this affects only cost: busy groups have one, and quiet groups are short.
-_LOOKBACK = "INTERVAL 7 DAYS"
+
+def read_tails(table: VersionedTable, time: str, starts: DataFrame, before: int) -> DataFrame:
+    """The rows of each group in `starts` from its earliest `since` on, or without a `time`.
+
+    The table must be clustered by the date of `time`, so that older history is not even read.
+    """
+    keys = starts.drop("since").columns
+    earliest = starts.dropna(subset="since").groupBy(*keys).agg(F.min("since").alias("since"))
+    in_tail = f"({time} < since) IS NOT TRUE"
+    return table.read(
+        before,
+        narrow=lambda rows: join_groups(rows, earliest, keys).where(in_tail),
+        skip_below=starts.selectExpr("date(min(since))").scalar(),
+    )
 
 
 @dataclass(frozen=True)
 class TailRevision:
     """Recomputes, per group that a batch touched, only the stretch that the batch can affect.
 
-    `compute` turns the `inputs` of a group, ordered by `time`, into `results`. Each result names in
-    `restart` a moment from which `compute` needs nothing that came before.
+    `compute` turns the `inputs` of a group, ordered by `time`, into `results`. Each result stands
+    for the inputs from its `span_start` until its `span_end` (null while it is open), and depends
+    on no others. A change therefore voids just the results that end after it.
     """
 
     inputs: VersionedTable
     results: VersionedTable
     keys: Sequence[str]
     time: str
-    restart: str
+    span_start: str
+    span_end: str
     compute: Callable[[DataFrame], DataFrame]
 
-    def _from(self, starts: DataFrame) -> Callable[[DataFrame], DataFrame]:
-        in_tail = f"_since IS NULL OR {self.time} >= _since"
-        return lambda rows: join_groups(rows, starts, self.keys).where(in_tail).drop("_since")
-
-    def _restart_points(self, changed: DataFrame, version: int) -> DataFrame:
-        earliest = changed.groupBy(*self.keys).agg(F.min(self.time).alias("_changed"))
-        lookback = earliest.selectExpr(*self.keys, f"_changed - {_LOOKBACK} AS _since")
-        recent = self.results.read(before=version, narrow=self._from(lookback))
-        unaffected = join_groups(recent, earliest, self.keys).where(f"{self.restart} <= _changed")
-        candidates = unaffected.selectExpr(*self.keys, f"{self.restart} AS _since")
-        return (
-            candidates.unionByName(earliest.select(*self.keys), allowMissingColumns=True)
-            .groupBy(*self.keys)
-            .agg(F.max("_since").alias("_since"))
-        )
-
     def apply(self, changed: DataFrame, version: int) -> DataFrame:
         """Follow the `changed` rows of that version of the inputs; returns the changed results."""
-        tail = self._from(materialize(self._restart_points(changed, version))) if version else None
-        fresh = self.compute(self.inputs.read(before=version + 1, narrow=tail))
-        stale = self.results.read(before=version, narrow=tail)
-        return self.results.write(version, fresh, replacing=stale)
+        if version == 0:
+            return self.results.write(version, self.compute(changed))
+        changes = changed.selectExpr(*self.keys, f"{self.time} AS since")
+        void = materialize(read_tails(self.results, self.span_end, changes, before=version))
+        starts = changes.union(void.selectExpr(*self.keys, self.span_start))
+        tails = read_tails(self.inputs, self.time, starts, before=version + 1)
+        return self.results.write(version, self.compute(tails), replacing=void)

@@ -54,42 +54,49 @@ def csv_arrivals(events: DataFrame) -> DataFrame:
 def settle(arrivals: DataFrame, quiet_seconds: float, min_age_seconds: float) -> DataFrame:
     """The arrivals after which their path stayed quiet until the file was old enough.
 
-    Adds `released_at`, and `merged_events`: the path's arrivals since its previous release.
+    Adds `released_at`, and of the path's arrivals since its previous release the number,
+    `merged_events`, and the first time, `waiting_since`. A path whose file was gone at its last
+    arrival gets a row for that arrival too, without a `released_at`.
     """
     if quiet_seconds <= 0:
         raise ValueError("the quiet time must be positive")
     seen, path, in_time = F.col("seen_at"), ["file_path"], by_time("seen_at")
-    quiet = plus_seconds(seen, quiet_seconds)
     aged = plus_seconds(F.col("modified_at"), min_age_seconds)
+    due = F.when(aged.isNotNull(), F.greatest(aged, plus_seconds(seen, quiet_seconds)))
+
     # Of the arrivals at one instant only the last can be released.
     instants = keep_last(arrivals, [*path, "seen_at"], ["event_id"], events=F.count("*"))
-    earlier, later = {"earlier": total(F.col("events"))}, {"next_seen": smallest(seen)}
-    released = materialize(
-        over_neighbours(instants, path, in_time, earlier, later)
-        .withColumn("released_at", F.greatest(quiet, aged))
-        .where("modified_at IS NOT NULL AND (next_seen < released_at) IS NOT TRUE")
-        .selectExpr(*arrivals.columns, "released_at", "earlier + events AS arrival_no")
+    earlier = {"earlier": total(F.col("events")), "first_seen": smallest(seen)}
+    uncancelled = materialize(
+        over_neighbours(instants, path, in_time, earlier, later={"next_seen": smallest(seen)})
+        .withColumns({"released_at": due, "arrival_no": F.expr("earlier + events")})
+        .where("next_seen IS NULL OR next_seen >= released_at")
     )
-    return over_earlier(released, path, in_time, last_no=largest(F.col("arrival_no"))).selectExpr(
-        *arrivals.columns, "released_at", "arrival_no - coalesce(last_no, 0) AS merged_events"
+    previous = {"last_no": largest(F.col("arrival_no")), "resumed": largest(F.col("next_seen"))}
+    return over_earlier(uncancelled, path, in_time, **previous).selectExpr(
+        *arrivals.columns,
+        "released_at",
+        "arrival_no - coalesce(last_no, 0) AS merged_events",
+        "coalesce(resumed, first_seen, seen_at) AS waiting_since",
     )
 
 
 def _suppression(
-    events: VersionedTable, kept: VersionedTable, time: str, seconds: float
+    job: StreamJob, name: str, schema: str, events: VersionedTable, time: str, seconds: float
 ) -> TailRevision:
-    """Throttling per file version, which can be taken up again at any event that it kept."""
+    """Keeps in the job's table `name` the `events` that throttling per file version lets pass."""
 
     def suppress(rows: DataFrame) -> DataFrame:
         return throttle(rows.where("modified_at IS NOT NULL"), _VERSION, time, "event_id", seconds)
 
-    return TailRevision(events, kept, _VERSION, time, restart=time, compute=suppress)
+    wait_ends = f"{time} + INTERVAL '{seconds:.6f}' SECOND"
+    kept = job.table(name, schema, ["event_id"], clustered_by=f"date({wait_ends})")
+    return TailRevision(events, kept, _VERSION, time, time, wait_ends, suppress)
 
 
 def _due(releases: DataFrame, as_of: datetime | None) -> DataFrame:
-    if as_of is None:
-        return releases
-    return releases.where(F.col("released_at") <= time_literal(as_of))
+    due = F.col("released_at")
+    return releases.where(due.isNotNull() if as_of is None else due <= time_literal(as_of))
 
 
 class Arrivals(StreamJob):
@@ -98,14 +105,14 @@ class Arrivals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{_EVENT}, event_type string, {_SNAPSHOT}"
-        self.arrivals = self.table("arrivals", schema, clustered_by="event_id")
+        self.arrivals = self.table("arrivals", schema, clustered_by="date(seen_at)")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return csv_arrivals(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         logged = materialize(batch.dropDuplicates())
-        known = self.arrivals.lookup(logged.select("event_id"), before=batch_id)
+        known = self.arrivals.lookup(logged.select("event_id", "seen_at"), before=batch_id)
         return self.arrivals.write(batch_id, logged.join(known, "event_id", "left_anti"))
 
     def read(self) -> DataFrame:
@@ -120,14 +127,15 @@ class DistinctArrivals(Arrivals):
     ):
         super().__init__(spark, folder)
         schema = f"{_EVENT}, {_SNAPSHOT}, suppressed_events bigint"
-        self.accepted = self.table("accepted", schema, ["event_id"])
-        self._suppression = _suppression(self.arrivals, self.accepted, "seen_at", suppress_seconds)
+        self._suppression = _suppression(
+            self, "accepted", schema, self.arrivals, "seen_at", suppress_seconds
+        )
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
         return self._suppression.apply(super().apply(batch, batch_id), batch_id)
 
     def read(self) -> DataFrame:
-        return self.accepted.read()
+        return self._suppression.results.read()
 
 
 class Releases(Arrivals):
@@ -141,11 +149,19 @@ class Releases(Arrivals):
         min_age_seconds: float = MIN_AGE_SECONDS,
     ):
         super().__init__(spark, folder)
-        schema = f"{_EVENT}, released_at timestamp_ntz, {_SNAPSHOT}, merged_events bigint"
-        self.releases = self.table("releases", schema, ["event_id"])
-        debounce = partial(settle, quiet_seconds=quiet_seconds, min_age_seconds=min_age_seconds)
+        schema = (
+            f"{_EVENT}, waiting_since timestamp_ntz, released_at timestamp_ntz, {_SNAPSHOT}, "
+            "merged_events bigint"
+        )
+        self.releases = self.table("releases", schema, ["event_id"], "date(released_at)")
         self._settling = TailRevision(
-            self.arrivals, self.releases, ["file_path"], "seen_at", "released_at", debounce
+            self.arrivals,
+            self.releases,
+            keys=["file_path"],
+            time="seen_at",
+            span_start="waiting_since",
+            span_end="released_at",
+            compute=partial(settle, quiet_seconds=quiet_seconds, min_age_seconds=min_age_seconds),
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -153,7 +169,7 @@ class Releases(Arrivals):
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The releases due by `as_of` (UTC); without it, those still waiting as well."""
-        return _due(self.releases.read(), as_of).drop("seen_at")
+        return _due(self.releases.read(), as_of).drop("seen_at", "waiting_since")
 
 
 class Triggers(Releases):
@@ -169,9 +185,8 @@ class Triggers(Releases):
     ):
         super().__init__(spark, folder, quiet_seconds, min_age_seconds)
         schema = f"event_id bigint, file_path string, released_at timestamp_ntz, {_SNAPSHOT}"
-        self.triggers = self.table("triggers", schema, ["event_id"])
         self._suppression = _suppression(
-            self.releases, self.triggers, "released_at", suppress_seconds
+            self, "triggers", schema, self.releases, "released_at", suppress_seconds
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
@@ -179,4 +194,5 @@ class Triggers(Releases):
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The triggers due by `as_of` (UTC); without it, those still waiting as well."""
-        return _due(self.triggers.read(), as_of).withColumnRenamed("released_at", "triggered_at")
+        triggers = _due(self._suppression.results.read(), as_of)
+        return triggers.withColumnRenamed("released_at", "triggered_at")

@@ -22,13 +22,14 @@ def read_file(path: str, content: bytes) -> tuple[str, list[str] | None, list[li
         return "ignored", None, None
     if not content:
         return "empty", None, None
-    csv.field_size_limit(len(content))
     try:
-        text = io.StringIO(content.decode("utf-8-sig"), newline="")
-        header, *records = [record for record in csv.reader(text, strict=True) if record] or [[]]
-    except (UnicodeDecodeError, csv.Error):
+        text = content.decode("utf-8-sig")
+    except UnicodeDecodeError:
         return "malformed", None, None
-    if any(len(record) > len(header) for record in records):
+    # An unclosed quote swallows the line that is added here.
+    *parsed, last = filter(None, csv.reader(io.StringIO(text + "\nEND", newline="")))
+    header, *records = parsed or [[]]
+    if last != ["END"] or any(len(record) > len(header) for record in records):
         return "malformed", None, None
     names = set(map(column_name, header))
     problems = {
@@ -73,9 +74,9 @@ def arrivals(events: list[dict]) -> list[dict]:
 def settle(events: list[dict], quiet: float = 2, min_age: float = 15) -> list[dict]:
     released = []
     for group in _grouped(events, itemgetter("file_path"), "seen_at"):
-        waiting = 0
+        waiting = []
         for event, following in zip(group, [*group[1:], None]):
-            waiting += 1
+            waiting.append(event["seen_at"])
             if event["modified_at"] is None:
                 continue
             due = max(
@@ -83,8 +84,9 @@ def settle(events: list[dict], quiet: float = 2, min_age: float = 15) -> list[di
                 event["modified_at"] + timedelta(seconds=min_age),
             )
             if following is None or following["seen_at"] >= due:
-                released.append(event | {"released_at": due, "merged_events": waiting})
-                waiting = 0
+                merged = {"merged_events": len(waiting), "waiting_since": waiting[0]}
+                released.append(event | merged | {"released_at": due})
+                waiting = []
     return released
 
 

@@ -266,8 +266,9 @@ def landing_files(random: Random) -> pa.Table:
 
 def file_events(random: Random) -> pa.Table:
     changes, seen_at = [], GAP
-    for _ in range(400):
-        seen_at += timedelta(seconds=random.choice([0, 1, 2, 2, 5, 10, 10, 15, 30]))
+    for number in range(400):
+        gaps = [0, 1, 2, 2, 5, 10, 10, 15, 30 if number < 280 else 200_000]
+        seen_at += timedelta(seconds=random.choice(gaps))
         fresh = [None, seen_at, seen_at - timedelta(seconds=10), seen_at + timedelta(hours=2)]
         changes.append(
             {"seen_at": seen_at}

@@ -88,6 +88,12 @@ def test_a_broken_mirror_is_recorded_and_fails_nothing(spark, tmp_path, areas):
     assert copy.read_bytes() == original.read_bytes()
 
 
+def test_an_unreachable_mirror_fails_nothing(spark, areas):
+    publication = outputs.publish_deliveries(frame(spark, RECORD, {}), *areas, "nowhere://mirror")
+    assert publication.mirrored.isEmpty()
+    assert spark.read.parquet(f"{areas[1]}/mirror_failures").count() == 3
+
+
 def test_compaction_is_repeatable_and_notices_lost_rows(spark, tmp_path, areas):
     outputs.publish_deliveries(frame(spark, RECORD, delivery(1), delivery(2)), *areas)
     for _ in range(2):

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from random import Random
 
 import pyarrow.parquet as pq
 import pytest
@@ -41,9 +42,16 @@ ODD_FILES = {
 }
 
 
+def noise(random: Random) -> bytes:
+    """A sound header, followed by a jumble of the characters that matter to a CSV reader."""
+    pieces = random.choices(["a", " ", "\\", ",", ',"', '"', '""', "\n", "\r\n"], k=25)
+    return csv_file() + "".join(pieces).encode()
+
+
 @pytest.fixture(scope="module")
 def delivered(medium_dir) -> list[dict]:
-    odd = [{"file_path": path, "file_bytes": content} for path, content in ODD_FILES.items()]
+    contents = ODD_FILES | {f"noise{seed}.csv": noise(Random(seed)) for seed in range(300)}
+    odd = [{"file_path": path, "file_bytes": content} for path, content in contents.items()]
     return pq.read_table(f"{medium_dir}/landing_files.parquet").to_pylist() + odd
 
 

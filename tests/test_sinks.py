@@ -41,12 +41,24 @@ def test_reports_of_earlier_runs_are_kept(spark, tmp_path):
     assert values(spark.read.parquet(str(tmp_path)), "key") == ["a", "b"]
 
 
-@pytest.mark.parametrize("snapshot_every", [1, 64])
-def test_versioned_table_upserts_withdraws_and_replays(spark, tmp_path, snapshot_every):
-    location = str(tmp_path / "odd [name]")
-    table = VersionedTable(
-        spark, location, "key string, value bigint", ["key"], "key", snapshot_every
-    )
+def versioned(spark, folder, **options) -> VersionedTable:
+    location = str(folder / "odd [name]")
+    return VersionedTable(spark, location, "key string, value bigint", ["key"], "key", **options)
+
+
+def test_merged_versions_read_like_the_single_ones(spark, tmp_path):
+    table, expected = versioned(spark, tmp_path, merge_every=2), {}
+    for version, (written, withdrawn) in enumerate(["ab", "bc", "ca", "dd", "ab", "ec", "bd"]):
+        for _ in range(1 + (version == 4)):
+            table.write(version, pairs(spark, **{written: version}), pairs(spark, **{withdrawn: 0}))
+        expected.pop(withdrawn, None)
+        expected[written] = version
+        assert dict(table.read().collect()) == expected
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
+
+
+def test_versioned_table_upserts_withdraws_and_replays(spark, tmp_path):
+    table = versioned(spark, tmp_path)
     assert table.read().isEmpty() and table.change(0) is None
     table.write(0, pairs(spark, a=1, b=1, c=1))
     table.write(1, pairs(spark, a=2), replacing=pairs(spark, a=1, b=1))

@@ -74,7 +74,7 @@ def test_the_watcher_corrects_itself_for_late_events(spark, tmp_path, odd_dir):
     run(job, (EVENTS, batches))
     releases = by_hand.settle(arrivals_in(batches))
     assert_rows(job.arrivals.read(), arrivals_in(batches))
-    assert_rows(job.releases.read(), releases)
+    assert_rows(job.releases.read().dropna(subset="released_at"), releases)
     triggers = by_hand.throttle(releases, "released_at")
     assert_rows(job.read(), [it | {"triggered_at": it["released_at"]} for it in triggers])
 
