@@ -3,10 +3,13 @@
 import argparse
 import inspect
 import logging
+import signal
+import threading
 from collections.abc import Callable, Sequence
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.errors import FeedError
 from feedwarden.functions.times import utc_now
@@ -105,6 +108,20 @@ def _conclude_months(feed: TripFeed, outcomes: DataFrame, periods: Sequence[str]
     return code
 
 
+def _run_until_stopped(running: StreamingQuery) -> None:
+    """Wait for the stream to end, or end it on SIGINT or SIGTERM. It resumes where it stopped."""
+    stopping = threading.Event()
+    signals = (signal.SIGINT, signal.SIGTERM)
+    handlers = {it: signal.signal(it, lambda *_: stopping.set()) for it in signals}
+    try:
+        while not running.awaitTermination(1):
+            if stopping.is_set():
+                running.stop()
+    finally:
+        for number, handler in handlers.items():
+            signal.signal(number, handler)
+
+
 def load_trips(spark: SparkSession, args) -> int:
     """Audit monthly trip files and publish those that pass."""
     processed = args.processed or args.output
@@ -149,7 +166,7 @@ def watch_landing(spark: SparkSession, args) -> None:
     if args.drain:
         job.drain(args.min_age_seconds)
     else:
-        job.watch(args.min_age_seconds).awaitTermination()
+        _run_until_stopped(job.watch(args.min_age_seconds))
 
 
 def archive_backlog(spark: SparkSession, args) -> None:
@@ -203,7 +220,7 @@ def stream(spark: SparkSession, args) -> None:
     given = vars(args)
     streams = [read_parquet_stream(spark, given[name], schema) for name, schema in sources.items()]
     configured = job(spark, args.state, **{name: given[name] for name in _settings(job)})
-    configured.start(*streams, every=args.every).awaitTermination()
+    _run_until_stopped(configured.start(*streams, every=args.every))
 
 
 def _flag(name: str) -> str:

@@ -1,28 +1,30 @@
 """Trimming, case folding and column-name normalisation."""
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The characters with the Unicode White_Space property, in code point order.
-_WHITE_SPACE_CODES = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680,
-    *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
+_ASCII_WHITE_SPACE = "\t\n\v\f\r "
+_WHITE_SPACE = _ASCII_WHITE_SPACE + (
+    "\x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
-
-_LOWER = "abcdefghijklmnopqrstuvwxyz"
-_UPPER = _LOWER.upper()
-
 
-def strip(text: Column | str) -> Column:
-    """Remove outer Unicode white space; Spark's `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+_LOWER, _UPPER = string.ascii_lowercase, string.ascii_uppercase
 
 
 def _is_ascii(text: Column | str) -> Column:
     return F.octet_length(text) == F.length(text)
 
 
+def strip(text: Column | str) -> Column:
+    """Remove outer Unicode white space; Spark's `trim` removes plain spaces only."""
+    # Trimming takes time in proportion to the list, so ASCII text gets the short one.
+    return F.btrim(text, F.when(_is_ascii(text), _ASCII_WHITE_SPACE).otherwise(_WHITE_SPACE))
+
+
 def upper_code(code: Column | str) -> Column:
     """Upper-case a short code. ASCII skips Unicode case tables that take seconds to load."""
     return F.when(_is_ascii(code), F.translate(code, _LOWER, _UPPER)).otherwise(F.upper(code))

@@ -37,7 +37,7 @@ def tally(frame: DataFrame, by: Sequence[str], checks: Sequence[Check]) -> DataF
     """
     counts = F.array(*(F.count_if(as_column(check.offends)) for check in checks))
     labels = {
-        field: F.split(F.lit("\0".join(getattr(check, field) for check in checks)), "\0")
+        field: F.lit([getattr(check, field) for check in checks])
         for field in ("severity", "check_name", "column_name", "detail")
     }
     findings = F.arrays_zip(*labels, "affected_rows")

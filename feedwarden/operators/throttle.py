@@ -15,7 +15,7 @@ from feedwarden.functions.times import epoch_micros
 from feedwarden.operators.groups import join_groups, keep_first
 from feedwarden.scratch import materialize
 
-_WAITS_PER_SLICE = 100
+_WAITS_PER_SLICE = 20
 
 
 def _link(instants: DataFrame, wait: int) -> DataFrame:

@@ -8,13 +8,12 @@ in `{name}.1`, `{name}.2` and so on, each with the header.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import count, groupby, takewhile
-from operator import itemgetter
+from itertools import count, takewhile
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedwarden.functions.csv import CSV_OPTIONS, csv_record
@@ -44,40 +43,48 @@ def _blank_surplus_parts(folder: Folder, name: str, part: int, parts: int) -> No
             folder.write(surplus, b"")
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple, list[bytes]]]:
-    """Cut sorted batches at each opening row, into a file's identity and some of its lines."""
-    for batch in batches:
-        openings = pc.indices_nonzero(batch["opens"]).to_pylist()
-        starts = sorted({0, *openings}) if len(batch) else []
-        lines = batch["line"].cast(pa.large_binary()).to_pylist()
-        files = batch.select(["name", "part", "parts"]).take(pa.array(starts, pa.int64()))
-        for file, start, end in zip(files.to_pylist(), starts, [*starts[1:], len(batch)]):
-            yield tuple(file.values()), lines[start:end]
-
+def _write_closed_files(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Write each file on reaching its closing row, the one without a line.
 
-def _write_parts(lines: DataFrame, location: str) -> DataFrame:
-    spark = lines.sparkSession
+    To Python, a task that is being killed can look like input that has ended. Waiting for the
+    closing row keeps such a task from putting half a file over another attempt's whole one.
+    """
+    lines: list[bytes] = []
+    for batch in batches:
+        closed = iter(batch.filter(batch["line"].is_null()).to_pylist())
+        for line in batch["line"].to_pylist():
+            if line is not None:
+                lines.append(line)
+                continue
+            file = next(closed)
+            folder.write(part_name(file["name"], file["part"]), b"\n".join([*lines, b""]))
+            _blank_surplus_parts(folder, file["name"], file["part"], file["parts"])
+            yield file | {"row_count": len(lines) - 1}
+            lines = []
+
+
+def _write_parts(outputs: DataFrame, body: DataFrame | None, location: str) -> DataFrame:
+    """Write every part of `outputs` (`name`, `parts`, `header`), with its share of `body`."""
+    spark = outputs.sparkSession
     folder = folder_at(spark, location)
+    receipt = to_arrow_schema(StructType.fromDDL(_RECEIPT))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        receipts = []
-        for (name, part, parts), chunks in groupby(_chunks(batches), itemgetter(0)):
-            line_count = 0
-            with folder.create(part_name(name, part)) as stream:
-                for _, chunk in chunks:
-                    stream.write(b"\n".join(chunk) + b"\n")
-                    line_count += len(chunk)
-            _blank_surplus_parts(folder, name, part, parts)
-            receipts.append((name, part, parts, line_count - 1))
-        if receipts:
-            types = [pa.string(), pa.int32(), pa.int32(), pa.int64()]
-            columns = [pa.array(values, kind) for values, kind in zip(zip(*receipts), types)]
-            yield pa.record_batch(columns, names=["name", "part", "parts", "row_count"])
-
+        yield pa.RecordBatch.from_pylist(list(_write_closed_files(folder, batches)), receipt)
+
+    rows = outputs.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").selectExpr(
+        "name",
+        "part",
+        "parts",
+        "NULL AS position",
+        "stack(2, 0, header, 2, NULL) AS (section, line)",
+    )
+    if body is not None:
+        rows = rows.unionByName(body.withColumn("section", F.lit(1)))
     return materialize(
-        lines.repartition(task_count(spark), "name", "part")
-        .sortWithinPartitions("name", "part", "position")
-        .select("name", "part", "parts", F.isnull("position").alias("opens"), "line")
+        rows.repartition(task_count(spark), "name", "part")
+        .sortWithinPartitions("name", "part", "section", "position")
+        .selectExpr("name", "part", "parts", "binary(line) AS line")
         .mapInArrow(write, _RECEIPT)
     )
 
@@ -97,13 +104,10 @@ def write_outputs(
     """
     parts = F.greatest(F.ceil(F.col("row_count") / rows_per_file), F.lit(1)).cast("int")
     outputs = outputs.withColumn("parts", parts)
-    headers = outputs.selectExpr(
-        "name", "parts", "explode(sequence(0, parts - 1)) AS part", "header AS line"
-    )
     body = join_groups(lines, outputs.select(key, "name", "parts"), [key]).selectExpr(
         "name", "parts", "pmod(hash(position), parts) AS part", "line", "position"
     )
-    return _write_parts(body.unionByName(headers, allowMissingColumns=True), location)
+    return _write_parts(outputs, body, location)
 
 
 def write_csv_outputs(
@@ -128,10 +132,8 @@ def write_json_documents(
 ) -> DataFrame:
     """Write `columns` of each row as one JSON file. Returns receipts like `write_outputs`."""
     document = F.to_json(F.struct(*columns), {"pretty": "true", "ignoreNullFields": "false"})
-    documents = frame.select(name.alias("name"), document.alias("line")).selectExpr(
-        "*", "0 AS part", "1 AS parts", "CAST(NULL AS bigint) AS position"
-    )
-    return _write_parts(documents, location).withColumn("row_count", F.lit(1).cast("long"))
+    outputs = frame.select(name.alias("name"), F.lit(1).alias("parts"), document.alias("header"))
+    return _write_parts(outputs, None, location).withColumn("row_count", F.lit(1).cast("long"))
 
 
 def read_csv_outputs(

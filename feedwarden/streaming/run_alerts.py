@@ -103,7 +103,8 @@ class StalledRuns(StreamJob):
         self.allowed_seconds = allowed_seconds
         run = "run_id bigint, picked_at timestamp_ntz, succeeded_at timestamp_ntz"
         self._runs = self.table("runs", run, ["run_id"], clustered_by="run_id")
-        self._open = self.table("open_runs", run, ["run_id"])
+        # Each version lists all runs whose deadline was still ahead after that batch.
+        self._open = self.table("open_runs", run)
         self._clock = self.table("clock", "latest timestamp_ntz")
         self._alerts = self.table(
             "alerts",
@@ -136,7 +137,7 @@ class StalledRuns(StreamJob):
             lambda: self._clock.write(batch_id, seen.agg(F.max("latest").alias("latest"))),
         )
 
-        was_open = self._open.read(before=batch_id)
+        was_open = self._open.change(batch_id - 1) if batch_id else updated.limit(0)
         suspects = self._not_on_time(updated.union(was_open.join(updated, "run_id", "left_anti")))
         now = self._clock.read(before=batch_id + 1).agg(F.max("latest")).scalar()
         suspects = materialize(suspects.withColumn("overdue", F.col("deadline") < now))
@@ -146,7 +147,7 @@ class StalledRuns(StreamJob):
         side_by_side(
             self.spark,
             lambda: self._alerts.write(batch_id, alerts, replacing=self._not_on_time(known)),
-            lambda: self._open.write(batch_id, suspects.where("NOT overdue"), replacing=was_open),
+            lambda: self._open.write(batch_id, suspects.where("NOT overdue")),
         )
 
     def read(self) -> DataFrame:

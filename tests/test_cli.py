@@ -1,6 +1,8 @@
 """The commands, from arguments to exit codes."""
 
 import os
+import signal
+import threading
 import time
 
 import pyarrow.parquet as pq
@@ -74,6 +76,20 @@ def test_stream_settings_reach_the_job(spark, run, tmp_path):
     assert Releases(spark, f"{tmp_path}/state").read().first().released_at.second == 7
 
 
+def test_a_running_stream_stops_on_a_signal(spark, tmp_path):
+    (tmp_path / "events").mkdir()
+
+    def terminate_once_running():
+        while signal.getsignal(signal.SIGTERM) == signal.SIG_DFL:
+            time.sleep(0.1)
+        signal.raise_signal(signal.SIGTERM)
+
+    threading.Thread(target=terminate_once_running, daemon=True).start()
+    folders = ["--events", f"{tmp_path}/events", "--state", f"{tmp_path}/state"]
+    assert cli.main(["stream", "arrivals", *folders, "--every", "1 second"]) == cli.SUCCEEDED
+    assert not spark.streams.active
+
+
 def test_a_malformed_period_is_a_usage_error(run):
     with pytest.raises(SystemExit, match="2"):
         run("load-trips --input @ --output @ --errors @ --periods 2025-13")

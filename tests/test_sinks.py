@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.errors import PublishError
 from feedwarden.scratch import scratch_folder, transient_scratch
+from feedwarden.sinks import named_files
 from feedwarden.sinks.named_files import read_csv_outputs, write_outputs
 from feedwarden.sinks.partitions import replace_partitions
 from feedwarden.sinks.reports import append_report
@@ -97,6 +98,13 @@ def test_a_large_output_is_split_and_a_smaller_rerun_leaves_none_of_it(spark, tm
     assert (tmp_path / "none.csv").read_text() == "n\n"
 
 
+def test_input_that_breaks_off_writes_no_half_file(spark, tmp_path):
+    lines = {"name": ["a", "a", "a", "b", "b"], "line": [b"n", b"1", None, b"n", b"1"]}
+    batch = pa.record_batch(lines | {"part": [0] * 5, "parts": [1] * 5})
+    list(named_files._write_closed_files(folder_at(spark, str(tmp_path)), [batch[:1], batch[1:]]))
+    assert {it.name: it.read_text() for it in tmp_path.iterdir()} == {"a": "n\n1\n"}
+
+
 def test_a_failed_file_write_keeps_the_old_file(spark, tmp_path):
     folder = folder_at(spark, str(tmp_path))
     folder.write("a.gz", b"old")
