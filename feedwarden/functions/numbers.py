@@ -12,7 +12,7 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\
 
 def nan_to_null(number: Column | str) -> Column:
     """Null for NaN, which Spark would otherwise order above every number."""
-    return F.when(~F.isnan(number), F.col(number) if isinstance(number, str) else number)
+    return F.nanvl(number, F.lit(None))
 
 
 def finite(number: Column) -> Column:

@@ -1,5 +1,6 @@
 """Declarative quality rules: judge single rows, or count offending rows per group in one scan."""
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -9,6 +10,9 @@ from pyspark.sql import functions as F
 ERROR = "error"
 WARNING = "warning"
 
+_LABELS = ("severity", "check_name", "column_name", "detail")
+_LABEL_TYPE = f"struct<{', '.join(f'{name} string' for name in _LABELS)}>"
+
 Predicate = Column | str
 """A boolean column, or its SQL text, which can be declared before there is a session."""
 
@@ -35,19 +39,13 @@ def tally(frame: DataFrame, by: Sequence[str], checks: Sequence[Check]) -> DataF
     Returns one row per group with `rows_read` and `findings`, an array of `severity`,
     `check_name`, `column_name`, `detail` and `affected_rows` for each check that found something.
     """
+    described = json.dumps([{name: getattr(check, name) for name in _LABELS} for check in checks])
+    labels = F.from_json(F.lit(described), f"array<{_LABEL_TYPE}>")
     counts = F.array(*(F.count_if(as_column(check.offends)) for check in checks))
-    labels = {
-        field: F.lit([getattr(check, field) for check in checks])
-        for field in ("severity", "check_name", "column_name", "detail")
-    }
-    findings = F.arrays_zip(*labels, "affected_rows")
-    return (
-        frame.groupBy(*by)
-        .agg(F.count("*").alias("rows_read"), counts.alias("affected_rows"))
-        .withColumns(labels)
-        .select(
-            *by, "rows_read", F.filter(findings, lambda it: it.affected_rows > 0).alias("findings")
-        )
+    findings = F.zip_with(labels, counts, lambda label, n: label.withField("affected_rows", n))
+    return frame.groupBy(*by).agg(
+        F.count("*").alias("rows_read"),
+        F.filter(findings, lambda finding: finding.affected_rows > 0).alias("findings"),
     )
 
 

@@ -17,7 +17,7 @@ from feedwarden.session import side_by_side
 from feedwarden.sinks import named_files
 from feedwarden.sinks.partitions import replace_partitions
 from feedwarden.sinks.reports import append_report
-from feedwarden.sources import hadoop
+from feedwarden.sources.folder import folder_at
 from feedwarden.sources.tables import read_parquet
 
 LINEAGE = ("record_id", "delivery_id")
@@ -57,7 +57,7 @@ class Publisher:
 
     def _receipts(self, files: DataFrame, kind: str, location: str) -> DataFrame:
         summary, key = self.assessment.summary, self.assessment.key
-        folder = hadoop.qualify(files.sparkSession, location)
+        folder = folder_at(files.sparkSession, location).uri
         labelled = files.withColumns({"kind": F.lit(kind), "source_folder": F.lit(folder)})
         return labelled.join(summary.select(key, self._name(kind).alias("name")), "name")
 

@@ -6,7 +6,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, NumericType, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    NumericType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampNTZType,
+    TimestampType,
+)
 
 from feedwarden.errors import MissingInputError
 from feedwarden.functions.numbers import parse_number
@@ -62,12 +70,24 @@ def _convert(name: str, found: DataType, wanted: DataType) -> Column:
     return column.try_cast(wanted)
 
 
+def _common_schema(raws: Sequence[DataFrame]) -> StructType:
+    """The standard columns, then the unknown ones; as text where the files disagree on a type."""
+    standard = StructType.fromDDL(layout.TRIP_SCHEMA)
+    unknown: dict[str, StructField] = {}
+    for field in (it for raw in raws for it in raw.schema if it.name.lower() not in standard.names):
+        first = unknown.get(field.name.lower(), field)
+        kind = field.dataType if field.dataType == first.dataType else StringType()
+        unknown[field.name.lower()] = StructField(first.name, kind)
+    return StructType([*standard, *unknown.values()])
+
+
 def _conform(raw: DataFrame, schema: StructType) -> DataFrame:
-    """Give the known columns their standard types; publishers change them between months."""
-    found = {field.name: field.dataType for field in raw.schema}
-    differing = [it for it in schema if found.get(it.name, it.dataType) != it.dataType]
-    converted = {it.name: _convert(it.name, found[it.name], it.dataType) for it in differing}
-    return raw.withColumns(converted)
+    """Give the columns their common types; publishers change them between months."""
+    wanted = {field.name.lower(): field.dataType for field in schema}
+    differing = [field for field in raw.schema if field.dataType != wanted[field.name.lower()]]
+    return raw.withColumns(
+        {it.name: _convert(it.name, it.dataType, wanted[it.name.lower()]) for it in differing}
+    )
 
 
 def _text_view(raw: DataFrame, schema: StructType) -> DataFrame | None:
@@ -91,7 +111,6 @@ def feed_from_folder(
     wanted = None if periods is None else {layout.file_for(period) for period in periods}
     spellings = {name: name.lower() for name in PUBLISHED_SPELLINGS}
     opened = open_parquet_files(spark, raw_dir, wanted, spellings)
-    schema = StructType.fromDDL(layout.TRIP_SCHEMA)
 
     month = F.replace(layout.period_of("source_file"), F.lit("-")).cast("long")
     trip_id = F.zeroifnull(month) * _IDS_PER_FILE + F.col("_metadata.row_index") + 1
@@ -100,6 +119,7 @@ def feed_from_folder(
         for name, raw in opened.items()
         if raw is not None
     ]
+    schema = _common_schema(raws)
     texts = [view for view in (_text_view(raw, schema) for raw in raws) if view is not None]
     return TripFeed(
         rows=_union([empty_table(spark, schema), *(_conform(raw, schema) for raw in raws)]),

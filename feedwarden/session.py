@@ -1,7 +1,8 @@
 """Spark session helpers."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -33,6 +34,17 @@ def task_count(spark: SparkSession) -> int:
     return max(context.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session option another value for the length of the block."""
+    previous = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once and return their results in the order given."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -162,8 +162,8 @@ def read_json_documents(spark: SparkSession, location: str, suffix: str, schema:
 def copy_files(files: DataFrame, location: str) -> DataFrame:
     """Copy outputs to another folder, replacing earlier ones, and report each failure.
 
-    `files` has `source_folder`, `name`, `part`, `parts` and `target_name`. Returns it with `error`,
-    which is null where the copy succeeded.
+    `files` has `source_folder` (a `Folder.uri`), `name`, `part`, `parts` and `target_name`.
+    Returns it with `error`, which is null where the copy succeeded.
     """
     target = folder_at(files.sparkSession, location)
     sources: dict[str, Folder] = {}

@@ -53,7 +53,8 @@ def take_snapshot(spark: SparkSession, area: str, store: str | None, prefix: str
     while hadoop.exists(spark, snapshot := f"{store}/{prefix}/{taken_at:{STAMP_FORMAT}}"):
         taken_at += timedelta(seconds=1)
 
-    files = _parquet_files(spark, area).withColumn("source_folder", F.lit(area))
+    source = folder_at(spark, area).uri
+    files = _parquet_files(spark, area).withColumn("source_folder", F.lit(source))
     whole = files.selectExpr("*", "name AS target_name", "0 AS part", "1 AS parts")
     failure = copy_files(whole, snapshot).where("error IS NOT NULL").first()
     if failure:

@@ -94,4 +94,6 @@ class Folder:
 
 def folder_at(spark: SparkSession, location: str) -> Folder:
     """The folder that Spark itself would take `location` to mean."""
-    return Folder(location if "://" in location else hadoop.qualify(spark, location))
+    uri = location if "://" in location else hadoop.qualify(spark, location)
+    # Mount tables live in Spark's Hadoop configuration, which Arrow does not see.
+    return Folder(hadoop.resolve_mount(spark, uri) if uri.startswith("viewfs:") else uri)

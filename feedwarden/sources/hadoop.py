@@ -17,6 +17,15 @@ def qualify(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def resolve_mount(spark: SparkSession, location: str) -> str:
+    """The place that a `viewfs` location, which need not exist yet, stands for."""
+    file_system, path = locate(spark, location)
+    rest = ""
+    while not file_system.exists(path):
+        rest, path = f"/{path.getName()}{rest}", path.getParent()
+    return file_system.resolvePath(path).toString() + rest
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder at `location`."""
     file_system, path = locate(spark, location)

@@ -10,7 +10,7 @@ from feedwarden.plans.admissions.outputs import CLEAN_SCHEMA, QUARANTINE_SCHEMA
 from feedwarden.plans.admissions.records import FIELDS, RULES, validate
 from feedwarden.plans.stays.current import StayTable
 from feedwarden.scratch import materialize
-from feedwarden.session import side_by_side
+from feedwarden.session import side_by_side, task_count
 from feedwarden.streaming.job import StreamJob
 
 _WARD = ("site_id", "ward")
@@ -73,6 +73,7 @@ class RejectRates(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, window_days: int = 7):
         super().__init__(spark, folder)
         self.window_days = window_days
+        self.state_partitions = task_count(spark)
         self.rates = self.table(
             "rates",
             "site_id bigint, window_start timestamp_ntz, window_end timestamp_ntz, "

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from feedwarden.scratch import transient_scratch
+from feedwarden.session import setting
 from feedwarden.sinks.versioned import VersionedTable
 
 
@@ -19,6 +20,10 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # For jobs with a state store, every partition of which commits files in every batch. The
+    # number is fixed at the first start, and adaptive execution cannot reduce it.
+    state_partitions: int | None = None
+
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
@@ -49,11 +54,14 @@ class StreamJob(ABC):
                 self.apply(batch, batch_id)
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
-        return (
+        writer = (
             self.prepare(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(handle)
             .trigger(**trigger)
-            .start()
         )
+        if self.state_partitions is None:
+            return writer.start()
+        with setting(self.spark, "spark.sql.shuffle.partitions", str(self.state_partitions)):
+            return writer.start()

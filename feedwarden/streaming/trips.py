@@ -13,6 +13,7 @@ class RunningAudit(StreamJob):
     """Keeps a verdict per monthly file. The state is one row of counters for each file."""
 
     output_mode = "update"
+    state_partitions = 4
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)

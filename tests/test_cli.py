@@ -68,6 +68,11 @@ def test_a_table_of_deliveries_is_cleaned_compacted_and_merged(spark, run, tmp_p
         assert spark.read.parquet(f"{tmp_path}/{table}").count() == 1
 
 
+def test_staged_runs_are_resumed(run, odd_dir, capsys):
+    assert run(f"resume-runs --input {odd_dir} --ledger @/ledger --output @/output") == cli.WITHHELD
+    assert "published: " in capsys.readouterr().out
+
+
 def test_stream_settings_reach_the_job(spark, run, tmp_path):
     (tmp_path / "events").mkdir()
     pq.write_table(rows.table(rows.FILE_EVENT, [{}]), tmp_path / "events/1.parquet")

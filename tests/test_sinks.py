@@ -130,6 +130,13 @@ def test_snapshots_are_complete_ordered_and_never_altered(spark, tmp_path):
     ]
 
 
+def test_a_snapshot_is_taken_through_a_mount_table(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
+    replace_partitions(pairs(spark, a=1), "viewfs://lake/data/output", "key")
+    snapshot = take_snapshot(spark, "viewfs://lake/data/output", "viewfs://lake/data/store", "x")
+    assert values(spark.read.parquet(snapshot), "value") == [1]
+
+
 def test_snapshots_can_be_off_refused_or_fail(spark, tmp_path):
     output, blocked = str(tmp_path / "output"), tmp_path / "a file"
     assert take_snapshot(spark, output, None, "prefix") is None

@@ -41,7 +41,9 @@ def raw_dir(tmp_path) -> str:
             sound, PICKUP, sound[PICKUP].cast(pa.timestamp("us", "UTC"))
         ) .drop_columns("extra") .append_column("meter.note", pa.array(["a", "b"])),
         "2025-03": retyped(sound, "trip_distance", pa.array(["1.5", "far"])),
-        "2025-04": sound.drop_columns(["payment_type", "fare_amount"]),
+        "2025-04": sound.drop_columns(["payment_type", "fare_amount"])
+        .append_column("Fare_Amount", pa.array(["free", "9"]))
+        .append_column("meter.note", pa.array([[1], [2]])),
         "2025-06": sound.slice(0, 0),
         "2025-13": sound,
     }
