@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 # From the last dot on, unless that dot opens or closes the name.
 _EXTENSION = r"(?<!\A)\.[^.]++\z"
 
+# With a digest and a suffix after it, this still fits the usual limit of 255 bytes per name.
+_READABLE_LENGTH = 160
+
 
 def file_name(path: Column | str) -> Column:
     """The text after the last slash."""
@@ -25,3 +28,12 @@ def stem(path: Column | str) -> Column:
 def is_top_level_csv(path: Column | str) -> Column:
     """Whether `path` names a file outside any subfolder with the extension .csv, in any case."""
     return F.rlike(path, F.lit(r"(?i)\A[^/]+\.csv\z"))
+
+
+def as_file_name(text: Column | str) -> Column:
+    """A legal, visible file name that differs wherever the texts do; a plain name stays itself."""
+    # Readers skip names that start with a dot or an underscore.
+    visible = F.regexp_replace(F.url_encode(text), r"\A(?![A-Za-z0-9])", "~")
+    marked = F.concat_ws("~", F.substring(visible, 1, _READABLE_LENGTH), F.sha2(text, 256))
+    plain = rf"\A[A-Za-z0-9][\w.-]{{0,{_READABLE_LENGTH}}}\z"
+    return F.coalesce(F.regexp_substr(text, F.lit(plain)), marked)

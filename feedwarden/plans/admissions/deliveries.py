@@ -38,7 +38,7 @@ def process(records: DataFrame) -> DataFrame:
 def publishable_stays(records: DataFrame) -> DataFrame:
     """The processed records of the deliveries that pass the re-audit, without writing anything."""
     # Both uses share one scan and shuffle, as long as no later filter is moved into either.
-    stays = evaluate_once(process(records))
+    stays = evaluate_once(process(records.drop("source_file")))
     failing = reaudit.failing_runs(stays, "delivery_id")
     return join_groups(stays, failing, ["delivery_id"], "left_anti")
 

@@ -7,7 +7,7 @@ from feedwarden.plans.admissions import outputs, patients, rejections
 from feedwarden.plans.admissions.anomalies import score_deliveries
 from feedwarden.plans.admissions.deliveries import assess, in_two_runs, process
 from feedwarden.plans.admissions.outputs import LINEAGE, Publisher
-from feedwarden.plans.admissions.records import DERIVED, FIELDS, normalize, validate
+from feedwarden.plans.admissions.records import FIELDS, normalize, validate
 from feedwarden.plans.admissions.redelivery import NamedOutputs
 from feedwarden.scratch import scratch_folder
 from feedwarden.session import side_by_side
@@ -18,19 +18,23 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_table(spark, data_dir, "admissions")
 
 
+def _fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _records(spark, data_dir).select(*LINEAGE, *FIELDS)
+
+
 def admissions_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record with trimmed text, canonical codes, and parsed numbers and dates."""
-    return normalize(_records(spark, data_dir)).select(*LINEAGE, *FIELDS)
+    return normalize(_fields(spark, data_dir))
 
 
 def admissions_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each record is valid, and the rules that it breaks."""
-    return validate(_records(spark, data_dir)).select(*LINEAGE, "is_valid", "failed_rules")
+    return validate(_fields(spark, data_dir)).select(*LINEAGE, "is_valid", "failed_rules")
 
 
 def admissions_process(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first valid record of each stay per delivery, with the derived columns."""
-    return process(_records(spark, data_dir)).select(*LINEAGE, *FIELDS, *DERIVED)
+    return process(_fields(spark, data_dir))
 
 
 def admissions_clean(spark: SparkSession, data_dir: str) -> DataFrame:

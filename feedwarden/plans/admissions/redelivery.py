@@ -2,9 +2,10 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.functions.paths import as_file_name
 from feedwarden.operators.groups import join_groups, keep_last
 from feedwarden.plans.admissions.deliveries import assess
 from feedwarden.plans.admissions.outputs import Publisher, read_clean
@@ -13,17 +14,6 @@ from feedwarden.sinks.versioned import VersionedTable
 
 _REGISTER_SCHEMA = "delivery_id bigint, source_file string, received_at timestamp_ntz"
 
-# With a digest and a suffix after it, this still fits the usual limit of 255 bytes per name.
-_READABLE_LENGTH = 160
-
-
-def _as_file_name(source_file: str) -> Column:
-    """A legal, visible file name that differs wherever the delivered names differ."""
-    # Readers skip names that start with a dot or an underscore. Encoding never yields a tilde.
-    visible = F.regexp_replace(F.url_encode(source_file), r"\A(?![A-Za-z0-9])", "~")
-    shortened = F.concat(F.substring(visible, 1, _READABLE_LENGTH), F.sha2(source_file, 256))
-    return F.when(F.length(visible) <= _READABLE_LENGTH, visible).otherwise(shortened)
-
 
 @dataclass(frozen=True)
 class NamedOutputs:
@@ -51,7 +41,7 @@ class NamedOutputs:
         assessment = assess(records)
         self._register.write(self._register.next_version(), assessment.passed)
         newest = assessment.summary.join(self._latest(), "delivery_id", "left_semi")
-        named = materialize(newest.withColumn("stem", _as_file_name("source_file")))
+        named = materialize(newest.withColumn("stem", as_file_name("source_file")))
         Publisher(replace(assessment, summary=named), stem="stem").write_clean(self.output_dir)
 
     def read(self) -> DataFrame:

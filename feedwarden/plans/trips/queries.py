@@ -253,5 +253,5 @@ def trips_fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trips_duration_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated durations for trips without a usable one, and for held-out trips to judge by."""
+    """Estimated durations for trips without a usable one, and for held-out trips as a control."""
     return models.repair_durations(_trips(spark, data_dir), DURATIONS_HELD_OUT_FROM)

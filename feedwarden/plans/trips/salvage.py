@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.errors import PublishError
+from feedwarden.functions.paths import as_file_name
 from feedwarden.functions.times import month_of, utc_now
 from feedwarden.operators.columns import nans_to_nulls
 from feedwarden.operators.rules import any_offence, names_where
@@ -14,6 +15,13 @@ from feedwarden.session import side_by_side
 from feedwarden.sinks.partitions import replace_partitions
 from feedwarden.sources.tables import read_parquet
 
+_FILE = "from_file"
+
+
+def _by_file(trips: DataFrame) -> DataFrame:
+    """Add a partition column for `source_file`, not every value of which can name a folder."""
+    return trips.withColumn(_FILE, as_file_name("source_file"))
+
 
 def name_bad_columns(trips: DataFrame) -> DataFrame:
     """The trips unchanged, plus `bad_columns`: those in which each has an audit error."""
@@ -35,8 +43,8 @@ def quarantine_rows(trips: DataFrame, output_dir: str, error_dir: str) -> DataFr
     judged = name_bad_columns(trips)
 
     def write(rows: DataFrame, area: str) -> DataFrame:
-        rows.write.partitionBy("source_file").parquet(f"{area}/{run}", compression="snappy")
-        return read_parquet(spark, f"{area}/{run}", rows.schema).fillna({"source_file": ""})
+        _by_file(rows).write.partitionBy(_FILE).parquet(f"{area}/{run}", compression="snappy")
+        return read_parquet(spark, f"{area}/{run}", rows.schema)
 
     good = enrich(judged.where("bad_columns = ''").drop("bad_columns"))
     published, quarantined, rows_read = side_by_side(
@@ -57,13 +65,14 @@ def refile_by_pickup(trips: DataFrame, table: str) -> DataFrame:
     """Write enriched trips under the month in which they took place; returns the whole table.
 
     Each source file has its own partition within a month. Late trips therefore join a month
-    without it being rewritten, and loading a file again replaces only that file's share.
+    without it being rewritten, and loading a file again replaces only that file's share of
+    the months that it has trips in.
     """
     refiled = enrich(trips).withColumn(
         "pickup_period", F.coalesce(month_of(F.col(layout.PICKUP)), F.lit("unknown"))
     )
-    replace_partitions(refiled, table, "pickup_period", "source_file")
-    return read_parquet(trips.sparkSession, table, refiled.schema).fillna({"source_file": ""})
+    replace_partitions(_by_file(refiled), table, "pickup_period", _FILE)
+    return read_parquet(trips.sparkSession, table, refiled.schema)
 
 
 def lateness(refiled: DataFrame) -> DataFrame:

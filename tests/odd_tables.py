@@ -393,7 +393,7 @@ def write_all(folder: Path, seed: int) -> None:
     """Write every table that the jobs read, with its rows in random order."""
     random = Random(seed)
     originals = {_month(f"2025-{month:02d}"): month in (2, 5) for month in (1, 2, 3, 4, 5, 7, 13)}
-    originals |= {"": True, "in/x y=z_2025.csv": True}
+    originals |= {"": True, "in/x y=z_2025.csv": True, "long" * 80: True}
     reissues = {_month(f"2025-{month:02d}"): month == 4 for month in (3, 4, 5, 6, 13)}
     files = landing_files(random)
     tables = {
