@@ -11,7 +11,7 @@ ERROR = "error"
 WARNING = "warning"
 
 _LABELS = ("severity", "check_name", "column_name", "detail")
-_LABEL_TYPE = f"struct<{', '.join(f'{name} string' for name in _LABELS)}>"
+_LABEL_FIELDS = ", ".join(f"{name} string" for name in _LABELS)
 
 Predicate = Column | str
 """A boolean column, or its SQL text, which can be declared before there is a session."""
@@ -40,7 +40,7 @@ def tally(frame: DataFrame, by: Sequence[str], checks: Sequence[Check]) -> DataF
     `check_name`, `column_name`, `detail` and `affected_rows` for each check that found something.
     """
     described = json.dumps([{name: getattr(check, name) for name in _LABELS} for check in checks])
-    labels = F.from_json(F.lit(described), f"array<{_LABEL_TYPE}>")
+    labels = F.from_json(F.lit(described), f"array<struct<{_LABEL_FIELDS}>>")
     counts = F.array(*(F.count_if(as_column(check.offends)) for check in checks))
     findings = F.zip_with(labels, counts, lambda label, n: label.withField("affected_rows", n))
     return frame.groupBy(*by).agg(
