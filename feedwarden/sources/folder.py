@@ -55,6 +55,16 @@ class Folder:
         """The file's bytes as they are stored."""
         return self._files.open_input_stream(self._path(name), compression=None)
 
+    @property
+    def is_mounted(self) -> bool:
+        """Whether the operating system itself can reach the folder, and so map its files."""
+        return isinstance(self._files, fs.LocalFileSystem)
+
+    def map(self, name: str) -> pa.Buffer:
+        """The whole file: memory-mapped if the folder is mounted, and fetched otherwise."""
+        with pa.memory_map(self._path(name)) if self.is_mounted else self.open(name) as file:
+            return file.read_buffer()
+
     @contextmanager
     def create(self, name: str) -> Iterator[pa.NativeFile]:
         """Write a file that appears, or replaces the one of that name, only once it is complete.
