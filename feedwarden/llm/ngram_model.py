@@ -124,9 +124,10 @@ class NgramModel:
             np.divide(mass, total, out=probability, where=total > 0)
             if length == 1:
                 seen = counts[0][here]
-            if len(counts) > 1:
+            if length < len(self.discounts):
+                # The n-gram that ends one token earlier is the context at the next order.
                 total = counts[2][here - 1]
-                spare = sum(it * n[here - 1] for it, n in zip(discounts[1:], counts[3:]))
+                spare = np.dot(self.discounts[length][1:], counts[3:, here - 1])
         unigram = (seen + 0.5) / (self.tokens + 0.5 * (self.vocabulary + 1))
         score = np.bincount(text, np.log10(probability))
         return {
