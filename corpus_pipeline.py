@@ -27,7 +27,8 @@ def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], kept: Col
     """Filter by an operator's findings, with the columns of `docs` safe from being replaced."""
     others = [name for name in docs.columns if name != "text"]
     wrapped = docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("others"))
-    return operator(wrapped).where(kept).select("text", "others.*").select(*map(quoted, docs.columns))
+    remaining = operator(wrapped).where(kept).select("text", "others.*")
+    return remaining.select(*map(quoted, docs.columns))
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

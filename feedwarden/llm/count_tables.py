@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.llm.arrays import chain, mix, run_starts
 from feedwarden.llm.batches import chunks
+from feedwarden.llm.drafts import accept_drafts, draft_name
 from feedwarden.llm.frames import store
 from feedwarden.llm.parcels import PARCELS, Columns, Route, key_ranges, sort_by_key
 from feedwarden.sources.folder import Folder
@@ -108,12 +109,14 @@ def write_counts(
         keys, *sums = route.receive(parcels)
         counts = [np.rint(column).astype(np.int64) for column in sums]
         batch = _encode(keys, counts)
-        with table.folder.create(table.file(shard)) as stream:
+        with table.folder.create(draft := draft_name()) as stream:
             with pa.ipc.new_file(stream, batch.schema) as file:
                 file.write_batch(batch)
         figures = np.array(summarize(counts), np.int64)
-        return pa.table({"place": np.arange(len(figures)), "figure": figures})
+        return pa.table({"draft": [draft], "name": [table.file(shard)], "figures": [figures]})
 
-    saved = route.deliver(texts.mapInArrow(send, PARCELS), save, "place long, figure long")
-    totals = store(saved).groupBy("place").agg(F.sum("figure")).collect()
+    schema = "draft string, name string, figures array<long>"
+    saved = store(route.deliver(texts.mapInArrow(send, PARCELS), save, schema))
+    accept_drafts(saved, table.folder)
+    totals = saved.select(F.posexplode("figures")).groupBy("pos").sum("col").collect()
     return [figure for _, figure in sorted(totals)]

@@ -126,7 +126,7 @@ def train_language_identifier(
     return LanguageIdentifier(tuple(languages.tolist()), network)
 
 
-def _legible(chunk: pa.RecordBatch, identifier: LanguageIdentifier) -> tuple[list[int], list[bytes]]:
+def _legible(chunk: pa.RecordBatch, identifier: LanguageIdentifier) -> tuple[list, list]:
     """The rows that can be given a language, and their texts."""
     rows = np.flatnonzero(chunk["has_letter"].to_numpy(False) & bool(identifier.languages))
     return rows.tolist(), utf8(chunk["text"].take(rows))

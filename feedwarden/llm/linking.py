@@ -28,7 +28,7 @@ _LINKS_PER_TASK = 1_000_000
 
 
 def _place(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each set that is not alone: its shared `buckets`, its `anchor`, and whether it is `linked`."""
+    """Each set that shares `buckets`, with its `anchor` and whether it is `linked` to that."""
     slots = sets.select("node", "centrality", F.explode("buckets").alias("bucket"))
     leaders = (
         slots.groupBy("bucket")
@@ -120,7 +120,8 @@ def _tile_links(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, i
             at = ranges(bounds[batch], sizes[batch])
             smaller = np.minimum(spread[shingles[at]], weights[at])
             common = np.add.reduceat(smaller, offsets(sizes[batch])[:-1], dtype=np.float64)
-            for match in batch[similarity.reached(common, totals[batch] + totals[visitor] - common)]:
+            union = totals[batch] + totals[visitor] - common
+            for match in batch[similarity.reached(common, union)]:
                 if roots[match] != roots[visitor]:
                     roots[roots == roots[match]] = roots[visitor]
                     yield nodes[visitor], nodes[match]

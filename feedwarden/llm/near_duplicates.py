@@ -26,7 +26,7 @@ def _identity() -> list[Column]:
 
 
 def _weighted_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """A numbered `node` with its `buckets` for each distinct text that may have a near duplicate."""
+    """A numbered `node` with its `buckets` for each distinct text that may have a partner."""
     documents, text_bytes = members.agg(F.count("*"), F.sum("bytes")).first()
     weighed = store(
         map_frequent_keys(

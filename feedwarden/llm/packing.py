@@ -78,12 +78,14 @@ def pack_documents(
     placed = tokenized.join(_partition_starts(tokenized), "part").selectExpr(
         "doc_id", "ids", "doc_tokens", "part_start + tokens_before AS position"
     )
-    first, last = (f"({it}) div {sequence_tokens}" for it in ("position", "position + doc_tokens - 1"))
+    first = f"position div {sequence_tokens}"
+    last = f"(position + doc_tokens - 1) div {sequence_tokens}"
     pieces = placed.selectExpr("*", f"explode(sequence({first}, {last})) AS sequence_id")
     cut = F.col("sequence_id") * sequence_tokens - F.col("position")
     start = F.greatest(cut, F.lit(0))
     length = F.least(cut + sequence_tokens, "doc_tokens") - start
     width = ID_TYPE.itemsize
+    ids = F.substring("ids", (start * width + 1).cast("int"), (length * width).cast("int"))
     return pieces.select(
         "doc_id",
         start.alias("start"),
@@ -91,7 +93,7 @@ def pack_documents(
         "doc_tokens",
         "sequence_id",
         (start - cut).alias("offset"),
-        F.substring("ids", (start * width + 1).cast("int"), (length * width).cast("int")).alias("ids"),
+        ids.alias("ids"),
     )
 
 

@@ -59,9 +59,8 @@ def _span_report(found: DataFrame, spans: Column, kinds: list[str]) -> DataFrame
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies among the training sequences, with its checksum."""
     pieces = pack_documents(load_table(spark, data_dir, "documents"), default_tokenizer(), END_ID)
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset"
-    )
+    crc = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", crc, "doc_tokens", "sequence_id", "offset")
 
 
 def texts_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,9 +64,9 @@ def _log_probabilities(counts: Counter) -> dict[int, float]:
 
     alphabet, bits = "".join(CLASSES), {}
     for firsts in CLASSES:
+        from_class = seen(firsts, alphabet) + len(alphabet)
         for seconds in CLASSES:
-            share = (seen(firsts, seconds) + len(seconds)) / (seen(firsts, alphabet) + len(alphabet))
-            prior = share / len(seconds)
+            prior = (seen(firsts, seconds) / len(seconds) + 1) / from_class
             for a in firsts:
                 followed = seen(a, alphabet)
                 for b in seconds:

@@ -95,9 +95,9 @@ class ArchiveWriter:
 
 
 @contextmanager
-def create_archive(folder: Folder, name: str, date: str) -> Iterator[ArchiveWriter]:
-    """An archive that appears in `folder` only once it is complete."""
-    with folder.create(name) as stream:
+def create_archive(folder: Folder, draft: str, name: str, date: str) -> Iterator[ArchiveWriter]:
+    """The file `draft` in `folder`, as the archive that is going to be called `name`."""
+    with folder.create(draft) as stream:
         yield ArchiveWriter(stream, f"{folder.uri}/{name}", date)
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.llm.batches import CHUNK_BYTES, arrow_schema, chunks
+from feedwarden.llm.drafts import accept_drafts, draft_name
 from feedwarden.llm.frames import store, text_or_empty
 from feedwarden.llm.warc_records import (
     HTTP_RESPONSE,
@@ -37,6 +38,10 @@ from feedwarden.sources.folder import Folder, folder_at
 # An extension field that ties a record to its row.
 PAGE_ID = "X-Page-ID"
 
+_HTTP_HEAD = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+_DRAFTS = "draft string, name string"
 _HEADERS = (
     "archive string, record_no long, record_id string, record_type string, page_id long,"
     " url string, date string, refers_to_id string, payload_bytes long, payload_digest string"
@@ -53,6 +58,10 @@ class Archives:
     names: DataFrame
 
 
+def _accepted(drafts: DataFrame, folder: Folder) -> Archives:
+    return Archives(folder, accept_drafts(store(drafts), folder).toDF("archive"))
+
+
 def _timestamp(moment: datetime | None) -> str:
     return f"{(moment or datetime.now(UTC)).astimezone(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
@@ -72,8 +81,7 @@ def _response(page: dict, date: str) -> Record:
     }
     if page["page_id"] is not None:
         fields[PAGE_ID] = str(page["page_id"])
-    head = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return Record(list(fields.items()), head % len(payload), payload)
+    return Record(list(fields.items()), _HTTP_HEAD % len(payload), payload)
 
 
 def write_archives(
@@ -95,19 +103,19 @@ def write_archives(
         waiting = _rows(chunks(batches))
         for number, first in zip(count(), waiting):
             name = f"pages-{TaskContext.get().partitionId():06d}-{number:03d}.warc.gz"
-            with create_archive(folder, name, date) as archive:
+            with create_archive(folder, draft := draft_name(), name, date) as archive:
                 for page in chain([first], waiting):
                     archive.append(_response(page, date))
                     if archive.stream.tell() >= archive_bytes:
                         break
-            yield pa.record_batch({"archive": [name]})
+            yield pa.record_batch({"draft": [draft], "name": [name]})
 
     rows = pages.select(
         F.col("page_id").cast("long"),
         F.col("url").cast("binary"),
         text_or_empty("html").cast("binary").alias("text"),
     )
-    return Archives(folder, store(rows.mapInArrow(write, "archive string")))
+    return _accepted(rows.mapInArrow(write, _DRAFTS), folder)
 
 
 def find_archives(spark: SparkSession, location: str) -> Archives:
@@ -120,6 +128,7 @@ def find_archives(spark: SparkSession, location: str) -> Archives:
 
 def _header(record: Record) -> dict:
     kind, page_id = record.get("WARC-Type"), record.get(PAGE_ID)
+    digest = hashlib.sha1(record.payload).hexdigest()
     return {
         "record_id": record.get("WARC-Record-ID"),
         "record_type": kind,
@@ -128,9 +137,7 @@ def _header(record: Record) -> dict:
         "date": record.get("WARC-Date"),
         "refers_to_id": record.get("WARC-Refers-To") if kind == REVISIT else None,
         "payload_bytes": len(record.payload) if kind == RESPONSE else None,
-        "payload_digest": (
-            hashlib.sha1(record.payload).hexdigest() if kind == RESPONSE else record.claimed_digest()
-        ),
+        "payload_digest": digest if kind == RESPONSE else record.claimed_digest(),
     }
 
 
@@ -232,17 +239,17 @@ def deduplicate_archives(
         for name, rows in groupby(_rows(batches), itemgetter("archive")):
             pending = (row for row in rows if row["original"])
             due, written = next(pending, None), name if name.endswith(".gz") else f"{name}.warc.gz"
-            with create_archive(target, written, date) as archive:
+            with create_archive(target, draft := draft_name(), written, date) as archive:
                 for number, record in enumerate(read_records(source, name)):
                     if due and due["record_no"] == number:
                         record, due = _revisit(record, due["original"]), next(pending, None)
                     if record.get("WARC-Type") != "warcinfo":
                         archive.append(record)
-            yield pa.record_batch({"archive": [written]})
+            yield pa.record_batch({"draft": [draft], "name": [written]})
 
     work = (
         decisions.unionByName(archives.names, allowMissingColumns=True)
         .repartition(4 * task_count(spark), "archive")
         .sortWithinPartitions("archive", "record_no")
     )
-    return Archives(target, store(work.mapInArrow(rewrite, "archive string")))
+    return _accepted(work.mapInArrow(rewrite, _DRAFTS), target)

@@ -18,15 +18,15 @@ ODD_TEXTS = [None, "", " \t\r\n", "\n\n", "7", "x", "\U0001f600 é  İ \x00 
 
 
 def words(seed: int, count: int, language: str = "aa") -> list[str]:
-    random = Random(seed)
-    return ["".join(random.choices(SYLLABLES[language], k=random.randint(2, 5))) for _ in range(count)]
+    random, syllables = Random(seed), SYLLABLES[language]
+    return ["".join(random.choices(syllables, k=random.randint(2, 5))) for _ in range(count)]
 
 
 def prose(seed: int, count: int, language: str = "aa") -> str:
     return " ".join(words(seed, count, language)).capitalize() + "."
 
 
-def documents(spark: SparkSession, texts: Iterable, ids: Iterable | None = None, **more) -> DataFrame:
+def documents(spark: SparkSession, texts: Iterable, ids: list | None = None, **more) -> DataFrame:
     """The texts, numbered from 0 unless `ids` are given, with further string columns."""
     texts = list(texts)
     columns = {

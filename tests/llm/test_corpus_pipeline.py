@@ -9,7 +9,7 @@ from tests.llm.corpora import assert_passed_through, by_id, documents, prose, wi
 
 BANNER, QUESTION = prose(900, 6), prose(901, 30)
 CLEAN = [prose(seed, 150, "ab"[seed % 2] * 2) for seed in range(19)] + [prose(19, 20_000, "bb")]
-OWN = ("score", "lang_pred", "dropped_lines", "class_id", "contaminated", "n_words", "others", "doc")
+OWN = "score lang_pred dropped_lines class_id contaminated n_words others doc".split()
 
 
 @pytest.fixture

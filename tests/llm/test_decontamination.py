@@ -67,7 +67,7 @@ def test_passages_point_into_the_original_text(spark):
     item = (1, "Which café serves tea?", "the blue one")
     items = spark.createDataFrame([item], "item_id long, question string, answer string")
     text = "\U0001f600 So: WHICH   café,\nserves (tea)? Perhaps The blue-one."
-    texts = [text, prose(1, 57) + " the blue one", prose(1, 58) + " the blue one", "the blue", "one"]
+    texts = [text, *(f"{prose(1, size)} the blue one" for size in (57, 58)), "the blue", "one"]
     rows = by_id(find_contamination(documents(spark, texts), items, ("question", "answer")))
     quoted = [text[it["start"] : it["end"]] for it in rows[0]["passages"]]
     assert quoted == ["WHICH   café,\nserves (tea", "The blue-one"]

@@ -35,7 +35,8 @@ def identifier(spark):
 
 @pytest.fixture
 def network() -> gru.Network:
-    return gru.Network(*(it.astype(float) for it in gru.initial_network(3, 4, np.random.default_rng(0))))
+    weights = gru.initial_network(3, 4, np.random.default_rng(0))
+    return gru.Network(*(array.astype(float) for array in weights))
 
 
 def test_backpropagation_agrees_with_finite_differences(network):

@@ -69,7 +69,8 @@ def test_odd_rows(spark):
     texts = [*untouched, banner, *(f"{banner}\n{n}" for n in (1, 1, 2, 3, 4))]
     ids = [*range(len(untouched) + 1), 98, 98, 99, 99, None]
     own = ("doc", "drops", "row_key", "text_key", "line_no")
-    rows = by_id(drop_template_lines(with_clashes(documents(spark, texts, ids), *own, "dropped_lines")))
+    docs = with_clashes(documents(spark, texts, ids), *own, "dropped_lines")
+    rows = by_id(drop_template_lines(docs))
     assert [row["text"] for row in rows[:-5]] == [*untouched, ""]
     assert sorted(row["text"] for row in rows[-5:]) == ["1", "1", "2", "3", "4"]
     assert_passed_through(rows, *own)
@@ -89,8 +90,8 @@ def test_sample_loses_its_recurring_lines_and_none_without_look_alikes(
             leaves[len(line), *line[:2]].append((line, row["text"]))
 
     def support(line: list[str], share: float) -> int:
-        others = leaves[len(line), *line[:2]]
-        return len({text for it, text in others if sum(map(str.__eq__, line, it)) >= share * len(it)})
+        others, needed = leaves[len(line), *line[:2]], share * len(line)
+        return len({text for it, text in others if sum(map(str.__eq__, line, it)) >= needed})
 
     found = by_id(queries.texts_without_templates(spark, small_dir))
     assert sum(row["n_dropped_lines"] for row in found) > 10

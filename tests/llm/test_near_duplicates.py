@@ -23,16 +23,22 @@ from tests.llm.corpora import (
 )
 
 
+def shingles(text: str | None) -> Counter:
+    split = (text or "").encode().lower().split()
+    return Counter(tuple(split[at : at + 5]) for at in range(max(len(split) - 4, bool(split))))
+
+
 def all_pairs_classes(texts: list) -> list[int]:
-    split = [(text or "").encode().lower().split() for text in texts]
-    bags = [Counter(tuple(it[at : at + 5]) for at in range(max(len(it) - 4, bool(it)))) for it in split]
+    bags = list(map(shingles, texts))
     frequency, prior = Counter(shingle for bag in bags for shingle in bag), 1 + len(texts) / 100
     idf = {it: 1 + math.log((len(texts) + prior) / (n + prior)) for it, n in frequency.items()}
     totals = [sum(count * idf[it] for it, count in bag.items()) for bag in bags]
     classes = list(range(len(texts)))
     for a, b in combinations(classes, 2):
-        common = sum(min(bags[a][it], bags[b][it]) * idf[it] for it in bags[a].keys() & bags[b].keys())
-        if (texts[a] or "") == (texts[b] or "") or 0 < common >= 0.8 * (totals[a] + totals[b] - common):
+        both = bags[a].keys() & bags[b].keys()
+        common = sum(min(bags[a][it], bags[b][it]) * idf[it] for it in both)
+        similar = both and common >= 0.8 * (totals[a] + totals[b] - common)
+        if similar or (texts[a] or "") == (texts[b] or ""):
             low, high = sorted((classes[a], classes[b]))
             classes = [low if it == high else it for it in classes]
     return classes
@@ -69,8 +75,8 @@ def test_samples_agree_as_often_as_the_sets_are_similar():
 def test_no_link_is_lost_in_large_tiles_or_small(spark, tile_bytes):
     long = prose(5, 30_000)
     ends_otherwise = long[: len(long) // 2] + prose(6, 15_000)
-    odd = [*ODD_TEXTS, "Few  words", "few words", "few words more", long, long + " x", ends_otherwise]
-    texts = families() + odd
+    odd = [*ODD_TEXTS, "Few  words", "few words", "few words more"]
+    texts = [*families(), *odd, long, long + " x", ends_otherwise]
     expected = all_pairs_classes(texts)
     rows = by_id(near_duplicate_classes(documents(spark, texts), tile_bytes=tile_bytes))
     assert [row["class_id"] for row in rows] == expected

@@ -69,7 +69,8 @@ def test_scores_of_odd_rows_from_a_stored_model_of_many_shards(spark, tmp_path,
     model, expected = load_ngram_model(spark, str(tmp_path)), Textbook(seen, order)
     rows = by_id(score_documents(with_clashes(documents(spark, texts), "score", "address"), model))
     assert model.shards > 5
-    assert [row["score"] for row in rows] == pytest.approx(list(map(expected.score, texts)), rel=1e-9)
+    scores = [expected.score(text) for text in texts]
+    assert [row["score"] for row in rows] == pytest.approx(scores, rel=1e-9)
     assert rows[-1]["perplexity"] == pytest.approx(10 ** (-rows[-1]["score"] / 4))
     assert_passed_through(rows, "address")
 

@@ -73,7 +73,7 @@ def test_unseen_keys_are_told_from_unseen_identifiers(spark, model):
 
 def test_the_labels_decide_what_is_random(spark):
     samples = [("xy" * 50, True), ("xz" * 50, False), (None, True), ("xz" * 900, None), ("é", True)]
-    model = train_randomness_model(spark.createDataFrame(samples, "sample string, is_random boolean"))
+    model = train_randomness_model(spark.createDataFrame(samples, ["sample", "is_random"]))
     assert random_values(spark, model, ["xy" * 10, "xz" * 10]) == ["xy" * 10]
 
 

@@ -48,8 +48,8 @@ def test_records_read_back(spark, tables):
     found = queries.archived_pages(spark, tables(pages=pages(spark))).collect()
     payloads = [(html or "").encode() for _, _, html, _ in PAGES]
     expected = [
-        (page_id, len(it), hashlib.sha1(it).hexdigest(), "revisit" if original else "response", original)
-        for (page_id, _, _, original), it in zip(PAGES, payloads)
+        (page_id, len(it), hashlib.sha1(it).hexdigest(), "revisit" if of else "response", of)
+        for (page_id, _, _, of), it in zip(PAGES, payloads)
     ]
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
@@ -79,11 +79,13 @@ def test_no_pages_give_no_records(spark, tables):
 
 
 def test_records_of_other_writers_are_read_and_damage_is_reported(tmp_path):
-    record = b"WARC/1.0\r\nwarc-type: resource\r\nNote: two\r\n lines\r\ncontent-length: 4\r\n\r\nbody"
+    fields = b"warc-type: resource\r\nNote: two\r\n lines\r\ncontent-length: 4"
+    record = b"WARC/1.0\r\n" + fields + b"\r\n\r\nbody"
     (tmp_path / "whole.warc").write_bytes(record + b"\r\n\r\n")
     (tmp_path / "cut.warc").write_bytes(record[:-1])
     folder = Folder(tmp_path.as_uri())
     (found,) = read_records(folder, "whole.warc")
-    assert (found.get("WARC-Type"), found.get("note"), found.payload) == ("resource", "two lines", b"body")
+    assert (found.get("WARC-Type"), found.get("note")) == ("resource", "two lines")
+    assert found.payload == b"body"
     with pytest.raises(DamagedArchiveError):
         list(read_records(folder, "cut.warc"))
