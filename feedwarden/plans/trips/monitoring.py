@@ -58,22 +58,25 @@ def reconcile_amounts(trips: DataFrame, tolerance_cents: int = 1) -> DataFrame:
     """Per file and vendor, the trips whose total is not their fare plus fees, and by how much.
 
     A missing fee counts as nothing, so a fee column that a vendor stopped filling shows as a gap.
+    Every gap is counted, however large. Those that are infinite or too large to be summed exactly
+    are `unsummable_trips`, and are missing only from `net_gap_cents`.
     """
     fees = " + ".join(f"coalesce({fee}, 0)" for fee in layout.FEES)
-    mismatch = f"abs(gap_cents) > {tolerance_cents:d}"
     totals = (
-        "count(gap_cents) AS checked_trips",
-        f"count_if({mismatch} AND gap_cents > 0) AS overstated_trips",
-        f"count_if({mismatch} AND gap_cents < 0) AS understated_trips",
-        f"sum(if({mismatch}, gap_cents, 0)) AS net_gap_cents",
+        "count(cents) AS checked_trips",
+        f"count_if(cents > {tolerance_cents:d}) AS overstated_trips",
+        f"count_if(-cents > {tolerance_cents:d}) AS understated_trips",
+        "count(cents) - count(whole_cents) AS unsummable_trips",
+        f"""sum(CAST(if(abs(whole_cents) > {tolerance_cents:d}, whole_cents, 0) AS decimal(28, 0)))
+            AS net_gap_cents""",
     )
     return (
         nans_to_nulls(trips)
         .selectExpr(
             "source_file",
             "vendorid",
-            f"total_amount - (fare_amount + {fees}) AS gap",
-            f"bigint(if(abs(gap) <= {MAX_COUNTED_AMOUNT}, rint(gap * 100), NULL)) AS gap_cents",
+            f"nanvl(rint((total_amount - (fare_amount + {fees})) * 100), NULL) AS cents",
+            "bigint(if(abs(cents) < 9e18, cents, NULL)) AS whole_cents",
         )
         .groupBy("source_file", "vendorid")
         .agg(*map(F.expr, totals))
