@@ -345,23 +345,7 @@ def run_states(random: Random, files: pa.Table) -> pa.Table:
 
 
 def staged(random: Random) -> tuple[pa.Table, pa.Table]:
-    stay = {"staged_id": (pa.int64(), 0), "run_id": (pa.int64(), 1)}
-    stay |= {name: (pa.string(), value) for name, value in rows.ADMISSION_FIELDS.items()}
-    stay |= {
-        "age": (pa.float64(), 40.0),
-        "cost_eur": (pa.float64(), 900.0),
-        "readmission": (pa.string(), "False"),
-        "length_of_stay_days": (pa.int64(), 3),
-        "age_group": (pa.string(), "adult"),
-        "cost_per_day": (pa.float64(), 300.0),
-    }
-    counters = ("total_rows", "valid_rows", "duplicates_removed")
-    run = {
-        "run_id": (pa.int64(), 0),
-        "source_file": (pa.string(), "march.csv"),
-        "column_names": (pa.list_(pa.string()), list(stay)[2:]),
-        "metrics": (pa.struct((name, pa.int64()) for name in counters), None),
-    }
+    stay, run = rows.STAGED_STAY, rows.STAGED_RUN
     runs, stays = [], [{"run_id": 999}]
     for run_id in range(1, 120):
         size = random.choice([0, 1, 2, 4])

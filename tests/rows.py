@@ -75,6 +75,24 @@ RUN_STATE = {
     "saved_at": (TIME, datetime(2025, 3, 9, 2, 30)),
     "state_json": (pa.string(), None),
 }
+STAGED_STAY = {
+    "staged_id": (pa.int64(), 0),
+    "run_id": (pa.int64(), 1),
+    **{name: (pa.string(), value) for name, value in ADMISSION_FIELDS.items()},
+    "age": (pa.float64(), 40.0),
+    "cost_eur": (pa.float64(), 900.0),
+    "readmission": (pa.string(), "False"),
+    "length_of_stay_days": (pa.int64(), 3),
+    "age_group": (pa.string(), "adult"),
+    "cost_per_day": (pa.float64(), 300.0),
+}
+_COUNTERS = ("total_rows", "valid_rows", "duplicates_removed")
+STAGED_RUN = {
+    "run_id": (pa.int64(), 0),
+    "source_file": (pa.string(), "march.csv"),
+    "column_names": (pa.list_(pa.string()), list(STAGED_STAY)[2:]),
+    "metrics": (pa.struct((name, pa.int64()) for name in _COUNTERS), None),
+}
 
 
 def table(shape: dict, changes: list[dict]) -> pa.Table:
