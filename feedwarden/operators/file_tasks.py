@@ -15,12 +15,12 @@ _BATCH_BYTES = 32 << 20
 def for_each_file(
     files: DataFrame, by: Sequence[str], action: Callable[[dict], dict], adds: str
 ) -> DataFrame:
-    """Run `action` on each row and append the columns `adds` from the dict that it returns.
+    """Run `action` on each row, whose columns and those of `adds` it can set in a dict.
 
     Spark may run a task more than once, so repeating an action must be harmless.
     """
-    fields = [*files.schema, *StructType.fromDDL(adds)]
-    schema = StructType([StructField(field.name, field.dataType) for field in fields])
+    types = {field.name: field.dataType for field in (*files.schema, *StructType.fromDDL(adds))}
+    schema = StructType([StructField(*field) for field in types.items()])
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
