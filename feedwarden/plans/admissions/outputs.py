@@ -50,7 +50,6 @@ class Publisher:
     stem: str = "delivery_id"
     lineage: Sequence[str] = LINEAGE
     extras: bool = False
-    rows_per_file: int = named_files.ROWS_PER_FILE
 
     def _name(self, kind: str) -> Column:
         return F.expr(f"concat({self.stem}, '{SUFFIXES[kind]}')")
@@ -75,7 +74,7 @@ class Publisher:
         lines = escape_formulas(rows, FIELDS).select(
             key, F.col(self.assessment.order).alias("position"), line.alias("line")
         )
-        files = named_files.write_outputs(outputs, lines, key, location, self.rows_per_file)
+        files = named_files.write_outputs(outputs, lines, key, location)
         return self._receipts(files, kind, location)
 
     def write_clean(self, output_dir: str) -> DataFrame:

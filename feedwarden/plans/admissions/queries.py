@@ -78,9 +78,7 @@ def admissions_mirror_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
         _records(spark, data_dir), f"{area}/output", f"{area}/error", f"{area}/mirror"
     )
     objects = publication.mirrored.withColumnRenamed("target_name", "object_name")
-    return objects.groupBy("object_name", "kind", "delivery_id").agg(
-        F.sum("row_count").alias("row_count")
-    )
+    return objects.select("object_name", "kind", "delivery_id", "row_count")
 
 
 def admissions_compact_outputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,68 +3,88 @@
 Consumers expect `{name}_clean.csv`, with a header of its own, even when it has no rows. A
 partitioned write offers none of that, and commits its folders one by one from a single process.
 
-An output is one file up to `ROWS_PER_FILE` rows. A larger one is spread over tasks and continues
-in `{name}.1`, `{name}.2` and so on, each with the header.
+An output is one complete, ordered file at every size. One that is too large for a task to sort is
+sorted by the whole cluster first, and its task then only copies the bytes.
 """
 
 from collections.abc import Iterator, Sequence
-from itertools import count, takewhile
+from contextlib import ExitStack
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from feedwarden.errors import PublishError
 from feedwarden.functions.csv import CSV_OPTIONS, csv_record
 from feedwarden.operators.columns import escape_formulas
 from feedwarden.operators.file_tasks import for_each_file
 from feedwarden.operators.groups import join_groups
-from feedwarden.scratch import materialize
+from feedwarden.scratch import materialize, scratch_folder
 from feedwarden.session import task_count
 from feedwarden.sources import hadoop
 from feedwarden.sources.folder import Folder, folder_at
 from feedwarden.sources.tables import empty_table
 
-ROWS_PER_FILE = 100_000
+ROWS_PER_TASK = 500_000
 
-_RECEIPT = "name string, part int, parts int, row_count bigint"
+# Creating a file takes about as long as writing so many rows.
+_ROWS_PER_CREATION = 200
+_LINE_BYTES = r"binary(line || '\n') AS line"
+_RECEIPT = "name string, row_count bigint"
 
 
-def part_name(name: str, part: int) -> str:
-    """The file that holds one part of the output `name`."""
-    return f"{name}.{part}" if part else name
+def _joined(lines: pa.Array) -> pa.Buffer:
+    """The bytes of all `lines`, which Arrow already holds end to end."""
+    lines = lines.cast(pa.large_binary())
+    _, bounds, data = lines.buffers()
+    start, end = np.frombuffer(bounds, np.int64)[[lines.offset, lines.offset + len(lines)]]
+    return data[start:end]
 
 
-def _blank_surplus_parts(folder: Folder, name: str, part: int, parts: int) -> None:
-    """With the last part, overwrite what an earlier, larger output of that name had beyond it."""
-    if part == parts - 1:
-        for surplus in takewhile(folder.exists, (part_name(name, n) for n in count(parts))):
-            folder.write(surplus, b"")
+def _presorted_lines(location: str) -> Iterator[pa.Array]:
+    """The lines that `_presort` stored for one output. Its parts are numbered in their order."""
+    parts = Folder(location)
+    names = (entry.name for entry in parts.entries() if entry.name.startswith("part-"))
+    for name in sorted(names, key=lambda it: (int(it.split("-")[1]), len(it), it)):
+        yield from (batch["line"] for batch in pq.ParquetFile(parts.map(name)).iter_batches())
 
 
 def _write_closed_files(folder: Folder, batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Write each file on reaching its closing row, the one without a line.
+    """Stream files whose lines stand between two rows with their `name`; the first has the header.
 
     To Python, a task that is being killed can look like input that has ended. Waiting for the
     closing row keeps such a task from putting half a file over another attempt's whole one.
     """
-    lines: list[bytes] = []
-    for batch in batches:
-        closed = iter(batch.filter(batch["line"].is_null()).to_pylist())
-        for line in batch["line"].to_pylist():
-            if line is not None:
-                lines.append(line)
-                continue
-            file = next(closed)
-            folder.write(part_name(file["name"], file["part"]), b"\n".join([*lines, b""]))
-            _blank_surplus_parts(folder, file["name"], file["part"], file["parts"])
-            yield file | {"row_count": len(lines) - 1}
-            lines = []
-
-
-def _write_parts(outputs: DataFrame, body: DataFrame | None, location: str) -> DataFrame:
-    """Write every part of `outputs` (`name`, `parts`, `header`), with its share of `body`."""
+    stream = None
+    with ExitStack() as draft:
+        for batch in batches:
+            is_mark, start = batch["name"].is_valid(), 0
+            marks = zip(np.flatnonzero(is_mark), batch.filter(is_mark).to_pylist())
+            for at, mark in [*marks, (len(batch), None)]:
+                if at > start:
+                    stream.write(_joined(batch["line"][start:at]))
+                    row_count += at - start
+                start = at + 1
+                if mark and stream is None:
+                    stream, row_count = draft.enter_context(folder.create(mark["name"])), 0
+                    stream.write(mark["line"])
+                elif mark:
+                    for lines in _presorted_lines(mark["presorted"]) if mark["presorted"] else ():
+                        stream.write(_joined(lines))
+                        row_count += len(lines)
+                    draft.close()
+                    stream = None
+                    yield {"name": mark["name"], "row_count": row_count}
+        if stream is not None:
+            raise PublishError("the lines of an output broke off")
+
+
+def _write_files(outputs: DataFrame, body: DataFrame | None, location: str, work: int) -> DataFrame:
+    """Write `outputs` (`name`, `header`, `presorted`) with their lines in `body`."""
     spark = outputs.sparkSession
     folder = folder_at(spark, location)
     receipt = to_arrow_schema(StructType.fromDDL(_RECEIPT))
@@ -72,42 +92,52 @@ def _write_parts(outputs: DataFrame, body: DataFrame | None, location: str) -> D
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(list(_write_closed_files(folder, batches)), receipt)
 
-    rows = outputs.selectExpr("*", "explode(sequence(0, parts - 1)) AS part").selectExpr(
-        "name",
-        "part",
-        "parts",
-        "NULL AS position",
-        "stack(2, 0, header, 2, NULL) AS (section, line)",
+    rows = outputs.selectExpr(
+        "name", "presorted", "NULL AS position", "stack(2, 0, header, 2, '') AS (section, line)"
     )
     if body is not None:
-        rows = rows.unionByName(body.withColumn("section", F.lit(1)))
+        rows = rows.union(body.selectExpr("name", "NULL", "position", "1", "line"))
     return materialize(
-        rows.repartition(task_count(spark), "name", "part")
-        .sortWithinPartitions("name", "part", "section", "position")
-        .selectExpr("name", "part", "parts", "binary(line) AS line")
+        rows.repartition(max(task_count(spark), work // ROWS_PER_TASK + 1), "name")
+        .sortWithinPartitions("name", "section", "position")
+        .selectExpr("if(section = 1, NULL, name) AS name", "presorted", _LINE_BYTES)
         .mapInArrow(write, _RECEIPT)
     )
 
 
-def write_outputs(
-    outputs: DataFrame,
-    lines: DataFrame,
-    key: str,
-    location: str,
-    rows_per_file: int = ROWS_PER_FILE,
-) -> DataFrame:
-    """Write one output per row of `outputs`, replacing any earlier one of its name.
+def _presort(body: DataFrame, tasks: int) -> Column:
+    """Store the lines of each output in sorted parts; returns the folder for a row's `name`."""
+    spark, output = body.sparkSession, F.sha2("name", 256)
+    location = scratch_folder(spark, "sorted-lines")
+    (
+        body.select(output.alias("output"), "position", F.expr(_LINE_BYTES))
+        .repartitionByRange(tasks, "output", "position")
+        .sortWithinPartitions("output", "position")
+        .write.mode("append")
+        .partitionBy("output")
+        .parquet(location)
+    )
+    return F.concat(F.lit(f"{folder_at(spark, location).uri}/output="), output)
+
+
+def write_outputs(outputs: DataFrame, lines: DataFrame, key: str, location: str) -> DataFrame:
+    """Write one file per row of `outputs`, replacing any earlier one of its name.
 
     `outputs` has `key`, `name`, `header` and the expected `row_count`. `lines` has `key`, `line`
     and a `position` that orders it; lines without an output are not written. Returns a receipt
-    per file: `name`, `part`, `parts` and the `row_count` written.
+    per file: its `name` and the `row_count` written.
     """
-    parts = F.greatest(F.ceil(F.col("row_count") / rows_per_file), F.lit(1)).cast("int")
-    outputs = outputs.withColumn("parts", parts)
-    body = join_groups(lines, outputs.select(key, "name", "parts"), [key]).selectExpr(
-        "name", "parts", "pmod(hash(position), parts) AS part", "line", "position"
-    )
-    return _write_parts(outputs, body, location)
+    is_large = F.col("row_count") > ROWS_PER_TASK
+    sizes = (F.col("row_count") + _ROWS_PER_CREATION, F.when(is_large, F.col("row_count")))
+    work, large_rows = outputs.agg(*(F.zeroifnull(F.sum(it)) for it in sizes)).first()
+
+    def body(wanted: Column) -> DataFrame:
+        return join_groups(lines, outputs.where(wanted).select(key, "name"), [key])
+
+    presorted = F.lit(None).cast("string")
+    if large_rows:
+        presorted = F.when(is_large, _presort(body(is_large), large_rows // ROWS_PER_TASK + 1))
+    return _write_files(outputs.withColumn("presorted", presorted), body(~is_large), location, work)
 
 
 def write_csv_outputs(
@@ -130,10 +160,12 @@ def write_csv_outputs(
 def write_json_documents(
     frame: DataFrame, name: Column, columns: Sequence[str], location: str
 ) -> DataFrame:
-    """Write `columns` of each row as one JSON file. Returns receipts like `write_outputs`."""
+    """Write `columns` of each row of a stored table as one JSON file. Returns their receipts."""
     document = F.to_json(F.struct(*columns), {"pretty": "true", "ignoreNullFields": "false"})
-    outputs = frame.select(name.alias("name"), F.lit(1).alias("parts"), document.alias("header"))
-    return _write_parts(outputs, None, location).withColumn("row_count", F.lit(1).cast("long"))
+    outputs = frame.select(name, document, F.lit(None).cast("string"))
+    work = frame.count() * _ROWS_PER_CREATION
+    written = _write_files(outputs.toDF("name", "header", "presorted"), None, location, work)
+    return written.withColumn("row_count", F.lit(1).cast("long"))
 
 
 def read_csv_outputs(
@@ -145,8 +177,10 @@ def read_csv_outputs(
     return (
         spark.read.schema(schema)
         .options(**CSV_OPTIONS, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
+        # Left unset this is the null character, which the parser would then drop from values.
+        .option("charToEscapeQuoteEscaping", '"')
         # The default buffer of a million characters is allocated anew for every small file.
-        .options(pathGlobFilter=f"*{{{suffix},{suffix}.[0-9]*}}", inputBufferSize=16384)
+        .options(pathGlobFilter=f"*{suffix}", inputBufferSize=16384)
         .csv(location)
     )
 
@@ -160,22 +194,20 @@ def read_json_documents(spark: SparkSession, location: str, suffix: str, schema:
 
 
 def copy_files(files: DataFrame, location: str) -> DataFrame:
-    """Copy outputs to another folder, replacing earlier ones, and report each failure.
+    """Copy files to another folder, replacing earlier ones, and report each failure.
 
-    `files` has `source_folder` (a `Folder.uri`), `name`, `part`, `parts` and `target_name`.
-    Returns it with `error`, which is null where the copy succeeded.
+    `files` has `source_folder` (a `Folder.uri`), `name` and `target_name`. Returns it with
+    `error`, which is null where the copy succeeded.
     """
     target = folder_at(files.sparkSession, location)
     sources: dict[str, Folder] = {}
 
     def copy(file: dict) -> dict:
         source = sources.setdefault(file["source_folder"], Folder(file["source_folder"]))
-        part, target_name = file["part"], file["target_name"]
         try:
-            source.copy(part_name(file["name"], part), target, part_name(target_name, part))
-            _blank_surplus_parts(target, target_name, part, file["parts"])
+            source.copy(file["name"], target, file["target_name"])
         except (OSError, ValueError) as error:
             return {"error": f"{type(error).__name__}: {error}"}
         return {}
 
-    return materialize(for_each_file(files, ["target_name", "part"], copy, "error string"))
+    return materialize(for_each_file(files, ["target_name"], copy, "error string"))
