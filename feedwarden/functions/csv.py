@@ -18,7 +18,7 @@ CSV_OPTIONS = {
 
 # All quantifiers are possessive: matching takes linear time and no stack, however long a field is.
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
-_UNQUOTED = r"(?:[^,\r\n]++|\r(?!\n))*+"
+_UNQUOTED = r"[^,\r\n]*+"
 _FIELD = rf'(?:"{_INSIDE_QUOTES}"?+)?+{_UNQUOTED}'
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+"
 _ENDS_INSIDE_QUOTES = rf'\A(?:{_FIELD},)*+"{_INSIDE_QUOTES}\z'
@@ -28,7 +28,7 @@ _FORMULA = r"(?U)\A\s*+[=+\-@]"
 
 
 def split_records(text: Column) -> Column:
-    """The records of a CSV text, without empty lines. Quoted line breaks stay in their record."""
+    """The records of a CSV text, without empty lines. Outside quotes, LF or CR ends a line."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 0), "")
 
 

@@ -6,7 +6,10 @@ from pyspark.sql import functions as F
 # From the last dot on, unless that dot opens or closes the name.
 _EXTENSION = r"(?<!\A)\.[^.]++\z"
 
-# With a digest and a suffix after it, this still fits the usual limit of 255 bytes per name.
+# The usual limit of file systems.
+MAX_NAME_BYTES = 255
+
+# With a digest and a suffix after it, this still fits that limit.
 _READABLE_LENGTH = 160
 
 

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from feedwarden.scratch import materialize
+
 
 @dataclass(frozen=True, eq=False)
 class Order:
@@ -26,9 +28,9 @@ def by_id(column: str) -> Order:
 
 
 def by_time(column: str, *tie_breakers: str) -> Order:
-    """Order by a wall-clock time, an hour to a slice."""
+    """Order by a wall-clock time, a minute to a slice."""
     hour = F.unix_date(F.col(column).cast("date")).cast("long") * 24 + F.hour(column)
-    return Order([column, *tie_breakers], hour)
+    return Order([column, *tie_breakers], hour * 60 + F.minute(column))
 
 
 def by_value(column: str) -> Order:
@@ -112,3 +114,11 @@ def number_rows(frame: DataFrame, keys: Sequence[str], order: Order, name: str)
     """Add the column `name`, which numbers the rows of each group from 1."""
     counted = over_earlier(frame, keys, order, **{name: total(F.lit(1))})
     return counted.withColumn(name, F.col(name) + 1)
+
+
+def number_in_order(frame: DataFrame, columns: Sequence[str], name: str, first: int) -> DataFrame:
+    """Add the column `name`, which numbers all rows from `first` in the order of any `columns`."""
+    places = {"_whole": F.lit(0), "_place": F.monotonically_increasing_id()}
+    placed = materialize(frame.orderBy(*columns).withColumns(places))
+    numbered = number_rows(placed, ["_whole"], by_id("_place"), name)
+    return numbered.withColumn(name, F.col(name) + (first - 1)).drop(*places)

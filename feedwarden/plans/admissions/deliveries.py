@@ -73,20 +73,25 @@ class Assessment:
         return join_groups(self.processed, self.failed.select(self.key), [self.key], "left_anti")
 
 
-def assess(
-    records: DataFrame,
-    key: str = "delivery_id",
-    order: str = "record_id",
-    attributes: Sequence[str] = ("source_file", "received_at"),
+def screen(records: DataFrame, key: str, order: str) -> DataFrame:
+    """Every invalid record, and the first valid one of each stay with its number of `copies`."""
+    # An invalid record forms a group of its own: it neither displaces another nor is displaced.
+    judged = validate(records).withColumn("_apart", F.expr(f"if(is_valid, NULL, {order})"))
+    return keep_first(judged, [key, *STAY, "_apart"], [order], copies=F.count("*")).drop("_apart")
+
+
+def summarize(
+    screened: DataFrame,
+    key: str,
+    order: str,
+    attributes: Sequence[str],
+    described: DataFrame | None = None,
 ) -> Assessment:
-    """Validate, deduplicate and re-audit deliveries, parsing and shuffling each record once.
+    """Count and re-audit the stored result of `screen`.
 
-    `attributes` are columns that are constant within a delivery and are carried into its summary.
+    A summary carries the `attributes`, which are constant within a delivery, and the delivery's
+    row in `described`.
     """
-    # An invalid record forms a group of its own: it neither displaces another nor is displaced.
-    judged = validate(records).withColumn("_apart", F.expr(f"if(is_valid, NULL, {order})"))
-    firsts = keep_first(judged, [key, *STAY, "_apart"], [order], copies=F.count("*"))
-    screened = materialize(firsts.drop("_apart"))
     processed = enrich(screened.where("is_valid")).drop("is_valid", "failed_rules", "copies")
 
     counts = (
@@ -105,10 +110,18 @@ def assess(
         "if(first_failure IS NULL, processed_rows, 0) AS output_rows",
         "invalid_rows AS invalid_rows_written",
     )
+    if described is not None:
+        summary = summary.join(described, key)
     rejected = screened.where("NOT is_valid").drop("is_valid", "copies")
     return Assessment(key, order, rejected, processed, materialize(summary))
 
 
+def assess(records: DataFrame) -> Assessment:
+    """Validate, deduplicate and re-audit deliveries, parsing and shuffling each record once."""
+    screened = materialize(screen(records, "delivery_id", "record_id"))
+    return summarize(screened, "delivery_id", "record_id", ("source_file", "received_at"))
+
+
 def in_two_runs(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """All deliveries, whole, as two consecutive loads: the lower half of the ids, then the rest."""
     lowest, highest = records.agg(F.min("delivery_id"), F.max("delivery_id")).first()

@@ -3,35 +3,71 @@
 from dataclasses import dataclass, replace
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwarden.functions.paths import stem
+from feedwarden.functions import csv
+from feedwarden.functions.paths import MAX_NAME_BYTES, stem
+from feedwarden.functions.times import utc_now
 from feedwarden.operators.columns import escape_formulas
-from feedwarden.plans.admissions.deliveries import assess
+from feedwarden.operators.file_tasks import for_each_file
+from feedwarden.operators.groups import keep_last
+from feedwarden.plans.admissions.deliveries import screen, summarize
 from feedwarden.plans.admissions.outputs import SUFFIXES, Publisher, mirror_files
 from feedwarden.plans.admissions.records import DERIVED, FIELDS
 from feedwarden.plans.landing.manifest import stable_files, sweep
-from feedwarden.plans.landing.reading import inspect_files, read_files
-from feedwarden.plans.runs.ledger import RunLedger
+from feedwarden.plans.landing.reading import Reading, bind_records, inspect_files
+from feedwarden.plans.runs.ledger import RunLedger, first_free_run_id
 from feedwarden.scratch import materialize
+from feedwarden.session import side_by_side
+from feedwarden.sources.folder import folder_at
 from feedwarden.sources.landing import MAX_FILE_BYTES, read_landing_folder
 
+# The subfolder of the error folder for the rejects of files that failed. They must not replace
+# those of an earlier success, which its summary still speaks for.
+WITHHELD = "withheld"
+
+# With a mark and a suffix, so many characters of any width still make a legal name.
+_MARKED_STEM_CHARS = 50
+
+
+def output_stem(path: str = "file_path") -> Column:
+    """What a CSV file's outputs are named after: normally its name without `.csv`.
+
+    Other spellings of the extension, names too long for a suffix, and names that look marked
+    themselves are marked with their digest, so no two names ever share a stem.
+    """
+    plain = stem(path)
+    fits = F.octet_length(plain) <= MAX_NAME_BYTES - max(map(len, SUFFIXES.values()))
+    is_plain = F.col(path).endswith(".csv") & fits & ~plain.rlike(r"~[0-9a-f]{32}\z")
+    mark = F.substring(F.sha2(path, 256), 1, 32)
+    marked = F.concat_ws("~", F.substring(plain, 1, _MARKED_STEM_CHARS), mark)
+    return F.when(is_plain, plain).otherwise(marked)
+
 
 @dataclass(frozen=True)
 class CleanedFiles:
-    """The `outcomes` of the CSV files, and the `published` rows of those that succeeded."""
+    """The `outcomes` of the CSV files, and the `published` rows of those that succeeded.
+
+    An outcome is the file's own row without its bytes, plus `status`, `failure`, `output_rows`,
+    `invalid_rows`, and on success the paths of the three outputs.
+    """
 
     outcomes: DataFrame
     published: DataFrame
 
 
-def _with_stems(files: DataFrame) -> DataFrame:
-    """Add the `stem` of each file's outputs. `a.CSV` gets a mark if `a.csv` is there as well."""
-    plain = stem("file_path")
-    marked = F.concat(plain, F.lit("~"), F.substring(F.sha2("file_path", 256), 1, 8))
-    owns_stem = F.col("file_path") == F.max("file_path").over(Window.partitionBy(plain))
-    return files.withColumn("stem", F.when(owns_stem, plain).otherwise(marked))
+def _output_paths(output_dir: str, error_dir: str) -> dict[str, Column]:
+    places = {
+        "processed_csv_path": (output_dir, "clean"),
+        "invalid_csv_path": (error_dir, "invalid"),
+        "summary_json_path": (output_dir, "summary"),
+    }
+    stem_if_written = F.when(F.isnull("failure"), output_stem())
+    return {
+        name: F.concat(F.lit(f"{folder}/"), stem_if_written, F.lit(SUFFIXES[kind]))
+        for name, (folder, kind) in places.items()
+    }
 
 
 def clean_files(
@@ -40,42 +76,51 @@ def clean_files(
     error_dir: str,
     mirror_dir: str | None = None,
     max_bytes: int = MAX_FILE_BYTES,
+    ledger: RunLedger | None = None,
 ) -> CleanedFiles:
     """Treat each file as one delivery; a file that is rejected or fails affects no other.
 
-    Writes `{stem}_clean.csv` and `{stem}_summary.json` to `output_dir` and `{stem}_invalid.csv` to
-    `error_dir`, over any earlier outputs of that name, and copies them to `mirror_dir` if given.
+    A file that succeeds replaces `{stem}_clean.csv` and `{stem}_summary.json` in `output_dir` and
+    `{stem}_invalid.csv` in `error_dir`, and their copies in `mirror_dir` if given. One that fails
+    leaves all three as they are.
+
+    With a `ledger`, each file must have a `run_id`, and is recorded as picked and then as
+    succeeded or failed. A path may then come several times, and its last success counts.
     """
-    reading = read_files(inspect_files(files, max_bytes))
-    reading.report_rejected(error_dir)
-    assessment = assess(reading.records.drop("extra_values"), "file_path", "record_no", ())
-    accepted = _with_stems(reading.files.where("status = 'ok'").select("file_path", "extra_header"))
-    summary = materialize(assessment.summary.join(accepted, "file_path"))
-    assessment = replace(assessment, summary=summary)
-
-    # The size guard already bounds a delivery, so each of its outputs can be a single file.
-    publisher = Publisher(assessment, "stem", lineage=(), extras=True, rows_per_file=max_bytes)
+    key = "run_id" if ledger else "file_path"
+    rows = bind_records(inspect_files(files, max_bytes), key).drop("extra_values")
+    # A header row is no valid record, so it passes through the screening on its own.
+    reading = Reading(materialize(screen(rows, key, "record_no")))
+    considered = reading.files.where("status <> 'ignored'")
+    described = considered.select(*dict.fromkeys([key, "file_path", "extra_header"]))
+    assessment, *_ = side_by_side(
+        files.sparkSession,
+        lambda: summarize(reading.records, key, "record_no", (), described),
+        lambda: reading.report_rejected(error_dir),
+        lambda: ledger and ledger.record_new(considered.withColumn("status", F.lit("picked"))),
+    )
+
+    place = F.when(F.isnull("failure"), "").otherwise(f"{WITHHELD}/")
+    named = assessment.summary.withColumn("stem", F.concat(place, output_stem()))
+    latest = materialize(keep_last(named, ["stem"], [key])) if ledger else named
+    publisher = Publisher(replace(assessment, summary=latest), "stem", lineage=(), extras=True)
     written = publisher.publish(output_dir, error_dir)
     if mirror_dir is not None:
-        complete = written.join(assessment.passed, "file_path", "left_semi")
+        complete = written.join(assessment.passed, key, "left_semi")
         mirror_files(complete.withColumn("target_name", F.col("name")), mirror_dir, error_dir)
 
+    counts = assessment.summary.select(key, "failure", "output_rows", "invalid_rows")
     outcomes = (
-        reading.files.where("status <> 'ignored'")
-        .join(summary, "file_path", "left")
+        considered.drop("extra_header")
+        .join(counts, key, "left")
         .withColumn("failure", F.expr("if(status = 'ok', failure, status)"))
-        .selectExpr(
-            "file_path",
-            "size_bytes",
-            "sha256",
-            "if(failure IS NULL, 'succeeded', 'failed') AS status",
-            "failure",
-            "coalesce(output_rows, 0) AS output_rows",
-            "invalid_rows",
-            "stem AS output_stem",
-        )
+        .withColumn("status", F.expr("if(failure IS NULL, 'succeeded', 'failed')"))
+        .fillna({"output_rows": 0})
+        .withColumns(_output_paths(output_dir, error_dir))
     )
-    published = assessment.publishable.select("file_path", "record_no", *FIELDS, *DERIVED)
+    if ledger:
+        ledger.record_new(outcomes)
+    published = assessment.publishable.select(key, "record_no", *FIELDS, *DERIVED)
     return CleanedFiles(outcomes, escape_formulas(published, FIELDS))
 
 
@@ -92,6 +137,32 @@ def clean_landing_folder(
     return clean_files(files, output_dir, error_dir, mirror_dir, max_bytes)
 
 
+def measure_outputs(paths: DataFrame, output_dir: str, error_dir: str) -> DataFrame:
+    """Add what the outputs of each `file_path` hold now.
+
+    These are `clean_rows`, `invalid_rows` and `clean_cost_eur`, taken from the files themselves.
+    """
+    spark = paths.sparkSession
+    folders = {"clean": folder_at(spark, output_dir), "invalid": folder_at(spark, error_dir)}
+
+    def read(path: dict) -> dict:
+        files = {kind: it.map(path["stem"] + SUFFIXES[kind]) for kind, it in folders.items()}
+        return {kind: file.to_pybytes() for kind, file in files.items()}
+
+    def add_cost(so_far: Column, record: Column) -> Column:
+        cost = csv.split_fields(record)[FIELDS.index("cost_eur")]
+        return so_far + F.zeroifnull(cost.try_cast("double"))
+
+    clean, invalid = (csv.split_records(F.col(kind).cast("string")) for kind in folders)
+    stems = paths.withColumn("stem", output_stem())
+    return for_each_file(stems, ["stem"], read, "clean binary, invalid binary").select(
+        *paths.columns,
+        (F.size(clean).cast("long") - 1).alias("clean_rows"),
+        (F.size(invalid).cast("long") - 1).alias("invalid_rows"),
+        F.aggregate(clean, F.lit(0.0), add_cost).alias("clean_cost_eur"),
+    )
+
+
 def catch_up(
     files: DataFrame,
     ledger: RunLedger,
@@ -99,25 +170,16 @@ def catch_up(
     error_dir: str,
     as_of: datetime | None = None,
 ) -> DataFrame:
-    """Run the stable files that no run in the ledger has finished, as after a watcher's outage.
+    """Run those of a table of files that are stable and that no run in the ledger has finished.
 
-    The new runs are recorded, so the next sweep retries only those that failed. Returns their
-    outcomes, each with the sweep's `verdict` on why the file was due.
+    Stable means at `as_of` (UTC), by default now. The new runs are recorded, so the next sweep
+    retries only those that failed. Returns their outcomes, each with the sweep's `verdict` on why
+    the file was due. For a folder, whose files must be archived too, see `LandingWatcher`.
     """
     listing = materialize(files.drop("file_bytes"))
-    stable = listing.join(stable_files(listing, as_of), "file_path", "left_semi")
-    runs = materialize(ledger.runs())
-    last_run = runs.agg(F.zeroifnull(F.max("run_id"))).first()[0]
-    due = materialize(
-        sweep(stable, runs)
-        .where("needs_run")
-        .join(listing.drop("sha256"), "file_path")
-        .withColumn("run_id", F.monotonically_increasing_id() + (last_run + 1))
-    )
-    ledger.record(due, "picked")
-    cleaned = clean_files(files.join(due, "file_path", "left_semi"), output_dir, error_dir)
-    outcomes = due.join(cleaned.outcomes.drop("size_bytes", "sha256"), "file_path")
-    clean_path = F.concat(F.lit(f"{output_dir}/"), "output_stem", F.lit(SUFFIXES["clean"]))
-    succeeded = outcomes.where("failure IS NULL").withColumn("processed_csv_path", clean_path)
-    ledger.record(succeeded, "succeeded")
+    stable = listing.join(stable_files(listing, as_of or utc_now()), "file_path", "left_semi")
+    run_id = (F.monotonically_increasing_id() + first_free_run_id()).alias("run_id")
+    due = sweep(stable, ledger.runs()).where("needs_run").select("file_path", "verdict", run_id)
+    runs = files.join(materialize(due), "file_path")
+    outcomes = clean_files(runs, output_dir, error_dir, ledger=ledger).outcomes
     return outcomes.select("file_path", "verdict", "status", "failure", "output_rows")

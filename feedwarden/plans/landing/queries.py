@@ -1,5 +1,7 @@
 """The landing jobs as queries over the table `landing_files`, which holds a folder's files."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from feedwarden.plans.landing import manifest, reading
@@ -41,11 +43,15 @@ def landing_sweep_unprocessed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landing_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The outcome of running just those stable files that the run history has not finished."""
+    """The outcome of running just those stable files that the run history has not finished.
+
+    The table is a finished picture of the folder, so every file in it has had time to settle.
+    """
     area = scratch_folder(spark, "catch-up")
     ledger = RunLedger(spark, f"{area}/ledger")
     ledger.append(parse_states(load_table(spark, data_dir, "run_states")))
-    return catch_up(_files(spark, data_dir), ledger, f"{area}/output", f"{area}/error")
+    folders = (f"{area}/output", f"{area}/error")
+    return catch_up(_files(spark, data_dir), ledger, *folders, as_of=datetime.max)
 
 
 def landing_file_guards(spark: SparkSession, data_dir: str) -> DataFrame:

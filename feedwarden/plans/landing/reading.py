@@ -27,13 +27,10 @@ _WRITTEN_BY_JOB = (*FIELDS, *DERIVED, "failed_rules")
 
 def _split(files: DataFrame, max_bytes: int) -> DataFrame:
     """Replace `file_bytes` by `records` and `header`, and say why a file is `unreadable`."""
-    refusal = first_where(
-        {
-            "ignored": ~is_top_level_csv("file_path"),
-            "vanished": "size_bytes IS NULL",
-            "empty": "size_bytes = 0",
-            "too_large": F.col("size_bytes") > max_bytes,
-        }
+    refusal = F.coalesce(
+        F.when(~is_top_level_csv("file_path"), "ignored"),
+        "problem",
+        first_where({"empty": "size_bytes = 0", "too_large": F.col("size_bytes") > max_bytes}),
     )
     text = F.regexp_replace(F.expr("try_validate_utf8(string(file_bytes))"), _BYTE_ORDER_MARK, "")
     malformed = (
@@ -97,18 +94,28 @@ def list_headers(inspected: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Reading:
-    """The verdict on every file, and the records of those that are 'ok'.
+    """The stored `rows` of `bind_records`.
 
     A file's other columns ride along as CSV text, in `extra_header` and `extra_fields`.
     """
 
-    files: DataFrame
-    records: DataFrame
+    rows: DataFrame
+
+    @property
+    def files(self) -> DataFrame:
+        """Every file with the verdict on it."""
+        return self.rows.where("record_no = 0").select("file.*")
+
+    @property
+    def records(self) -> DataFrame:
+        """The records of the files that are 'ok'."""
+        return self.rows.where("record_no > 0").drop("file")
 
     def report_rejected(self, error_dir: str) -> None:
         """Append the CSV files that could not be used to `{error_dir}/rejected_files`."""
-        rejected = self.files.where("status NOT IN ('ok', 'ignored')").drop("extra_header")
-        append_report(rejected, f"{error_dir}/rejected_files")
+        rejected = self.files.where("status NOT IN ('ok', 'ignored')")
+        verdicts = rejected.select("file_path", "size_bytes", "sha256", *VERDICT)
+        append_report(verdicts, f"{error_dir}/rejected_files")
 
 
 def _extras_as_csv(values: str) -> Column:
@@ -119,8 +126,13 @@ def _extras_as_csv(values: str) -> Column:
     return F.array_join(F.transform("extra_positions", field), "")
 
 
-def read_files(inspected: DataFrame) -> Reading:
-    """Bind the records of all accepted files to the twelve fields, without a shuffle."""
+def bind_records(inspected: DataFrame, key: str = "file_path") -> DataFrame:
+    """Bind the records of all accepted files to the twelve fields, without a shuffle.
+
+    Each has its file's `key` and its `record_no`. Every file also has a row 0, which carries the
+    verdict as `file`, so that one pass over the bytes yields both tables.
+    """
+    facts = inspected.drop("records", "header", "column_names").columns
     position = "int(array_position(column_names, name)) - 1"
     bound = inspected.selectExpr(
         "*",
@@ -128,20 +140,19 @@ def read_files(inspected: DataFrame) -> Reading:
         f"""if(status = 'ok', transform(array_except(column_names, array{_WRITTEN_BY_JOB}),
                                         name -> {position}), NULL) AS extra_positions""",
     ).withColumn("extra_header", _extras_as_csv("column_names"))
-    rows = materialize(
+    return (
         bound.select(
-            "file_path",
+            key,
             "positions",
             "extra_positions",
-            F.struct("size_bytes", "sha256", *VERDICT, "extra_header").alias("file"),
+            F.struct(*facts, "extra_header").alias("file"),
             F.expr("posexplode(if(status = 'ok', records, array(''))) AS (record_no, record)"),
         )
         .withColumn("fields", csv.split_fields(F.col("record")))
         .withColumn("extra_fields", _extras_as_csv("fields"))
         .withColumn("known", F.expr("transform(positions, it -> nullif(get(fields, it), ''))"))
         .selectExpr(
-            "file_path",
-            # The header's row carries the verdict, so one pass over the bytes yields both tables.
+            key,
             "if(record_no = 0, file, NULL) AS file",
             "bigint(record_no) AS record_no",
             *(f"known[{number}] AS {field}" for number, field in enumerate(FIELDS)),
@@ -149,7 +160,8 @@ def read_files(inspected: DataFrame) -> Reading:
             "extra_fields",
         )
     )
-    return Reading(
-        files=rows.where("record_no = 0").select("file_path", "file.*"),
-        records=rows.where("record_no > 0").drop("file"),
-    )
+
+
+def read_files(inspected: DataFrame) -> Reading:
+    """The verdicts and records of inspected files, computed once."""
+    return Reading(materialize(bind_records(inspected)))

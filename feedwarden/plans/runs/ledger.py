@@ -1,5 +1,6 @@
 """The state of every run, from the JSON documents that runs save as they go."""
 
+import time
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,19 +17,14 @@ from feedwarden.sources.tables import read_parquet
 STATE_SCHEMA = (
     "state_id bigint, run_id bigint, saved_at timestamp_ntz, status string, file_path string, "
     "size_bytes bigint, modified_at timestamp_ntz, sha256 string, archived_source_file string, "
-    "processed_csv_path string"
-)
-DETAILS = (
-    "file_path",
-    "size_bytes",
-    "modified_at",
-    "sha256",
-    "archived_source_file",
-    "processed_csv_path",
+    "processed_csv_path string, invalid_csv_path string, summary_json_path string, failure string"
 )
+OUTPUT_PATHS = ("processed_csv_path", "invalid_csv_path", "summary_json_path")
+_TEXTS = ("archived_source_file", *OUTPUT_PATHS, "failure")
+DETAILS = ("file_path", "size_bytes", "modified_at", "sha256", *_TEXTS)
 
 # Variants keep each value's JSON type; declared strings and numbers would be converted silently.
-_DOCUMENT = """struct<status variant, archived_source_file variant, processed_csv_path variant,
+_DOCUMENT = f"""struct<status variant, {", ".join(f"{name} variant" for name in _TEXTS)},
     source_snapshot struct<
         path variant, size_bytes variant, modified_at_ns variant, sha256 variant
     >,
@@ -58,8 +54,7 @@ def parse_states(states: DataFrame) -> DataFrame:
                 "size_bytes": _typed("source_snapshot.size_bytes", "BIGINT"),
                 "modified_at": from_epoch_nanos(_typed("source_snapshot.modified_at_ns", "BIGINT")),
                 "sha256": _typed("source_snapshot.sha256", "STRING"),
-                "archived_source_file": _typed("archived_source_file", "STRING"),
-                "processed_csv_path": _typed("processed_csv_path", "STRING"),
+                **{name: _typed(name, "STRING") for name in _TEXTS},
             }
         )
     )
@@ -73,7 +68,7 @@ def first_saved(status: str) -> Column:
 
 def current_runs(parsed: DataFrame) -> DataFrame:
     """One row per run, from its latest readable state. Repeated states change nothing."""
-    ranked = parsed.selectExpr("*", "isnotnull(status) AS readable", "status = 'succeeded' AS done")
+    ranked = parsed.selectExpr("*", "isnotnull(status) AS readable", "status <> 'picked' AS done")
     latest = keep_last(
         ranked,
         ["run_id"],
@@ -92,6 +87,11 @@ def current_runs(parsed: DataFrame) -> DataFrame:
     )
 
 
+def first_free_run_id() -> int:
+    """Where to start numbering new runs. It is the time in microseconds, so no history is read."""
+    return time.time_ns() // 1000
+
+
 @dataclass(frozen=True)
 class RunLedger:
     """A table of parsed states that only grows. Appending a state twice is harmless."""
@@ -103,6 +103,10 @@ class RunLedger:
         """Add states in the shape of `parse_states`; columns that they lack are null."""
         parsed.to(StructType.fromDDL(STATE_SCHEMA)).write.mode("append").parquet(self.location)
 
+    def record_new(self, runs: DataFrame) -> None:
+        """Save the `status` of runs that this process started, without reading the ledger."""
+        self.append(runs.withColumn("saved_at", time_literal(utc_now())))
+
     def record(self, runs: DataFrame, status: str) -> None:
         """Save a new state for each run: its latest, even if an earlier clock ran ahead."""
         last_saved = self.states().groupBy("run_id").agg(F.max("saved_at").alias("saved_at"))

@@ -21,7 +21,7 @@ def _staged(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def run_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current state of every run, from a ledger of its saved documents."""
-    return _ledger(spark, data_dir).runs()
+    return _ledger(spark, data_dir).runs().drop("invalid_csv_path", "summary_json_path", "failure")
 
 
 def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,11 @@ def resume_staged(
     )
     publishing = decided.where("outcome = 'published'")
     _publish(publishing, stays, output_dir)
-    written = publishing.withColumn("processed_csv_path", F.concat(F.lit(f"{output_dir}/"), "name"))
-    ledger.record(written, "succeeded")
+    paths = {
+        column: F.concat(F.lit(f"{output_dir}/"), "run_id", F.lit(SUFFIXES[kind]))
+        for column, kind in (("processed_csv_path", "clean"), ("summary_json_path", "summary"))
+    }
+    ledger.record(publishing.withColumns(paths).drop("failure"), "succeeded")
     return decided.selectExpr(
         "run_id",
         "source_file",

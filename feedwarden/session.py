@@ -9,6 +9,8 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_MAX_ACTIONS_AT_ONCE = 8
+
 
 def build_session(app_name: str) -> SparkSession:
     """A session for the command line. Master, memory and storage come from the deployment."""
@@ -47,7 +49,7 @@ def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions at once and return their results in the order given."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_MAX_ACTIONS_AT_ONCE) as pool:
         futures = [
             pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for action in actions

@@ -6,7 +6,9 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 from functools import cached_property
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -18,6 +20,19 @@ from feedwarden.sources import hadoop
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
+def _utc_time(epoch_nanos: int | None) -> datetime:
+    return datetime(1970, 1, 1) + timedelta(microseconds=(epoch_nanos or 0) // 1000)
+
+
+class Entry(NamedTuple):
+    """A file or subfolder. `modified_at` is on the UTC wall clock."""
+
+    name: str
+    size_bytes: int | None
+    modified_at: datetime
+    is_folder: bool
+
+
 @dataclass
 class Folder:
     """A folder on shared storage, which can be sent to tasks. Names are relative to it."""
@@ -40,12 +55,33 @@ class Folder:
             raise ValueError(f"{name!r} lies outside {self.uri}")
         return posixpath.join(self._store[1], name)
 
-    def list_files(self, recursive: bool = False) -> list[tuple[str, int, int]]:
-        """Name, size and modification time in nanoseconds of each file, in name order."""
+    def _scan(self, subfolder: str, recursive: bool) -> Iterator[Entry]:
+        """Unlike Arrow's listing this holds one entry at a time, and takes any bytes as a name."""
+        with suppress(FileNotFoundError), os.scandir(self._path(subfolder)) as found:
+            for it in found:
+                # Broken links, and entries that go while the folder is being listed, are skipped.
+                if os.path.isfile(it) or it.is_dir(follow_symlinks=False):
+                    with suppress(FileNotFoundError):
+                        name, facts = posixpath.join(subfolder, it.name), it.stat()
+                        yield Entry(name, facts.st_size, _utc_time(facts.st_mtime_ns), it.is_dir())
+                        if recursive and it.is_dir():
+                            yield from self._scan(name, recursive)
+
+    def entries(self, subfolder: str = "", recursive: bool = False) -> Iterator[Entry]:
+        """What lies in the folder or a subfolder, in no order; nothing if it is absent."""
+        if self.is_mounted:
+            return self._scan(subfolder, recursive)
         root = self._path("")
-        selector = fs.FileSelector(root, allow_not_found=True, recursive=recursive)
-        entries = self._files.get_file_info(selector)
-        return sorted((it.path[len(root) :], it.size, it.mtime_ns) for it in entries if it.is_file)
+        selector = fs.FileSelector(self._path(subfolder), allow_not_found=True, recursive=recursive)
+        return (
+            Entry(it.path[len(root) :], it.size, _utc_time(it.mtime_ns), not it.is_file)
+            for it in self._files.get_file_info(selector)
+        )
+
+    def modified_at(self, name: str) -> datetime | None:
+        """When a file last changed, on the UTC wall clock; None if there is none of that name."""
+        facts = self._files.get_file_info(self._path(name))
+        return _utc_time(facts.mtime_ns) if facts.is_file else None
 
     def exists(self, name: str) -> bool:
         """Whether a file or folder of that name is there."""
@@ -55,6 +91,10 @@ class Folder:
         """The file's bytes as they are stored."""
         return self._files.open_input_stream(self._path(name), compression=None)
 
+    def open_seekable(self, name: str) -> pa.NativeFile:
+        """`open`, for readers that jump about in the file."""
+        return self._files.open_input_file(self._path(name))
+
     @property
     def is_mounted(self) -> bool:
         """Whether the operating system itself can reach the folder, and so map its files."""

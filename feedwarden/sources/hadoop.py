@@ -1,6 +1,7 @@
 """Path questions answered by the same Hadoop file systems that Spark reads and writes with."""
 
 import re
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -32,6 +33,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_at_uri(spark: SparkSession, uri: str) -> int:
+    """The bytes in the file or folder at a percent-encoded `uri`."""
+    file_system, path = locate(spark, unquote(uri))
+    return file_system.getContentSummary(path).getLength()
+
+
 def escape_glob(location: str) -> str:
     """`location` as a pattern that matches only itself."""
     return re.sub(r"([*?\[\]{}\\])", r"\\\1", str(location))

@@ -1,23 +1,19 @@
-"""A landing folder as a table of files, and as a stream of files that are ready to be picked.
+"""A landing folder as a table of files.
 
 Spark's file sources will not do for a drop folder. They skip empty files, which must be reported;
 they ignore a name that is dropped a second time; and they cannot leave a file for later while it
 is still being written.
 """
 
+import errno
 import hashlib
-import re
-import time
-from collections.abc import Iterator
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
-from feedwarden.functions.times import from_epoch_nanos
 from feedwarden.operators.file_tasks import for_each_file
 from feedwarden.sources.folder import Folder, folder_at
+from feedwarden.sources.listing import list_files
 
 # Larger files are rejected, which also bounds what one task ever holds in memory.
 MAX_FILE_BYTES = 50 * 1024 * 1024
@@ -25,17 +21,33 @@ MAX_FILE_BYTES = 50 * 1024 * 1024
 # A file that changed more recently may still be being written.
 MIN_AGE_SECONDS = 15
 
-CONTENT_SCHEMA = "size_bytes bigint, sha256 string, file_bytes binary"
+CONTENT_SCHEMA = "size_bytes bigint, sha256 string, file_bytes binary, problem string"
+
+# Errors that concern one file, and that trying again will not cure. Any other fails the task.
+_FILE_ERRORS = (errno.EACCES, errno.EPERM, errno.ELOOP, errno.EISDIR, errno.ENAMETOOLONG)
 
 
 def describe_bytes(files: DataFrame) -> DataFrame:
-    """Add `size_bytes` and `sha256` to a table that holds files as `file_bytes`."""
-    size = F.length("file_bytes").cast("long")
-    return files.withColumns({"size_bytes": size, "sha256": F.sha2("file_bytes", 256)})
+    """Complete `CONTENT_SCHEMA` for a table that holds files as `file_bytes`."""
+    return files.withColumns(
+        {
+            "size_bytes": F.length("file_bytes").cast("long"),
+            "sha256": F.sha2("file_bytes", 256),
+            "problem": F.lit(None).cast("string"),
+        }
+    )
+
+
+def without_content(problem: str) -> dict:
+    """`CONTENT_SCHEMA` for a file that cannot be had."""
+    return {"size_bytes": None, "sha256": None, "file_bytes": None, "problem": problem}
 
 
 def read_content(folder: Folder, name: str, max_bytes: int = MAX_FILE_BYTES) -> dict:
-    """A file's size and digest, and its bytes if it is within `max_bytes`; empty if it is gone."""
+    """A file's size and digest, and its bytes if it is within `max_bytes`.
+
+    Otherwise there is a `problem`: the file has 'vanished', or is 'unreadable'.
+    """
     digest, size, chunks = hashlib.sha256(), 0, []
     try:
         with folder.open(name) as stream:
@@ -45,100 +57,28 @@ def read_content(folder: Folder, name: str, max_bytes: int = MAX_FILE_BYTES) ->
                 if size <= max_bytes:
                     chunks.append(chunk)
     except FileNotFoundError:
-        return {}
+        return without_content("vanished")
+    except OSError as error:
+        if error.errno not in _FILE_ERRORS or not folder.exists(name):
+            raise
+        return without_content("unreadable")
     content = b"".join(chunks) if size <= max_bytes else None
     return {"size_bytes": size, "sha256": digest.hexdigest(), "file_bytes": content}
 
 
+def read_listed(listing: DataFrame, folder: Folder, max_bytes: int = MAX_FILE_BYTES) -> DataFrame:
+    """Add `CONTENT_SCHEMA` to the files of `list_files`, leaving out those that went since."""
+
+    def read(file: dict) -> dict:
+        return {} if file["problem"] else read_content(folder, file["file_path"], max_bytes)
+
+    files = for_each_file(listing, ["file_path"], read, CONTENT_SCHEMA)
+    return files.where("problem IS DISTINCT FROM 'vanished'")
+
+
 def read_landing_folder(
     spark: SparkSession, landing_dir: str, max_bytes: int = MAX_FILE_BYTES, recursive: bool = False
 ) -> DataFrame:
-    """`file_path`, `modified_at`, `size_bytes`, `sha256` and `file_bytes` of every file.
-
-    As with any file source, the folder is listed once and tasks read the files.
-    """
+    """`file_path`, `modified_at` and `CONTENT_SCHEMA` of every file."""
     folder = folder_at(spark, landing_dir)
-    listed = folder.list_files(recursive)
-    listing = pa.table(
-        {
-            "file_path": pa.array([name for name, _, _ in listed], pa.string()),
-            "modified_at": pa.array([nanos for _, _, nanos in listed], pa.int64()),
-        }
-    )
-    files = for_each_file(
-        spark.createDataFrame(listing),
-        ["file_path"],
-        lambda file: read_content(folder, file["file_path"], max_bytes),
-        CONTENT_SCHEMA,
-    )
-    present = files.where("sha256 IS NOT NULL")
-    return present.withColumn("modified_at", from_epoch_nanos(F.col("modified_at")))
-
-
-class _ReadyFilesReader(DataSourceStreamReader):
-    """An offset lists the files of its batch, so Spark's log replays a batch exactly."""
-
-    def __init__(self, options):
-        self._folder = Folder(options["folder"])
-        self._pattern = re.compile(options["pattern"])
-        self._min_age_nanos = float(options["min_age_seconds"]) * 1e9
-        self._max_files = int(options["max_files"])
-        self._first_seen: dict[str, int] = {}
-        self._offset = self.initialOffset()
-
-    def initialOffset(self) -> dict:
-        return {"picked_at": 0, "files": []}
-
-    def latestOffset(self) -> dict:
-        now = time.time_ns()
-        listed = self._folder.list_files()
-        waiting = {name: nanos for name, _, nanos in listed if self._pattern.fullmatch(name)}
-        self._first_seen = {name: self._first_seen.get(name, now) for name in waiting}
-        ready = [name for name, nanos in waiting.items() if now - nanos >= self._min_age_nanos]
-        if ready:
-            queue = sorted(ready, key=self._first_seen.get)[: self._max_files]
-            self._offset = {"picked_at": now, "files": [[name, waiting[name]] for name in queue]}
-        return self._offset
-
-    def partitions(self, start: dict, end: dict) -> list[InputPartition]:
-        return [InputPartition(end)]
-
-    def read(self, partition: InputPartition) -> Iterator[tuple]:
-        offset = partition.value
-        for place, (name, nanos) in enumerate(offset["files"], start=1):
-            yield name, nanos, offset["picked_at"], place
-
-
-class _ReadyFiles(DataSource):
-    @classmethod
-    def name(cls) -> str:
-        return "ready_files"
-
-    def schema(self) -> str:
-        return "file_path string, modified_at bigint, picked_at bigint, place bigint"
-
-    def streamReader(self, schema) -> DataSourceStreamReader:
-        return _ReadyFilesReader(self.options)
-
-
-def stream_ready_files(
-    spark: SparkSession,
-    landing_dir: str,
-    pattern: str,
-    min_age_seconds: float = MIN_AGE_SECONDS,
-    max_files_per_batch: int = 50_000,
-) -> DataFrame:
-    """The names of the files directly in `landing_dir` that match `pattern` and are old enough.
-
-    Files come in the order in which they were first seen, then by name; `place` is that order
-    within a batch. The folder is the queue: a file is offered until its consumer moves it away.
-    """
-    spark.dataSource.register(_ReadyFiles)
-    reader = spark.readStream.format(_ReadyFiles.name()).options(
-        folder=folder_at(spark, landing_dir).uri,
-        pattern=pattern,
-        min_age_seconds=min_age_seconds,
-        max_files=max_files_per_batch,
-    )
-    times = {name: from_epoch_nanos(F.col(name)) for name in ("modified_at", "picked_at")}
-    return reader.load().withColumns(times)
+    return read_listed(list_files(spark, folder, recursive), folder, max_bytes)

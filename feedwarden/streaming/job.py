@@ -1,17 +1,54 @@
 """What all streaming jobs share: one folder for checkpoint and tables, and replayable batches."""
 
+import threading
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.scratch import transient_scratch
+from feedwarden.batch_planning import batch_scope
+from feedwarden.scratch import scratch_folder, transient_scratch
 from feedwarden.session import setting
 from feedwarden.sinks.versioned import VersionedTable
 
 
-class StreamJob(ABC):
+class Job:
+    """A long-running job that keeps all its state in tables under `folder`."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def table(
+        self, name: str, schema: str, key: Sequence[str] = (), clustered_by: str | None = None
+    ) -> VersionedTable:
+        """One of the job's tables."""
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, clustered_by)
+
+    def _keep_polling(self, poll: Callable[[], object], every: str) -> StreamingQuery:
+        """A stream of clock ticks with one `poll` for each, for input that no source can offer."""
+
+        def tick(batch: DataFrame, _batch_id: int) -> None:
+            with transient_scratch(self.spark), batch_scope(self.spark, batch.sparkSession):
+                poll()
+
+        ticks = self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+        writer = ticks.writeStream.option("checkpointLocation", scratch_folder(self.spark, "ticks"))
+        return writer.foreachBatch(tick).trigger(processingTime=every).start()
+
+    def _poll_until_idle(self, poll: Callable[[], bool]) -> None:
+        """Run `_keep_polling` until `poll` says that it found nothing to do."""
+        idle = threading.Event()
+        query = self._keep_polling(lambda: idle.is_set() or poll() or idle.set(), "50 milliseconds")
+        try:
+            while not idle.is_set() and not query.awaitTermination(0.05):
+                continue
+        finally:
+            query.stop()
+
+
+class StreamJob(Job, ABC):
     """A stream whose batches update tables under `folder`. Starting it there again resumes it.
 
     Batch n reads its tables as they stood before version n and writes version n. A batch that is
@@ -24,16 +61,6 @@ class StreamJob(ABC):
     # number is fixed at the first start, and adaptive execution cannot reduce it.
     state_partitions: int | None = None
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = folder
-
-    def table(
-        self, name: str, schema: str, key: Sequence[str] = (), clustered_by: str | None = None
-    ) -> VersionedTable:
-        """One of the job's tables."""
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, key, clustered_by)
-
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the job, whose output is handed to `apply`."""
         return stream
@@ -50,7 +77,7 @@ class StreamJob(ABC):
         """Look for input `every` so often ('10 seconds'), or process what is there and stop."""
 
         def handle(batch: DataFrame, batch_id: int) -> None:
-            with transient_scratch(self.spark):
+            with transient_scratch(self.spark), batch_scope(self.spark, batch.sparkSession):
                 self.apply(batch, batch_id)
 
         trigger = {"availableNow": True} if every is None else {"processingTime": every}

@@ -1,121 +1,127 @@
 """Jobs that consume a landing folder as its files arrive."""
 
+from abc import ABC, abstractmethod
 from functools import partial
-from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.functions.times import STAMP_FORMAT, time_literal, utc_now
+from feedwarden.functions.paths import is_top_level_csv
+from feedwarden.functions.times import plus_seconds, time_literal, utc_now
 from feedwarden.operators.file_tasks import for_each_file
-from feedwarden.plans.landing.cleaning import clean_files
-from feedwarden.sources.folder import Folder, folder_at
-from feedwarden.sources.landing import (
-    CONTENT_SCHEMA,
-    MAX_FILE_BYTES,
-    MIN_AGE_SECONDS,
-    read_content,
-    stream_ready_files,
+from feedwarden.operators.running import number_in_order
+from feedwarden.plans.landing.archive import Archive
+from feedwarden.plans.landing.cleaning import clean_files, measure_outputs
+from feedwarden.plans.runs.ledger import OUTPUT_PATHS, RunLedger, first_free_run_id
+from feedwarden.scratch import materialize
+from feedwarden.sources.folder import folder_at
+from feedwarden.sources.landing import MAX_FILE_BYTES, MIN_AGE_SECONDS, read_content
+from feedwarden.sources.listing import list_files
+from feedwarden.streaming.job import Job
+
+FILES_PER_BATCH = 50_000
+
+OUTCOME_SCHEMA = (
+    "size_bytes bigint, sha256 string, status string, failure string, output_rows bigint, "
+    f"invalid_rows bigint, archived_source_file string, {' string, '.join(OUTPUT_PATHS)} string"
 )
-from feedwarden.sources.tables import empty_table
-from feedwarden.streaming.job import StreamJob
+_QUEUED = "queue_no bigint, file_path string, modified_at timestamp_ntz, problem string"
 
 
-def _free_archive_name(archive: Folder, file: dict) -> dict:
-    stem, dot, extension = file["file_path"].rpartition(".")
-    stamped = f"{stem}_{file['picked_at']:{STAMP_FORMAT}}"
-    names = (f"{stamped}{f'_{number}' if number else ''}{dot}{extension}" for number in count())
-    return {"archived_name": next(name for name in names if not archive.exists(name))}
+class _ArchivingJob(Job, ABC):
+    """Picks files and moves them to an archive on the same store, under timestamped names.
 
+    The folder is listed into a stored queue, in name order, and listed again only once batches
+    have worked that off. A file that cannot be moved is reported once, and then left where it is
+    until it changes.
+    """
 
-def _move_and_read(landing: Folder, archive: Folder, file: dict, max_bytes: int) -> dict:
-    """Once the archived file exists, a file of the old name is a new drop and is left alone."""
-    name, archived_name = file["file_path"], file["archived_name"]
-    if not archive.exists(archived_name):
-        try:
-            landing.move(name, archive, archived_name)
-        except OSError:
-            if landing.exists(name):
-                raise
-    return read_content(archive, archived_name, max_bytes)
-
-
-class _ArchivingJob(StreamJob):
-    """Picks files and moves them to an archive on the same store, under timestamped names."""
-
-    pattern: str
-
-    def __init__(self, spark: SparkSession, folder: str, landing_dir: str, archive_dir: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, landing_dir: str, archive_dir: str, outcome: str
+    ):
         super().__init__(spark, folder)
-        self.landing_dir, self.archive_dir = landing_dir, archive_dir
+        self.landing_dir = landing_dir
+        self.archive = Archive(folder_at(spark, landing_dir), folder_at(spark, archive_dir))
+        self.queue = self.table("queue", _QUEUED, clustered_by="queue_no")
         self.picked = self.table(
-            "picked",
-            "queue_no bigint, file_path string, modified_at timestamp_ntz, "
-            "picked_at timestamp_ntz, archived_name string",
+            "picked", f"{_QUEUED}, run_id bigint, picked_at timestamp_ntz, archived_name string"
         )
+        self.finished = self.table("finished", f"{_QUEUED}, {outcome}", clustered_by="problem")
+
+    @abstractmethod
+    def _wanted(self) -> Column:
+        """Whether the job takes the file of a `file_path`."""
+
+    @abstractmethod
+    def _process(self, picked: DataFrame) -> DataFrame:
+        """Archive the picked files; returns their rows for `finished`."""
 
     def watch(
-        self, min_age_seconds: float = MIN_AGE_SECONDS, every: str = "1 second"
+        self,
+        min_age_seconds: float = MIN_AGE_SECONDS,
+        every: str = "1 second",
+        files_per_batch: int = FILES_PER_BATCH,
     ) -> StreamingQuery:
         """Take the files that are waiting, then each new one once it is `min_age_seconds` old."""
-        ready = stream_ready_files(self.spark, self.landing_dir, self.pattern, min_age_seconds)
-        return self.start(ready, every=every)
+        return self._keep_polling(partial(self._poll, min_age_seconds, files_per_batch), every)
 
-    def drain(self, min_age_seconds: float = MIN_AGE_SECONDS) -> None:
+    def drain(
+        self, min_age_seconds: float = MIN_AGE_SECONDS, files_per_batch: int = FILES_PER_BATCH
+    ) -> None:
         """`watch` until no file is ready, then stop."""
-        query = self.watch(min_age_seconds, every="0 seconds")
-        try:
-            query.processAllAvailable()
-        finally:
-            query.stop()
-
-    def _pick(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Record the batch's files and archive names before any move, so a replay finds them."""
-        if (recorded := self.picked.change(batch_id)) is not None:
-            return recorded
-        archive = folder_at(self.spark, self.archive_dir)
-        queued = batch.withColumn("queue_no", F.col("place") + self.picked.read(batch_id).count())
-        named = for_each_file(
-            queued, ["file_path"], partial(_free_archive_name, archive), "archived_name string"
-        )
-        return self.picked.write(batch_id, named)
-
-    def _archive(self, picked: DataFrame, max_bytes: int) -> DataFrame:
-        landing = folder_at(self.spark, self.landing_dir)
-        archive = folder_at(self.spark, self.archive_dir)
-        return for_each_file(
-            picked,
-            ["file_path"],
-            lambda file: _move_and_read(landing, archive, file, max_bytes),
-            CONTENT_SCHEMA,
-        )
+        self._poll_until_idle(partial(self._poll, min_age_seconds, files_per_batch))
+
+    def _ready_files(self, min_age_seconds: float) -> DataFrame:
+        aged = plus_seconds(F.col("modified_at"), min_age_seconds) <= time_literal(utc_now())
+        stuck = self.finished.read().where("problem IN ('illegible_name', 'unmovable')")
+        listed = list_files(self.spark, self.archive.landing).where(self._wanted() & aged)
+        return materialize(listed.join(stuck, ["file_path", "modified_at"], "left_anti"))
+
+    def _pick(self, version: int, min_age_seconds: float, files: int) -> DataFrame | None:
+        """Record the next files and their archive names before any move, so a replay finds them."""
+        done = self.picked.change(version - 1).agg(F.max("queue_no")).first()[0] if version else 0
+        is_next = F.col("queue_no").between(done + 1, done + files)
+        queue = self.queue.change(self.queue.next_version() - 1)
+        if queue is None or queue.where(is_next).isEmpty():
+            if (ready := self._ready_files(min_age_seconds)).isEmpty():
+                return None
+            numbered = number_in_order(ready, ["file_path"], "queue_no", first=done + 1)
+            queue = self.queue.write(self.queue.next_version(), numbered)
+        run_id = F.col("queue_no") + (first_free_run_id() - done)
+        runs = queue.where(is_next).withColumn("run_id", run_id)
+        return self.picked.write(version, self.archive.choose_names(runs))
+
+    def _poll(self, min_age_seconds: float, files_per_batch: int) -> bool:
+        version = self.finished.next_version()
+        picked = self.picked.change(version)
+        if picked is None:
+            picked = self._pick(version, min_age_seconds, files_per_batch)
+        if picked is not None:
+            self.finished.write(version, self._process(picked))
+        return picked is not None
 
 
 class BacklogArchiver(_ArchivingJob):
     """Moves the waiting `.csv` files to the archive, numbered in name order, with their digests."""
 
-    pattern = r"(?s).*\.csv"
-
     def __init__(self, spark: SparkSession, folder: str, landing_dir: str, archive_dir: str):
-        super().__init__(spark, folder, landing_dir, archive_dir)
-        self.archived = self.table(
-            "archived",
-            "file_path string, queue_no bigint, archived_name string, size_bytes bigint, "
-            "sha256 string",
-        )
+        outcome = "archived_name string, size_bytes bigint, sha256 string"
+        super().__init__(spark, folder, landing_dir, archive_dir, outcome)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.archived.write(batch_id, self._archive(self._pick(batch, batch_id), max_bytes=0))
+    def _wanted(self) -> Column:
+        return F.col("file_path").endswith(".csv")
+
+    def _process(self, picked: DataFrame) -> DataFrame:
+        return self.archive.take(picked, max_bytes=0)
 
     def read(self) -> DataFrame:
-        return self.archived.read()
+        """One row per file; `problem` says why one could not be archived or read."""
+        return self.finished.read().drop("modified_at")
 
 
 class LandingWatcher(_ArchivingJob):
-    """Runs the admissions job on each arriving CSV file, and keeps a ledger of the runs."""
-
-    pattern = r"(?ais).+\.csv"
+    """Runs the admissions job on each arriving CSV file, and records the runs in `ledger`."""
 
     def __init__(
         self,
@@ -128,27 +134,58 @@ class LandingWatcher(_ArchivingJob):
         mirror_dir: str | None = None,
         max_bytes: int = MAX_FILE_BYTES,
     ):
-        super().__init__(spark, folder, landing_dir, archive_dir)
+        super().__init__(spark, folder, landing_dir, archive_dir, OUTCOME_SCHEMA)
+        self.ledger = RunLedger(spark, f"{folder}/ledger")
         self._destinations = (output_dir, error_dir, mirror_dir)
         self._max_bytes = max_bytes
-        self.finished = self.table(
-            "finished",
-            "queue_no bigint, finished_at timestamp_ntz, size_bytes bigint, sha256 string, "
-            "status string, failure string, output_rows bigint, invalid_rows bigint, "
-            "output_stem string",
-        )
 
-    def _run(self, picked: DataFrame) -> DataFrame:
-        files = self._archive(picked, self._max_bytes)
-        outcomes = clean_files(files, *self._destinations, self._max_bytes).outcomes
-        return outcomes.join(picked, "file_path").withColumn("finished_at", time_literal(utc_now()))
+    def _wanted(self) -> Column:
+        return is_top_level_csv("file_path")
+
+    def _process(self, picked: DataFrame) -> DataFrame:
+        return self._clean(self.archive.take(picked, self._max_bytes))
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        picked = self._pick(batch, batch_id)
-        nothing = empty_table(self.spark, self.finished.schema)
-        self.finished.write(batch_id, nothing if picked.isEmpty() else self._run(picked))
+    def _clean(self, files: DataFrame) -> DataFrame:
+        return clean_files(files, *self._destinations, self._max_bytes, self.ledger).outcomes
 
     def read(self) -> DataFrame:
-        """The ledger: one run per picked file, whose status is picked, succeeded or failed."""
-        runs = self.picked.read().join(self.finished.read(), "queue_no", "left")
+        """One run per picked file, with its outcome; without one its status is 'picked'."""
+        outcomes = self.finished.read().drop("file_path", "modified_at", "problem")
+        runs = self.picked.read().drop("problem").join(outcomes, "queue_no", "left")
         return runs.fillna({"status": "picked"})
+
+    def verify(self) -> DataFrame:
+        """The runs as the files themselves bear them out.
+
+        `sha256` is that of the archived file, read anew. A path's last success `is_current`, and
+        has the `clean_rows`, `invalid_rows` and `clean_cost_eur` of the outputs as they are now.
+        """
+        runs = materialize(self.read().drop("sha256", "invalid_rows"))
+        latest = runs.where("status = 'succeeded'").groupBy("file_path").max("queue_no")
+        current = measure_outputs(latest.toDF("file_path", "queue_no"), *self._destinations[:2])
+        archive = self.archive.folder
+
+        def digest(run: dict) -> dict:
+            return read_content(archive, run["archived_name"], 0) if run["archived_name"] else {}
+
+        return (
+            for_each_file(runs, ["queue_no"], digest, "sha256 string")
+            .join(current, ["queue_no", "file_path"], "left")
+            .withColumn("is_current", F.isnotnull("clean_rows"))
+        )
+
+
+class CatchUp(LandingWatcher):
+    """The watcher after an outage, on the same folders and with the same ledger.
+
+    Sites tend to send everything again then. A file that a run has already finished in the very
+    same version is archived as 'already_done', without being cleaned a second time.
+    """
+
+    def _clean(self, files: DataFrame) -> DataFrame:
+        version = ["file_path", "modified_at", "size_bytes", "sha256"]
+        succeeded = self.ledger.states().where("status = 'succeeded'").select(*version).distinct()
+        files = materialize(files.join(succeeded.withColumn("done", F.lit(True)), version, "left"))
+        skipped = files.where("done").drop("file_bytes").withColumn("status", F.lit("already_done"))
+        outcomes = super()._clean(files.where("done IS NULL"))
+        return outcomes.unionByName(skipped, allowMissingColumns=True)

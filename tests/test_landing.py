@@ -1,13 +1,14 @@
 """Reading and cleaning delivered files, against Python's own CSV reader."""
 
 import json
-from datetime import datetime
+from datetime import timedelta
 from random import Random
 
 import pyarrow.parquet as pq
 import pytest
 
 from feedwarden.definitions import definition
+from feedwarden.functions.times import utc_now
 from feedwarden.plans.landing.cleaning import catch_up, clean_files, clean_landing_folder
 from feedwarden.plans.landing.reading import VERDICT, inspect_files, list_headers, read_files
 from feedwarden.plans.runs.ledger import RunLedger
@@ -23,6 +24,7 @@ ODD_FILES = {
     "crlf.CSV": b"\xef\xbb\xbf\r\n" + csv_file({}, {"name": '"a\r\n\r\nb"'}, end="\r\n\r\n"),
     "_quotes.csv": csv_file({"name": '5" \\ tall', "ward": '"say ""hi"", twice"', "age": '""'}),
     "short.csv": csv_file({}) + b'P0002,Short\n \n""',
+    "lone cr.csv": csv_file({}, {"name": '"a\rb" c"d'}, end="\r"),
     "long.csv": csv_file({"readmission": "false,"}),
     "unclosed.csv": csv_file({}, {"name": '"never closed'}),
     "unclosed header.csv": b'"a,b\n1,2\n',
@@ -44,7 +46,7 @@ ODD_FILES = {
 
 def noise(random: Random) -> bytes:
     """A sound header, followed by a jumble of the characters that matter to a CSV reader."""
-    pieces = random.choices(["a", " ", "\\", ",", ',"', '"', '""', "\n", "\r\n"], k=25)
+    pieces = random.choices(["a", " ", "\\", ",", ',"', '"', '""', "\n", "\r\n", "\r"], k=25)
     return csv_file() + "".join(pieces).encode()
 
 
@@ -152,7 +154,7 @@ def test_catching_up_runs_only_what_is_stable_and_unfinished(spark, tmp_path):
 
     def outcomes(**contents: bytes) -> list:
         dropped = [{"file_path": f"{name}.csv", "file_bytes": it} for name, it in contents.items()]
-        uploading = {"file_bytes": b"patient", "modified_at": datetime(2025, 4, 1)}
+        uploading = {"file_bytes": b"patient", "modified_at": utc_now() + timedelta(hours=1)}
         files = describe_bytes(frame(spark, LANDING_FILE, *dropped, uploading))
         caught_up = catch_up(files, ledger, f"{tmp_path}/output", f"{tmp_path}/error")
         return values(caught_up, "file_path", "verdict", "failure", "output_rows")
