@@ -22,6 +22,7 @@ from feedwarden.session import side_by_side
 from feedwarden.sinks.versioned import VersionedTable
 
 STAY_KEY = ("site_id", *STAY)
+BY_DELIVERY = "shiftright(delivery_id, 12)"
 _NEWEST = ("received_at", "record_id")
 
 STAY_SCHEMA = (
@@ -77,7 +78,7 @@ class StayTable:
             spark, f"{location}/stays", STAY_SCHEMA, STAY_KEY, clustered_by="admission_date"
         )
         self._merged = VersionedTable(
-            spark, f"{location}/deliveries", "delivery_id bigint", clustered_by="delivery_id"
+            spark, f"{location}/deliveries", "delivery_id bigint", clustered_by=BY_DELIVERY
         )
 
     def read(self) -> DataFrame:

@@ -7,15 +7,19 @@ from dataclasses import dataclass
 from functools import cached_property
 from itertools import count, takewhile
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from feedwarden.batch_planning import working_session
 from feedwarden.errors import PublishError
 from feedwarden.operators.groups import join_groups, keep_last
 from feedwarden.sources import hadoop
 from feedwarden.sources.tables import empty_table
 
+# A lookup that touches more clusters than this is not worth telling the scan about.
+_MAX_LISTED_CLUSTERS = 2000
+
 
 def _span(folder: str) -> tuple[int, int]:
     """The last version in a folder, and how many versions it holds."""
@@ -33,8 +37,8 @@ class VersionedTable:
 
     Every `merge_every` folders are merged into one, and so in turn are those, so that readers open
     few folders while no row is rewritten more than a few times. `clustered_by` is an SQL
-    expression, fixed per key, that tends to rise from batch to batch; readers skip files by it.
-    There must be one writer at a time.
+    expression, fixed per key, that is stored as `_cluster`. Every file is sorted by it, and those
+    of a merged folder hold ordered ranges, so readers skip the rest. There must be one writer.
     """
 
     spark: SparkSession
@@ -75,14 +79,20 @@ class VersionedTable:
     def _declared(self) -> StructType:
         return StructType.fromDDL(self.schema)
 
+    @property
+    def columns(self) -> list[str]:
+        """The names in `schema`."""
+        return self._declared.names
+
     @cached_property
     def _stored_schema(self) -> StructType:
         return self._as_stored(empty_table(self.spark, self._declared), 0, True).schema.toNullable()
 
-    def _load(self, *folders: str) -> DataFrame:
+    def _load(self, *folders: str, session: SparkSession | None = None) -> DataFrame:
+        spark = session or working_session(self.spark)
         if not folders:
-            return empty_table(self.spark, self._stored_schema)
-        reader = self.spark.read.schema(self._stored_schema)
+            return empty_table(spark, self._stored_schema)
+        reader = spark.read.schema(self._stored_schema)
         return reader.parquet(*map(hadoop.escape_glob, folders))
 
     def _save(self, stored: DataFrame, last: int, label: str) -> str:
@@ -97,55 +107,62 @@ class VersionedTable:
             versions *= self.merge_every
         folders = [it for it in self._folders(version) if _span(it)[0] >= version - versions]
         if len(folders) > 1:
-            rows = self._load(*folders)
+            rows = self._load(*folders, session=self.spark)
             newest = keep_last(rows, self.key, ["_version"]) if self.key else rows
-            self._save(newest.hint("rebalance"), version - 1, f"{versions}-merged")
+            # Within a cluster any order will do, but one is needed to cut a large cluster in two.
+            ordered = newest.orderBy("_cluster", "_version", self.columns[0])
+            self._save(ordered, version - 1, f"{versions}-merged")
 
     def next_version(self) -> int:
         """The number after the last complete version."""
         return sum(_span(folder)[1] for folder in self._folders())
 
     def read(
-        self,
-        before: int | None = None,
-        narrow: Callable[[DataFrame], DataFrame] | None = None,
-        skip_below: Column | None = None,
+        self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
     ) -> DataFrame:
         """The rows as they stand, or as they stood before a version.
 
         `narrow` filters the rows before versions are reconciled, which spares the others a
-        shuffle; it may look only at what is fixed per key. Rows whose `clustered_by` lies under
-        `skip_below` are left out without being read.
+        shuffle; it may look only at what is fixed per key, such as `_cluster`.
         """
         folders = self._folders(before)
         rows = self._load(*folders)
-        if folders and skip_below is not None:
-            rows = rows.where(F.isnull("_cluster") | (F.col("_cluster") >= skip_below))
         if folders and narrow:
             rows = narrow(rows).select(*self._stored_schema.names)
         if self.key and len(folders) > 1:
             rows = keep_last(rows, self.key, ["_version"])
-        return rows.where("_live").select(*self._declared.names)
+        return rows.where("_live").select(*self.columns)
 
     def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """The rows that match a row of `wanted`, which has the columns of `clustered_by` too."""
-        lowest = wanted.selectExpr(f"min({self.clustered_by})") if self.clustered_by else None
-        return self.read(
-            before,
-            narrow=lambda rows: join_groups(rows, wanted, wanted.columns, "left_semi"),
-            skip_below=None if lowest is None else lowest.scalar(),
-        )
+        """The rows that match a row of `wanted`, which has the columns of `clustered_by` too.
+
+        Only the clusters that `wanted` touches are read.
+        """
+
+        def matching(rows: DataFrame) -> DataFrame:
+            if self.clustered_by:
+                clusters = wanted.selectExpr(self.clustered_by).distinct()
+                touched = [it for (it,) in clusters.coalesce(1).take(_MAX_LISTED_CLUSTERS + 1)]
+                if len(touched) <= _MAX_LISTED_CLUSTERS and None not in touched:
+                    rows = rows.where(F.col("_cluster").isin(touched))
+            return join_groups(rows, wanted, wanted.columns, "left_semi")
+
+        return self.read(before, narrow=matching)
 
-    def change(self, version: int) -> DataFrame | None:
-        """The rows that a version wrote or withdrew; None if there is no such version."""
+    def change(self, version: int, live: bool | None = None) -> DataFrame | None:
+        """The rows that a version wrote (`live`), withdrew, or both; None if it does not exist."""
         folder = self._complete(f"{version:012d}-*-1").get(version)
-        return self._load(folder).select(*self._declared.names) if folder else None
+        if folder is None:
+            return None
+        rows = self._load(folder)
+        return (rows if live is None else rows.where(f"_live = {live}")).select(self.columns)
 
     def write(self, version: int, rows: DataFrame, replacing: DataFrame | None = None) -> DataFrame:
         """Upsert `rows`, withdraw the other keys of `replacing`, and return the stored change.
 
-        Only the last or the next version can be written, which also stops a stream whose
-        checkpoint was lost from starting over on top of its old tables.
+        A row that is the same in both is no change. Only the last or the next version can be
+        written, which also stops a stream whose checkpoint was lost from starting over on top of
+        its old tables.
         """
         if not 0 <= self.next_version() - version <= 1:
             raise PublishError(f"version {version} neither repeats nor follows {self.location}")
@@ -153,6 +170,11 @@ class VersionedTable:
         change = self._as_stored(rows, version, live=True)
         if replacing is not None and version > 0:
             withdrawn = self._as_stored(replacing, version, live=False)
-            change = keep_last(change.union(withdrawn), self.key, ["_live"])
+            row = F.struct(*self.columns)
+            old = F.first(F.when(~F.col("_live"), row), ignorenulls=True)
+            change = keep_last(change.union(withdrawn), self.key, ["_live"], _old=old)
+            change = change.where(~(F.col("_live") & row.eqNullSafe(F.col("_old")))).drop("_old")
+        if self.clustered_by:
+            change = change.sortWithinPartitions("_cluster")
         self._save(change, version, "1")
         return self.change(version)

@@ -8,7 +8,7 @@ from feedwarden.operators.groups import join_groups
 from feedwarden.plans.admissions.deliveries import assess
 from feedwarden.plans.admissions.outputs import CLEAN_SCHEMA, QUARANTINE_SCHEMA
 from feedwarden.plans.admissions.records import FIELDS, RULES, validate
-from feedwarden.plans.stays.current import StayTable
+from feedwarden.plans.stays.current import BY_DELIVERY, StayTable
 from feedwarden.scratch import materialize
 from feedwarden.session import side_by_side, task_count
 from feedwarden.streaming.job import StreamJob
@@ -34,7 +34,7 @@ class CleanDeliveries(StreamJob):
             "ledger",
             "delivery_id bigint, source_file string, received_at timestamp_ntz, status string, "
             "failure string, total_rows bigint, output_rows bigint, invalid_rows bigint",
-            clustered_by="delivery_id",
+            clustered_by=BY_DELIVERY,
         )
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.batch_planning import plan_for
 from feedwarden.functions.times import plus_seconds
 from feedwarden.operators.running import by_time, over_later, smallest
 from feedwarden.plans.runs.ledger import first_saved, parse_states
@@ -10,7 +11,7 @@ from feedwarden.scratch import materialize
 from feedwarden.session import side_by_side
 from feedwarden.streaming.job import StreamJob
 from feedwarden.streaming.tails import read_tails
-from feedwarden.streaming.watcher import Releases
+from feedwarden.streaming.watcher import BY_PATH, Releases
 
 RUN_STATE_SCHEMA = "state_id bigint, run_id bigint, saved_at timestamp_ntz, state_json string"
 
@@ -52,7 +53,7 @@ class MissedArrivals(StreamJob):
             "picks",
             "state_id bigint, run_id bigint, saved_at timestamp_ntz, file_path string, "
             "sha256 string",
-            clustered_by="date(saved_at)",
+            clustered_by=BY_PATH,
         )
         self._answers = self.table(
             "answers",
@@ -77,12 +78,14 @@ class MissedArrivals(StreamJob):
             lambda: self._picks.write(batch_id, picks),
         )
 
+        plan_for(changed, picked)
         news = changed.select(*_CONTENT, "released_at").union(picked.select(*_CONTENT, "saved_at"))
         reach = plus_seconds(F.col("released_at"), -self.patience_seconds).alias("since")
         releases, starts = self._watcher.releases, news.select(*_CONTENT, reach)
         affected = materialize(
             read_tails(releases, "released_at", starts, batch_id + 1).dropna(subset="released_at")
         )
+        plan_for(changed, affected)
         arrived = affected.selectExpr(*_CONTENT, "seen_at AS since")
         candidates = read_tails(self._picks, "saved_at", arrived, batch_id + 1)
         answers = answer_releases(affected, candidates, self.patience_seconds)
@@ -102,7 +105,7 @@ class StalledRuns(StreamJob):
         super().__init__(spark, folder)
         self.allowed_seconds = allowed_seconds
         run = "run_id bigint, picked_at timestamp_ntz, succeeded_at timestamp_ntz"
-        self._runs = self.table("runs", run, ["run_id"], clustered_by="run_id")
+        self._runs = self.table("runs", run, ["run_id"], clustered_by="shiftright(run_id, 12)")
         # Each version lists all runs whose deadline was still ahead after that batch.
         self._open = self.table("open_runs", run)
         self._clock = self.table("clock", "latest timestamp_ntz")

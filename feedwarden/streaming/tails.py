@@ -1,29 +1,49 @@
 """Keeping an order-dependent result exact when its input can arrive in any order."""
 
+from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.batch_planning import broadcast_if_small, plan_for
+from feedwarden.functions.times import plus_seconds
 from feedwarden.operators.groups import join_groups
 from feedwarden.scratch import materialize
 from feedwarden.sinks.versioned import VersionedTable
 
 
+def _any_of(conditions: list[str]) -> str:
+    """A balanced disjunction, which stays shallow however many conditions there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else "false"
+    half = len(conditions) // 2
+    return f"({_any_of(conditions[:half])}) OR ({_any_of(conditions[half:])})"
+
+
 def read_tails(table: VersionedTable, time: str, starts: DataFrame, before: int) -> DataFrame:
     """The rows of each group in `starts` from its earliest `since` on, or without a `time`.
 
-    The table must be clustered by the date of `time`, so that older history is not even read.
+    The table must be clustered into a fixed number of buckets of groups. The scan is told for each
+    bucket from which day on it is wanted, so a late row makes it go back in that bucket only.
     """
-    keys = starts.drop("since").columns
-    earliest = starts.dropna(subset="since").groupBy(*keys).agg(F.min("since").alias("since"))
-    in_tail = f"({time} < since) IS NOT TRUE"
-    return table.read(
-        before,
-        narrow=lambda rows: join_groups(rows, earliest, keys).where(in_tail),
-        skip_below=starts.selectExpr("date(min(since))").scalar(),
-    )
+    keys, starts = starts.drop("since").columns, starts.dropna(subset="since")
+    buckets = defaultdict(list)
+    first_days = starts.groupBy(F.expr(table.clustered_by)).agg(F.expr("string(date(min(since)))"))
+    for bucket, day in first_days.collect():
+        buckets[day].append(str(bucket))
+    wanted = [
+        f"_cluster IN ({', '.join(them)}) AND ({time} IS NULL OR {time} >= TIMESTAMP_NTZ '{day}')"
+        for day, them in buckets.items()
+    ]
+    earliest = starts.groupBy(*keys).agg(F.min("since").alias("since"))
+
+    def tails(rows: DataFrame) -> DataFrame:
+        near = join_groups(rows.where(_any_of(wanted)), broadcast_if_small(earliest), keys)
+        return near.where(f"({time} < since) IS NOT TRUE")
+
+    return table.read(before, narrow=tails)
 
 
 @dataclass(frozen=True)
@@ -31,8 +51,8 @@ class TailRevision:
     """Recomputes, per group that a batch touched, only the stretch that the batch can affect.
 
     `compute` turns the `inputs` of a group, ordered by `time`, into `results`. Each result stands
-    for the inputs from its `span_start` until its `span_end` (null while it is open), and depends
-    on no others. A change therefore voids just the results that end after it.
+    for the inputs from its `span_start` until `reach_seconds` after its `span_end` (null while it
+    is open), and depends on no others. A change therefore voids just the results that end after it.
     """
 
     inputs: VersionedTable
@@ -42,13 +62,17 @@ class TailRevision:
     span_start: str
     span_end: str
     compute: Callable[[DataFrame], DataFrame]
+    reach_seconds: float = 0
 
     def apply(self, changed: DataFrame, version: int) -> DataFrame:
         """Follow the `changed` rows of that version of the inputs; returns the changed results."""
+        plan_for(changed)
         if version == 0:
             return self.results.write(version, self.compute(changed))
         changes = changed.selectExpr(*self.keys, f"{self.time} AS since")
-        void = materialize(read_tails(self.results, self.span_end, changes, before=version))
+        reached = changes.withColumn("since", plus_seconds(F.col("since"), -self.reach_seconds))
+        void = materialize(read_tails(self.results, self.span_end, reached, before=version))
+        plan_for(changed, void)
         starts = changes.union(void.selectExpr(*self.keys, self.span_start))
         tails = read_tails(self.inputs, self.time, starts, before=version + 1)
         return self.results.write(version, self.compute(tails), replacing=void)

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.batch_planning import plan_for
 from feedwarden.functions.paths import is_top_level_csv
 from feedwarden.functions.times import plus_seconds, time_literal
 from feedwarden.operators.groups import keep_last
@@ -23,14 +24,19 @@ from feedwarden.operators.running import (
 )
 from feedwarden.operators.throttle import throttle
 from feedwarden.scratch import materialize
+from feedwarden.session import side_by_side
 from feedwarden.sinks.versioned import VersionedTable
 from feedwarden.sources.landing import MIN_AGE_SECONDS
+from feedwarden.sources.tables import empty_table
 from feedwarden.streaming.job import StreamJob
-from feedwarden.streaming.tails import TailRevision
+from feedwarden.streaming.tails import TailRevision, read_tails
 
 QUIET_SECONDS = 2
 SUPPRESS_SECONDS = 30
 
+# The tables of these jobs are clustered into buckets of paths.
+BY_PATH = "pmod(hash(file_path), 1024)"
+
 _SNAPSHOT = "size_bytes bigint, modified_at timestamp_ntz, sha256 string"
 _EVENT = "event_id bigint, file_path string, seen_at timestamp_ntz"
 _VERSION = ("file_path", "modified_at", "size_bytes", "sha256")
@@ -41,6 +47,15 @@ FILE_EVENT_SCHEMA = (
 )
 
 
+def heartbeat(spark: SparkSession, now: datetime) -> DataFrame:
+    """An event about no file, which tells a quiet stream that it is `now` (UTC)."""
+    return spark.range(1, numPartitions=1).select(
+        F.lit(-1).cast("long").alias("event_id"),
+        time_literal(now).alias("seen_at"),
+        F.lit("heartbeat").alias("event_type"),
+    )
+
+
 def csv_arrivals(events: DataFrame) -> DataFrame:
     """The events by which a CSV file appears or changes directly in the landing folder."""
     return (
@@ -89,14 +104,12 @@ def _suppression(
     def suppress(rows: DataFrame) -> DataFrame:
         return throttle(rows.where("modified_at IS NOT NULL"), _VERSION, time, "event_id", seconds)
 
-    wait_ends = f"{time} + INTERVAL '{seconds:.6f}' SECOND"
-    kept = job.table(name, schema, ["event_id"], clustered_by=f"date({wait_ends})")
-    return TailRevision(events, kept, _VERSION, time, time, wait_ends, suppress)
+    kept = job.table(name, schema, ["event_id"], BY_PATH)
+    return TailRevision(events, kept, _VERSION, time, time, time, suppress, reach_seconds=seconds)
 
 
-def _due(releases: DataFrame, as_of: datetime | None) -> DataFrame:
-    due = F.col("released_at")
-    return releases.where(due.isNotNull() if as_of is None else due <= time_literal(as_of))
+def _due(rows: DataFrame, time: str, as_of: datetime | None) -> DataFrame:
+    return rows.where(F.isnotnull(time) if as_of is None else F.col(time) <= time_literal(as_of))
 
 
 class Arrivals(StreamJob):
@@ -105,14 +118,18 @@ class Arrivals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = f"{_EVENT}, event_type string, {_SNAPSHOT}"
-        self.arrivals = self.table("arrivals", schema, clustered_by="date(seen_at)")
+        self.arrivals = self.table("arrivals", schema, clustered_by=BY_PATH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return csv_arrivals(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        if batch_id == 0:
+            return self.arrivals.write(batch_id, batch.dropDuplicates())
         logged = materialize(batch.dropDuplicates())
-        known = self.arrivals.lookup(logged.select("event_id", "seen_at"), before=batch_id)
+        plan_for(logged)
+        starts = logged.selectExpr("file_path", "event_id", "seen_at AS since")
+        known = read_tails(self.arrivals, "seen_at", starts, before=batch_id)
         return self.arrivals.write(batch_id, logged.join(known, "event_id", "left_anti"))
 
     def read(self) -> DataFrame:
@@ -153,7 +170,7 @@ class Releases(Arrivals):
             f"{_EVENT}, waiting_since timestamp_ntz, released_at timestamp_ntz, {_SNAPSHOT}, "
             "merged_events bigint"
         )
-        self.releases = self.table("releases", schema, ["event_id"], "date(released_at)")
+        self.releases = self.table("releases", schema, ["event_id"], BY_PATH)
         self._settling = TailRevision(
             self.arrivals,
             self.releases,
@@ -169,11 +186,16 @@ class Releases(Arrivals):
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The releases due by `as_of` (UTC); without it, those still waiting as well."""
-        return _due(self.releases.read(), as_of).drop("seen_at", "waiting_since")
+        return _due(self.releases.read(), "released_at", as_of).drop("seen_at", "waiting_since")
 
 
 class Triggers(Releases):
-    """The whole watcher: one trigger, with the file's snapshot, for each run to start."""
+    """The whole watcher: one trigger, with the file's snapshot, for each run to start.
+
+    A trigger is appended to `triggers` once the stream's clock, the latest `seen_at` of any event,
+    has reached it. Until then it is `waiting`, and may still be cancelled. Only an event that is
+    logged after the clock has passed it can withdraw a trigger again.
+    """
 
     def __init__(
         self,
@@ -186,13 +208,53 @@ class Triggers(Releases):
         super().__init__(spark, folder, quiet_seconds, min_age_seconds)
         schema = f"event_id bigint, file_path string, released_at timestamp_ntz, {_SNAPSHOT}"
         self._suppression = _suppression(
-            self, "triggers", schema, self.releases, "released_at", suppress_seconds
+            self, "planned", schema, self.releases, "released_at", suppress_seconds
         )
+        schema = schema.replace("released_at", "triggered_at")
+        self.triggers = self.table("triggers", schema, ["event_id"], BY_PATH)
+        # Each version lists all that still waited after that batch, and has a row for its clock.
+        self._waiting = self.table("waiting", f"{schema}, clock timestamp_ntz")
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return stream
+
+    def _left_by(self, version: int) -> DataFrame:
+        left = self._waiting.change(version)
+        return empty_table(self.spark, self._waiting.schema) if left is None else left
 
     def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        return self._suppression.apply(super().apply(batch, batch_id), batch_id)
+        """Returns the triggers that became due."""
+        self._suppression.apply(super().apply(csv_arrivals(batch), batch_id), batch_id)
+        planned, cancelled = (
+            self._suppression.results.change(batch_id, live).toDF(*self.triggers.columns)
+            for live in (True, False)
+        )
+        left = self._left_by(batch_id - 1)
+        clocks = left.select("clock", "clock").union(batch.selectExpr("seen_at", "NULL"))
+        latest = clocks.toDF("now", "before").agg(F.max("now"), F.max("before")).first()
+        now, before = (time_literal(time or datetime.min) for time in latest)
+        revised = planned.union(cancelled)
+        standing = left.dropna(subset="event_id").join(revised, "event_id", "left_anti")
+        standing = standing.drop("clock").union(planned)
+        is_due = F.col("triggered_at") <= now
+        clock = self.spark.range(1, numPartitions=1).select(now.alias("clock"))
+        waiting = standing.where(~is_due).unionByName(clock, allowMissingColumns=True)
+        too_late = cancelled.where(F.col("triggered_at") <= before)
+        side_by_side(
+            self.spark,
+            lambda: self.triggers.write(batch_id, standing.where(is_due), replacing=too_late),
+            lambda: self._waiting.write(batch_id, waiting),
+        )
+        return self.triggers.change(batch_id, live=True)
+
+    def _batches_done(self) -> int:
+        return min(self.triggers.next_version(), self._waiting.next_version())
+
+    def waiting(self) -> DataFrame:
+        """The triggers that the stream's clock has not reached yet."""
+        return self._left_by(self._batches_done() - 1).dropna(subset="event_id").drop("clock")
 
     def read(self, as_of: datetime | None = None) -> DataFrame:
         """The triggers due by `as_of` (UTC); without it, those still waiting as well."""
-        triggers = _due(self._suppression.results.read(), as_of)
-        return triggers.withColumnRenamed("released_at", "triggered_at")
+        appended = self.triggers.read(before=self._batches_done())
+        return _due(appended.union(self.waiting()), "triggered_at", as_of)

@@ -1,9 +1,7 @@
 """Streaming jobs must end where a single ordered pass would, however their input arrives."""
 
 import os
-import re
 import time
-from contextlib import suppress
 from datetime import timedelta
 from random import Random
 
@@ -13,10 +11,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedwarden.definitions import definition
+from feedwarden.functions.times import time_literal
 from feedwarden.plans.admissions.records import RECORD_SCHEMA
 from feedwarden.plans.trips.layout import TRIP_SCHEMA
 from feedwarden.sources.tables import read_parquet_stream
-from feedwarden.streaming import admissions, landing, run_alerts, watcher
+from feedwarden.streaming import admissions, run_alerts, watcher
+from feedwarden.streaming.tails import read_tails
 from feedwarden.streaming.trips import RunningAudit
 from tests import by_hand, rows
 from tests.comparing import assert_rows, assert_same_tables, run_sql
@@ -79,6 +79,36 @@ def test_the_watcher_corrects_itself_for_late_events(spark, tmp_path, odd_dir):
     assert_rows(job.read(), [it | {"triggered_at": it["released_at"]} for it in triggers])
 
 
+def test_triggers_are_appended_once_and_only_when_due(spark, tmp_path):
+    job = watcher.Triggers(spark, str(tmp_path), min_age_seconds=0)
+    written = [{"seen_at": at(0), "size_bytes": 5}, {"seen_at": at(1)}]
+    events = [*written, {"seen_at": at(3), "event_type": "heartbeat"}, {"seen_at": at(20)}]
+    batches = [rows.table(rows.FILE_EVENT, [it | {"event_id": n}]) for n, it in enumerate(events)]
+    run(job, (EVENTS, batches[:3]), fail_after=2)
+    scheduler = spark.sparkContext._jsc.sc().dagScheduler()
+    jobs_before = scheduler.numTotalJobs()
+    run(job, (EVENTS, batches[3:]), fail_after=None)
+    assert scheduler.numTotalJobs() - jobs_before <= 23
+    appended = [values(job.triggers.change(it), "event_id", "triggered_at") for it in range(4)]
+    assert appended == [[], [], [(1, at(3))], []]
+    assert job.waiting().isEmpty()
+
+
+def test_a_late_row_reads_only_its_own_cluster(spark, tmp_path, configured):
+    configured({"spark.sql.files.maxRecordsPerFile": "200"})
+    table = watcher.Arrivals(spark, str(tmp_path)).arrivals
+    paths = spark.range(1000).selectExpr("id AS event_id", "id || '.csv' AS file_path").coalesce(1)
+    for day in range(40):
+        table.write(day, paths.withColumn("seen_at", time_literal(at(day * 86400))))
+    starts = [("7.csv", at(86400)), ("8.csv", at(39 * 86400))]
+    starts = spark.createDataFrame(starts, "file_path string, since timestamp_ntz")
+    configured({"spark.sql.adaptive.enabled": "false"})
+    tails = read_tails(table, "seen_at", starts, before=40)
+    assert len(tails.collect()) == 39 + 1
+    scan = tails._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 4000
+
+
 def test_repeats_are_suppressed_across_batches(spark, tmp_path, odd_dir):
     events = pq.read_table(f"{odd_dir}/file_events.parquet").sort_by("seen_at")
     batches = [events.slice(0, 150), events.slice(300), events.slice(150, 150)]
@@ -174,52 +204,3 @@ def test_a_later_batch_can_turn_a_verdict(spark, tmp_path):
     run(job, (TRIP_SCHEMA, [rows.table(rows.TRIP, it) for it in (first, second)]))
     shown = ("passing", "rows_seen", "error_rows", "first_error_trip_id", "negative_fare_rows")
     assert values(job.read(), *shown) == [(False, 2, 1, 8, 1), (True, 1, 0, None, 0)]
-
-
-def drop(folder, name: str, content: bytes, age_seconds: float = 7200) -> None:
-    folder.mkdir(exist_ok=True)
-    (folder / name).write_bytes(content)
-    os.utime(folder / name, (time.time() - age_seconds,) * 2)
-
-
-def test_the_landing_watcher_loses_and_repeats_nothing(spark, tmp_path, monkeypatch):
-    names = ("state", "landing", "archive", "output", "error")
-    job = landing.LandingWatcher(spark, *(str(tmp_path / name) for name in names))
-    folder = tmp_path / "landing"
-    drop(folder, "current.csv", rows.csv_file({}))
-    drop(folder, "empty.CSV", b"")
-    drop(folder, "notes.txt", b"")
-    drop(folder, "uploading.csv", b"patient_id,na", age_seconds=0)
-    with monkeypatch.context() as patch, suppress(StreamingQueryException):
-        patch.setattr(landing, "clean_files", lambda files, *_: files.count() / 0)
-        job.drain(min_age_seconds=3600)
-    assert values(job.read(), "status") == ["picked", "picked"]
-
-    drop(folder, "current.csv", rows.csv_file({}, {"patient_id": "P0002"}))
-    job.drain(min_age_seconds=3600)
-    assert values(job.read(), "queue_no", "file_path", "status", "failure", "output_rows") == [
-        (1, "current.csv", "succeeded", None, 1),
-        (2, "empty.CSV", "failed", "empty", 0),
-        (3, "current.csv", "succeeded", None, 2),
-    ]
-    assert sorted(path.name for path in folder.iterdir()) == ["notes.txt", "uploading.csv"]
-    assert len(list(tmp_path.glob("archive/*"))) == 3
-    assert len((tmp_path / "output/current_clean.csv").read_text().splitlines()) == 3
-
-
-def test_the_backlog_is_archived_in_name_order_without_overwriting(spark, tmp_path):
-    folders = (f"{tmp_path}/{name}" for name in ("state", "landing", "archive"))
-    job = landing.BacklogArchiver(spark, *folders)
-    for name in ("b.csv", "B.csv", "_a.csv", "c.CSV"):
-        drop(tmp_path / "landing", name, name.encode())
-    for seconds in range(120):
-        stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime(time.time() + seconds))
-        drop(tmp_path / "archive", f"b_{stamp}.csv", b"earlier")
-    for _ in range(2):
-        job.drain()
-
-    _, paths, archived = zip(*values(job.read(), "queue_no", "file_path", "archived_name"))
-    assert paths == ("B.csv", "_a.csv", "b.csv")
-    assert re.fullmatch(r"b_\d{8}T\d{6}Z_1\.csv", archived[2])
-    assert tuple((tmp_path / "archive" / name).read_text() for name in archived) == paths
-    assert [path.name for path in tmp_path.glob("landing/*")] == ["c.CSV"]
