@@ -21,3 +21,7 @@ class MissingInputError(FeedError, FileNotFoundError):
 
 class PublishError(FeedError):
     """Output is empty, incomplete or does not reconcile with its input."""
+
+
+class StorageError(FeedError):
+    """A store failed to deliver a file, which says nothing about the file itself."""

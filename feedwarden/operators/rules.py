@@ -3,6 +3,7 @@
 import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,10 +39,15 @@ def tally(frame: DataFrame, by: Sequence[str], checks: Sequence[Check]) -> DataF
 
     Returns one row per group with `rows_read` and `findings`, an array of `severity`,
     `check_name`, `column_name`, `detail` and `affected_rows` for each check that found something.
+    Checks that agree in all four labels are added up.
     """
-    described = json.dumps([{name: getattr(check, name) for name in _LABELS} for check in checks])
+    merged: dict[tuple, Column] = {}
+    for check in checks:
+        label, count = attrgetter(*_LABELS)(check), F.count_if(as_column(check.offends))
+        merged[label] = merged[label] + count if label in merged else count
+    described = json.dumps([dict(zip(_LABELS, label)) for label in merged])
     labels = F.from_json(F.lit(described), f"array<struct<{_LABEL_FIELDS}>>")
-    counts = F.array(*(F.count_if(as_column(check.offends)) for check in checks))
+    counts = F.array(*merged.values())
     findings = F.zip_with(labels, counts, lambda label, n: label.withField("affected_rows", n))
     return frame.groupBy(*by).agg(
         F.count("*").alias("rows_read"),

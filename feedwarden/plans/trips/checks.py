@@ -19,6 +19,8 @@ from feedwarden.plans.trips.layout import (
 KNOWN_CODES = (1, 2, 3, 4, 5, 6)
 MAX_PASSENGERS = 9
 
+NULL_CHECK = "mandatory_null_check"
+
 # These conditions, like all below, expect NaN to have been turned into null.
 REVERSED = f"{DROPOFF} < {PICKUP}"
 ZERO_DURATION = f"{DROPOFF} = {PICKUP}"
@@ -29,7 +31,7 @@ UNKNOWN_PAYMENT = f"payment_type NOT IN {KNOWN_CODES}"
 
 def _null_error(column: str) -> Check:
     detail = "Null values found in mandatory column"
-    return Check(ERROR, "mandatory_null_check", column, f"{column} IS NULL", detail)
+    return Check(ERROR, NULL_CHECK, column, f"{column} IS NULL", detail)
 
 
 def _minimum_error(column: str, bound: int) -> Check:

@@ -6,27 +6,15 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    NumericType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
 
 from feedwarden.errors import MissingInputError
-from feedwarden.functions.numbers import parse_number
-from feedwarden.functions.text import strip
-from feedwarden.functions.times import from_epoch_micros, parse_time
-from feedwarden.operators.columns import quoted
 from feedwarden.plans.trips import layout
-from feedwarden.sources.parquet_files import describe_files, open_parquet_files
-from feedwarden.sources.tables import empty_table, load_table
-
-# The publisher's spellings of the columns that this library names in lower case.
-PUBLISHED_SPELLINGS = ("VendorID", "RatecodeID", "PULocationID", "DOLocationID", "Airport_fee")
+from feedwarden.plans.trips.raw_files import TYPED, RawReader, without_audit_columns
+from feedwarden.scratch import materialize
+from feedwarden.sources.folder import folder_at
+from feedwarden.sources.listing import list_files
+from feedwarden.sources.parquet_files import read_footers
+from feedwarden.sources.tables import load_table
 
 # Leaves room for a trillion rows per file in a `trip_id` that starts with the file's yyyyMM.
 _IDS_PER_FILE = 10**12
@@ -59,42 +47,11 @@ def feed_from_tables(spark: SparkSession, data_dir: str) -> TripFeed:
     return TripFeed(load_table(spark, data_dir, "trips"), load_table(spark, data_dir, "trip_files"))
 
 
-def _convert(name: str, found: DataType, wanted: DataType) -> Column:
-    column = F.col(quoted(name))
-    if isinstance(wanted, TimestampNTZType):
-        if isinstance(found, TimestampType):
-            return from_epoch_micros(F.unix_micros(column))
-        return column if found == wanted else parse_time(strip(column.cast("string")))
-    if isinstance(wanted, NumericType) and not isinstance(found, NumericType):
-        column = parse_number(strip(column.cast("string")))
-    return column.try_cast(wanted)
-
-
-def _common_schema(raws: Sequence[DataFrame]) -> StructType:
-    """The standard columns, then the unknown ones; as text where the files disagree on a type."""
-    standard = StructType.fromDDL(layout.TRIP_SCHEMA)
-    unknown: dict[str, StructField] = {}
-    for field in (it for raw in raws for it in raw.schema if it.name.lower() not in standard.names):
-        first = unknown.get(field.name.lower(), field)
-        kind = field.dataType if field.dataType == first.dataType else StringType()
-        unknown[field.name.lower()] = StructField(first.name, kind)
-    return StructType([*standard, *unknown.values()])
-
-
-def _conform(raw: DataFrame, schema: StructType) -> DataFrame:
-    """Give the columns their common types; publishers change them between months."""
-    wanted = {field.name.lower(): field.dataType for field in schema}
-    differing = [field for field in raw.schema if field.dataType != wanted[field.name.lower()]]
-    return raw.withColumns(
-        {it.name: _convert(it.name, it.dataType, wanted[it.name.lower()]) for it in differing}
-    )
-
-
-def _text_view(raw: DataFrame, schema: StructType) -> DataFrame | None:
-    """The text columns of `raw` that should have been numbers or times, if it has any."""
-    typed = {field.name for field in schema if field.dataType.typeName() != "string"}
-    mistyped = [name for name, kind in raw.dtypes if kind == "string" and name in typed]
-    return raw.select("source_file", *mistyped) if mistyped else None
+def _common_columns(unknown: DataFrame) -> list[tuple[str, str]]:
+    """The distinct names among the files' unknown columns; as text where their types differ."""
+    kind = F.expr("if(min(column_type) = max(column_type), min(column_type), 'string')")
+    columns = unknown.where(~F.col("column_name").isin(*layout.LINEAGE))
+    return sorted(map(tuple, columns.groupBy("column_name").agg(kind).collect()))
 
 
 def _union(frames: Sequence[DataFrame]) -> DataFrame:
@@ -106,25 +63,28 @@ def feed_from_folder(
 ) -> TripFeed:
     """The feed in a folder of raw monthly Parquet files, each read with its own schema.
 
-    Every file is listed, but only those of `periods`, if given, are opened.
+    Every file is listed, but only the rows of `periods`, if given, are read. Numbers are doubles,
+    so that the audit sees them as they came.
     """
-    wanted = None if periods is None else {layout.file_for(period) for period in periods}
-    spellings = {name: name.lower() for name in PUBLISHED_SPELLINGS}
-    opened = open_parquet_files(spark, raw_dir, wanted, spellings)
-
-    month = F.replace(layout.period_of("source_file"), F.lit("-")).cast("long")
-    trip_id = F.zeroifnull(month) * _IDS_PER_FILE + F.col("_metadata.row_index") + 1
-    raws = [
-        raw.withColumn("source_file", F.lit(name)).withColumn("trip_id", trip_id)
-        for name, raw in opened.items()
-        if raw is not None
-    ]
-    schema = _common_schema(raws)
-    texts = [view for view in (_text_view(raw, schema) for raw in raws) if view is not None]
+    reader = RawReader(folder_at(spark, raw_dir), strict=False)
+    visible = list_files(spark, reader.folder).where(~F.col("file_path").rlike("^[._]"))
+    files = wanted = materialize(read_footers(visible, reader.folder))
+    if periods is not None:
+        wanted = files.where(F.col("file_path").isin([layout.file_for(it) for it in periods]))
+    rows = reader.read(wanted, _common_columns(wanted.select(F.inline(reader.unknown_columns()))))
+
+    source_file = F.col("file_path").alias("source_file")
+    month = F.replace(layout.period_of("file_path"), F.lit("-")).cast("long")
+    trip_id = (F.zeroifnull(month) * _IDS_PER_FILE + F.col("row_no")).alias("trip_id")
+    footer = reader.known_columns()
+    typed = F.filter(footer, lambda it: it.column_name.isin(*TYPED))
+    has_text = F.array_contains(typed["column_type"], "string")
+    texts = (F.col(f"{name}_text").alias(name) for name in TYPED)
+    trips = without_audit_columns(rows).select(trip_id, source_file, "*")
     return TripFeed(
-        rows=_union([empty_table(spark, schema), *(_conform(raw, schema) for raw in raws)]),
-        files=describe_files(spark, opened),
-        as_text=_union(texts) if texts else None,
+        rows=trips.drop("file_path", "row_no"),
+        files=files.select(source_file, footer.alias("footer")),
+        as_text=reader.read(wanted.where(has_text)).select(source_file, *texts),
     )
 
 

@@ -11,6 +11,7 @@ from feedwarden.errors import PublishError
 from feedwarden.operators.rules import ERROR, Check
 from feedwarden.plans.trips import audit, layout
 from feedwarden.plans.trips.enrich import enrich
+from feedwarden.plans.trips.failure_reports import FailureReports, write_failure_reports
 from feedwarden.plans.trips.feed import TripFeed, select_periods
 from feedwarden.scratch import materialize
 from feedwarden.session import side_by_side
@@ -32,6 +33,7 @@ class LoadResult:
     """`outcomes` has `status` and `rows_read` per file; `published` is the whole output table."""
 
     outcomes: DataFrame
+    reports: FailureReports
     published: DataFrame
 
 
@@ -64,8 +66,9 @@ def load_months(
     """Publish each file that passes the audit as its period's partition of `output_dir`.
 
     A file that fails leaves its period as it was, so the same job applies reissued editions.
-    Error reports go to `{error_dir}/errors` and warning counts to `{error_dir}/warnings`.
-    The trips are scanned twice, once to audit and once to write, and never shuffled.
+    Its errors go to the table `{error_dir}/errors` and to a readable report, and warning counts
+    to `{error_dir}/warnings`. The trips are scanned twice, once to audit and once to write, and
+    never shuffled.
     """
     spark = feed.rows.sparkSession
     if periods is not None:
@@ -76,8 +79,9 @@ def load_months(
     accepted = _for_publishing(feed.only_files([layout.file_for(it) for it in passed]).rows)
 
     warnings = audit.list_findings(verdicts, "warnings")
-    side_by_side(
+    reports, *_ = side_by_side(
         spark,
+        lambda: write_failure_reports(verdicts, error_dir),
         lambda: replace_partitions(accepted, output_dir, "period"),
         lambda: append_report(audit.error_report(verdicts), f"{error_dir}/errors"),
         lambda: append_report(warnings, f"{error_dir}/warnings"),
@@ -96,7 +100,7 @@ def load_months(
         "warning_categories",
         "warning_rows",
     )
-    return LoadResult(outcomes, published)
+    return LoadResult(outcomes, reports, published)
 
 
 def backfill(

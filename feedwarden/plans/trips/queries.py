@@ -15,10 +15,12 @@ from feedwarden.plans.trips import audit, load, matching, models, monitoring, pr
 from feedwarden.plans.trips.checks import ERROR_CHECKS
 from feedwarden.plans.trips.enrich import enrich
 from feedwarden.plans.trips.feed import TripFeed, describe_gaps, feed_from_tables, scan_files
+from feedwarden.plans.trips.raw_files import schema_drift
 from feedwarden.plans.trips.rule_table import audit_by_rule_table
 from feedwarden.scratch import materialize, scratch_folder
 from feedwarden.sinks.reports import append_report
 from feedwarden.sinks.snapshots import NothingToPublishError, publish_area, take_snapshot
+from feedwarden.sources.parquet_files import footers_of_bytes
 from feedwarden.sources.tables import empty_table, load_table, read_parquet
 
 log = logging.getLogger(__name__)
@@ -63,6 +65,11 @@ def trip_files_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit.check_schemas(load_table(spark, data_dir, "trip_files"))
 
 
+def trips_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns that appear, vanish or change type between a fleet's raw monthly files."""
+    return schema_drift(footers_of_bytes(load_table(spark, data_dir, "raw_trip_files")))
+
+
 def trips_audit_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of the nulls and out-of-range values that withhold a file."""
     findings = audit.list_findings(audit.audit_values(_trips(spark, data_dir), ERROR_CHECKS))
@@ -145,13 +152,13 @@ def trips_backfill_resume(spark: SparkSession, data_dir: str) -> DataFrame:
 def trips_publish_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in two snapshots, taken before and after the reissued files were applied."""
     area = scratch_folder(spark, "trip-snapshots")
-    output = f"{area}/output"
+    processed, output = f"{area}/processed", f"{area}/output"
     stored = "trip_id bigint, period string"
     copies = empty_table(spark, f"{stored}, snapshot_no int, snapshot_folder string")
     for number, feed in enumerate(_editions(spark, data_dir), start=1):
-        load.load_months(feed, output, f"{area}/error")
+        load.load_months(feed, processed, f"{area}/error")
         with suppress(NothingToPublishError):
-            publish_area(spark, processed=output, output=output, partition_column="period")
+            publish_area(spark, processed, output, "period")
             snapshot = take_snapshot(spark, output, f"{area}/store", SNAPSHOT_PREFIX)
             labels = (F.lit(number), F.lit(posixpath.basename(snapshot)))
             copies = copies.union(read_parquet(spark, snapshot, stored).select("*", *labels))

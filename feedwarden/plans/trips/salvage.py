@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from feedwarden.errors import PublishError
 from feedwarden.functions.paths import as_file_name
-from feedwarden.functions.times import month_of, utc_now
+from feedwarden.functions.times import month_of
 from feedwarden.operators.columns import nans_to_nulls
 from feedwarden.operators.rules import any_offence, names_where
 from feedwarden.plans.trips import layout
 from feedwarden.plans.trips.checks import ERROR_CHECKS
 from feedwarden.plans.trips.enrich import enrich
 from feedwarden.session import side_by_side
-from feedwarden.sinks.partitions import replace_partitions
+from feedwarden.sinks.partitions import replace_shares
 from feedwarden.sources.tables import read_parquet
 
 _FILE = "from_file"
@@ -23,6 +23,16 @@ def _by_file(trips: DataFrame) -> DataFrame:
     return trips.withColumn(_FILE, as_file_name("source_file"))
 
 
+def _files_of(trips: DataFrame) -> DataFrame:
+    return _by_file(trips.select("source_file").distinct())
+
+
+def _replace_files(rows: DataFrame, trips: DataFrame, table: str, *within: str) -> DataFrame:
+    """Make `rows` all that `table` holds of the files in `trips`; returns the whole table."""
+    replace_shares(_by_file(rows), table, _files_of(trips).select(_FILE), *within, _FILE)
+    return read_parquet(trips.sparkSession, table, rows.schema)
+
+
 def name_bad_columns(trips: DataFrame) -> DataFrame:
     """The trips unchanged, plus `bad_columns`: those in which each has an audit error."""
     errors = {
@@ -36,15 +46,13 @@ def name_bad_columns(trips: DataFrame) -> DataFrame:
 def quarantine_rows(trips: DataFrame, output_dir: str, error_dir: str) -> DataFrame:
     """Publish the good trips enriched and set the bad ones aside; returns where each one went.
 
-    Both outputs get a new folder per run, so a file that was mended since leaves nothing stale.
+    A file that is loaded again replaces its share of both outputs, even with no rows at all.
     """
     spark = trips.sparkSession
-    run = f"{utc_now():%Y%m%dT%H%M%S%fZ}"
     judged = name_bad_columns(trips)
 
     def write(rows: DataFrame, area: str) -> DataFrame:
-        _by_file(rows).write.partitionBy(_FILE).parquet(f"{area}/{run}", compression="snappy")
-        return read_parquet(spark, f"{area}/{run}", rows.schema)
+        return _replace_files(rows, trips, area).join(_files_of(trips), "source_file", "left_semi")
 
     good = enrich(judged.where("bad_columns = ''").drop("bad_columns"))
     published, quarantined, rows_read = side_by_side(
@@ -65,14 +73,12 @@ def refile_by_pickup(trips: DataFrame, table: str) -> DataFrame:
     """Write enriched trips under the month in which they took place; returns the whole table.
 
     Each source file has its own partition within a month. Late trips therefore join a month
-    without it being rewritten, and loading a file again replaces only that file's share of
-    the months that it has trips in.
+    without it being rewritten, and loading a file again replaces that file's share of every month.
     """
     refiled = enrich(trips).withColumn(
         "pickup_period", F.coalesce(month_of(F.col(layout.PICKUP)), F.lit("unknown"))
     )
-    replace_partitions(_by_file(refiled), table, "pickup_period", _FILE)
-    return read_parquet(trips.sparkSession, table, refiled.schema)
+    return _replace_files(refiled, trips, table, "pickup_period")
 
 
 def lateness(refiled: DataFrame) -> DataFrame:

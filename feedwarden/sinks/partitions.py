@@ -1,6 +1,18 @@
 """Partitioned Parquet output."""
 
+import posixpath
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from feedwarden.operators.file_tasks import for_each_file
+from feedwarden.scratch import materialize
+from feedwarden.sources.folder import folder_at
+from feedwarden.sources.tables import read_parquet
+
+# A file in a partition that says what it was made from. Replacing the partition removes it.
+_MARK = "_ORIGIN"
 
 
 def replace_partitions(frame: DataFrame, table: str, *partition_columns: str) -> None:
@@ -15,3 +27,51 @@ def replace_partitions(frame: DataFrame, table: str, *partition_columns: str) ->
         .partitionBy(*partition_columns)
         .parquet(table, compression="snappy")
     )
+
+
+def replace_shares(
+    frame: DataFrame, table: str, owners: DataFrame, *partition_columns: str
+) -> None:
+    """`replace_partitions`, which also empties the owners' partitions that get no rows this time.
+
+    `owners` holds values of one of the partition columns, such as the files being loaded.
+    """
+
+    def their_files() -> DataFrame:
+        stored = read_parquet(frame.sparkSession, table, frame.schema)
+        files = stored.select(*owners.columns, F.input_file_name().alias("file")).distinct()
+        return files.join(owners, owners.columns, "left_semi").select("file")
+
+    earlier = materialize(their_files())
+    replace_partitions(frame, table, *partition_columns)
+    if earlier.isEmpty():
+        return
+    nothing = frame.drop(*partition_columns).limit(0)
+    left_over = earlier.intersect(their_files()).collect()
+    for partition in {posixpath.dirname(unquote(file)) for (file,) in left_over}:
+        nothing.write.mode("overwrite").parquet(partition)
+
+
+def unmarked_partitions(partitions: DataFrame, table: str) -> DataFrame:
+    """The rows whose `partition`, a folder within `table`, is not marked with their `origin`."""
+    folder = folder_at(partitions.sparkSession, table)
+
+    def compare(row: dict) -> dict:
+        mark = f"{row['partition']}/{_MARK}"
+        found = folder.exists(mark) and folder.map(mark).to_pybytes().decode()
+        return {"is_marked": found == row["origin"]}
+
+    compared = for_each_file(partitions, ["partition"], compare, "is_marked boolean")
+    return materialize(compared.where("NOT is_marked").drop("is_marked"))
+
+
+def mark_partitions(partitions: DataFrame, table: str) -> None:
+    """Note in each `partition` of `table` the `origin` that it was just written from."""
+    folder = folder_at(partitions.sparkSession, table)
+
+    def mark(row: dict) -> dict:
+        folder.write(f"{row['partition']}/{_MARK}", row["origin"].encode())
+        return {"is_marked": True}
+
+    marks = partitions.select("partition", "origin")
+    materialize(for_each_file(marks, ["partition"], mark, "is_marked boolean"))

@@ -1,16 +1,21 @@
-"""Copying a published Parquet area, byte for byte and file by file across the cluster."""
+"""Copying a Parquet area: its changed partitions to the output, or all of it to a snapshot."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.errors import PublishError
 from feedwarden.functions.times import STAMP_FORMAT, utc_now
+from feedwarden.scratch import materialize
+from feedwarden.session import side_by_side
 from feedwarden.sinks.named_files import copy_files
-from feedwarden.sinks.partitions import replace_partitions
+from feedwarden.sinks.partitions import mark_partitions, replace_partitions, unmarked_partitions
 from feedwarden.sources import hadoop
 from feedwarden.sources.folder import folder_at
+from feedwarden.sources.listing import list_files
+from feedwarden.sources.parquet_files import read_footers
 from feedwarden.sources.tables import read_parquet
 
 
@@ -23,20 +28,49 @@ def _require_rows(spark: SparkSession, area: str) -> None:
         raise NothingToPublishError(f"{area} holds no rows")
 
 
-def publish_area(spark: SparkSession, processed: str, output: str, partition_column: str) -> None:
-    """Bring the partitions of `processed` into `output`, unless the two are the same place."""
-    _require_rows(spark, processed)
-    if hadoop.qualify(spark, processed) != hadoop.qualify(spark, output):
-        rows = spark.read.option("mergeSchema", True).parquet(processed)
-        replace_partitions(rows, output, partition_column)
-
-
 def _parquet_files(spark: SparkSession, area: str) -> DataFrame:
     """The data files under `area`, by relative path; their content is not read."""
-    listing = spark.read.format("binaryFile").options(
-        recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    hidden = F.col("file_path").rlike(r"(?:\A|/)[._]")
+    listing = list_files(spark, folder_at(spark, area), recursive=True)
+    return listing.where(F.col("file_path").endswith(".parquet") & ~hidden)
+
+
+def _copy(partitions: DataFrame, processed: str, output: str, columns: tuple[str, ...]) -> None:
+    """Copy partitions that have the same schema, leaving their names exactly as they are."""
+    spark = partitions.sparkSession
+    names = partitions.select("partition").collect()
+    paths = [hadoop.escape_glob(f"{processed}/{name}") for (name,) in names]
+    schema = spark.read.parquet(paths[0]).schema
+    for name in columns:
+        schema.add(name, "string")
+    rows = spark.read.schema(schema).option("basePath", processed).parquet(*paths)
+    replace_partitions(rows, output, *columns)
+
+
+def publish_area(spark: SparkSession, processed: str, output: str, *partition_columns: str) -> None:
+    """Bring the new and changed partitions of `processed` into `output`, if that is elsewhere.
+
+    Every write gives its files new names, so a partition has changed if their names have.
+    """
+    _require_rows(spark, processed)
+    if hadoop.qualify(spark, processed) == hadoop.qualify(spark, output):
+        return
+    partitions = (
+        _parquet_files(spark, processed)
+        .groupBy(F.regexp_replace("file_path", r"/[^/]*+\z", "").alias("partition"), "problem")
+        .agg(
+            F.hex(F.bit_xor(F.xxhash64("file_path", "size_bytes"))).alias("origin"),
+            F.min("file_path").alias("file_path"),
+        )
+    )
+    changed = read_footers(unmarked_partitions(partitions, output), folder_at(spark, processed))
+    changed = materialize(changed.select("partition", "origin", F.to_json("footer").alias("shape")))
+    copies = (
+        partial(_copy, changed.where(F.col("shape") == shape), processed, output, partition_columns)
+        for (shape,) in changed.select("shape").distinct().collect()
     )
-    return listing.load(area).select(F.substr("path", F.lit(len(area) + 2)).alias("name"))
+    side_by_side(spark, *copies)
+    mark_partitions(changed, output)
 
 
 def take_snapshot(spark: SparkSession, area: str, store: str | None, prefix: str) -> str | None:
@@ -55,8 +89,8 @@ def take_snapshot(spark: SparkSession, area: str, store: str | None, prefix: str
 
     source = folder_at(spark, area).uri
     files = _parquet_files(spark, area).withColumn("source_folder", F.lit(source))
-    whole = files.selectExpr("*", "name AS target_name", "0 AS part", "1 AS parts")
-    failure = copy_files(whole, snapshot).where("error IS NOT NULL").first()
+    named = files.selectExpr("source_folder", "file_path AS name", "file_path AS target_name")
+    failure = copy_files(named, snapshot).where("error IS NOT NULL").first()
     if failure:
         raise PublishError(f"could not copy {failure.name} to {snapshot}: {failure.error}")
     folder_at(spark, snapshot).write("_SUCCESS", b"")

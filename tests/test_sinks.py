@@ -1,30 +1,34 @@
 """Outputs must survive failed writes, reruns and odd names."""
 
+import csv
+import json
 from pathlib import Path
 from urllib.parse import urlsplit
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedwarden.errors import PublishError
+from feedwarden.plans.admissions.outputs import publish_deliveries, read_clean
 from feedwarden.scratch import scratch_folder, transient_scratch
 from feedwarden.sinks import named_files
-from feedwarden.sinks.named_files import read_csv_outputs, write_outputs
+from feedwarden.sinks.named_files import write_outputs
 from feedwarden.sinks.partitions import replace_partitions
 from feedwarden.sinks.reports import append_report
 from feedwarden.sinks.snapshots import NothingToPublishError, publish_area, take_snapshot
 from feedwarden.sinks.versioned import VersionedTable
 from feedwarden.sources.folder import folder_at
-from tests.rows import values
+from tests.rows import RECORD, frame, values
 
 
 def pairs(spark, **by_key: int):
     return spark.createDataFrame(pa.table({"key": list(by_key), "value": list(by_key.values())}))
 
 
-def failing(frame):
-    return frame.repartition(2).withColumn("value", F.expr("bigint(raise_error(key || ' broke'))"))
+def failing(rows):
+    return rows.repartition(2).withColumn("value", F.expr("bigint(raise_error(key || ' broke'))"))
 
 
 def test_partitions_are_replaced_singly_and_only_on_success(spark, tmp_path):
@@ -76,32 +80,67 @@ def test_versioned_table_upserts_withdraws_and_replays(spark, tmp_path):
     assert values(table.lookup(pairs(spark, b=0, c=0).select("key")), "value") == [3]
 
 
-def test_a_large_output_is_split_and_a_smaller_rerun_leaves_none_of_it(spark, tmp_path):
-    def write(row_count: int):
-        outputs = pairs(spark, big=row_count, none=0).selectExpr(
+def test_merged_files_hold_ordered_ranges_of_clusters(spark, tmp_path, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    table = VersionedTable(spark, str(tmp_path), "id bigint", ["id"], "id % 50", merge_every=2)
+    for version in range(3):
+        table.write(version, spark.range(version * 500, version * 500 + 500))
+    clusters = (pq.read_table(it)["_cluster"].to_pylist() for it in tmp_path.glob("*merged/part*"))
+    files = sorted(clusters)
+    assert len(files) == 8 and sum(files, []) == sorted(number % 50 for number in range(1000))
+
+
+def test_an_output_is_one_ordered_file_at_every_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(named_files, "ROWS_PER_TASK", 3000)
+    for size in (35_000, 3):
+        sizes = {"big": size, "small": 2, "none": 0}
+        outputs = pairs(spark, **sizes).selectExpr(
             "key", "key || '.csv' AS name", "'n' AS header", "value AS row_count"
         )
-        lines = spark.range(row_count).selectExpr(
-            "'big' AS key", "id AS position", "string(id) AS line"
+        lines = spark.range(size - 1, -3, -1).selectExpr(
+            "if(id < 0, 'small', 'big') AS key",
+            "id AS position",
+            "string(if(id < 0, id + 2, id)) AS line",
         )
-        return write_outputs(outputs, lines, "key", str(tmp_path), rows_per_file=12_000)
-
-    def read() -> list[int]:
-        return values(read_csv_outputs(spark, str(tmp_path), ".csv", "n int"), "n")
-
-    sizes = values(write(35_000).where("name = 'big.csv'"), "row_count")
-    assert len(sizes) == 3 and sum(sizes) == 35_000 and max(sizes) < 12_500
-    assert read() == list(range(35_000))
-    write(3)
-    assert read() == [0, 1, 2]
-    assert (tmp_path / "big.csv").read_text() == "n\n0\n1\n2\n"
-    assert (tmp_path / "none.csv").read_text() == "n\n"
+        receipts = write_outputs(outputs, lines, "key", str(tmp_path))
+        assert dict(receipts.collect()) == {f"{key}.csv": it for key, it in sizes.items()}
+        assert {it.stem: it.read_text().split("\n") for it in tmp_path.iterdir()} == {
+            key: ["n", *map(str, range(count)), ""] for key, count in sizes.items()
+        }
+
+
+def test_the_mirror_holds_exactly_what_is_reported_for_a_large_delivery(spark, tmp_path):
+    ids = F.expr("explode(sequence(1, 250000))")
+    records = frame(spark, RECORD, {}).withColumn("record_id", ids)
+    varied = {
+        "patient_id": F.expr("format_string('P%04d', record_id % 10000)"),
+        "discharge_date": F.expr("string(date_add('2025-03-04', int(record_id / 10000)))"),
+    }
+    folders = (str(tmp_path / it) for it in ("output", "error", "mirror"))
+    mirrored = publish_deliveries(records.repartition(4).withColumns(varied), *folders).mirrored
+    reported = dict(values(mirrored, "target_name", "row_count"))
+    assert reported == {"march_clean.csv": 250_000, "march_invalid.csv": 0, "march_summary.json": 1}
+    assert {it.name for it in tmp_path.glob("mirror/*")} == set(reported)
+    with open(tmp_path / "mirror/march_clean.csv", newline="") as clean:
+        assert [int(row["record_id"]) for row in csv.DictReader(clean)] == list(range(1, 250_001))
+    summary = json.loads((tmp_path / "mirror/march_summary.json").read_text())
+    assert summary["output_rows"] == 250_000
+
+
+def test_odd_text_survives_being_written_and_read_back(spark, tmp_path):
+    # Made up for the test.
+    names = ['a\0"b', 'a"\0"\0b', "a\0b", '"\0', 'a\\"b\\', "a,\r\nb\rc", "#a"]
+    records = ({"patient_id": f"P000{number}", "name": it} for number, it in enumerate(names))
+    publish_deliveries(frame(spark, RECORD, *records), f"{tmp_path}/output", f"{tmp_path}/error")
+    assert values(read_clean(spark, f"{tmp_path}/output"), "name") == sorted(names)
 
 
 def test_input_that_breaks_off_writes_no_half_file(spark, tmp_path):
-    lines = {"name": ["a", "a", "a", "b", "b"], "line": [b"n", b"1", None, b"n", b"1"]}
-    batch = pa.record_batch(lines | {"part": [0] * 5, "parts": [1] * 5})
-    list(named_files._write_closed_files(folder_at(spark, str(tmp_path)), [batch[:1], batch[1:]]))
+    lines = {"name": ["a", None, "a", "b", None], "line": [b"n\n", b"1\n", b"\n", b"n\n", b"1\n"]}
+    batch = pa.record_batch(lines | {"presorted": [None] * 5})
+    folder = folder_at(spark, str(tmp_path))
+    with pytest.raises(PublishError, match="broke off"):
+        list(named_files._write_closed_files(folder, [batch[:1], batch[1:]]))
     assert {it.name: it.read_text() for it in tmp_path.iterdir()} == {"a": "n\n1\n"}
 
 
@@ -130,6 +169,15 @@ def test_snapshots_are_complete_ordered_and_never_altered(spark, tmp_path):
     ]
 
 
+def test_only_changed_partitions_are_copied(spark, tmp_path):
+    copies = []
+    for rows in (pairs(spark, a=1, **{"007": 1}), pairs(spark, a=2)):
+        replace_partitions(rows, f"{tmp_path}/processed", "key")
+        publish_area(spark, f"{tmp_path}/processed", f"{tmp_path}/output", "key")
+        copies.append(set(tmp_path.glob("output/*/part*")))
+    assert {path.parent.name for path in copies[0] & copies[1]} == {"key=007"}
+
+
 def test_a_snapshot_is_taken_through_a_mount_table(spark, tmp_path):
     spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.lake.link./data", tmp_path.as_uri())
     replace_partitions(pairs(spark, a=1), "viewfs://lake/data/output", "key")

@@ -187,6 +187,22 @@ def test_refiling_a_file_twice_keeps_the_other_files_of_its_month(spark, tmp_pat
     ]
 
 
+def test_refiling_a_corrected_file_leaves_nothing_in_its_old_months(spark, tmp_path):
+    table = str(tmp_path / "by month")
+    salvage.refile_by_pickup(frame(spark, TRIP, {}, {PICKUP: datetime(2025, 1, 1)}), table)
+    salvage.refile_by_pickup(frame(spark, TRIP, {}, {}), table)
+    stored = spark.read.parquet(table)
+    assert values(stored, "trip_id", "pickup_period") == [(1, "2025-03"), (2, "2025-03")]
+
+
+def test_quarantining_a_mended_file_leaves_each_trip_once(spark, areas):
+    first_edition = frame(spark, TRIP, {}, {"pulocationid": 0}, {"source_file": "x"})
+    salvage.quarantine_rows(first_edition, *areas)
+    placed = salvage.quarantine_rows(frame(spark, TRIP, {}, {}), *areas)
+    assert values(placed, "trip_id", "destination") == [(1, "published"), (2, "published")]
+    assert [values(spark.read.parquet(area), "trip_id") for area in areas] == [[1, 2, 3], []]
+
+
 def test_quarantined_trips_are_stored_unchanged(spark, areas):
     salvage.quarantine_rows(frame(spark, TRIP, {}, {"fare_amount": math.nan}), *areas)
     (stored,) = spark.read.parquet(f"{areas[1]}/*").collect()
