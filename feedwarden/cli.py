@@ -26,6 +26,7 @@ from feedwarden.plans.runs.staged import resume_staged
 from feedwarden.plans.stays import queries as stay_queries
 from feedwarden.plans.stays.current import StayTable
 from feedwarden.plans.trips import queries as trip_queries
+from feedwarden.plans.trips.failure_reports import FailureReports
 from feedwarden.plans.trips.feed import (
     TripFeed,
     describe_gaps,
@@ -33,15 +34,18 @@ from feedwarden.plans.trips.feed import (
     feed_from_tables,
     scan_files,
 )
+from feedwarden.plans.trips.fleets import describe_raw_area, load_fleets
 from feedwarden.plans.trips.layout import TRIP_SCHEMA, file_for, periods_between
 from feedwarden.plans.trips.load import backfill, load_months
+from feedwarden.plans.trips.raw_files import schema_drift
 from feedwarden.session import build_session
 from feedwarden.sinks.reports import append_report
 from feedwarden.sinks.snapshots import publish_area, take_snapshot
 from feedwarden.sources.landing import MAX_FILE_BYTES, MIN_AGE_SECONDS, read_landing_folder
 from feedwarden.sources.tables import load_table, read_parquet_stream
 from feedwarden.streaming import admissions, run_alerts, trips, watcher
-from feedwarden.streaming.landing import BacklogArchiver, LandingWatcher
+from feedwarden.streaming.landing import FILES_PER_BATCH, BacklogArchiver, CatchUp, LandingWatcher
+from feedwarden.streaming.settled_runs import SettledRuns
 
 log = logging.getLogger(__name__)
 
@@ -122,17 +126,36 @@ def _run_until_stopped(running: StreamingQuery) -> None:
             signal.signal(number, handler)
 
 
+def _announce(reports: FailureReports) -> None:
+    for (path,) in reports.paths.orderBy("path").toLocalIterator():
+        log.warning("a file was withheld, see %s", path)
+
+
 def load_trips(spark: SparkSession, args) -> int:
     """Audit monthly trip files and publish those that pass."""
     processed = args.processed or args.output
     feed = _trip_feed(spark, args, args.periods)
     loaded = load_months(feed, processed, args.errors, args.periods)
+    _announce(loaded.reports)
     if not loaded.outcomes.where("status = 'published'").isEmpty():
         publish_area(spark, processed, args.output, "period")
         take_snapshot(spark, args.output, args.snapshot_store, args.snapshot_prefix)
     return _conclude_months(feed, loaded.outcomes, args.periods)
 
 
+def load_fleet_trips(spark: SparkSession, args) -> int:
+    """Audit and publish the monthly files in the folders of several fleets."""
+    audited = load_fleets(spark, args.input, args.processed, args.output, args.errors)
+    _announce(audited.reports)
+    return _conclude(audited.verdicts, "if(passed, 'published', 'failed')", "published")
+
+
+def trace_schemas(spark: SparkSession, args) -> None:
+    """Report which columns of each fleet's raw files changed from month to month."""
+    _, files = describe_raw_area(spark, args.input)
+    append_report(schema_drift(files), args.report).drop("run_at").show(truncate=False)
+
+
 def backfill_trips(spark: SparkSession, args) -> int:
     """Load a range of months, resuming where an earlier run stopped."""
     months = (args.first, args.last)
@@ -159,19 +182,38 @@ def clean_landing(spark: SparkSession, args) -> int:
     return _conclude(outcomes, "coalesce(failure, status)", "succeeded")
 
 
+def _watcher_arguments(args) -> tuple:
+    folders = (args.state, args.landing, args.archive, args.output, args.errors, args.mirror)
+    return *folders, args.max_bytes
+
+
 def watch_landing(spark: SparkSession, args) -> None:
     """Archive and clean each CSV file that arrives in a landing folder."""
-    folders = (args.state, args.landing, args.archive, args.output, args.errors, args.mirror)
-    job = LandingWatcher(spark, *folders, args.max_bytes)
+    job = LandingWatcher(spark, *_watcher_arguments(args))
     if args.drain:
-        job.drain(args.min_age_seconds)
+        job.drain(args.min_age_seconds, args.files_per_batch)
     else:
-        _run_until_stopped(job.watch(args.min_age_seconds))
+        _run_until_stopped(job.watch(args.min_age_seconds, files_per_batch=args.files_per_batch))
+
+
+def watch_settled(spark: SparkSession, args) -> None:
+    """Like watch-landing, but wait until a file is quiet, and ignore quick repeats of it."""
+    times = (args.quiet_seconds, args.min_age_seconds, args.suppress_seconds)
+    _run_until_stopped(SettledRuns(spark, *_watcher_arguments(args), *times).watch())
+
+
+def catch_up(spark: SparkSession, args) -> int:
+    """After an outage of watch-landing, run the waiting files that no run has finished."""
+    job = CatchUp(spark, *_watcher_arguments(args))
+    earlier = job.finished.read()
+    job.drain(args.min_age_seconds, args.files_per_batch)
+    outcomes = job.finished.read().join(earlier, "queue_no", "left_anti")
+    return _conclude(outcomes, "coalesce(failure, status)", "succeeded", "already_done")
 
 
 def archive_backlog(spark: SparkSession, args) -> None:
     """Move the waiting CSV files to the archive without cleaning them."""
-    BacklogArchiver(spark, args.state, args.landing, args.archive).drain(min_age_seconds=0)
+    BacklogArchiver(spark, args.state, args.landing, args.archive).drain(0, args.files_per_batch)
 
 
 def clean_deliveries(spark: SparkSession, args) -> int:
@@ -262,16 +304,26 @@ def build_parser() -> argparse.ArgumentParser:
     for options in (loading, backfilling):
         options.add_argument("--tables", action="store_true", help="read tables, not raw files")
 
+    command(load_fleet_trips, "input", "processed", "output", "errors")
+    command(trace_schemas, "input", "report")
+
     cleaning = command(clean_landing, "landing", "output", "errors")
-    watching = command(watch_landing, "landing", "archive", "output", "errors", "state")
-    watching.add_argument("--min-age-seconds", type=float, default=MIN_AGE_SECONDS)
+    watching, settling, catching_up = watchers = [
+        command(run, "landing", "archive", "output", "errors", "state")
+        for run in (watch_landing, watch_settled, catch_up)
+    ]
     watching.add_argument("--drain", action="store_true", help="stop once no file is ready")
-    for options in (cleaning, watching, command(inspect_landing, "landing", "report")):
+    settling.add_argument("--quiet-seconds", type=float, default=watcher.QUIET_SECONDS)
+    settling.add_argument("--suppress-seconds", type=float, default=watcher.SUPPRESS_SECONDS)
+    for options in watchers:
+        options.add_argument("--min-age-seconds", type=float, default=MIN_AGE_SECONDS)
+    for options in (watching, catching_up, command(archive_backlog, "landing", "archive", "state")):
+        options.add_argument("--files-per-batch", type=int, default=FILES_PER_BATCH)
+    for options in (cleaning, *watchers, command(inspect_landing, "landing", "report")):
         options.add_argument("--max-bytes", type=int, default=MAX_FILE_BYTES)
-    for options in (cleaning, watching, command(clean_deliveries, "input", "output", "errors")):
+    for options in (cleaning, *watchers, command(clean_deliveries, "input", "output", "errors")):
         options.add_argument("--mirror", metavar="FOLDER", help="also copy the outputs here")
 
-    command(archive_backlog, "landing", "archive", "state")
     command(compact_clean, "input", "table")
     command(merge_stays, "input", "table")
     command(resume_runs, "input", "ledger", "output")

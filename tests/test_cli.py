@@ -46,6 +46,27 @@ def test_a_landing_folder_is_cleaned_and_then_watched(run, tmp_path):
     assert once.read_text() == watched.read_text()
 
 
+def test_catching_up_takes_even_the_only_file(run, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv").write_bytes(rows.csv_file({}))
+    os.utime(tmp_path / "landing/a.csv", (time.time() - 86400,) * 2)
+    folders = "--landing @/landing --archive @/archive --output @/output --errors @/error"
+    assert run(f"catch-up {folders} --state @/state") == cli.SUCCEEDED
+    assert capsys.readouterr().out.splitlines() == ["succeeded: 1"]
+
+
+def test_withheld_fleet_files_are_announced_and_schemas_traced(run, tmp_path, capsys, caplog):
+    (tmp_path / "raw/north").mkdir(parents=True)
+    for period, lost in {"2025-03": [], "2025-04": ["extra"]}.items():
+        path = tmp_path / f"raw/north/yellow_tripdata_{period}.parquet"
+        pq.write_table(rows.table(rows.TRIP, []).drop_columns(lost), path)
+    folders = "--input @/raw --processed @/processed --output @/output --errors @/error"
+    assert run(f"load-fleet-trips {folders}") == cli.WITHHELD
+    assert sum(str(path) in caplog.text for path in tmp_path.glob("error/reports/*/*")) == 2
+    assert run("trace-schemas --input @/raw --report @/drift") == cli.SUCCEEDED
+    assert "removed" in capsys.readouterr().out
+
+
 def test_a_landing_folder_is_inspected(run, tmp_path, capsys):
     (tmp_path / "landing").mkdir()
     for name, age_seconds in {"a.csv": 0, "b.csv": 900, "c.csv": 600}.items():
