@@ -61,21 +61,20 @@ def working_session(spark: SparkSession) -> SparkSession:
     return batch.session if batch else spark
 
 
-def plan_for(*stored: DataFrame) -> None:
-    """Plan what follows in the running batch, if any, for as much data as these tables hold."""
+def plan_for_bytes(size: int) -> None:
+    """Plan what follows in the running batch, if there is one, for so much data."""
     if batch := _batch.get():
-        folders = {file.rpartition("/")[0] for table in stored for file in table.inputFiles()}
-        batch.is_small = sum(hadoop.size_at_uri(batch.session, it) for it in folders) <= SMALL_BYTES
         cores = batch.session.sparkContext.defaultParallelism
-        light = _LIGHT | {_PARTITIONS: str(min(cores // 4 + 1, int(batch.usual[_PARTITIONS])))}
+        light = _LIGHT | {_PARTITIONS: str(min(cores // 8 + 1, int(batch.usual[_PARTITIONS])))}
+        batch.is_small = size <= SMALL_BYTES
         batch.configure(light if batch.is_small else batch.usual)
 
 
-def plan_as_usual() -> None:
-    """Undo `plan_for`, before work whose size is not known."""
+def plan_for(*stored: DataFrame) -> None:
+    """`plan_for_bytes` of what these stored tables hold."""
     if batch := _batch.get():
-        batch.is_small = False
-        batch.configure(batch.usual)
+        folders = {file.rpartition("/")[0] for table in stored for file in table.inputFiles()}
+        plan_for_bytes(sum(hadoop.size_at_uri(batch.session, folder) for folder in folders))
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwarden.batch_planning import plan_for
 from feedwarden.operators.columns import evaluate_once
 from feedwarden.operators.groups import join_groups, keep_first
 from feedwarden.plans.admissions import reaudit
@@ -119,6 +120,7 @@ def summarize(
 def assess(records: DataFrame) -> Assessment:
     """Validate, deduplicate and re-audit deliveries, parsing and shuffling each record once."""
     screened = materialize(screen(records, "delivery_id", "record_id"))
+    plan_for(screened)
     return summarize(screened, "delivery_id", "record_id", ("source_file", "received_at"))
 
 

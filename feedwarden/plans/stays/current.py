@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedwarden.batch_planning import plan_for
 from feedwarden.operators.groups import join_groups, keep_last
 from feedwarden.operators.running import (
     by_time,
@@ -103,6 +104,7 @@ class StayTable:
             lambda: materialize(current_stays(records)),
             lambda: self._merged.write(version, delivered),
         )
+        plan_for(incoming)
         before = self._stays.lookup(incoming.select(*STAY_KEY), before=version)
         return StayChange(before, self._stays.write(version, _newest(before.unionByName(incoming))))
 

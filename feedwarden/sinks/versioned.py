@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwarden.batch_planning import working_session
+from feedwarden.batch_planning import broadcast_if_small, working_session
 from feedwarden.errors import PublishError
 from feedwarden.operators.groups import join_groups, keep_last
 from feedwarden.sources import hadoop
@@ -145,7 +145,7 @@ class VersionedTable:
                 touched = [it for (it,) in clusters.coalesce(1).take(_MAX_LISTED_CLUSTERS + 1)]
                 if len(touched) <= _MAX_LISTED_CLUSTERS and None not in touched:
                     rows = rows.where(F.col("_cluster").isin(touched))
-            return join_groups(rows, wanted, wanted.columns, "left_semi")
+            return join_groups(rows, broadcast_if_small(wanted), wanted.columns, "left_semi")
 
         return self.read(before, narrow=matching)
 

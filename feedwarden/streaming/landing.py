@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from feedwarden.batch_planning import plan_for, plan_for_bytes, working_session
 from feedwarden.functions.paths import is_top_level_csv
 from feedwarden.functions.times import plus_seconds, time_literal, utc_now
 from feedwarden.operators.file_tasks import for_each_file
@@ -43,9 +44,10 @@ class _ArchivingJob(Job, ABC):
         super().__init__(spark, folder)
         self.landing_dir = landing_dir
         self.archive = Archive(folder_at(spark, landing_dir), folder_at(spark, archive_dir))
-        self.queue = self.table("queue", _QUEUED, clustered_by="queue_no")
+        listed = f"{_QUEUED}, size_bytes bigint"
+        self.queue = self.table("queue", listed, clustered_by="queue_no")
         self.picked = self.table(
-            "picked", f"{_QUEUED}, run_id bigint, picked_at timestamp_ntz, archived_name string"
+            "picked", f"{listed}, run_id bigint, picked_at timestamp_ntz, archived_name string"
         )
         self.finished = self.table("finished", f"{_QUEUED}, {outcome}", clustered_by="problem")
 
@@ -75,8 +77,9 @@ class _ArchivingJob(Job, ABC):
     def _ready_files(self, min_age_seconds: float) -> DataFrame:
         aged = plus_seconds(F.col("modified_at"), min_age_seconds) <= time_literal(utc_now())
         stuck = self.finished.read().where("problem IN ('illegible_name', 'unmovable')")
-        listed = list_files(self.spark, self.archive.landing).where(self._wanted() & aged)
-        return materialize(listed.join(stuck, ["file_path", "modified_at"], "left_anti"))
+        listed = list_files(working_session(self.spark), self.archive.landing)
+        ready = listed.where(self._wanted() & aged)
+        return materialize(ready.join(stuck, ["file_path", "modified_at"], "left_anti"))
 
     def _pick(self, version: int, min_age_seconds: float, files: int) -> DataFrame | None:
         """Record the next files and their archive names before any move, so a replay finds them."""
@@ -86,6 +89,7 @@ class _ArchivingJob(Job, ABC):
         if queue is None or queue.where(is_next).isEmpty():
             if (ready := self._ready_files(min_age_seconds)).isEmpty():
                 return None
+            plan_for(ready)
             numbered = number_in_order(ready, ["file_path"], "queue_no", first=done + 1)
             queue = self.queue.write(self.queue.next_version(), numbered)
         run_id = F.col("queue_no") + (first_free_run_id() - done)
@@ -98,6 +102,7 @@ class _ArchivingJob(Job, ABC):
         if picked is None:
             picked = self._pick(version, min_age_seconds, files_per_batch)
         if picked is not None:
+            plan_for_bytes(picked.agg(F.sum("size_bytes")).first()[0])
             self.finished.write(version, self._process(picked))
         return picked is not None
 
@@ -151,7 +156,7 @@ class LandingWatcher(_ArchivingJob):
     def read(self) -> DataFrame:
         """One run per picked file, with its outcome; without one its status is 'picked'."""
         outcomes = self.finished.read().drop("file_path", "modified_at", "problem")
-        runs = self.picked.read().drop("problem").join(outcomes, "queue_no", "left")
+        runs = self.picked.read().drop("problem", "size_bytes").join(outcomes, "queue_no", "left")
         return runs.fillna({"status": "picked"})
 
     def verify(self) -> DataFrame:
@@ -184,8 +189,10 @@ class CatchUp(LandingWatcher):
 
     def _clean(self, files: DataFrame) -> DataFrame:
         version = ["file_path", "modified_at", "size_bytes", "sha256"]
-        succeeded = self.ledger.states().where("status = 'succeeded'").select(*version).distinct()
-        files = materialize(files.join(succeeded.withColumn("done", F.lit(True)), version, "left"))
+        files = materialize(files)
+        succeeded = self.ledger.states().where("status = 'succeeded'").select(*version)
+        done = materialize(succeeded.intersect(files.select(*version)))
+        files = files.join(done.withColumn("done", F.lit(True)), version, "left")
         skipped = files.where("done").drop("file_bytes").withColumn("status", F.lit("already_done"))
         outcomes = super()._clean(files.where("done IS NULL"))
         return outcomes.unionByName(skipped, allowMissingColumns=True)

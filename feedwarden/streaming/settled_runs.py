@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.batch_planning import plan_as_usual
+from feedwarden.batch_planning import plan_for, plan_for_bytes, working_session
 from feedwarden.functions.paths import is_top_level_csv
 from feedwarden.functions.times import time_literal, utc_now
 from feedwarden.operators.groups import join_groups
@@ -66,7 +66,7 @@ class SettledRuns(Triggers):
         self._picked = self.table(
             "picked",
             f"{event}, run_id bigint, modified_at timestamp_ntz, triggered_at timestamp_ntz, "
-            "picked_at timestamp_ntz, archived_name string, problem string",
+            "picked_at timestamp_ntz, archived_name string, problem string, size_bytes bigint",
             clustered_by=BY_PATH,
         )
         self._finished = self.table("finished", f"run_id bigint, {OUTCOME_SCHEMA}")
@@ -94,9 +94,9 @@ class SettledRuns(Triggers):
         self._contents.write(batch_id, brought)
         picked = self._pick(super().apply(events.drop("file_bytes"), batch_id), batch_id)
         outcomes = empty_table(self.spark, self._finished.schema)
-        if not picked.isEmpty():
-            # A few triggers can stand for large files.
-            plan_as_usual()
+        runs, size = picked.agg(F.count("*"), F.sum("size_bytes")).first()
+        if runs:
+            plan_for_bytes(size or 0)
             event = ["event_id", "file_path"]
             contents = self._contents.lookup(picked.select(*event)).dropDuplicates(event)
             files = self.archive.take(picked.join(contents, event, "left"), self._max_bytes)
@@ -114,10 +114,11 @@ class SettledRuns(Triggers):
             known = known.join(gone, known["src_path"] == gone["file_path"], "left_anti")
         known = known.withColumnRenamed("src_path", "file_path")
         listed = materialize(
-            list_files(self.spark, self.archive.landing)
+            list_files(working_session(self.spark), self.archive.landing)
             .where(is_top_level_csv("file_path"))
             .join(known.select(*_STATE, F.lit(True).alias("known")), _STATE, "left")
         )
+        plan_for(listed)
         changed = listed.where("known IS NULL")
         due = self.waiting().where(F.col("triggered_at") <= time_literal(now))
         if changed.isEmpty() and due.isEmpty():
