@@ -3,8 +3,6 @@
 These return reports: counts, positions and digests, but not the texts, ids and secrets themselves.
 """
 
-import os
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,6 +22,7 @@ from feedwarden.llm.secret_scan import (
     train_randomness_model,
 )
 from feedwarden.llm.spans import listing, of_kinds
+from feedwarden.llm.tokenizing import END_ID, default_tokenizer
 from feedwarden.llm.web_archives import (
     deduplicate_archives,
     read_archives,
@@ -33,16 +32,9 @@ from feedwarden.llm.web_archives import (
 from feedwarden.scratch import scratch_folder
 from feedwarden.sources.tables import load_table
 
-TOKENIZER_FILE = "word_bpe_49k.json"
-END_ID = 1
 FOLDS = 5
 
 
-def default_tokenizer(tokenizer_dir: str | None = None) -> str:
-    """The tokenizer's file in `tokenizer_dir`, or in the folder that `TOKENIZER_DIR` names."""
-    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-
-
 def _in_fold(fold: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % FOLDS).eqNullSafe(fold)
 

@@ -1,5 +1,7 @@
 """Token ids for many texts at once, from a `tokenizers` JSON file."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -8,12 +10,21 @@ from tokenizers import Tokenizer
 from feedwarden.llm.arrays import offsets, ranges
 from feedwarden.llm.batches import slices
 
+# The tokenizer of the reports and the pipeline, and the id with which they end a document.
+TOKENIZER_FILE = "word_bpe_49k.json"
+END_ID = 1
+
 # The tokenizer keeps a few hundred bytes for each token, so it is given little at a time.
 _CALL_BYTES = 64 << 10
 _REMEMBERED_BYTES = 48 << 20
 _PROBE = " It's  12\ttests,\r\n\nof (white) space. "
 
 
+def default_tokenizer(tokenizer_dir: str | None = None) -> str:
+    """`TOKENIZER_FILE` in `tokenizer_dir`, or in the folder that `TOKENIZER_DIR` names."""
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+
+
 class Encoder:
     """Gives the ids that the tokenizer gives without adding special tokens.
 

@@ -18,12 +18,12 @@ from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashes
 
 @pytest.fixture(scope="module")
 def ids_of():
-    tokenizer = Tokenizer.from_file(queries.default_tokenizer())
+    tokenizer = Tokenizer.from_file(tokenizing.default_tokenizer())
     return lambda text: [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
 
 
 def pack(docs, length: int):
-    return pack_documents(docs, queries.default_tokenizer(), 1, length)
+    return pack_documents(docs, tokenizing.default_tokenizer(), 1, length)
 
 
 @pytest.mark.parametrize("name, by_word", [("word_bpe_49k", True), ("byte_bpe_50k", False)])
