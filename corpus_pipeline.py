@@ -2,10 +2,12 @@
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of tables, and works on all
 that the one before it kept. All but the last return the columns that they were given, whatever
-their names. An empty table passes through every stage.
+their names. Texts of any length are read whole, rows with a null `doc_id` are treated like others,
+repeated rows pass until the near duplicates go, and an empty table passes through every stage.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from feedwarden.llm.language_id import has_letter, identify_languages, train_lan
 from feedwarden.llm.line_templates import drop_template_lines
 from feedwarden.llm.near_duplicates import drop_near_duplicates
 from feedwarden.llm.packing import pack_documents
-from feedwarden.llm.queries import END_ID, default_tokenizer
-from feedwarden.operators.columns import quoted
+from feedwarden.llm.tokenizing import END_ID, default_tokenizer
+from feedwarden.operators.columns import evaluate_once, quoted
 from feedwarden.sources.tables import load_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -27,7 +29,7 @@ def _keep(docs: DataFrame, operator: Callable[[DataFrame], DataFrame], kept: Col
     """Filter by an operator's findings, with the columns of `docs` safe from being replaced."""
     others = [name for name in docs.columns if name != "text"]
     wrapped = docs.select("doc_id", "text", F.struct(*map(quoted, others)).alias("others"))
-    remaining = operator(wrapped).where(kept).select("text", "others.*")
+    remaining = evaluate_once(operator(wrapped)).where(kept).select("text", "others.*")
     return remaining.select(*map(quoted, docs.columns))
 
 
@@ -47,10 +49,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines of recurring templates, and the documents that consisted of nothing else.
 
-    `n_chars` follows the new text. Null and empty texts pass as they are.
+    The original of a much-copied text keeps its lines. `n_chars` follows the new text. Null and
+    empty texts pass as they are.
     """
     has_content = (F.size("dropped_lines") == 0) | F.col("text").rlike(r"\S")
-    cleaned = _keep(docs, drop_template_lines, has_content)
+    cleaned = _keep(docs, partial(drop_template_lines, keep_originals=True), has_content)
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -12,17 +12,19 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.arrays import chain, mix, offsets, owners, ranges
-from feedwarden.llm.frames import corpus_bytes, let, store, text_or_empty
+from feedwarden.llm.frames import corpus_bytes, let, store, text_or_empty, total
 from feedwarden.llm.frequencies import Bags, FrequentKeys, map_frequent_keys
 from feedwarden.llm.parcels import shards_for
 from feedwarden.llm.words import Words, utf8
 from feedwarden.operators.groups import join_groups
 
 WILDCARD = "<*>"
+# Recurring lines of so many characters together are a work that was copied, not page furniture.
+MIN_ORIGINAL_CHARS = 300
 
 
 @dataclass(frozen=True)
@@ -86,30 +88,50 @@ def _recurring_lines(texts: DataFrame, tree: TemplateTree, min_documents: int) -
             texts,
             tree.fields,
             tree.templates,
-            "row_key long, text_key long, line_no int, template_id long",
+            "doc_id long, row_key long, text_key long, line_no int, template_id long",
             min_frequency=min_documents,
             shards=shards_for(corpus_bytes(texts)),
         )
     )
     recurring = (
         lines.groupBy("template_id")
-        .agg(F.count_distinct("text_key").alias("documents"))
+        .agg(F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("first_doc_id"))
         .where(F.col("documents") >= min_documents)
     )
-    drops = F.sort_array(F.collect_set(F.struct("line_no", "template_id", "documents")))
+    drop = F.struct("line_no", "template_id", "documents", "first_doc_id")
+    drops = F.sort_array(F.collect_set(drop))
     dropped = join_groups(lines, recurring, ["template_id"])
     return store(dropped.groupBy("row_key", "text_key").agg(drops.alias("drops")))
 
 
+def _unless_original(dropped: Column, doc_id: Column, text: Column) -> Column:
+    """`dropped`, less the lines that this document was the first to have if they are most of it."""
+
+    def is_own(it: Column) -> Column:
+        return it["first_doc_id"].eqNullSafe(doc_id)
+
+    own_chars = total(F.transform(F.filter(dropped, is_own), lambda it: F.length(it["line"])))
+    is_original = own_chars >= F.greatest(F.length(text) / 2, F.lit(MIN_ORIGINAL_CHARS))
+    return F.when(is_original, F.filter(dropped, lambda it: ~is_own(it))).otherwise(dropped)
+
+
 def drop_template_lines(
-    docs: DataFrame, min_documents: int = 5, tree: TemplateTree = TemplateTree()
+    docs: DataFrame,
+    min_documents: int = 5,
+    tree: TemplateTree = TemplateTree(),
+    keep_originals: bool = False,
 ) -> DataFrame:
     """Remove from `text` every line whose template occurs in `min_documents` texts or more.
 
-    Adds `dropped_lines`: the `line_no` (from 0), `template_id`, number of `documents` and text
-    of each removed `line`. All other lines stay as they are, in their order. Identical texts and
-    repeated rows count once, so that a document is not emptied just for having been copied; they
-    all lose the same lines. Equally frequent words are ranked by hash.
+    Adds `dropped_lines`: each removed `line` with its `line_no` from 0, and its template's
+    `template_id`, number of `documents` and `first_doc_id`. All other lines stay as they are, in
+    their order. Identical texts and repeated rows count once, so that a document is not emptied
+    just for having been copied; they all lose the same lines. Equally frequent words are ranked by
+    hash.
+
+    The lines of a text with many *near* copies recur too, and all would be emptied. With
+    `keep_originals`, the lowest `doc_id` keeps such lines, if they make up half of it and
+    `MIN_ORIGINAL_CHARS`.
 
     Every row is returned, whatever its `doc_id`. A null text stays null, an empty one stays empty,
     and one that loses every line becomes empty. Texts and lines of any length are read whole. No
@@ -117,24 +139,29 @@ def drop_template_lines(
     """
     docs = docs.drop("dropped_lines")
     keys = (F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key"))
-    drops = _recurring_lines(docs.select(*keys, text_or_empty().alias("text")), tree, min_documents)
+    texts = docs.select(*keys, F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    drops = _recurring_lines(texts, tree, min_documents)
     joined = docs.select(*keys, F.struct("*").alias("doc")).join(drops, drops.columns[:2], "left")
-
     text = F.col("doc.text").cast("string")
 
-    def remaining(lines):
-        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("drops.line_no"))
-        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
+    def removed(lines: Column) -> Column:
+        found = F.transform("drops", lambda it: it.withField("line", lines[it["line_no"]]))
+        if keep_originals:
+            return let(found, lambda it: _unless_original(it, F.col("doc.doc_id"), text))
+        return found
 
-    def removed(lines):
-        return F.transform("drops", lambda it: it.withField("line", lines[it["line_no"]]))
+    def remaining(lines: Column) -> Column:
+        numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "dropped_lines.line_no")
+        return F.array_join(F.transform(numbers, lambda number: lines[number]), "\n")
 
     untouched, lines = F.col("drops").isNull(), F.split(text, "\n")
+    dropped = F.when(untouched, F.array()).otherwise(let(lines, removed))
     cleaned = F.when(untouched, text).otherwise(let(lines, remaining))
-    return joined.select(
-        F.col("doc").withField("text", cleaned).alias("doc"),
-        F.when(untouched, F.array()).otherwise(let(lines, removed)).alias("dropped_lines"),
-    ).select("doc.*", "dropped_lines")
+    return (
+        joined.withColumn("dropped_lines", dropped)
+        .withColumn("doc", F.col("doc").withField("text", cleaned))
+        .select("doc.*", "dropped_lines")
+    )
 
 
 def describe_templates(cleaned: DataFrame) -> DataFrame:

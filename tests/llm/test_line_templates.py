@@ -76,6 +76,13 @@ def test_odd_rows(spark):
     assert_passed_through(rows, *own)
 
 
+def test_the_original_of_many_near_copies_can_keep_its_lines(spark):
+    copies = [f"{prose(1, 30)} {name}\n{prose(2, 30)}" for name in words(3, 6)]
+    framed = [f"Accept all the cookies\n{name}" for name in words(4, 5)]
+    rows = by_id(drop_template_lines(documents(spark, framed + copies), keep_originals=True))
+    assert [row["text"] for row in rows] == [*words(4, 5), copies[0], *[""] * 5]
+
+
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_a_corpus_without_lines(spark, texts):
     assert [row["text"] for row in by_id(drop_template_lines(documents(spark, texts)))] == texts
