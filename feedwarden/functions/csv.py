@@ -7,8 +7,8 @@ quote from a long value nor number the records of a file.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Options under which Spark's CSV reader and `to_csv` keep every character of a value.
-CSV_OPTIONS = {
+# Options under which `to_csv` keeps every character of a value.
+_CSV_OPTIONS = {
     "escape": '"',
     "emptyValue": "",
     "ignoreLeadingWhiteSpace": "false",
@@ -69,7 +69,7 @@ def quote_field(text: Column) -> Column:
 
 def csv_record(*columns: Column | str) -> Column:
     """The columns as one CSV record, without a line end."""
-    return F.to_csv(F.struct(*columns), CSV_OPTIONS)
+    return F.to_csv(F.struct(*columns), _CSV_OPTIONS)
 
 
 def is_formula(text: Column) -> Column:

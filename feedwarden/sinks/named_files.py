@@ -13,26 +13,27 @@ from contextlib import ExitStack
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyarrow import csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from feedwarden.errors import PublishError
-from feedwarden.functions.csv import CSV_OPTIONS, csv_record
+from feedwarden.functions.csv import csv_record
 from feedwarden.operators.columns import escape_formulas
 from feedwarden.operators.file_tasks import for_each_file
 from feedwarden.operators.groups import join_groups
 from feedwarden.scratch import materialize, scratch_folder
 from feedwarden.session import task_count
-from feedwarden.sources import hadoop
 from feedwarden.sources.folder import Folder, folder_at
-from feedwarden.sources.tables import empty_table
+from feedwarden.sources.listing import list_files
 
 ROWS_PER_TASK = 500_000
 
 # Creating a file takes about as long as writing so many rows.
 _ROWS_PER_CREATION = 200
+_BLOCK_BYTES = 16 << 20
 _LINE_BYTES = r"binary(line || '\n') AS line"
 _RECEIPT = "name string, row_count bigint"
 
@@ -168,29 +169,45 @@ def write_json_documents(
     return written.withColumn("row_count", F.lit(1).cast("long"))
 
 
-def read_csv_outputs(
-    spark: SparkSession, location: str, suffix: str, schema: StructType | str
-) -> DataFrame:
-    """The rows of every CSV output in `location` whose name ends in `suffix`."""
-    if not hadoop.exists(spark, location):
-        return empty_table(spark, schema)
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_OPTIONS, header=True, multiLine=True, lineSep="\n", mode="FAILFAST")
-        # Left unset this is the null character, which the parser would then drop from values.
-        .option("charToEscapeQuoteEscaping", '"')
-        # The default buffer of a million characters is allocated anew for every small file.
-        .options(pathGlobFilter=f"*{suffix}", inputBufferSize=16384)
-        .csv(location)
+def _outputs_in(spark: SparkSession, folder: Folder, suffix: str) -> DataFrame:
+    return list_files(spark, folder).where(F.col("file_path").endswith(suffix))
+
+
+def _parse(folder: Folder, file: dict, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+    block = min(file["size_bytes"] + 1, _BLOCK_BYTES)
+    reading = csv.ReadOptions(
+        column_names=schema.names, skip_rows=1, block_size=block, use_threads=False
     )
+    parsing = csv.ParseOptions(newlines_in_values=True)
+    converting = csv.ConvertOptions(column_types=schema, null_values=[""], strings_can_be_null=True)
+    with folder.open(file["file_path"]) as stream:
+        yield from csv.open_csv(stream, reading, parsing, converting)
+
+
+def read_csv_outputs(spark: SparkSession, location: str, suffix: str, schema: str) -> DataFrame:
+    """The rows of every CSV output in `location` whose name ends in `suffix`.
+
+    Tasks list and parse the files. Spark's own reader would hold all their names in one process.
+    """
+    folder, arrow_schema = folder_at(spark, location), to_arrow_schema(StructType.fromDDL(schema))
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch.to_pylist()):
+            yield from _parse(folder, file, arrow_schema)
+
+    files = _outputs_in(spark, folder, suffix)
+    return files.repartition(task_count(spark), "file_path").mapInArrow(read, schema)
 
 
 def read_json_documents(spark: SparkSession, location: str, suffix: str, schema: str) -> DataFrame:
     """One row per JSON file in `location` whose name ends in `suffix`."""
-    if not hadoop.exists(spark, location):
-        return empty_table(spark, schema)
-    documents = spark.read.text(location, wholetext=True, pathGlobFilter=f"*{suffix}")
-    return documents.select(F.from_json("value", schema).alias("document")).select("document.*")
+    folder = folder_at(spark, location)
+
+    def read(file: dict) -> dict:
+        return {"json": folder.map(file["file_path"]).to_pybytes()}
+
+    files = for_each_file(_outputs_in(spark, folder, suffix), ["file_path"], read, "json string")
+    return files.select(F.from_json("json", schema).alias("document")).select("document.*")
 
 
 def copy_files(files: DataFrame, location: str) -> DataFrame:

@@ -33,7 +33,7 @@ CASES = {
     paths.stem: {"a.b/c.v2.csv": "c.v2", ".csv": ".csv", "a.": "a."},
     paths.is_top_level_csv: {"a.CsV": True, ".csv": False, "in/a.csv": False, "a.csv\n": False},
     csv.escape_formula: {"=A1": "'=A1", "\xa0+1": "'\xa0+1", "a=b": "a=b", "a\n-b": "a\n-b"},
-    csv.split_records: {'a\r\n\r\n"b\r\nc",d\n\ne\rf': ["a", '"b\r\nc",d', "e\rf"], "\n": []},
+    csv.split_records: {'a\r\n\r\n"b\r\nc",d\n\ne\rf': ["a", '"b\r\nc",d', "e", "f"], "\n": []},
     csv.split_fields: {'a"b,"c,""d""",,""': ['a"b', 'c,"d"', "", ""], "a\\,": ["a\\", ""]},
     csv.count_fields: {"a,,": 3, '"a,b"': 1},
     csv.has_unclosed_quote: {'a,"b""': True, 'a,"b"""': False, 'a,b"': False},
