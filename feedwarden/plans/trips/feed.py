@@ -1,6 +1,6 @@
 """Where trips come from, and whether every monthly file is there."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -42,6 +42,16 @@ class TripFeed:
         return self.where(F.col("source_file").isin(list(names)))
 
 
+@dataclass(frozen=True)
+class _RawFeed(TripFeed):
+    """A feed of raw files. A part of it opens only its own files."""
+
+    part: Callable[[Column], TripFeed] | None = None
+
+    def where(self, file_condition: Column) -> TripFeed:
+        return self.part(file_condition)
+
+
 def feed_from_tables(spark: SparkSession, data_dir: str) -> TripFeed:
     """The feed that was already loaded into the tables `trips` and `trip_files`."""
     return TripFeed(load_table(spark, data_dir, "trips"), load_table(spark, data_dir, "trip_files"))
@@ -58,6 +68,22 @@ def _union(frames: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def _raw_feed(reader: RawReader, files: DataFrame, wanted: Column, unknown: list) -> TripFeed:
+    """The feed of the listed `files`, with the rows of those that are `wanted`."""
+    source_file, footer = F.col("file_path").alias("source_file"), reader.known_columns()
+    trip_id = (F.col("month").cast("long") * _IDS_PER_FILE + F.col("row_no")).alias("trip_id")
+    rows = without_audit_columns(reader.read(files.where(wanted), unknown, ["month"]))
+    typed = F.filter(footer, lambda it: it.column_name.isin(*TYPED))
+    with_text = files.where(wanted & F.array_contains(typed["column_type"], "string"))
+    texts = (F.col(f"{name}_text").alias(name) for name in TYPED)
+    return _RawFeed(
+        rows=rows.select(trip_id, source_file, "*").drop("file_path", "month", "row_no"),
+        files=files.select("source_file", footer.alias("footer")),
+        as_text=None if with_text.isEmpty() else reader.read(with_text).select(source_file, *texts),
+        part=lambda condition: _raw_feed(reader, files.where(condition), wanted, unknown),
+    )
+
+
 def feed_from_folder(
     spark: SparkSession, raw_dir: str, periods: Sequence[str] | None = None
 ) -> TripFeed:
@@ -66,26 +92,14 @@ def feed_from_folder(
     Every file is listed, but only the rows of `periods`, if given, are read. Numbers are doubles,
     so that the audit sees them as they came.
     """
-    reader = RawReader(folder_at(spark, raw_dir), strict=False)
-    visible = list_files(spark, reader.folder).where(~F.col("file_path").rlike("^[._]"))
-    files = wanted = materialize(read_footers(visible, reader.folder))
-    if periods is not None:
-        wanted = files.where(F.col("file_path").isin([layout.file_for(it) for it in periods]))
-    rows = reader.read(wanted, _common_columns(wanted.select(F.inline(reader.unknown_columns()))))
-
-    source_file = F.col("file_path").alias("source_file")
-    month = F.replace(layout.period_of("file_path"), F.lit("-")).cast("long")
-    trip_id = (F.zeroifnull(month) * _IDS_PER_FILE + F.col("row_no")).alias("trip_id")
-    footer = reader.known_columns()
-    typed = F.filter(footer, lambda it: it.column_name.isin(*TYPED))
-    has_text = F.array_contains(typed["column_type"], "string")
-    texts = (F.col(f"{name}_text").alias(name) for name in TYPED)
-    trips = without_audit_columns(rows).select(trip_id, source_file, "*")
-    return TripFeed(
-        rows=trips.drop("file_path", "row_no"),
-        files=files.select(source_file, footer.alias("footer")),
-        as_text=reader.read(wanted.where(has_text)).select(source_file, *texts),
-    )
+    reader, name = RawReader(folder_at(spark, raw_dir), strict=False), F.col("file_path")
+    month = F.coalesce(F.replace(layout.period_of(name), F.lit("-")), F.lit("0"))
+    visible = list_files(spark, reader.folder).where(~name.rlike("^[._]"))
+    labelled = visible.withColumns({"source_file": name, "month": month})
+    files = materialize(read_footers(labelled, reader.folder))
+    wanted = F.lit(True) if periods is None else name.isin([layout.file_for(it) for it in periods])
+    unknown = files.where(wanted).select(F.inline(reader.unknown_columns()))
+    return _raw_feed(reader, files, wanted, _common_columns(unknown))
 
 
 def scan_files(files: DataFrame, *tables: DataFrame) -> DataFrame:

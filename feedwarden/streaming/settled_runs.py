@@ -112,22 +112,23 @@ class SettledRuns(Triggers):
             gone = self._picked.change(version - 1).join(moved, "run_id", "left_semi")
             known = self._looks.change(version - 1)
             known = known.join(gone, known["src_path"] == gone["file_path"], "left_anti")
-        known = known.withColumnRenamed("src_path", "file_path")
+        known = known.dropna(subset="src_path").withColumnRenamed("src_path", "file_path")
         listed = materialize(
             list_files(working_session(self.spark), self.archive.landing)
             .where(is_top_level_csv("file_path"))
-            .join(known.select(*_STATE, F.lit(True).alias("known")), _STATE, "left")
+            .withColumn("present", F.lit(True))
+            .join(known.select(*_STATE, F.lit(True).alias("known")), _STATE, "full")
         )
         plan_for(listed)
-        changed = listed.where("known IS NULL")
+        changed = listed.where("known IS NULL OR present IS NULL")
         due = self.waiting().where(F.col("triggered_at") <= time_literal(now))
         if changed.isEmpty() and due.isEmpty():
             return None
-        digested = materialize(read_listed(changed, self.archive.landing, max_bytes=0))
+        digested = materialize(read_listed(changed.where("present"), self.archive.landing, 0))
         events = number_in_order(digested, ["file_path"], "event_id", first_free_run_id())
         as_event = {"event_type": F.lit("modified"), "is_directory": F.lit(False)}
         look = (
-            events.unionByName(listed.where("known"), allowMissingColumns=True)
+            events.unionByName(listed.where("known AND present"), allowMissingColumns=True)
             .withColumnRenamed("file_path", "src_path")
             .withColumns(as_event | {"seen_at": time_literal(now)})
             .unionByName(heartbeat(self.spark, now), allowMissingColumns=True)
