@@ -61,7 +61,7 @@ def texts_without_templates(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id",
         "text",
         "CAST(size(dropped_lines) AS long) AS n_dropped_lines",
-        "dropped_lines.line_no AS dropped_line_nos",
+        "array_join(CAST(dropped_lines.line_no AS array<string>), ',') AS dropped_line_nos",
     )
 
 
@@ -143,4 +143,4 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and whether it is the one to keep."""
     classes = near_duplicate_classes(load_table(spark, data_dir, "documents"))
-    return classes.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+    return classes.selectExpr("doc_id", "class_id", "doc_id <=> class_id AS kept")

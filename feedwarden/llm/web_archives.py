@@ -32,8 +32,8 @@ from feedwarden.llm.warc_records import (
 )
 from feedwarden.operators.groups import join_groups
 from feedwarden.session import task_count
-from feedwarden.sources import hadoop
 from feedwarden.sources.folder import Folder, folder_at
+from feedwarden.sources.listing import list_files
 
 # An extension field that ties a record to its row.
 PAGE_ID = "X-Page-ID"
@@ -120,10 +120,9 @@ def write_archives(
 
 def find_archives(spark: SparkSession, location: str) -> Archives:
     """The `.warc` and `.warc.gz` files directly in the folder `location`."""
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}")
-    files = reader.load(hadoop.escape_glob(location))
-    names = files.select(F.substring_index("path", "/", -1).alias("archive"))
-    return Archives(folder_at(spark, location), store(names))
+    folder = folder_at(spark, location)
+    files = list_files(spark, folder).where(F.col("file_path").rlike(r"\.warc(\.gz)?\z"))
+    return Archives(folder, store(files.selectExpr("file_path AS archive")))
 
 
 def _header(record: Record) -> dict:
@@ -238,7 +237,9 @@ def deduplicate_archives(
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for name, rows in groupby(_rows(batches), itemgetter("archive")):
             pending = (row for row in rows if row["original"])
-            due, written = next(pending, None), name if name.endswith(".gz") else f"{name}.warc.gz"
+            due = next(pending, None)
+            # With just ".gz" added, a plain archive could take the name of a compressed one.
+            written = name if name.endswith(".gz") else f"{name}.warc.gz"
             with create_archive(target, draft := draft_name(), written, date) as archive:
                 for number, record in enumerate(read_records(source, name)):
                     if due and due["record_no"] == number:

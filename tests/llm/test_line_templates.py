@@ -104,7 +104,7 @@ def test_sample_loses_its_recurring_lines_and_none_without_look_alikes(
     assert sum(row["n_dropped_lines"] for row in found) > 10
     for before, after in zip(sample_documents, found, strict=True):
         for number, line in enumerate(map(str.split, before["text"].split("\n"))):
-            if number in after["dropped_line_nos"]:
+            if str(number) in after["dropped_line_nos"].split(","):
                 assert support(line, 0.7) >= 5
             else:
                 assert len(line) < 3 or support(line, 1) < 5
