@@ -11,6 +11,7 @@ from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.sources import hadoop
 
@@ -61,8 +62,7 @@ def working_session(spark: SparkSession) -> SparkSession:
     return batch.session if batch else spark
 
 
-def plan_for_bytes(size: int) -> None:
-    """Plan what follows in the running batch, if there is one, for so much data."""
+def _plan_for_bytes(size: int) -> None:
     if batch := _batch.get():
         cores = batch.session.sparkContext.defaultParallelism
         light = _LIGHT | {_PARTITIONS: str(min(cores // 8 + 1, int(batch.usual[_PARTITIONS])))}
@@ -71,10 +71,16 @@ def plan_for_bytes(size: int) -> None:
 
 
 def plan_for(*stored: DataFrame) -> None:
-    """`plan_for_bytes` of what these stored tables hold."""
+    """Plan what follows in the running batch, if any, for as much data as these tables hold."""
     if batch := _batch.get():
         folders = {file.rpartition("/")[0] for table in stored for file in table.inputFiles()}
-        plan_for_bytes(sum(hadoop.size_at_uri(batch.session, folder) for folder in folders))
+        _plan_for_bytes(sum(hadoop.size_at_uri(batch.session, folder) for folder in folders))
+
+
+def plan_for_files(files: DataFrame) -> None:
+    """`plan_for` the content of files, of which a table gives the `size_bytes`."""
+    if _batch.get():
+        _plan_for_bytes(files.agg(F.sum(F.greatest("size_bytes", F.lit(1024)))).first()[0] or 0)
 
 
 def broadcast_if_small(keys: DataFrame) -> DataFrame:

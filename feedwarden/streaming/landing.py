@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.batch_planning import plan_for, plan_for_bytes, working_session
+from feedwarden.batch_planning import plan_for, plan_for_files, working_session
 from feedwarden.functions.paths import is_top_level_csv
 from feedwarden.functions.times import plus_seconds, time_literal, utc_now
 from feedwarden.operators.file_tasks import for_each_file
@@ -102,7 +102,7 @@ class _ArchivingJob(Job, ABC):
         if picked is None:
             picked = self._pick(version, min_age_seconds, files_per_batch)
         if picked is not None:
-            plan_for_bytes(picked.agg(F.sum("size_bytes")).first()[0])
+            plan_for_files(picked)
             self.finished.write(version, self._process(picked))
         return picked is not None
 

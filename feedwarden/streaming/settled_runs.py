@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feedwarden.batch_planning import plan_for, plan_for_bytes, working_session
+from feedwarden.batch_planning import plan_for, plan_for_files, working_session
 from feedwarden.functions.paths import is_top_level_csv
 from feedwarden.functions.times import time_literal, utc_now
 from feedwarden.operators.groups import join_groups
@@ -77,6 +77,7 @@ class SettledRuns(Triggers):
         """Number the runs in the order of their triggers, and store their archive names."""
         if (recorded := self._picked.change(version)) is not None:
             return recorded
+        plan_for(triggers)
         started = self._picked.lookup(triggers.select("event_id", "file_path"), before=version)
         new = triggers.join(started, "event_id", "left_anti")
         runs = number_in_order(new, ["triggered_at", "event_id"], "run_id", first_free_run_id())
@@ -94,9 +95,8 @@ class SettledRuns(Triggers):
         self._contents.write(batch_id, brought)
         picked = self._pick(super().apply(events.drop("file_bytes"), batch_id), batch_id)
         outcomes = empty_table(self.spark, self._finished.schema)
-        runs, size = picked.agg(F.count("*"), F.sum("size_bytes")).first()
-        if runs:
-            plan_for_bytes(size or 0)
+        if not picked.isEmpty():
+            plan_for_files(picked)
             event = ["event_id", "file_path"]
             contents = self._contents.lookup(picked.select(*event)).dropDuplicates(event)
             files = self.archive.take(picked.join(contents, event, "left"), self._max_bytes)

@@ -230,6 +230,7 @@ class Triggers(Releases):
             for live in (True, False)
         )
         left = self._left_by(batch_id - 1)
+        plan_for(planned, left)
         clocks = left.select("clock", "clock").union(batch.selectExpr("seen_at", "NULL"))
         latest = clocks.toDF("now", "before").agg(F.max("now"), F.max("before")).first()
         now, before = (time_literal(time or datetime.min) for time in latest)

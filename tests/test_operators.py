@@ -59,6 +59,19 @@ def test_running_aggregates_match_a_plain_window(skewed):
     assert_same_tables(sliced.toArrow(), plain.toArrow())
 
 
+def test_a_hot_hour_is_cut_into_many_slices(spark):
+    hour = spark.range(3600).selectExpr("make_timestamp_ntz(2025, 3, 9, 2, id / 60, id % 60) AS at")
+    sizes = hour.groupBy(running.by_time("at").slice).count()
+    assert values(sizes, "count") == [60] * 60
+
+
+def test_rows_are_numbered_in_order_across_partitions(skewed, configured):
+    configured({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    names = skewed.selectExpr("string(id) AS name")
+    numbered = running.number_in_order(names, ["name"], "number", first=10)
+    assert values(numbered, "number", "name") == list(enumerate(values(names, "name"), start=10))
+
+
 def test_medians_are_exact(skewed):
     plain = skewed.groupBy("key").agg(F.median("value").alias("middle")).dropna(subset="middle")
     assert_same_tables(medians(skewed, ["key"], "value", "middle").toArrow(), plain.toArrow())
