@@ -28,14 +28,17 @@ _TOKENIZED = "doc_id long, ids binary, doc_tokens long, part int, tokens_before
 
 
 def _tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text("utf-8"))
+    definition = Path(tokenizer_file).read_text("utf-8")
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
     schema = arrow_schema(_TOKENIZED)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, tokens_before = None, 0
+        # A worker keeps a broadcast value between tasks, and with it the words that it has learned.
+        kept, tokens_before = shared.value, 0
         for chunk in chunks(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, bounds = encoder.encode(chunk["text"])
+            if "encoder" not in kept:
+                kept["encoder"] = Encoder(kept["definition"])
+            ids, bounds = kept["encoder"].encode(chunk["text"])
             ids, bounds = np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
             columns = {
                 "doc_id": chunk["doc_id"],

@@ -14,8 +14,8 @@ from feedwarden.llm.batches import slices
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 
-# The tokenizer keeps a few hundred bytes for each token, so it is given little at a time.
-_CALL_BYTES = 64 << 10
+# The tokenizer keeps a few hundred bytes for each token, and is fastest while they fit the cache.
+_CALL_BYTES = 2 << 10
 _REMEMBERED_BYTES = 48 << 20
 _PROBE = " It's  12\ttests,\r\n\nof (white) space. "
 
