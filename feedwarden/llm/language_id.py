@@ -16,13 +16,14 @@ from pyspark.sql import functions as F
 from feedwarden.llm import gru
 from feedwarden.llm.arrays import offsets, owners, ranges, run_starts
 from feedwarden.llm.batches import describe_texts
-from feedwarden.llm.frames import text_or_empty, with_fields
+from feedwarden.llm.frames import store, text_or_empty, with_fields
 from feedwarden.llm.words import code_points_before, utf8
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 64
 
 _EXCERPT_CHARS = 512
+_DRAWS = 1 << 62
 _TRAINING_WINDOWS = 64
 # So many windows at a time keep a step's arrays in the processor's cache.
 _SCORING_WINDOWS = 512
@@ -89,6 +90,24 @@ def _training_batches(
         yield np.where(other, windows[::-1], windows), labels
 
 
+def _sample(docs: DataFrame, per_language: int, seed: int) -> DataFrame:
+    """An `excerpt` from each of the documents with the lowest hashes in their `lang`, by `rank`."""
+    text, draw = text_or_empty(), F.pmod(F.xxhash64("doc_id", "text", F.lit(seed)), _DRAWS)
+    start = (draw % F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1))).cast("int")
+    excerpt = F.substring(text, start + 1, _EXCERPT_CHARS).cast("binary")
+    labelled = docs.where(F.col("lang").isNotNull() & has_letter()).select(
+        F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt")
+    )
+    # Thinning a language to twice what is needed bounds its window, however common it is.
+    return (
+        labelled.join(store(labelled.groupBy("lang").count()), "lang")
+        .where(F.col("draw") / _DRAWS * F.col("count") < 2 * per_language + 50)
+        .distinct()
+        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
+        .where(F.col("rank") <= per_language)
+    )
+
+
 def train_language_identifier(
     docs: DataFrame,
     per_language: int = 1000,
@@ -104,19 +123,7 @@ def train_language_identifier(
     are drawn by hash, so the result does not depend on partitioning. Rows without a language or a
     letter are ignored; if no others exist, the identifier knows no language.
     """
-    text, draw = text_or_empty(), F.xxhash64("doc_id", "text", F.lit(seed))
-    start = F.pmod(draw, F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1))).cast("int")
-    excerpt = F.substring(text, start + 1, _EXCERPT_CHARS).cast("binary")
-    sample = (
-        docs.where(F.col("lang").isNotNull() & has_letter())
-        .select(F.col("lang").cast("string"), draw.alias("draw"), excerpt.alias("excerpt"))
-        # Spark applies a limit on the rank before the shuffle too.
-        .withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("rank") <= per_language)
-        .orderBy("rank", "lang")
-        .limit(max_excerpts)
-        .collect()
-    )
+    sample = _sample(docs, per_language, seed).orderBy("rank", "lang").limit(max_excerpts).collect()
     languages, classes = np.unique([row["lang"] for row in sample], return_inverse=True)
     random = np.random.default_rng(seed)
     network = gru.initial_network(len(languages), units, random)
