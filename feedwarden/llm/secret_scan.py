@@ -125,8 +125,11 @@ def labelled_samples(docs: DataFrame, documents: int = 500, words: int = 40) ->
     string: its digest, in one of the usual encodings of keys.
     """
     found = F.regexp_extract_all("text", F.lit("[A-Za-z]{2,24}"), 0)
+    # Thinning to twice what is needed bounds what the tasks send to be ranked.
+    is_drawn = F.pmod("draw", F.lit(docs.count() + 1)) < 2 * documents + 50
     chosen = (
         docs.select(text_or_empty().alias("text"), F.xxhash64("doc_id", "text").alias("draw"))
+        .where(is_drawn)
         .orderBy("draw")
         .limit(documents)
         .select("draw", F.slice(found, 1, words).alias("words"))
@@ -137,8 +140,9 @@ def labelled_samples(docs: DataFrame, documents: int = 500, words: int = 40) ->
         return options[F.pmod(F.xxhash64("draw", "pos", F.lit(salt)), F.size(options)).cast("int")]
 
     code_words = F.split(F.lit(" ".join(CODE_WORDS)), " ")
-    vocabulary = pick(F.array("words", code_words), "vocabulary")
-    parts = [_lower(pick(vocabulary, salt)) for salt in ("first", "second", "third")]
+    vocabulary = F.when(F.col("pos") % 2 == 0, code_words).otherwise(F.col("words"))
+    picks = {name: _lower(pick(vocabulary, name)) for name in ("first", "second", "third")}
+    parts = [F.col(name) for name in picks]
     capitalized = [F.overlay(part, _upper(F.substring(part, 1, 1)), 1) for part in parts]
     identifiers = F.array(
         F.concat(*parts),
@@ -162,7 +166,7 @@ def labelled_samples(docs: DataFrame, documents: int = 500, words: int = 40) ->
         _lower(alphanumeric),
     )
     both = F.create_map(F.lit(False), pick(identifiers, "style"), F.lit(True), pick(keys, "style"))
-    return chosen.select(F.explode(both).alias("is_random", "sample"))
+    return chosen.withColumns(picks).select(F.explode(both).alias("is_random", "sample"))
 
 
 def find_secrets(
