@@ -195,7 +195,7 @@ def read_csv_outputs(spark: SparkSession, location: str, suffix: str, schema: st
         for file in (file for batch in batches for file in batch.to_pylist()):
             yield from _parse(folder, file, arrow_schema)
 
-    files = _outputs_in(spark, folder, suffix)
+    files = _outputs_in(spark, folder, suffix).where("size_bytes > 0")
     return files.repartition(task_count(spark), "file_path").mapInArrow(read, schema)
 
 

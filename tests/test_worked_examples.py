@@ -10,7 +10,9 @@ from feedwarden.plans.admissions import queries as admissions
 from feedwarden.plans.runs import queries as runs
 from feedwarden.plans.stays import queries as stays
 from feedwarden.plans.trips import queries as trips
+from feedwarden.plans.trips.feed import TripFeed
 from feedwarden.plans.trips.layout import DROPOFF, PICKUP, file_for
+from feedwarden.plans.trips.monitoring import category_cube
 from tests import rows
 from tests.rows import values
 
@@ -103,6 +105,18 @@ def test_category_drift(ask):
     assert dict(values(found, "column_name", "drift")) == pytest.approx(expected)
 
 
+def test_the_cube_totals_only_published_trips(spark):
+    given = [{}, on(1, fare_amount=5.0, total_amount=0.125), APRIL | {"pulocationid": 0}]
+    cube = category_cube(TripFeed(rows.frame(spark, rows.TRIP, *given)))
+    others = ("period", "trip_distance_category", "trip_time_of_day")
+    by_fare = cube.where(" AND ".join(f"{name} = 'ALL'" for name in others))
+    assert values(by_fare, "fare_category", "trip_count", "revenue_cents", "mean_minutes") == [
+        ("ALL", 2, 2512, 45),
+        ("Low", 1, 12, 60),
+        ("Medium", 1, 2500, 30),
+    ]
+
+
 def test_fares_beyond_three_interquartile_ranges(ask):
     fares = [3.9, 4.0, *[10.0] * 8, *[12.0] * 8, 18.0, 18.1]
     found = ask(trips.trips_route_fare_outliers, trips=[{"fare_amount": it} for it in fares])
