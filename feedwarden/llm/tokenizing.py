@@ -17,7 +17,9 @@ END_ID = 1
 # The tokenizer keeps a few hundred bytes for each token, and is fastest while they fit the cache.
 _CALL_BYTES = 2 << 10
 _REMEMBERED_BYTES = 48 << 20
-_PROBE = " It's  12\ttests,\r\n\nof (white) space. "
+_MARKS = ".,!?;:#$%&*"
+_MARKED_WORD = f"^(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[{_MARKS}]*)$"
+_PROBE = f" It's  12\tTESTS,\r\n\nof (white) space. Über{_MARKS} "
 
 
 def default_tokenizer(tokenizer_dir: str | None = None) -> str:
@@ -28,17 +30,19 @@ def default_tokenizer(tokenizer_dir: str | None = None) -> str:
 class Encoder:
     """Gives the ids that the tokenizer gives without adding special tokens.
 
-    If the tokenizer drops white space, the ids of a text are those of its words in turn. Each
-    distinct word is then tokenized once and remembered, which spares most of the work.
+    If the tokenizer ignores white space and case, and keeps letters apart from the marks after
+    them, the ids of a text are those of such parts in turn. Each distinct part is then tokenized
+    once and remembered, which spares most of the work. A probe decides whether that is so.
     """
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        word_by_word = [token for word in _PROBE.split() for token in self._ids(word)]
-        self.drops_white_space = word_by_word == self._ids(_PROBE)
         self._forget()
+        added = (token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        probe = " ".join([_PROBE, *added])
+        self.by_word = self._encode_by_word(pa.array([probe]))[0].tolist() == self._ids(probe)
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -47,32 +51,52 @@ class Encoder:
         self.words = pa.array([], pa.large_string())
         self.ids, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64)
 
-    def _learn(self, words: pa.Array) -> None:
-        ids, sizes = [self.ids], [self.sizes]
-        for some in slices(pc.binary_length(words).to_numpy() + 1, _CALL_BYTES):
-            given = words[some].to_pylist()
+    def _learn(self, plain: pa.Array, others: pa.Array) -> None:
+        """Remember new words. `plain` ones have only a-z, and go straight to the model."""
+        ids, sizes, tokenize = [], [], self.tokenizer.model.tokenize
+        for word in plain.to_pylist():
+            tokens = tokenize(word)
+            ids += [token.id for token in tokens]
+            sizes.append(len(tokens))
+        for some in slices(pc.binary_length(others).to_numpy() + 1, _CALL_BYTES):
+            given = others[some].to_pylist()
             found = self.tokenizer.encode(given, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(found.ids, "<u4"))
-            sizes.append(np.bincount(np.array(found.word_ids, np.int64), minlength=len(given)))
-        self.words = pa.concat_arrays([self.words, words])
-        self.ids, self.sizes = np.concatenate(ids), np.concatenate(sizes)
+            ids += found.ids
+            sizes += np.bincount(np.array(found.word_ids, np.int64), minlength=len(given)).tolist()
+        self.words = pa.concat_arrays([self.words, plain, others])
+        self.ids = np.append(self.ids, np.array(ids, "<u4"))
+        self.sizes = np.append(self.sizes, np.array(sizes, np.int64))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all `texts` end to end, and where those of each begin and the last end."""
-        if not self.drops_white_space:
-            each = [np.array(self._ids(text), "<u4") for text in texts.to_pylist()]
-            return np.concatenate(each), offsets([len(ids) for ids in each])
+    def _entries(self, distinct: pa.Array) -> np.ndarray:
+        """Where each of some distinct words is remembered, learning those that are not yet."""
         if self.words.nbytes + self.ids.nbytes + self.sizes.nbytes > _REMEMBERED_BYTES:
             self._forget()
+        # The given words are the smaller set, so the remembered ones are looked up in them.
+        place = pc.index_in(self.words, distinct).fill_null(-1).to_numpy()
+        entry = np.full(len(distinct), -1)
+        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
+        is_plain = pc.ascii_is_alpha(distinct).to_numpy(zero_copy_only=False)
+        plain, others = (np.flatnonzero((entry < 0) & kind) for kind in (is_plain, ~is_plain))
+        entry[np.append(plain, others)] = len(self.words) + np.arange(len(plain) + len(others))
+        self._learn(distinct.take(plain), distinct.take(others))
+        return entry
+
+    def _encode_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts.cast(pa.large_string()))
         words = split.flatten().dictionary_encode()
-        # The chunk's own words are the smaller set, so the remembered ones are looked up in them.
-        place = pc.index_in(self.words, words.dictionary).fill_null(-1).to_numpy()
-        entry = np.full(len(words.dictionary), -1)
-        entry[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = np.flatnonzero(entry < 0)
-        entry[new] = len(self.words) + np.arange(len(new))
-        self._learn(words.dictionary.take(new))
-        used = words.indices.to_numpy()
-        starts, sizes = offsets(self.sizes)[entry][used], self.sizes[entry][used]
-        return self.ids[ranges(starts, sizes)], offsets(sizes)[split.offsets.to_numpy()]
+        letters, marks = pc.extract_regex(words.dictionary, _MARKED_WORD).flatten()
+        halves = [pc.coalesce(pc.ascii_lower(letters), words.dictionary), marks.fill_null("")]
+        parts = pa.concat_arrays(halves).dictionary_encode()
+        entries = self._entries(parts.dictionary)[parts.indices.to_numpy()].reshape(2, -1).T
+        sizes = self.sizes[entries]
+        ids = self.ids[ranges(offsets(self.sizes)[entries].ravel(), sizes.ravel())]
+        used, sizes = words.indices.to_numpy(), sizes.sum(axis=1)
+        starts, sizes = offsets(sizes)[used], sizes[used]
+        return ids[ranges(starts, sizes)], offsets(sizes)[split.offsets.to_numpy()]
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all `texts` end to end, and where those of each begin and the last end."""
+        if self.by_word:
+            return self._encode_by_word(texts)
+        each = [np.array(self._ids(text), "<u4") for text in texts.to_pylist()]
+        return np.concatenate(each), offsets([len(ids) for ids in each])

@@ -31,10 +31,11 @@ def test_remembering_words_changes_no_id(monkeypatch, name, by_word):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_BYTES", 20_000)
     path = Path(os.environ["TOKENIZER_DIR"], f"{name}.json")
     encoder, tokenizer = tokenizing.Encoder(path.read_text("utf-8")), Tokenizer.from_file(str(path))
-    assert encoder.drops_white_space == by_word
+    assert encoder.by_word == by_word
     random = Random(0)
     pieces = [*"aeΣİß1.' \t\n\x0b\x1c\x85\xa0́ \U0001f600", "'ll", "<|endoftext|>", "the"]
-    for _ in range(8):
+    pieces += [*"  Éÿ×,!$", "<|ENDOFTEXT|>", "The"]
+    for _ in range(20):
         texts = ["".join(random.choices(pieces, k=size)) for size in range(60)]
         ids, bounds = encoder.encode(pa.array(texts))
         expected = tokenizer.encode_batch(texts, add_special_tokens=False)
