@@ -26,7 +26,7 @@ from feedwarden.plans.runs.staged import resume_staged
 from feedwarden.plans.stays import queries as stay_queries
 from feedwarden.plans.stays.current import StayTable
 from feedwarden.plans.trips import queries as trip_queries
-from feedwarden.plans.trips.failure_reports import FailureReports
+from feedwarden.plans.trips.failure_reports import write_failure_reports
 from feedwarden.plans.trips.feed import (
     TripFeed,
     describe_gaps,
@@ -126,17 +126,12 @@ def _run_until_stopped(running: StreamingQuery) -> None:
             signal.signal(number, handler)
 
 
-def _announce(reports: FailureReports) -> None:
-    for (path,) in reports.paths.orderBy("path").toLocalIterator():
-        log.warning("a file was withheld, see %s", path)
-
-
 def load_trips(spark: SparkSession, args) -> int:
     """Audit monthly trip files and publish those that pass."""
     processed = args.processed or args.output
     feed = _trip_feed(spark, args, args.periods)
     loaded = load_months(feed, processed, args.errors, args.periods)
-    _announce(loaded.reports)
+    write_failure_reports(loaded.verdicts, args.errors).announce()
     if not loaded.outcomes.where("status = 'published'").isEmpty():
         publish_area(spark, processed, args.output, "period")
         take_snapshot(spark, args.output, args.snapshot_store, args.snapshot_prefix)
@@ -146,7 +141,7 @@ def load_trips(spark: SparkSession, args) -> int:
 def load_fleet_trips(spark: SparkSession, args) -> int:
     """Audit and publish the monthly files in the folders of several fleets."""
     audited = load_fleets(spark, args.input, args.processed, args.output, args.errors)
-    _announce(audited.reports)
+    audited.reports.announce()
     return _conclude(audited.verdicts, "if(passed, 'published', 'failed')", "published")
 
 

@@ -11,7 +11,7 @@ from feedwarden.errors import PublishError
 from feedwarden.operators.rules import ERROR, Check
 from feedwarden.plans.trips import audit, layout
 from feedwarden.plans.trips.enrich import enrich
-from feedwarden.plans.trips.failure_reports import FailureReports, write_failure_reports
+from feedwarden.plans.trips.failure_reports import write_failure_reports
 from feedwarden.plans.trips.feed import TripFeed, select_periods
 from feedwarden.scratch import materialize
 from feedwarden.session import side_by_side
@@ -30,10 +30,10 @@ _JOURNAL_SCHEMA = "source_file string, status string, rows_read bigint, finished
 
 @dataclass(frozen=True)
 class LoadResult:
-    """`outcomes` has `status` and `rows_read` per file; `published` is the whole output table."""
+    """Each file's `status` in `outcomes` and findings in `verdicts`, and the whole output."""
 
     outcomes: DataFrame
-    reports: FailureReports
+    verdicts: DataFrame
     published: DataFrame
 
 
@@ -66,9 +66,8 @@ def load_months(
     """Publish each file that passes the audit as its period's partition of `output_dir`.
 
     A file that fails leaves its period as it was, so the same job applies reissued editions.
-    Its errors go to the table `{error_dir}/errors` and to a readable report, and warning counts
-    to `{error_dir}/warnings`. The trips are scanned twice, once to audit and once to write, and
-    never shuffled.
+    Error reports go to `{error_dir}/errors` and warning counts to `{error_dir}/warnings`.
+    The trips are scanned twice, once to audit and once to write, and never shuffled.
     """
     spark = feed.rows.sparkSession
     if periods is not None:
@@ -79,9 +78,8 @@ def load_months(
     accepted = _for_publishing(feed.only_files([layout.file_for(it) for it in passed]).rows)
 
     warnings = audit.list_findings(verdicts, "warnings")
-    reports, *_ = side_by_side(
+    side_by_side(
         spark,
-        lambda: write_failure_reports(verdicts, error_dir),
         lambda: replace_partitions(accepted, output_dir, "period"),
         lambda: append_report(audit.error_report(verdicts), f"{error_dir}/errors"),
         lambda: append_report(warnings, f"{error_dir}/warnings"),
@@ -100,7 +98,7 @@ def load_months(
         "warning_categories",
         "warning_rows",
     )
-    return LoadResult(outcomes, reports, published)
+    return LoadResult(outcomes, verdicts, published)
 
 
 def backfill(
@@ -131,8 +129,10 @@ def backfill(
 
     for start in range(0, len(names), files_per_step)[:max_steps]:
         step = feed.only_files(names[start : start + files_per_step])
-        outcomes = load_months(step, output_dir, error_dir).outcomes
-        journal.write(journal.next_version(), outcomes.withColumn("finished_in_run", F.lit(run)))
+        loaded = load_months(step, output_dir, error_dir)
+        write_failure_reports(loaded.verdicts, error_dir).announce()
+        outcomes = loaded.outcomes.withColumn("finished_in_run", F.lit(run))
+        journal.write(journal.next_version(), outcomes)
 
     written = read_parquet(spark, output_dir, "source_file string").groupBy("source_file").count()
     return (
