@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.operators.columns import nans_to_nulls
-from feedwarden.operators.groups import join_groups, keep_first
+from feedwarden.operators.groups import join_groups
 from feedwarden.operators.running import by_id, number_rows
 from feedwarden.plans.trips.layout import LINEAGE, PICKUP, TIMES, ZONES
 from feedwarden.scratch import materialize
@@ -14,15 +14,34 @@ def _content(trips: DataFrame) -> list[str]:
     return [name for name in trips.columns if name not in LINEAGE]
 
 
+def _file_names(trips: DataFrame) -> list[str]:
+    """One name per monthly file."""
+    return [row.source_file for row in trips.select("source_file").dropna().distinct().collect()]
+
+
 def drop_repeats(trips: DataFrame) -> DataFrame:
-    """The first row of each distinct trip, with its `copies` and the `file_count` they span."""
-    return keep_first(
-        nans_to_nulls(trips),
-        _content(trips),
-        ["trip_id"],
-        copies=F.count("*"),
-        # At most one entry per monthly file; a distinct count would shuffle all trips twice.
-        file_count=F.size(F.collect_set("source_file")).cast("long"),
+    """The first row of each distinct trip, with its `copies` and the `file_count` they span.
+
+    Files are aggregated as numbers and bit masks. With only such values of fixed width Spark can
+    hash the trips; with a name or a set among them it would sort them by all their columns.
+    """
+    names = _file_names(trips)
+    listed = F.lit(names).cast("array<string>")
+    counts = (
+        F.expr(f"bit_count(bit_or(if(_file div 64 = {mask}, shiftleft(1L, _file % 64), 0L)))")
+        for mask in range(len(names) // 64 + 1)
+    )
+    return (
+        nans_to_nulls(trips)
+        .withColumn("_file", F.array_position(listed, F.col("source_file")).cast("int") - 1)
+        .groupBy(*_content(trips))
+        .agg(
+            F.min("trip_id").alias("trip_id"),
+            listed[F.min_by("_file", "trip_id")].alias("source_file"),
+            F.count("*").alias("copies"),
+            sum(counts).cast("long").alias("file_count"),
+        )
+        .select(*trips.columns, "copies", "file_count")
     )
 
 
@@ -30,9 +49,8 @@ def diff_editions(original: DataFrame, reissued: DataFrame) -> DataFrame:
     """The rows that each reissued file removes and adds, copies of a trip counting one by one."""
     trip = ["source_file", *_content(original)]
     reported = [*LINEAGE, PICKUP, "total_amount"]
-    # One name per monthly file. As a literal filter it lets the scan skip all other months.
-    names = [row.source_file for row in reissued.select("source_file").distinct().collect()]
-    before = original.where(F.col("source_file").isin(names))
+    # As a literal filter the names let the scan skip all other months.
+    before = original.where(F.col("source_file").isin(_file_names(reissued)))
     rows = nans_to_nulls(
         before.withColumn("side", F.lit(-1)).unionByName(reissued.withColumn("side", F.lit(1)))
     )
