@@ -4,17 +4,15 @@ A table is one Arrow file per range of hashes. A file has the sorted keys and, b
 distinct rows of counts exist, a dictionary code for each. It never passes through one machine.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.arrays import chain, mix, run_starts
-from feedwarden.llm.batches import chunks
 from feedwarden.llm.drafts import accept_drafts, draft_name
 from feedwarden.llm.frames import store
 from feedwarden.llm.parcels import PARCELS, Columns, Route, key_ranges, sort_by_key
@@ -63,6 +61,15 @@ class CountTable:
         """The name of one shard's file."""
         return f"{self.name}-{shard:06d}.arrow"
 
+    @property
+    def route(self) -> Route:
+        """The way that counts take to their files, being summed wherever they meet."""
+        return Route(self.types, self.shards, combine=_sum_by_key)
+
+    def send(self, records: Columns, sender: int) -> pa.Table:
+        """Parcels for `write_counts`, of keys in any order and what they add to each count."""
+        return self.route.send(_sum_by_key(sort_by_key(records)), sender)
+
     def _arrays(self, shard: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         if shard in self._mapped:
             return self._mapped[shard]
@@ -89,21 +96,13 @@ class CountTable:
 
 
 def write_counts(
-    table: CountTable,
-    texts: DataFrame,
-    count: Callable[[pa.RecordBatch], Columns],
-    summarize: Callable[[list[np.ndarray]], list[int]],
+    table: CountTable, sent: DataFrame, summarize: Callable[[list[np.ndarray]], list[int]]
 ) -> list[int]:
-    """Store the sums of the records that `count` makes of each chunk of `texts`.
+    """Store the sums of the records in `sent`, which are parcels of `CountTable.send`.
 
     Returns the sums of what `summarize` says about the counts of each shard.
     """
-    route = Route(table.types, table.shards, combine=_sum_by_key)
-
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            records = _sum_by_key(sort_by_key(count(chunk)))
-            yield from route.send(records, TaskContext.get().partitionId()).to_batches()
+    route = table.route
 
     def save(shard: int, parcels: pa.Table) -> pa.Table:
         keys, *sums = route.receive(parcels)
@@ -116,7 +115,7 @@ def write_counts(
         return pa.table({"draft": [draft], "name": [table.file(shard)], "figures": [figures]})
 
     schema = "draft string, name string, figures array<long>"
-    saved = store(route.deliver(texts.mapInArrow(send, PARCELS), save, schema))
+    saved = store(route.deliver(sent, save, schema))
     accept_drafts(saved, table.folder)
     totals = saved.select(F.posexplode("figures")).groupBy("pos").sum("col").collect()
     return [figure for _, figure in sorted(totals)]

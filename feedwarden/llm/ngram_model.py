@@ -7,24 +7,35 @@ The highest order is counted first. A lower order needs sums over the *distinct*
 order above, such as the number of different words that follow a context. Rather than group those
 by context, which would send everything after "the" to one task, the corpus is read again, and
 each occurrence of an n-gram that occurs c times adds 1/c.
+
+Every task maps the tables that it needs while they fit a machine. Beyond that, each file is mapped
+only by the task that answers for its range of hashes. Counts and scores are the same either way.
 """
 
 import json
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from feedwarden.llm.arrays import chain, mix, offsets, owners, ranges
-from feedwarden.llm.batches import describe_texts
+from feedwarden.llm.batches import arrow_schema, describe_texts
 from feedwarden.llm.count_tables import CountTable, write_counts
-from feedwarden.llm.frames import corpus_bytes, text_or_empty, with_fields
-from feedwarden.llm.parcels import Columns, shards_for
+from feedwarden.llm.frames import corpus_bytes, store, text_or_empty, with_fields
+from feedwarden.llm.look_ups import Tables, map_with_excerpts, map_with_tables
+from feedwarden.llm.parcels import PARCELS, Columns, shards_for
 from feedwarden.llm.words import Words, utf8
+from feedwarden.operators.groups import join_groups
 from feedwarden.sources.folder import Folder, folder_at
 
+# An n-gram is stored in about ten bytes, so these take 80 GB of a machine's page cache.
+MAPPED_NGRAMS = 8_000_000_000
+
+_SCORES = "n_tokens long, n_known long, score double, perplexity double, unigram_score double"
 _MANIFEST = "model.json"
 _BEGIN, _END = mix(np.array([1, 2]))
 
@@ -49,6 +60,10 @@ class _Tokens:
         return grams
 
 
+def _grams(lengths: Iterable[int], order: int, chunk: pa.RecordBatch) -> list[np.ndarray]:
+    return list(map(_Tokens(chunk, order).grams, lengths))
+
+
 def _table(folder: Folder, length: int, order: int, shards: int) -> CountTable:
     """At the highest order an n-gram has just its count.
 
@@ -63,12 +78,12 @@ def _adjusted(counts) -> np.ndarray:
     return counts[min(1, len(counts) - 1)]
 
 
-def _count(length: int, order: int, above: CountTable | None, chunk: pa.RecordBatch) -> Columns:
+def _count(length: int, order: int, above: Tables, chunk: pa.RecordBatch) -> Columns:
     tokens = _Tokens(chunk, order)
     grams, here = tokens.grams(length), tokens.predicted
-    if above is None:
+    if not above:
         return [grams[here], np.ones(len(here), "i8")]
-    longer = above.look_up(chain(grams[here - 1], tokens.hashes[here]))
+    longer = above[0].look_up(chain(grams[here - 1], tokens.hashes[here]))
     share, adjusted = 1 / longer[0], _adjusted(longer)
     occurrences, sums = np.zeros(len(grams), "i8"), np.zeros((5, len(grams)), "f4")
     occurrences[here] = 1
@@ -78,6 +93,19 @@ def _count(length: int, order: int, above: CountTable | None, chunk: pa.RecordBa
     return [grams, occurrences, *sums]
 
 
+def _send_counts(
+    texts: DataFrame, table: CountTable, length: int, order: int, above: Tables, mapped: bool
+) -> DataFrame:
+    """Parcels for `table`. `above` holds the table of the next higher order, if there is one."""
+
+    def send(sender: int, chunk: pa.RecordBatch, tables: Tables) -> pa.Table:
+        return table.send(_count(length, order, tables, chunk), sender)
+
+    if mapped or not above:
+        return map_with_tables(texts, above, send, PARCELS)
+    return map_with_excerpts(texts, above, partial(_grams, [length + 1], order), send, PARCELS)
+
+
 def _summarize(counts: list[np.ndarray]) -> list[int]:
     """The sums of the counts and adjusted counts, and how many of those are 1, 2, 3, 4 and more."""
     adjusted = _adjusted(counts)
@@ -96,10 +124,14 @@ def _discounts(n: list[int]) -> list[float]:
 
 @dataclass
 class NgramModel:
-    """A stored model. `discounts` are by order; the other figures are those of single tokens."""
+    """A stored model with `ngrams` of all orders together.
+
+    `discounts` are by order; the figures after them are those of single tokens.
+    """
 
     folder: Folder
     shards: int
+    ngrams: int
     discounts: list[list[float]]
     tokens: int
     vocabulary: int
@@ -107,17 +139,18 @@ class NgramModel:
     discounted_total: float
 
     @cached_property
-    def _tables(self) -> list[CountTable]:
+    def tables(self) -> list[CountTable]:
+        """The counts of each order, from single tokens up."""
         order = len(self.discounts)
         return [_table(self.folder, length, order, self.shards) for length in range(1, order + 1)]
 
-    def describe(self, chunk: pa.RecordBatch) -> dict:
-        """The columns of `score_documents` for a chunk of texts."""
-        tokens = _Tokens(chunk, len(self.discounts))
+    def describe(self, chunk: pa.RecordBatch, excerpts: Tables = ()) -> dict:
+        """The columns of `score_documents` for a chunk, from the tables or their `excerpts`."""
+        tokens, tables = _Tokens(chunk, len(self.discounts)), excerpts or self.tables
         here, text = tokens.predicted, owners(tokens.counts)
         probability = np.full(len(here), 1 / (self.vocabulary + 1))
         total, spare = self.adjusted_total, self.discounted_total
-        for length, (table, discounts) in enumerate(zip(self._tables, self.discounts), start=1):
+        for length, (table, discounts) in enumerate(zip(tables, self.discounts), start=1):
             counts, discounts = table.look_up(tokens.grams(length)), np.array(discounts)
             adjusted = _adjusted(counts)[here]
             mass = adjusted - discounts[np.minimum(adjusted, 3)] + spare * probability
@@ -139,24 +172,29 @@ class NgramModel:
         }
 
 
-def train_ngram_model(docs: DataFrame, location: str, order: int = 3) -> NgramModel:
+def train_ngram_model(
+    docs: DataFrame, location: str, order: int = 3, mapped_ngrams: int = MAPPED_NGRAMS
+) -> NgramModel:
     """Count all n-grams of all `docs` up to `order`, and store the model in the folder `location`.
 
     `docs` is read once per order and must not change meanwhile. A null text counts as empty, and
     so as one end token; repeated rows count each time. Where a corpus is too small or too regular
     to estimate discounts, they are 0.5, 1 and 1.5. The model is complete once `model.json` exists.
+    An order of more than `mapped_ngrams` is consulted through a shuffle, with the same result.
     """
     folder = folder_at(docs.sparkSession, location)
     texts = docs.select(text_or_empty().alias("text"))
     shards = shards_for(corpus_bytes(texts))
-    above, discounts = None, []
+    above, above_ngrams, ngrams, discounts = [], 0, 0, []
     for length in range(order, 0, -1):
         table = _table(folder, length, order, shards)
-        count = partial(_count, length, order, above)
-        tokens, adjusted_total, *sizes = write_counts(table, texts, count, _summarize)
-        above, discounts = table, [_discounts(sizes), *discounts]
+        sent = _send_counts(texts, table, length, order, above, above_ngrams <= mapped_ngrams)
+        tokens, adjusted_total, *sizes = write_counts(table, sent, _summarize)
+        above, above_ngrams, discounts = [table], sum(sizes), [_discounts(sizes), *discounts]
+        ngrams += above_ngrams
     manifest = {
         "shards": shards,
+        "ngrams": ngrams,
         "discounts": discounts,
         "tokens": tokens,
         "vocabulary": sum(sizes),
@@ -174,7 +212,24 @@ def load_ngram_model(spark: SparkSession, location: str) -> NgramModel:
         return NgramModel(folder, **json.loads(manifest.read()))
 
 
-def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
+def _score_with_excerpts(docs: DataFrame, model: NgramModel) -> DataFrame:
+    order, ddl = len(model.tables), f"digest binary, {_SCORES}"
+    schema, digest = arrow_schema(ddl), F.unhex(F.sha2(text_or_empty(), 256)).alias("digest")
+
+    def score(_: int, chunk: pa.RecordBatch, excerpts: Tables) -> pa.Table:
+        return pa.table({"digest": chunk["digest"], **model.describe(chunk, excerpts)}, schema)
+
+    texts = docs.select(digest, text_or_empty().alias("text"))
+    grams = partial(_grams, range(1, order + 1), order)
+    scores = map_with_excerpts(texts, model.tables, grams, score, ddl).dropDuplicates(["digest"])
+    added = schema.names[1:]
+    rows = docs.drop(*added).select(digest, F.struct("*").alias("doc"))
+    return join_groups(rows, store(scores), ["digest"]).select("doc.*", *added)
+
+
+def score_documents(
+    docs: DataFrame, model: NgramModel, mapped_ngrams: int = MAPPED_NGRAMS
+) -> DataFrame:
     """Add each text's log10 probability as `score`, and its `perplexity` per token.
 
     Also adds `n_tokens`, `n_known` (those seen in training), and as a yardstick `unigram_score`,
@@ -184,6 +239,10 @@ def score_documents(docs: DataFrame, model: NgramModel) -> DataFrame:
     A null or empty text is one end token. Texts of any length are scored whole, and each row
     alone, whatever its `doc_id` and however often it is repeated. No rows give no rows. Input
     columns with the names above are replaced.
+
+    Nothing is shuffled for a model of up to `mapped_ngrams`, which every task maps. For a larger
+    one the n-grams travel to the tasks that map their counts, with the same result.
     """
-    schema = "n_tokens long, n_known long, score double, perplexity double, unigram_score double"
-    return with_fields(docs, describe_texts(lambda: model.describe, schema))
+    if model.ngrams > mapped_ngrams:
+        return _score_with_excerpts(docs, model)
+    return with_fields(docs, describe_texts(lambda: model.describe, _SCORES))

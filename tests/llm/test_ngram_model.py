@@ -7,7 +7,7 @@ from random import Random
 
 import pytest
 
-from feedwarden.llm import parcels, queries
+from feedwarden.llm import look_ups, parcels, queries
 from feedwarden.llm.ngram_model import load_ngram_model, score_documents, train_ngram_model
 from tests.llm.corpora import ODD_TEXTS, assert_passed_through, by_id, documents, with_clashes
 
@@ -75,6 +75,24 @@ def test_scores_of_odd_rows_from_a_stored_model_of_many_shards(spark, tmp_path,
     assert_passed_through(rows, "address")
 
 
+def test_a_model_too_large_to_map_gives_the_same_scores(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parcels, "SHARD_TEXT_BYTES", 30_000)
+    monkeypatch.setattr(look_ups, "CHUNK_BYTES", 900)
+    seen = [*ODD_TEXTS, skewed_text(0, 60_000), *[skewed_text(1, 40)] * 7]
+    texts = [*seen, skewed_text(2, 500), "wholly new words"]
+    model = train_ngram_model(documents(spark, seen), str(tmp_path), mapped_ngrams=0)
+    docs = with_clashes(documents(spark, texts), "score", "digest", "doc")
+    rows, expected = by_id(score_documents(docs, model, mapped_ngrams=0)), Textbook(seen, 3)
+    assert model.ngrams == sum(map(len, expected.counts.values()))
+    scores = [expected.score(text) for text in texts]
+    assert [row["score"] for row in rows] == pytest.approx(scores, rel=1e-9)
+    for row, mapped in zip(rows, by_id(score_documents(docs, model)), strict=True):
+        assert list(row) == list(mapped)
+        for name, value in mapped.items():
+            assert row[name] == value or row[name] == pytest.approx(value, rel=1e-12)
+    assert score_documents(documents(spark, []), model, mapped_ngrams=0).collect() == []
+
+
 def test_sample_scores(spark, small_dir, sample_documents):
     held_out = [zlib.crc32(str(row["doc_id"]).encode()) % 5 == 1 for row in sample_documents]
     seen = [row["text"] for row, is_held_out in zip(sample_documents, held_out) if not is_held_out]
