@@ -1,12 +1,15 @@
-"""Regular-expression matches with their positions, from built-in functions alone.
+"""Finding regular-expression matches with their positions, and masking them, with built-ins alone.
 
 Positions count code points from 0, and ends are exclusive.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwarden.llm.frames import let, total
+from feedwarden.functions.text import upper_code
+
+_BLOCK_CHARS = 1024
 
 
 def _running(numbers: Column, start: Column) -> Column:
@@ -74,3 +77,44 @@ def listing(spans: Column) -> Column:
     """The spans as `kind:start:end`, joined by commas."""
     entries = F.transform(spans, lambda it: F.concat_ws(":", it["kind"], it["start"], it["end"]))
     return F.array_join(entries, ",")
+
+
+def _between(blocks: Column, start: Column, end: Column) -> Column:
+    """Part of a text that is cut into `blocks`. `substring` would count from its very beginning."""
+    first, last = ((it / _BLOCK_CHARS).cast("int") for it in (start, end))
+    around = F.array_join(F.slice(blocks, first + 1, last - first + 1), "")
+    return F.substring(around, (start % _BLOCK_CHARS + 1).cast("int"), (end - start).cast("int"))
+
+
+def redact(found: DataFrame, *span_columns: str) -> DataFrame:
+    """Replace the spans that the named columns list by markers in `text`, such as `[EMAIL]`.
+
+    Spans that overlap become one marker: that of the first, and of those with the same start the
+    longest, then the alphabetically first. Null texts, and texts with no or a null list of spans,
+    stay as they are. The time is linear in the length of a text, however many spans it has. The
+    named columns are dropped, because they hold the very values that were masked.
+    """
+    text = F.col("text").cast("string")
+
+    def ranked(span: Column) -> Column:
+        start, end, kind = (span[name].alias(name) for name in ("start", "end", "kind"))
+        return F.struct(start, (-span["end"]).alias("rank"), kind, end)
+
+    def masked(spans: Column, ends: Column, blocks: Column) -> Column:
+        # With starts and ends sorted apart, text is uncovered only from one end to the next start.
+        def up_to(span: Column, at: Column) -> Column:
+            marker = F.format_string("[%s]", upper_code(span["kind"]))
+            gap = _between(blocks, ends[at], span["start"])
+            return F.when(span["start"] >= ends[at], F.concat(gap, marker))
+
+        rest = F.substr(text, (F.element_at(ends, -1) + 1).cast("int"))
+        return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
+
+    def if_any(spans: Column) -> Column:
+        ends = F.array_prepend(F.sort_array(spans["end"]), 0)
+        blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK_CHARS}}}+"), 0)
+        changed = let(ends, lambda ends: let(blocks, lambda blocks: masked(spans, ends, blocks)))
+        return F.when(F.size(spans) > 0, changed).otherwise(text)
+
+    lists = F.array_compact(F.array(*(F.transform(name, ranked) for name in span_columns)))
+    return found.withColumn("text", let(F.sort_array(F.flatten(lists)), if_any)).drop(*span_columns)
