@@ -1,13 +1,16 @@
 """Finding benchmark questions and answers in a corpus with an Aho-Corasick automaton.
 
 Texts and benchmark items are normalised alike: A-Z is lower-cased, and every run of ASCII
-characters other than letters and digits becomes one space. The automaton holds every window of
-consecutive item words, so one pass over a text finds them all. No text is shuffled.
+characters other than letters and digits becomes one space. The automaton holds short items whole
+and the others cut into blocks of half a window, so it has each word of the benchmark only once.
+Every window contains a block. One pass over a text therefore finds all places where one can lie,
+and the few windows around each place are confirmed by their digests. No text is shuffled.
 """
 
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from functools import partial
+from hashlib import blake2b
 
 import ahocorasick
 import numpy as np
@@ -16,7 +19,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.llm.arrays import offsets
+from feedwarden.llm.arrays import offsets, owners, ranges
 from feedwarden.llm.batches import describe_texts
 from feedwarden.llm.frames import store, text_or_empty, total, with_fields
 from feedwarden.llm.words import ALPHANUMERIC, Words, code_points_before, utf8
@@ -58,52 +61,87 @@ def _passages(words: Words, row: int, text: bytes, hits: list[tuple[int, int]])
     ]
 
 
+def _phrases(normal: str, starts: np.ndarray, ends: np.ndarray) -> Iterable[str]:
+    """The stretches of `normal` from one space to another, with both."""
+    return (normal[start : end + 1] for start, end in zip(starts, ends))
+
+
+def _digests(phrases: Iterable[str]) -> np.ndarray:
+    return np.fromiter((blake2b(it.encode(), digest_size=16).digest() for it in phrases), "S16")
+
+
 class _Scanner:
     """Adds the occurrences of some items to the `item_ids` and `passages` found so far."""
 
-    def __init__(self, shared_items: Broadcast, window_words: int):
-        items = shared_items.value
+    def __init__(self, items: Sequence[tuple], window_words: int):
+        self.window_words, self.block_words = window_words, (window_words + 1) // 2
+        self.item_ids = [item_id for item_id, _ in items]
         words = Words([text for _, text in items], ALPHANUMERIC, lower=True)
         normal, spaces = _normalize(words)
-        holders = defaultdict(set)
-        for (item_id, _), first, count in zip(items, words.first, words.counts.tolist()):
-            length = min(count, window_words)
-            for start in range(first, first + count - length + 1) if count else ():
-                holders[normal[spaces[start] : spaces[start + length] + 1]].add(item_id)
-        self.holders = [ids - {None} for ids in holders.values()]
-        self.lengths = np.array([window.count(" ") - 1 for window in holders], np.int64)
+
+        def cut(size: int, step: int) -> tuple[np.ndarray, Iterable[str]]:
+            """Phrases of `size` words from every `step`-th on, or a short item whole, by item."""
+            sizes = np.where(words.counts < window_words, words.counts, size)
+            counts = ((words.counts - sizes) // step + 1) * (sizes > 0)
+            item = owners(counts)
+            first = words.first[item] + step * ranges(np.zeros_like(counts), counts)
+            return item, _phrases(normal, spaces[first], spaces[first + sizes[item]])
+
+        holders, windows = cut(window_words, 1)
+        digests = _digests(windows)
+        order = np.argsort(digests)
+        self.digests, self.holders = digests[order], holders[order]
         self.automaton = ahocorasick.Automaton(ahocorasick.STORE_INTS)
-        for number, window in enumerate(holders):
-            self.automaton.add_word(window, number)
+        for block in cut(self.block_words, self.block_words)[1]:
+            self.automaton.add_word(block, block.count(" ") - 1)
         self.automaton.make_automaton()
 
-    def _occurrences(self, words: Words) -> Iterable[tuple[int, int, int, int]]:
-        """The text, window, first word and end word of each occurrence that lies in one text."""
-        normal, spaces = _normalize(words)
-        found = self.automaton.iter(normal) if self.holders else ()
-        last_space, window = np.fromiter(found, np.dtype((np.int64, 2))).T
+    def _candidates(self, normal: str, spaces: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and end words of the automaton's matches, and of the windows around blocks."""
+        found = self.automaton.iter(normal) if len(self.digests) else ()
+        last_space, size = np.fromiter(found, np.dtype((np.int64, 2))).T
         end = np.searchsorted(spaces, last_space)
+        first = end - size
+        around = np.unique(first[size == self.block_words, None] - np.arange(self.block_words))
+        around = around[(around >= 0) & (around + self.window_words < len(spaces))]
+        return np.append(first, around), np.append(end, around + self.window_words)
+
+    def _occurrences(self, words: Words) -> Iterable[tuple[int, ...]]:
+        """For each window within one text: that text, first and end word, and its `holders`."""
+        normal, spaces = _normalize(words)
+        first, end = self._candidates(normal, spaces)
+        digests = _digests(_phrases(normal, spaces[first], spaces[end]))
+        low, high = (np.searchsorted(self.digests, digests, side) for side in ("left", "right"))
         row = np.searchsorted(words.first, end) - 1
-        end -= words.first[row]
-        first = end - self.lengths[window]
-        return zip(*(column[first >= 0].tolist() for column in (row, window, first, end)))
+        first, end = first - words.first[row], end - words.first[row]
+        confirmed = (low < high) & (first >= 0)
+        return zip(*(column[confirmed].tolist() for column in (row, first, end, low, high)))
 
     def __call__(self, chunk: pa.RecordBatch) -> dict:
         texts = utf8(chunk["text"])
         words = Words(texts, ALPHANUMERIC, lower=True)
         hits, windows = defaultdict(list), defaultdict(set)
-        for row, window, first, end in self._occurrences(words):
+        for row, first, end, low, high in self._occurrences(words):
             hits[row].append((first, end))
-            windows[row].add(window)
+            windows[row].add((low, high))
         item_ids, passages = chunk["item_ids"].to_pylist(), chunk["passages"].to_pylist()
         for row, found in hits.items():
             earlier = [(it["first_word"], it["end_word"]) for it in passages[row]]
             passages[row] = _passages(words, row, texts[row], earlier + found)
-            holders = (self.holders[window] for window in windows[row])
-            item_ids[row] = sorted(set(item_ids[row]).union(*holders))
+            holders = {it for low, high in windows[row] for it in self.holders[low:high].tolist()}
+            named = {self.item_ids[it] for it in holders} - {None}
+            item_ids[row] = sorted(named.union(item_ids[row]))
         return {"n_words": words.counts, "item_ids": item_ids, "passages": passages}
 
 
+def _scanner(shared: Broadcast, window_words: int) -> _Scanner:
+    """A worker keeps a broadcast value between tasks, and with it the automaton that it built."""
+    kept = shared.value
+    if "scanner" not in kept:
+        kept["scanner"] = _Scanner(kept["items"], window_words)
+    return kept["scanner"]
+
+
 def _volumes(benchmark: DataFrame, fields: Sequence[str], volume_bytes: int) -> DataFrame:
     """The distinct item texts, each with the number of the automaton that it goes into."""
     texts = F.array(*(text_or_empty(name).cast("binary") for name in fields))
@@ -119,7 +157,7 @@ def find_contamination(
     fields: Sequence[str] = ("text",),
     window_words: int = 13,
     min_hit_percent: int = 5,
-    automaton_bytes: int = 512 << 10,
+    automaton_bytes: int = 5 << 20,
 ) -> DataFrame:
     """Mark the passages of each text that come from the `fields` of `benchmark`.
 
@@ -129,7 +167,7 @@ def find_contamination(
     `end_word`) and in code points of the original text (`start`, `end`); `n_hit`, the words in
     them; and `contaminated`, if there are any and they are `min_hit_percent` of all or more.
 
-    One automaton takes some 500 bytes of memory per byte of benchmark. A benchmark of more than
+    One automaton takes some 50 bytes of memory per byte of benchmark. A benchmark of more than
     `automaton_bytes` is therefore sent out in volumes of about that size, with one pass over the
     corpus each and the same result.
 
@@ -147,8 +185,8 @@ def find_contamination(
         if volume:
             docs, so_far = store(docs), {name: F.col(name) for name in so_far}
         rows = items.where(F.col("volume") == volume).collect()
-        shared = docs.sparkSession.sparkContext.broadcast([(it[0], bytes(it[1])) for it in rows])
-        scanner = partial(_Scanner, shared, window_words)
+        content = {"items": [(it["item_id"], bytes(it["text"])) for it in rows]}
+        scanner = partial(_scanner, docs.sparkSession.sparkContext.broadcast(content), window_words)
         docs = with_fields(docs, describe_texts(scanner, schema, **so_far))
     n_hit = total(F.transform("passages", lambda it: it["end_word"] - it["first_word"]))
     contaminated = (n_hit > 0) & (100 * n_hit >= min_hit_percent * F.col("n_words"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from itertools import combinations
 from random import Random
 
 import pyarrow.parquet as pq
@@ -62,6 +63,18 @@ def test_random_and_odd_texts_with_one_automaton_and_several(spark, automaton_by
     assert_passed_through(rows, "item_id", "volume")
 
 
+@pytest.mark.parametrize("size", [1, 8, 13])
+def test_every_excerpt_of_an_item_wherever_it_lies_among_the_blocks(spark, size):
+    sources = [split(prose(count, count)) for count in (6, 7, 12, 13, 14, 20, 30)]
+    items = [(number, " ".join(source)) for number, source in enumerate(sources)]
+    cuts = ((it, cut) for it in sources for cut in combinations(range(len(it) + 1), 2))
+    excerpts = [" ".join(source[slice(*cut)]) for source, cut in cuts]
+    texts = excerpts + [f"{prose(1, 15)} {excerpt} {prose(2, 15)}" for excerpt in excerpts]
+    found = find_contamination(documents(spark, texts), benchmark(spark, items), window_words=size)
+    for row, (counts, ids) in zip(by_id(found), by_hand(texts, items, size), strict=True):
+        assert row | counts | {"item_ids": sorted(ids)} == row
+
+
 def test_passages_point_into_the_original_text(spark):
     # A question and an answer made up for the test.
     item = (1, "Which café serves tea?", "the blue one")
