@@ -25,6 +25,8 @@ SEQUENCE_TOKENS = 2048
 ID_TYPE = np.dtype("<u4")
 
 _TOKENIZED = "doc_id long, ids binary, doc_tokens long, part int, tokens_before long"
+# The starts of so many partitions, 500 TB at the usual size, are a broadcast of about 100 MB.
+_BROADCAST_PARTITIONS = 4_000_000
 
 
 def _tokenize(docs: DataFrame, tokenizer_file: str, end_id: int) -> DataFrame:
@@ -59,7 +61,8 @@ def _partition_starts(tokenized: DataFrame) -> DataFrame:
     totals = tokenized.groupBy("part").agg(F.sum("doc_tokens").alias("tokens")).toArrow()
     totals = totals.sort_by("part")
     starts = {"part": totals["part"], "part_start": offsets(totals["tokens"].to_numpy())[:-1]}
-    return tokenized.sparkSession.createDataFrame(pa.table(starts))
+    table = tokenized.sparkSession.createDataFrame(pa.table(starts))
+    return F.broadcast(table) if len(totals) <= _BROADCAST_PARTITIONS else table
 
 
 def pack_documents(

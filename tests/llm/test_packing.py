@@ -75,5 +75,11 @@ def test_a_sequence_that_ends_at_a_power_of_two_is_not_padded(spark):
     assert sorted(len(row.ids) // 4 for row in sequences.collect()) == [4, 8]
 
 
+def test_tokens_stay_in_place_even_without_automatic_broadcasts(spark, configured, capsys):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    pack(documents(spark, ["some words"]), 8).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_no_documents_give_no_pieces(spark):
     assert pack(documents(spark, []), 8).collect() == []
