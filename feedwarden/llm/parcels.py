@@ -23,6 +23,8 @@ Columns = list[np.ndarray]
 PARCELS = "address long, records binary, enclosure binary"
 # Bytes of text whose words make one shard, which a task holds in memory.
 SHARD_TEXT_BYTES = 6 << 20
+# So many shards are about a gigabyte of parcels, which a task sorts and then handles one by one.
+SHARDS_PER_TASK = 128
 
 
 def pack(columns: Columns) -> bytes:
@@ -125,10 +127,10 @@ class Route:
     ) -> DataFrame:
         """The rows that `handle` makes of each shard's number and parcels, be there any or not."""
         for hop in range(1, len(self._widths)):
-            parcels = _by_address(parcels, self._forwarder(hop), PARCELS)
+            parcels = self._by_address(parcels, self._forwarder(hop), PARCELS)
         every_shard = parcels.sparkSession.range(self.shards, numPartitions=1).toDF("address")
         parcels = parcels.unionByName(every_shard, allowMissingColumns=True)
-        return _by_address(parcels, handle, schema)
+        return self._by_address(parcels, handle, schema)
 
     def _forwarder(self, hop: int) -> Callable[[int, pa.Table], pa.Table]:
         def forward(address: int, parcels: pa.Table) -> pa.Table:
@@ -137,9 +139,12 @@ class Route:
 
         return forward
 
+    def _by_address(self, parcels: DataFrame, handle: Callable, schema: str) -> DataFrame:
+        def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
+            return handle(key[0].as_py(), group)
 
-def _by_address(parcels: DataFrame, handle: Callable, schema: str) -> DataFrame:
-    def run(key: tuple[pa.Scalar, ...], group: pa.Table) -> pa.Table:
-        return handle(key[0].as_py(), group)
-
-    return parcels.groupBy("address").applyInArrow(run, schema)
+        # Adaptive execution merges the partitions of a grouping, but never makes more of them.
+        tasks = self.shards // SHARDS_PER_TASK
+        if tasks > int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            parcels = parcels.repartition(tasks, "address")
+        return parcels.groupBy("address").applyInArrow(run, schema)

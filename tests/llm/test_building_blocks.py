@@ -11,9 +11,10 @@ from hypothesis import strategies as st
 from feedwarden.llm.arrays import mix
 from feedwarden.llm.batches import slices
 from feedwarden.llm.frequencies import map_frequent_keys
-from feedwarden.llm.parcels import Route, pack, unpack
+from feedwarden.llm.parcels import PARCELS, SHARDS_PER_TASK, Route, pack, unpack
 from feedwarden.llm.weighted_sets import Similarity
 from feedwarden.llm.words import Words
+from feedwarden.sources.tables import empty_table
 from tests.llm.corpora import documents
 
 properties = settings(deadline=None, database=None)
@@ -48,6 +49,13 @@ def test_a_sender_makes_few_parcels_however_many_shards_there_are():
     assert len(Route((), shards=10**7, fan_out=64).send([keys], sender=5)) <= 64
 
 
+def test_many_shards_get_more_tasks_than_the_session_asks_for(spark, configured):
+    configured({"spark.sql.adaptive.enabled": "false"})
+    route = Route((), 50 * SHARDS_PER_TASK)
+    delivered = route.deliver(empty_table(spark, PARCELS), lambda _, parcels: parcels, PARCELS)
+    assert delivered.rdd.getNumPartitions() == 50
+
+
 @pytest.mark.parametrize("shards, fan_out", [(1, 64), (7, 2)])
 def test_frequencies_are_exact_in_one_hop_and_in_several(spark, shards, fan_out):
     random = Random(1)
