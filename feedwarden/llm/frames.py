@@ -1,13 +1,17 @@
 """DataFrame and column helpers that the corpus operators share."""
 
-from collections.abc import Callable
+import posixpath
+import time
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.operators.columns import quoted
 from feedwarden.scratch import materialize
 from feedwarden.session import setting
+from feedwarden.sources import hadoop
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -35,16 +39,34 @@ def with_fields(frame: DataFrame, struct: Column) -> DataFrame:
     return frame.select(*(quoted(it) for it in frame.columns if it.lower() not in added), fields)
 
 
-def store(frame: DataFrame) -> DataFrame:
-    """`materialize`, with hot join keys split and the shuffle files freed once it is written."""
-    spark = frame.sparkSession
+@contextmanager
+def _storing(spark: SparkSession) -> Iterator[None]:
     with (
         setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "true"),
         setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"),
     ):
+        yield
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """`materialize`, with hot join keys split and the shuffle files freed once it is written."""
+    with _storing(frame.sparkSession):
         return materialize(frame)
 
 
+def store_once(spark: SparkSession, location: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table that an earlier run finished under `location`, or else that of `compute`, stored.
+
+    Each attempt writes a subfolder of its own, which counts once Spark has marked it `_SUCCESS`.
+    """
+    if markers := hadoop.glob(spark, location, "attempt-*/_SUCCESS"):
+        return spark.read.parquet(hadoop.escape_glob(posixpath.dirname(markers[0])))
+    frame, folder = compute(), f"{location}/attempt-{time.time_ns()}"
+    with _storing(spark):
+        frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    return spark.read.parquet(hadoop.escape_glob(folder))
+
+
 def corpus_bytes(docs: DataFrame) -> int:
     """The size of all texts together, with one byte for the end of each."""
     return docs.agg(F.sum(F.octet_length(text_or_empty()) + 1)).first()[0] or 0
