@@ -6,20 +6,23 @@ their names. Texts of any length are read whole, rows with a null `doc_id` are t
 repeated rows pass until the near duplicates go, and an empty table passes through every stage.
 """
 
-from collections.abc import Callable
+import argparse
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwarden.llm.decontamination import find_contamination
-from feedwarden.llm.frames import store
+from feedwarden.llm.frames import store_once
 from feedwarden.llm.language_id import has_letter, identify_languages, train_language_identifier
 from feedwarden.llm.line_templates import drop_template_lines
 from feedwarden.llm.near_duplicates import drop_near_duplicates
 from feedwarden.llm.packing import pack_documents
 from feedwarden.llm.tokenizing import END_ID, default_tokenizer
 from feedwarden.operators.columns import evaluate_once, quoted
+from feedwarden.scratch import scratch_folder, transient_scratch
+from feedwarden.session import build_session
 from feedwarden.sources.tables import load_table
 
 MIN_LANGUAGE_SCORE = 0.5
@@ -88,9 +91,37 @@ STAGES = [
 ]
 
 
+def run_stages(spark: SparkSession, sf_dir: str, location: str) -> dict[str, DataFrame]:
+    """Store each stage's result in `{location}/{name}`, and return them all by name.
+
+    A run that broke off goes on after its last finished stage when it is started again with the
+    same `location`, so other input needs another one. A stage's intermediate tables are removed
+    as soon as it is done.
+    """
+    docs, results = load_table(spark, sf_dir, "documents"), {}
+    for name, stage in STAGES:
+        with transient_scratch(spark):
+            docs = store_once(spark, f"{location}/{name}", partial(stage, spark, docs, sf_dir))
+        results[name] = docs
+    return results
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the table `documents`, each to the stored result of the one before."""
-    docs = load_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    *_, pieces = run_stages(spark, sf_dir, scratch_folder(spark, "corpus")).values()
+    return pieces
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage returned."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into training sequences.")
+    parser.add_argument("--input", required=True, metavar="FOLDER", help="documents and benchmark")
+    parser.add_argument("--output", required=True, metavar="FOLDER", help="for each stage's result")
+    args = parser.parse_args(argv)
+    results = run_stages(build_session("feedwarden corpus"), args.input, args.output)
+    for name, result in results.items():
+        print(f"{name}: {result.count()}")
+
+
+if __name__ == "__main__":
+    main()
