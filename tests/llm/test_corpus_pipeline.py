@@ -46,3 +46,20 @@ def test_each_stage_takes_effect(spark, folder):
 def test_an_empty_corpus_passes_through(spark, folder, tables):
     tables(documents=documents(spark, [], lang=[]))
     assert corpus_pipeline.run(spark, folder).collect() == []
+
+
+def test_a_broken_run_resumes_after_its_last_finished_stage(spark, tables, monkeypatch, capsys):
+    folder, calls = tables(documents=documents(spark, CLEAN[:6])), []
+
+    def stage(name: str, condition: str) -> tuple:
+        return name, lambda _, docs, __: calls.append(name) or store(docs).where(condition)
+
+    def run(*stages: tuple) -> None:
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        corpus_pipeline.main(["--input", folder, "--output", f"{folder}/run [1]"])
+
+    with pytest.raises(Exception, match="outage"):
+        run(stage("first", "doc_id > 1"), stage("second", "doc_id < 5 OR raise_error('outage')"))
+    run(stage("first", "doc_id > 1"), stage("second", "doc_id < 5"))
+    assert calls == ["first", "second", "second"]
+    assert capsys.readouterr().out.splitlines()[-2:] == ["first: 4", "second: 3"]
