@@ -39,6 +39,25 @@ def owners(sizes: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(sizes)), sizes)
 
 
+def find_hashes(stored: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Where each of `keys` is among one or more sorted `stored` hashes; anywhere if it is absent.
+
+    Hashes are evenly spread, so a few interpolations come close to a key with far fewer reads of
+    memory than a binary search. That is left for the rare keys which they miss.
+    """
+    last, wanted = len(stored) - 1, keys.astype(np.float64)
+    density = last / (float(stored[last] - stored[0]) + 1)
+    at = np.zeros(len(keys), np.int64)
+    for _ in range(4):
+        at = (at + 0.5 + (wanted - stored.take(at)) * density).clip(0, last).astype(np.int64)
+    at = np.maximum(at - 8, 0)
+    for step in (8, 4, 2, 1):
+        at += step * (stored.take(at + step, mode="clip") <= keys)
+    missed = (stored.take(at, mode="clip") > keys) | (stored.take(at + 1, mode="clip") <= keys)
+    at[missed] = np.searchsorted(stored, keys[missed])
+    return np.minimum(at, last)
+
+
 def run_starts(values: np.ndarray) -> np.ndarray:
     """Where each run of equal values begins."""
     differs = np.ones(len(values), bool)

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedwarden.llm.arrays import chain, mix, run_starts
+from feedwarden.llm.arrays import chain, find_hashes, mix, run_starts
 from feedwarden.llm.drafts import accept_drafts, draft_name
 from feedwarden.llm.frames import store
 from feedwarden.llm.parcels import PARCELS, Columns, Route, key_ranges, sort_by_key
@@ -90,7 +90,7 @@ class CountTable:
         for shard, some in key_ranges(distinct, self.shards):
             stored, codes, rows = self._arrays(shard)
             if len(stored):
-                at = np.minimum(np.searchsorted(stored, distinct[some]), len(stored) - 1)
+                at = find_hashes(stored, distinct[some])
                 found[some] = rows.take(codes[at], axis=0) * (stored[at] == distinct[some])[:, None]
         return found.take(positions, axis=0).T
 

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from feedwarden.llm.arrays import mix
+from feedwarden.llm.arrays import find_hashes, mix
 from feedwarden.llm.batches import slices
 from feedwarden.llm.frequencies import map_frequent_keys
 from feedwarden.llm.parcels import PARCELS, SHARDS_PER_TASK, Route, pack, unpack
@@ -39,6 +39,15 @@ def test_records_survive_packing(keys):
     assert all(map(np.array_equal, unpack(pack(columns), ["f4"]), columns))
 
 
+@properties
+@given(st.sets(st.integers(0, 2**64 - 1), min_size=1), st.integers(0, 3000), st.integers(0, 300))
+def test_every_stored_hash_is_found_however_unevenly_they_are_spread(some, spread, crowded):
+    parts = [np.array(list(some), "u8"), mix(np.arange(spread)), np.arange(crowded, dtype="u8")]
+    stored = np.unique(np.concatenate(parts))
+    keys = np.concatenate([stored, stored + 1, mix(stored)])
+    assert np.array_equal(stored[find_hashes(stored, keys)] == keys, np.isin(keys, stored))
+
+
 def test_slices_cover_everything_and_cut_no_item():
     assert list(slices(np.array([4, 4, 30, 1, 1]), 10)) == [slice(0, 3), slice(3, 5)]
     assert list(slices(np.array([], int), 10)) == []
