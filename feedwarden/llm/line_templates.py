@@ -25,6 +25,8 @@ from feedwarden.operators.groups import join_groups
 WILDCARD = "<*>"
 # Recurring lines of so many characters together are a work that was copied, not page furniture.
 MIN_ORIGINAL_CHARS = 300
+# A header or footer is among a text's first or last so many lines, in that share of its texts.
+MARGIN_LINES, MARGIN_PERCENT = 2, 90
 
 
 @dataclass(frozen=True)
@@ -32,14 +34,16 @@ class TemplateTree:
     """How lines are parsed.
 
     Lines with the same template have as many words, the same `leading_words`, and the same words
-    in at least `constant_percent` of all places. Lines of under `min_words` words, which recur
-    by chance, have no template. In a line that is mostly figures the figures are its content, and
-    are not taken for variables.
+    in at least `constant_percent` of all places. A line of under `short_words` words and under
+    `short_bytes` bytes is short: it has a template like any other, but may recur by chance.
+
+    In a line that is mostly figures the figures are its content, and are not taken for variables.
     """
 
     leading_words: int = 2
     constant_percent: int = 70
-    min_words: int = 3
+    short_words: int = 3
+    short_bytes: int = 24
 
     def fields(self, chunk: pa.RecordBatch) -> Bags:
         """One bag per line, with a key for each word that stands for its leaf, place and value."""
@@ -47,7 +51,7 @@ class TemplateTree:
         data = np.frombuffer(words.data, np.uint8)
         line_starts = np.flatnonzero(data == ord("\n")) + 1
         first = np.searchsorted(words.starts, line_starts)
-        line = np.flatnonzero(np.diff(first) >= max(1, self.min_words))
+        line = np.flatnonzero(np.diff(first))
         sizes = np.diff(first)[line]
         word, bag, begins = ranges(first[line], sizes), owners(sizes), offsets(sizes)[:-1]
 
@@ -65,8 +69,19 @@ class TemplateTree:
 
         first_line = np.searchsorted(line_starts, words.text_starts)
         text = np.searchsorted(first_line, line, side="right") - 1
-        rows = chunk.drop_columns("text").take(text).append_column("words", pa.array(sizes))
-        return Bags(rows.append_column("line_no", pa.array(line - first_line[text])), bag, keys)
+        above = np.arange(len(line)) - np.searchsorted(text, text)
+        below = np.bincount(text)[text] - above - 1
+        length = words.ends[first[line] + sizes - 1] - words.starts[first[line]]
+        facts = {
+            "words": sizes,
+            "line_no": line - first_line[text],
+            "short": (sizes < self.short_words) & (length < self.short_bytes),
+            "in_margin": np.minimum(above, below) < MARGIN_LINES,
+        }
+        rows = chunk.drop_columns("text").take(text)
+        for name, column in facts.items():
+            rows = rows.append_column(name, pa.array(column))
+        return Bags(rows, bag, keys)
 
     def templates(self, found: FrequentKeys) -> dict:
         """The lines that have enough frequent fields, each with the hash of its constants."""
@@ -81,23 +96,47 @@ class TemplateTree:
         return dict(zip(lines.column_names, lines.columns), template_id=hashes.view(np.int64))
 
 
-def _recurring_lines(texts: DataFrame, tree: TemplateTree, min_documents: int) -> DataFrame:
+def _recurring_templates(lines: DataFrame, min_documents: int, beyond_chance: float) -> DataFrame:
+    """The templates of enough texts. Short ones need `beyond_chance`, or to be in the margins."""
+    documents = F.col("documents")
+    is_furniture = 100 * F.col("margins") >= MARGIN_PERCENT * documents
+    no_chance = (documents >= 2 * min_documents) & (is_furniture | (documents >= beyond_chance))
+    return (
+        lines.groupBy("template_id", "text_key")
+        .agg(
+            F.min("doc_id").alias("doc_id"),
+            F.every("short").alias("short"),
+            F.some("in_margin").alias("in_margin"),
+        )
+        .groupBy("template_id")
+        .agg(
+            F.count("*").alias("documents"),
+            F.min("doc_id").alias("first_doc_id"),
+            F.every("short").alias("short"),
+            F.count_if("in_margin").alias("margins"),
+        )
+        .where(F.when(F.col("short"), no_chance).otherwise(documents >= min_documents))
+        .select("template_id", "documents", "first_doc_id")
+    )
+
+
+def _recurring_lines(
+    texts: DataFrame, tree: TemplateTree, min_documents: int, short_line_share: float
+) -> DataFrame:
     """For each `row_key` and `text_key` that has any, the lines to drop, in order."""
     lines = store(
         map_frequent_keys(
             texts,
             tree.fields,
             tree.templates,
-            "doc_id long, row_key long, text_key long, line_no int, template_id long",
+            "doc_id long, row_key long, text_key long, line_no int, template_id long, "
+            "short boolean, in_margin boolean",
             min_frequency=min_documents,
             shards=shards_for(corpus_bytes(texts)),
         )
     )
-    recurring = (
-        lines.groupBy("template_id")
-        .agg(F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("first_doc_id"))
-        .where(F.col("documents") >= min_documents)
-    )
+    beyond_chance = short_line_share * texts.select("text_key").distinct().count()
+    recurring = _recurring_templates(lines, min_documents, beyond_chance)
     drop = F.struct("line_no", "template_id", "documents", "first_doc_id")
     drops = F.sort_array(F.collect_set(drop))
     dropped = join_groups(lines, recurring, ["template_id"])
@@ -120,6 +159,7 @@ def drop_template_lines(
     min_documents: int = 5,
     tree: TemplateTree = TemplateTree(),
     keep_originals: bool = False,
+    short_line_share: float = 0.01,
 ) -> DataFrame:
     """Remove from `text` every line whose template occurs in `min_documents` texts or more.
 
@@ -129,6 +169,9 @@ def drop_template_lines(
     just for having been copied; they all lose the same lines. Equally frequent words are ranked by
     hash.
 
+    Short lines such as "Yes." also recur by chance. They need twice `min_documents` texts, and
+    must either be in `short_line_share` of all texts or nearly always be a header or footer.
+
     The lines of a text with many *near* copies recur too, and all would be emptied. With
     `keep_originals`, the lowest `doc_id` keeps such lines, if they make up half of it and
     `MIN_ORIGINAL_CHARS`.
@@ -140,7 +183,7 @@ def drop_template_lines(
     docs = docs.drop("dropped_lines")
     keys = (F.xxhash64("doc_id", "text").alias("row_key"), F.xxhash64("text").alias("text_key"))
     texts = docs.select(*keys, F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    drops = _recurring_lines(texts, tree, min_documents)
+    drops = _recurring_lines(texts, tree, min_documents, short_line_share)
     joined = docs.select(*keys, F.struct("*").alias("doc")).join(drops, drops.columns[:2], "left")
     text = F.col("doc.text").cast("string")
 

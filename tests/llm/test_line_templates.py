@@ -108,3 +108,24 @@ def test_sample_loses_its_recurring_lines_and_none_without_look_alikes(
                 assert support(line, 0.7) >= 5
             else:
                 assert len(line) < 3 or support(line, 1) < 5
+
+
+def test_short_lines_go_unless_they_may_recur_by_chance(spark):
+    # Page furniture made up for the test: the lines, their number in a text, and whether they go.
+    cases = [
+        (["Advertisement"] * 20, 3, True),
+        ([f"Page {n}" for n in range(20)], 3, True),
+        (["Read more"] * 10, 6, True),
+        (["https://example.org/newsletter"] * 5, 3, True),
+        (["本网站的所有内容未经许可不得转载"] * 5, 3, True),
+        (["And."] * 9, 3, False),
+        (["And."] * 10, 0, False),
+    ]
+    planted = [(line, at, goes) for lines, at, goes in cases for line in lines]
+    bodies = [[prose(6 * n + k, 5) for k in range(6)] for n in range(2000)]
+    expected = [[] for _ in bodies]
+    for number, (line, at, goes) in enumerate(planted):
+        bodies[number].insert(at, line)
+        expected[number] = [line] * goes
+    rows = by_id(drop_template_lines(documents(spark, map("\n".join, bodies))))
+    assert [[it["line"] for it in row["dropped_lines"]] for row in rows] == expected
