@@ -5,10 +5,13 @@ first level branches on the number of words and the next ones on the leading wor
 a digit are variables from the start. Within a leaf, the original compares each line with the
 templates of the lines before it. Here the leaf's lines vote instead, so that no leaf has to fit
 into a task and the order of the lines does not matter: a line's constants are those of its words
-that most lines of the leaf have in the same place, and the rest are variable fields.
+that most lines of the leaf have in the same place, and the rest are variable fields. Lines that
+were edited in different places may vote differently, so those that are left without a recurring
+template are then compared with the other lines of their leaf.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +22,7 @@ from feedwarden.llm.arrays import chain, mix, offsets, owners, ranges
 from feedwarden.llm.frames import corpus_bytes, let, store, text_or_empty, total
 from feedwarden.llm.frequencies import Bags, FrequentKeys, map_frequent_keys
 from feedwarden.llm.parcels import shards_for
+from feedwarden.llm.similar_lines import similar_variants
 from feedwarden.llm.words import Words, utf8
 from feedwarden.operators.groups import join_groups
 
@@ -73,6 +77,7 @@ class TemplateTree:
         below = np.bincount(text)[text] - above - 1
         length = words.ends[first[line] + sizes - 1] - words.starts[first[line]]
         facts = {
+            "leaf": leaf.view(np.int64),
             "words": sizes,
             "line_no": line - first_line[text],
             "short": (sizes < self.short_words) & (length < self.short_bytes),
@@ -84,7 +89,10 @@ class TemplateTree:
         return Bags(rows, bag, keys)
 
     def templates(self, found: FrequentKeys) -> dict:
-        """The lines that have enough frequent fields, each with the hash of its constants."""
+        """The lines that have enough frequent fields, each with the hash of its constants.
+
+        `fields` holds the keys of all the frequent fields of a line, and `variant` is their hash.
+        """
         needed = -(-found.rows["words"].to_numpy() * self.constant_percent // 100)
         frequent = np.bincount(found.bag, minlength=len(found.rows))
         enough = frequent >= needed
@@ -93,7 +101,14 @@ class TemplateTree:
         constants = keys[ranges(offsets(frequent[enough])[:-1], needed[enough])]
         hashes = np.add.reduceat(constants, offsets(needed[enough])[:-1])
         lines = found.rows.filter(enough)
-        return dict(zip(lines.column_names, lines.columns), template_id=hashes.view(np.int64))
+        bounds, packed = offsets(frequent[enough]), keys.tobytes()
+        return dict(
+            zip(lines.column_names, lines.columns),
+            template_id=hashes.view(np.int64),
+            needed=needed[enough],
+            variant=np.add.reduceat(keys, bounds[:-1]).view(np.int64),
+            fields=[packed[start:stop] for start, stop in pairwise((8 * bounds).tolist())],
+        )
 
 
 def _recurring_templates(lines: DataFrame, min_documents: int, beyond_chance: float) -> DataFrame:
@@ -103,20 +118,15 @@ def _recurring_templates(lines: DataFrame, min_documents: int, beyond_chance: fl
     no_chance = (documents >= 2 * min_documents) & (is_furniture | (documents >= beyond_chance))
     return (
         lines.groupBy("template_id", "text_key")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.every("short").alias("short"),
-            F.some("in_margin").alias("in_margin"),
-        )
+        .agg(F.every("short").alias("short"), F.some("in_margin").alias("in_margin"))
         .groupBy("template_id")
         .agg(
             F.count("*").alias("documents"),
-            F.min("doc_id").alias("first_doc_id"),
             F.every("short").alias("short"),
             F.count_if("in_margin").alias("margins"),
         )
         .where(F.when(F.col("short"), no_chance).otherwise(documents >= min_documents))
-        .select("template_id", "documents", "first_doc_id")
+        .select("template_id")
     )
 
 
@@ -130,16 +140,24 @@ def _recurring_lines(
             tree.fields,
             tree.templates,
             "doc_id long, row_key long, text_key long, line_no int, template_id long, "
-            "short boolean, in_margin boolean",
+            "short boolean, in_margin boolean, leaf long, needed int, variant long, fields binary",
             min_frequency=min_documents,
             shards=shards_for(corpus_bytes(texts)),
         )
     )
     beyond_chance = short_line_share * texts.select("text_key").distinct().count()
-    recurring = _recurring_templates(lines, min_documents, beyond_chance)
+    recurring = store(_recurring_templates(lines, min_documents, beyond_chance))
+    similar = store(similar_variants(lines.where(~F.col("short")), recurring, min_documents))
+    places = ("doc_id", "row_key", "text_key", "line_no")
+    voted = join_groups(lines.select(*places, "template_id"), recurring, ["template_id"])
+    matched = join_groups(lines.select(*places, "variant"), similar, ["variant"])
+    found = voted.unionByName(matched.drop("variant"))
+    templates = found.groupBy("template_id").agg(
+        F.count_distinct("text_key").alias("documents"), F.min("doc_id").alias("first_doc_id")
+    )
     drop = F.struct("line_no", "template_id", "documents", "first_doc_id")
     drops = F.sort_array(F.collect_set(drop))
-    dropped = join_groups(lines, recurring, ["template_id"])
+    dropped = join_groups(found, templates, ["template_id"])
     return store(dropped.groupBy("row_key", "text_key").agg(drops.alias("drops")))
 
 

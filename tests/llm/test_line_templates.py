@@ -1,10 +1,11 @@
 """Which lines count as instances of a recurring template."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from random import Random
 
 import pytest
 
-from feedwarden.llm import queries
+from feedwarden.llm import queries, similar_lines
 from feedwarden.llm.line_templates import describe_templates, drop_template_lines
 from tests.llm.corpora import (
     ODD_TEXTS,
@@ -129,3 +130,26 @@ def test_short_lines_go_unless_they_may_recur_by_chance(spark):
         expected[number] = [line] * goes
     rows = by_id(drop_template_lines(documents(spark, map("\n".join, bodies))))
     assert [[it["line"] for it in row["dropped_lines"]] for row in rows] == expected
+
+
+@pytest.mark.parametrize("tile_bytes", [similar_lines.TILE_BYTES, 4000])
+def test_lines_edited_in_different_places_against_brute_force(spark, monkeypatch, tile_bytes):
+    monkeypatch.setattr(similar_lines, "TILE_BYTES", tile_bytes)
+    # Families of near copies, made up and corrupted for the test.
+    random, texts = Random(0), []
+    for family, (copies, edits) in enumerate([(40, 3), (7, 4), (4, 1), (30, 11), (30, 20)]):
+        for _ in range(copies):
+            line = ["It", "was", *words(family, 58)]
+            for place in random.sample(range(2, 60), edits):
+                line[place] = "".join(random.choices("uvwxyz", k=8))
+            texts.append(" ".join(line))
+    texts += texts[47:51]
+    counts = Counter(field for text in texts for field in enumerate(text.split()))
+    fields = {text: {it for it in enumerate(text.split()) if counts[it] >= 5} for text in texts}
+    goes = [sum(len(fields[text] & it) >= 42 for it in fields.values()) >= 5 for text in texts]
+    assert all(goes[:47]) and not any(goes[47:51]) and 0 < sum(goes[51:81]) < 30
+
+    rows = by_id(drop_template_lines(documents(spark, texts)))
+    assert [row["text"] == "" for row in rows] == goes
+    rows = by_id(drop_template_lines(documents(spark, texts[:47]), keep_originals=True))
+    assert [row["text"] for row in rows if row["text"]] == [texts[0], texts[40]]
