@@ -15,6 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +32,17 @@ WILDCARD = "<*>"
 MIN_ORIGINAL_CHARS = 300
 # A header or footer is among a text's first or last so many lines, in that share of its texts.
 MARGIN_LINES, MARGIN_PERCENT = 2, 90
+# One number, with any sign or unit. Dates, times, addresses and identifiers are not amounts.
+AMOUNT = r"^[^A-Za-z\d]*(\d[\d,]*(\.\d+)?|\d[\d.]*,\d+)([eE][-+]?\d+)?\D*$"
+
+
+def _shapes(words: Words, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each `chosen` word's hash with 0 for every run of digits, and whether it is an amount."""
+    spans = zip(words.starts[chosen].tolist(), words.ends[chosen].tolist())
+    figures = pa.array([words.data[start:end] for start, end in spans], pa.large_binary())
+    shapes = pc.replace_substring_regex(figures, r"\d+", "0")
+    is_amount = pc.match_substring_regex(shapes, AMOUNT).to_numpy(zero_copy_only=False)
+    return Words(utf8(shapes)).hashes(), is_amount
 
 
 @dataclass(frozen=True)
@@ -41,7 +53,9 @@ class TemplateTree:
     in at least `constant_percent` of all places. A line of under `short_words` words and under
     `short_bytes` bytes is short: it has a template like any other, but may recur by chance.
 
-    In a line that is mostly figures the figures are its content, and are not taken for variables.
+    In a line that is mostly figures, such as a time stamp or a log entry, figures of the same shape
+    are the same word. If half of it or more is amounts, it is a row of a table, whose figures are
+    its content and are compared as they stand.
     """
 
     leading_words: int = 2
@@ -65,6 +79,10 @@ class TemplateTree:
         values, figures = words.hashes()[word], has_digit[word]
         is_prose = 2 * np.add.reduceat(figures, begins, dtype=np.int64) <= sizes
         values[figures & is_prose[bag]] = 0
+        dense = np.flatnonzero(figures & ~is_prose[bag])
+        shapes, is_amount = _shapes(words, word[dense])
+        is_table = 2 * np.bincount(bag[dense[is_amount]], minlength=len(sizes)) >= sizes
+        values[dense] = np.where(is_table[bag[dense]], values[dense], shapes)
 
         leaf = mix(sizes)
         for level in range(self.leading_words):

@@ -153,3 +153,13 @@ def test_lines_edited_in_different_places_against_brute_force(spark, monkeypatch
     assert [row["text"] == "" for row in rows] == goes
     rows = by_id(drop_template_lines(documents(spark, texts[:47]), keep_originals=True))
     assert [row["text"] for row in rows if row["text"]] == [texts[0], texts[40]]
+
+
+def test_stamps_and_log_lines_go_by_their_shape_and_tables_stay(spark):
+    # Stamps, log entries and measurements made up for the test.
+    stamps = [f"Updated 2024-05-{n:02} {n}:30" for n in range(8, 13)]
+    logs = [f"2024-05-{n:02} 12:00:{n:02} login from 10.0.0.{n * n}" for n in range(8, 13)]
+    other_shape = ["Updated 1/5/2024 12:30"]
+    tables = [f"2024-05-0{n} {n}.5 -{n}%\n{n} {n + 1} 1,00{n} kg" for n in range(1, 9)]
+    rows = by_id(drop_template_lines(documents(spark, stamps + logs + other_shape + tables)))
+    assert [row["text"] for row in rows] == [""] * 10 + other_shape + tables
