@@ -17,6 +17,8 @@ REPEAT_WORDS = 5
 
 # Marks that end a sentence in Latin, Chinese and Japanese, Arabic and Indic scripts.
 SENTENCE_END = "[.!?…。！？؟।]"
+# Where sentences part. Only Chinese and Japanese marks need no blank after them.
+SENTENCE_BREAK = rf"{SENTENCE_END}\s|[。！？]"
 # What stands between the entries of menus and breadcrumb trails.
 MENU_SEPARATOR = r"[|»›•·]|\s[>/]\s"
 # Lines that are nothing but a link or button.
@@ -30,8 +32,10 @@ BOILERPLATE_PHRASES = (
     "privacy policy", "spdx-license-identifier", "subscribe to our newsletter", "terms of service",
     "terms of use", "use cookies", "uses cookies", "©",
 )
-# A line of more characters is a paragraph, which may mention such a phrase or lack a full stop.
-PARAGRAPH_CHARS = 200
+# A notice has such a phrase in every so many characters, or in sentences that are that share of it.
+CHARS_PER_PHRASE, NOTICE_PERCENT = 200, 33
+# More words than this for each sentence end are a list, not prose.
+MAX_SENTENCE_WORDS = 150
 
 
 def _count(text: Column, pattern: str) -> Column:
@@ -39,9 +43,9 @@ def _count(text: Column, pattern: str) -> Column:
 
 
 def badly_punctuated(line: Column, words: Column) -> Column:
-    """A short line without a sentence end, or one with a burst of marks on every third word."""
-    fragment = (F.length(line) <= PARAGRAPH_CHARS) & ~line.rlike(SENTENCE_END)
-    return fragment | (3 * _count(line, r"[!?#*$%&<>=~^]{2,}") >= words)
+    """A line with no or too few sentence ends, or with a burst of marks on every third word."""
+    unfinished = words > MAX_SENTENCE_WORDS * _count(line, SENTENCE_END)
+    return unfinished | (3 * _count(line, r"[!?#*$%&<>=~^]{2,}") >= words)
 
 
 def navigation(line: Column, words: Column) -> Column:
@@ -51,8 +55,15 @@ def navigation(line: Column, words: Column) -> Column:
 
 
 def boilerplate(line: Column, _words: Column) -> Column:
-    """A short line with a stock phrase."""
-    return (F.length(line) <= PARAGRAPH_CHARS) & line.rlike(f"(?i){'|'.join(BOILERPLATE_PHRASES)}")
+    """A notice of any length, but not a paragraph that mentions a stock phrase in passing."""
+    phrase, length = f"(?i){'|'.join(BOILERPLATE_PHRASES)}", F.length(line).cast("long")
+    stock = F.filter(F.split(line, SENTENCE_BREAK), lambda sentence: sentence.rlike(phrase))
+    stock_chars = total(F.transform(stock, lambda sentence: F.length(sentence)))
+    dense = CHARS_PER_PHRASE * _count(line, phrase) >= length
+    # Most lines have no phrase, which a plain search finds out sooner than the pattern.
+    phrases = F.lit(list(BOILERPLATE_PHRASES))
+    has_phrase = let(F.lower(line), lambda lower: F.exists(phrases, lambda it: lower.contains(it)))
+    return has_phrase & (dense | (100 * stock_chars >= NOTICE_PERCENT * length))
 
 
 # A rule is given a line and its number of words, and says whether the line fails.

@@ -22,7 +22,7 @@ LINES = {
     "A plain sentence stays.": None,
     'They asked, "Does this stay?"': None,
     "这是一个句子。": None,
-    prose(1, 60).rstrip("."): None,
+    prose(1, 60): None,
     prose(2, 60) + " It is licensed under a privacy policy | of sorts.": None,
     "": None,
     "just a fragment": "punctuation",
@@ -74,6 +74,26 @@ def test_each_rule_removes_its_lines(spark):
     assert row["kept"]
 
 
+def test_long_lines_are_judged_too(spark):
+    # A notice and keyword lists made up for the test.
+    notice = (
+        "We use cookies to tailor the content and the adverts that you see, to offer social media "
+        "features and to measure our traffic. You can change your mind at any time in the settings "
+        "at the foot of each page of this site."
+    )
+    paragraph = " ".join(prose(seed, 20) for seed in range(30))
+    lines = {
+        notice: ["boilerplate"],
+        prose(1, 60).rstrip("."): ["punctuation"],
+        prose(4, 400): ["punctuation"],
+        paragraph: [],
+        f"{paragraph} They read the privacy policy.": [],
+    }
+    rows = by_id(assess_quality(documents(spark, lines)))
+    assert [[it["rule"] for it in row["removed_lines"]] for row in rows] == list(lines.values())
+    assert [row["kept"] for row in rows] == [not rules for rules in lines.values()]
+
+
 def test_a_document_is_rejected_only_beyond_the_limit(spark):
     good = "a b c d e f g h i j " + "k" * 49 + "."
     rows = by_id(assess_quality(documents(spark, [f"{good}\n{'x' * n}" for n in (30, 31)])))
