@@ -14,9 +14,14 @@ _LEVELS = ("site_id", "ward", "age_group")
 def ward_census(stays: DataFrame) -> DataFrame:
     """Occupied beds, admissions and cost per ward and day.
 
-    Stays with the same dates are added up before they are spread over their days, of which the
-    re-audit allows at most a year's.
+    Stays are dealt out by ward and year before they are spread over their days, so no row per day
+    is shuffled. Those with the same dates are added up first. As the re-audit allows no stay of
+    over a year, that bounds the rows of a ward and year, however busy the ward is.
     """
+    years = "sequence(year(admission_date), year(date_add(admission_date, last_day)))"
+    days_in_year = """sequence(
+        greatest(datediff(make_date(year, 1, 1), admission_date), 0),
+        least(datediff(make_date(year, 12, 31), admission_date), last_day))"""
     totals = (
         "sum(beds) AS occupied_beds",
         "sum(if(day = 0, beds, 0)) AS admitted",
@@ -26,9 +31,13 @@ def ward_census(stays: DataFrame) -> DataFrame:
         stays.groupBy("site_id", "ward", "admission_date", "length_of_stay_days")
         .agg(F.count("*").alias("beds"), F.sum("cost_per_day").alias("cost"))
         .withColumn("admission_date", F.col("admission_date").cast("date"))
-        .selectExpr("*", "explode(sequence(0, greatest(int(length_of_stay_days), 1) - 1)) AS day")
-        .groupBy("site_id", "ward", F.expr("date_add(admission_date, day) AS census_date"))
+        .withColumn("last_day", F.expr("greatest(int(length_of_stay_days), 1) - 1"))
+        .selectExpr("*", f"explode_outer({years}) AS year")
+        .repartition("site_id", "ward", "year")
+        .selectExpr("*", f"explode({days_in_year}) AS day")
+        .groupBy("site_id", "ward", "year", F.expr("date_add(admission_date, day) AS census_date"))
         .agg(*map(F.expr, totals))
+        .drop("year")
     )
 
 

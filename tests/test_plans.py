@@ -51,6 +51,11 @@ def test_records_are_parsed_once_for_both_the_gate_and_the_stays(plan_of, query)
     assert plan_of(query).toString().count("/admissions.parquet") == 1
 
 
+def test_the_census_shuffles_no_row_per_day(plan_of):
+    last_stage = plan_of(stays.stays_ward_census).toString().partition("Exchange")[0]
+    assert re.search(r"Generate explode.*\[day#", last_stage)
+
+
 def test_top_values_are_limited_before_the_shuffle(plan_of):
     plan = plan_of(admissions.admissions_top_bad_values).toString()
     assert re.search("WindowGroupLimit.*Partial", plan)

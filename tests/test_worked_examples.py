@@ -9,6 +9,7 @@ import pytest
 from feedwarden.plans.admissions import queries as admissions
 from feedwarden.plans.runs import queries as runs
 from feedwarden.plans.stays import queries as stays
+from feedwarden.plans.stays.reports import ward_census
 from feedwarden.plans.trips import queries as trips
 from feedwarden.plans.trips.feed import TripFeed
 from feedwarden.plans.trips.layout import DROPOFF, PICKUP, file_for
@@ -160,6 +161,35 @@ def test_census_and_costs(ask):
     assert rollup == [(depth, 2, 1, 950, 250, 0.5) for depth in range(4)]
 
 
+def test_the_census_runs_on_into_the_next_year(ask):
+    dates = [("2023-12-30", "2024-01-01"), ("2023-12-31", "2024-12-30"), ("2024-01-01",) * 2]
+    given = [
+        {"admission_date": first, "discharge_date": last, "cost_eur": "730"}
+        for first, last in dates
+    ]
+    census = ask(stays.stays_ward_census, admissions=[*given, given[0] | {"record_id": 1}])
+    days = values(census, "census_date", "occupied_beds", "admitted", "day_cost_eur")
+    assert days[:3] == [
+        (date(2023, 12, 30), 1, 1, 365),
+        (date(2023, 12, 31), 2, 1, 367),
+        (date(2024, 1, 1), 2, 1, 732),
+    ]
+    assert len(days) == 366 and days[-1] == (date(2024, 12, 29), 1, 0, 2)
+
+
+def test_the_census_keeps_stays_with_missing_values(spark):
+    given = spark.createDataFrame(
+        [(None, None, "2025-03-01", None, 5.0), (1, "North", None, 3, None)],
+        "site_id bigint, ward string, admission_date string, length_of_stay_days bigint, "
+        "cost_per_day double",
+    )
+    assert values(ward_census(given), *ward_census(given).columns) == [
+        (None, None, date(2025, 3, 1), 1, 1, 5),
+        (1, "North", None, 3, 1, None),
+    ]
+    assert ward_census(given.limit(0)).isEmpty()
+
+
 def test_reporting_delay_counts_the_first_delivery(ask):
     given = [sent(1) | stay(1, day) for day in (1, 2, 31)] + [sent(30) | stay(1, 31)]
     found = ask(stays.stays_reporting_delay, admissions=given)
