@@ -15,7 +15,7 @@ from feedwarden.batch_planning import plan_for
 from feedwarden.operators.columns import evaluate_once
 from feedwarden.operators.groups import join_groups, keep_first
 from feedwarden.plans.admissions import reaudit
-from feedwarden.plans.admissions.records import STAY, enrich, validate
+from feedwarden.plans.admissions.records import FIELDS, STAY, enrich, validate
 from feedwarden.scratch import materialize
 
 SUMMARY_COUNTERS = (
@@ -29,17 +29,24 @@ SUMMARY_COUNTERS = (
     "invalid_rows_written",
 )
 
+# The fields that deduplication, enrichment and the re-audit read.
+_WORKING_FIELDS = (*STAY, "age", "cost_eur", "readmission")
 
-def process(records: DataFrame) -> DataFrame:
-    """The first valid record of each stay in each delivery, enriched."""
-    valid = validate(records).where("is_valid").drop("is_valid", "failed_rules")
+
+def process(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """The first valid record of each stay in each delivery, enriched, with at least `fields`.
+
+    Every field is validated. Those that nothing reads afterwards are not shuffled.
+    """
+    unused = [it for it in FIELDS if it not in (*fields, *_WORKING_FIELDS)]
+    valid = validate(records).where("is_valid").drop("is_valid", "failed_rules", *unused)
     return enrich(keep_first(valid, ["delivery_id", *STAY], ["record_id"]))
 
 
-def publishable_stays(records: DataFrame) -> DataFrame:
+def publishable_stays(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The processed records of the deliveries that pass the re-audit, without writing anything."""
     # Both uses share one scan and shuffle, as long as no later filter is moved into either.
-    stays = evaluate_once(process(records.drop("source_file")))
+    stays = evaluate_once(process(records.drop("source_file"), fields))
     failing = reaudit.failing_runs(stays, "delivery_id")
     return join_groups(stays, failing, ["delivery_id"], "left_anti")
 

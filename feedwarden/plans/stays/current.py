@@ -52,7 +52,7 @@ def current_stays(records: DataFrame, columns: Sequence[str] = (*FIELDS, *DERIVE
     Spark cannot prune inside a chosen row, so naming fewer `columns` makes for a lighter shuffle.
     """
     return _newest(
-        publishable_stays(records).selectExpr(
+        publishable_stays(records, columns).selectExpr(
             *STAY_KEY,
             *_NEWEST,
             "delivery_id",

@@ -13,7 +13,7 @@ from feedwarden.plans.admissions.redelivery import NamedOutputs
 from feedwarden.plans.admissions.rejections import draw_review_sample
 from feedwarden.plans.runs.ledger import RunLedger, parse_states
 from feedwarden.plans.runs.staged import resume_staged
-from feedwarden.plans.stays.current import StayTable
+from feedwarden.plans.stays.current import StayTable, current_stays
 from feedwarden.sinks.versioned import VersionedTable
 from feedwarden.sources.tables import load_table
 from tests.comparing import assert_same_tables
@@ -49,6 +49,14 @@ def test_an_invalid_record_displaces_no_valid_one(spark):
     assert values(process(records), "record_id") == [2]
 
 
+def test_fields_that_are_not_asked_for_still_decide_which_record_is_valid(spark):
+    spoilt = [{"name": None}, {"doctor_id": "?"}, {"insurance": " "}, {"patient_id": None}]
+    records = frame(spark, RECORD, *spoilt, *[{"record_id": 5, "ward": "South"}] * 2)
+    stays = current_stays(records, ["ward"])
+    assert values(stays, "record_id", "ward", "times_delivered") == [(5, "South", 1)]
+    assert current_stays(records.limit(0), ["ward"]).isEmpty()
+
+
 def test_files_of_a_published_and_of_a_failed_delivery(spark, tmp_path, areas):
     records = frame(
         spark,

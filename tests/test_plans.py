@@ -51,6 +51,12 @@ def test_records_are_parsed_once_for_both_the_gate_and_the_stays(plan_of, query)
     assert plan_of(query).toString().count("/admissions.parquet") == 1
 
 
+def test_stays_are_deduplicated_without_the_fields_that_nothing_reads(plan_of):
+    plan = plan_of(stays.stays_ward_census).toString()
+    (carried,) = re.findall(r"partial_min_by\((.*)", plan)
+    assert "ward" in carried and not re.search("diagnosis|doctor_id|insurance|gender", carried)
+
+
 def test_the_census_shuffles_no_row_per_day(plan_of):
     last_stage = plan_of(stays.stays_ward_census).toString().partition("Exchange")[0]
     assert re.search(r"Generate explode.*\[day#", last_stage)
