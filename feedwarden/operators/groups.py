@@ -37,6 +37,12 @@ def keep_last(
     return _keep(frame, keys, order, F.max_by, totals)
 
 
+def is_broadcastable(facts: DataFrame) -> bool:
+    """Whether Spark can tell, without running anything, that `facts` is fit to be broadcast."""
+    limit = facts.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return facts._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+
+
 def join_groups(
     rows: DataFrame, facts: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from feedwarden.batch_planning import plan_for
 from feedwarden.operators.columns import evaluate_once
-from feedwarden.operators.groups import join_groups, keep_first
+from feedwarden.operators.groups import is_broadcastable, join_groups, keep_first
 from feedwarden.plans.admissions import reaudit
 from feedwarden.plans.admissions.records import FIELDS, STAY, enrich, validate
 from feedwarden.scratch import materialize
@@ -44,10 +44,14 @@ def process(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
 
 
 def publishable_stays(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
-    """The processed records of the deliveries that pass the re-audit, without writing anything."""
+    """The processed records of the deliveries that pass the re-audit, without publishing any."""
     # Both uses share one scan and shuffle, as long as no later filter is moved into either.
     stays = evaluate_once(process(records.drop("source_file"), fields))
     failing = reaudit.failing_runs(stays, "delivery_id")
+    if not is_broadcastable(failing):
+        # Spark would shuffle all stays for the join before it knows how few deliveries failed.
+        stays = materialize(stays)
+        failing = materialize(reaudit.failing_runs(stays, "delivery_id"))
     return join_groups(stays, failing, ["delivery_id"], "left_anti")
 
 

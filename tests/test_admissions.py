@@ -57,6 +57,24 @@ def test_fields_that_are_not_asked_for_still_decide_which_record_is_valid(spark)
     assert current_stays(records.limit(0), ["ward"]).isEmpty()
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "0"])
+def test_a_failed_delivery_yields_no_stay_at_any_size(spark, configured, broadcast_limit):
+    configured({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    nameless = {"delivery_id": None}
+    records = frame(
+        spark,
+        RECORD,
+        *[delivery(1)] * 2,
+        delivery(2, site_id=None),
+        delivery(3, **nameless),
+        delivery(4, **nameless, **OVER_A_YEAR),
+        delivery(5),
+        delivery(6, delivery_id=5, discharge_date="2025-03-04 12:00:00"),
+    )
+    assert values(current_stays(records), "record_id", "times_delivered") == [(1, 1), (2, 1)]
+    assert current_stays(records.where("record_id > 6")).isEmpty()
+
+
 def test_files_of_a_published_and_of_a_failed_delivery(spark, tmp_path, areas):
     records = frame(
         spark,

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from feedwarden.plans.admissions import queries as admissions
 from feedwarden.plans.landing import queries as landing
@@ -16,6 +17,19 @@ def plan_of(spark, small_dir, configured):
     return lambda query: query(spark, small_dir)._jdf.queryExecution().executedPlan()
 
 
+@pytest.fixture
+def stored_plans(monkeypatch) -> list[str]:
+    """The plan of each table that is written during the test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        plans.append(writer._df._jdf.queryExecution().executedPlan().toString())
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    return plans
+
+
 @pytest.mark.parametrize(
     "query",
     [
@@ -51,6 +65,13 @@ def test_records_are_parsed_once_for_both_the_gate_and_the_stays(plan_of, query)
     assert plan_of(query).toString().count("/admissions.parquet") == 1
 
 
+def test_many_stays_are_not_shuffled_to_drop_a_few_deliveries(plan_of, stored_plans, configured):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    plans = "".join([plan_of(stays.stays_ward_census).toString(), *stored_plans])
+    assert "Exchange hashpartitioning(_group" not in plans
+    assert plans.count("/admissions.parquet") == 1
+
+
 def test_stays_are_deduplicated_without_the_fields_that_nothing_reads(plan_of):
     plan = plan_of(stays.stays_ward_census).toString()
     (carried,) = re.findall(r"partial_min_by\((.*)", plan)
