@@ -9,6 +9,7 @@ from feedwarden.plans.admissions import queries as admissions
 from feedwarden.plans.landing import queries as landing
 from feedwarden.plans.stays import queries as stays
 from feedwarden.plans.trips import queries as trips
+from feedwarden.sinks import named_files
 
 
 @pytest.fixture
@@ -83,6 +84,15 @@ def test_the_census_shuffles_no_row_per_day(plan_of):
     assert re.search(r"Generate explode.*\[day#", last_stage)
 
 
+def test_lines_of_many_outputs_are_shuffled_once(plan_of, stored_plans, configured, monkeypatch):
+    configured({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    monkeypatch.setattr(named_files, "_FEW_OUTPUTS", 0)
+    plan_of(admissions.admissions_compact_outputs)
+    (writing,) = (plan for plan in stored_plans if "to_csv" in plan)
+    # One shuffle for the lines, and one for the keys of the outputs.
+    assert writing.count("Exchange") == 2 and "Broadcast" not in writing
+
+
 def test_top_values_are_limited_before_the_shuffle(plan_of):
     plan = plan_of(admissions.admissions_top_bad_values).toString()
     assert re.search("WindowGroupLimit.*Partial", plan)

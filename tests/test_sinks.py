@@ -109,6 +109,28 @@ def test_an_output_is_one_ordered_file_at_every_size(spark, tmp_path, monkeypatc
         }
 
 
+@pytest.mark.parametrize("few_outputs", [0, 100])
+def test_only_lines_with_an_output_are_written(spark, tmp_path, monkeypatch, few_outputs):
+    monkeypatch.setattr(named_files, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(named_files, "_FEW_OUTPUTS", few_outputs)
+    wanted = {"big": range(400), "twice": [1, 1, 2], None: [7], "none": []}
+    given = wanted | {"big stray": range(500), "stray": [3]}
+    outputs = spark.createDataFrame(
+        [(key, f"{key}.csv", "n", len(it)) for key, it in wanted.items()],
+        "key string, name string, header string, row_count bigint",
+    )
+    lines = spark.createDataFrame(
+        [(key, number, str(number)) for key, it in given.items() for number in reversed(it)],
+        "key string, position bigint, line string",
+    )
+    receipts = write_outputs(outputs, lines, "key", str(tmp_path))
+    assert dict(receipts.collect()) == {f"{key}.csv": len(it) for key, it in wanted.items()}
+    assert {it.stem: it.read_text().split() for it in tmp_path.iterdir()} == {
+        str(key): ["n", *map(str, it)] for key, it in wanted.items()
+    }
+    assert write_outputs(outputs.limit(0), lines, "key", str(tmp_path)).isEmpty()
+
+
 def test_the_mirror_holds_exactly_what_is_reported_for_a_large_delivery(spark, tmp_path):
     ids = F.expr("explode(sequence(1, 250000))")
     records = frame(spark, RECORD, {}).withColumn("record_id", ids)
