admissions_quarantine_recovery: order only admissions with a rejection

Symptom: Recovery shuffled 95 MB for 17 MB of admissions.
Evidence: The 666,893 receipts of all admissions were aggregated twice and went through the three shuffles of the running minimum (87 MB together). Only 129,691 of them belong to an admission with a rejected record.
Fix: Join the receipts with the admissions that have a rejected record, and store the result once before ordering it. Receipts are still aggregated before the join, so a hot admission stays small, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 526 -> 375 s, shuffle 1.14 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 185 -> 120 MB; at 6 GB of input CPU 1426 -> 1179 s, shuffle 6.89 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 2.02 -> 2.03 GB, longest task 28 -> 32 s, peak JVM execution memory of a task 738 -> 537 MB; with hot keys, at 1 GB of input CPU 479 -> 388 s, shuffle 1.15 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 185 -> 120 MB.

@@ -97,15 +97,18 @@ def quarantine_recovery(records: DataFrame) -> DataFrame:
                 AS admission""",
         )
     )
+    traced = judged.where("admission IS NOT NULL")
     first_valid = F.expr("min(if(is_valid, record_id, NULL)) AS valid_id")
-    receipts = (
-        judged.where("admission IS NOT NULL")
-        .groupBy("admission", "received_at")
-        .agg(first_valid, F.expr("bool_and(is_valid) AS all_valid"))
+    receipts = traced.groupBy("admission", "received_at").agg(
+        first_valid, F.expr("bool_and(is_valid) AS all_valid")
     )
+    # Only the receipts of admissions with a rejected record need to be put in order, which reads
+    # them twice. All these tables grow with the input, so the hints rule out broadcasts.
+    sought = materialize(traced.where("NOT is_valid").select("admission").distinct()).hint("merge")
+    related = materialize(receipts.join(sought, "admission")).hint("merge")
     candidate = F.expr("if(valid_id IS NULL, NULL, struct(received_at, valid_id))")
-    fixes = over_later(receipts, ["admission"], by_time("received_at"), fix=smallest(candidate))
-    needed = fixes.where("NOT all_valid AND fix IS NOT NULL")
+    fixes = over_later(related, ["admission"], by_time("received_at"), fix=smallest(candidate))
+    needed = fixes.where("NOT all_valid AND fix IS NOT NULL").hint("merge")
     hours = seconds_between(F.col("received_at"), F.col("fix.received_at")) / 3600
     return (
         join_groups(judged.where("NOT is_valid"), needed, ["admission", "received_at"], "left")

@@ -1,15 +1,18 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from feedwarden.plans.admissions import queries as admissions
+from feedwarden.plans.admissions import rejections
 from feedwarden.plans.landing import queries as landing
 from feedwarden.plans.stays import queries as stays
 from feedwarden.plans.trips import queries as trips
 from feedwarden.sinks import named_files
+from tests.rows import RECORD, frame, values
 
 
 @pytest.fixture
@@ -93,6 +96,14 @@ def test_lines_of_many_outputs_are_shuffled_once(plan_of, stored_plans, configur
     assert writing.count("Exchange") == 2 and "Broadcast" not in writing
 
 
+def test_recovery_orders_only_the_admissions_with_a_rejected_record(spark, monkeypatch):
+    over_later = Mock(wraps=rejections.over_later)
+    monkeypatch.setattr(rejections, "over_later", over_later)
+    sound = ({"patient_id": f"P000{number}"} for number in range(1, 6))
+    rejections.quarantine_recovery(frame(spark, RECORD, {"age": "?"}, *sound))
+    assert values(over_later.call_args.args[0], "admission.patient_id") == ["P0001"]
+
+
 def test_top_values_are_limited_before_the_shuffle(plan_of):
     plan = plan_of(admissions.admissions_top_bad_values).toString()
     assert re.search("WindowGroupLimit.*Partial", plan)

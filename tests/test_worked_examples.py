@@ -219,6 +219,28 @@ def test_only_a_later_record_recovers_a_rejected_one(ask):
     ]
 
 
+def test_recovery_with_missing_keys_and_repeated_records(ask):
+    given = [
+        *[sent(1, record_id=1, age="?", site_id=None)] * 2,
+        *[sent(2, record_id=3, site_id=None)] * 2,
+        sent(1, age="?", received_at=None),
+        sent(3),
+        sent(1, age="?", site_id=2),
+        sent(2, site_id=2, received_at=None),
+        sent(1, patient_id=None),
+        sent(1, admission_date=""),
+    ]
+    found = ask(admissions.admissions_quarantine_recovery, admissions=given)
+    assert values(found, "record_id", "status", "fixed_record_id", "hours_to_fix") == [
+        *[(1, "recovered", 3, 24)] * 2,
+        (5, "open", None, None),
+        (7, "open", None, None),
+        (9, "untraceable", None, None),
+        (10, "untraceable", None, None),
+    ]
+    assert ask(admissions.admissions_quarantine_recovery, admissions=[sent(1)]).isEmpty()
+
+
 def test_removed_duplicates(ask):
     given = [{}, {"gender": " female"}, {"ward": "north", "age": "41"}, {"delivery_id": 2}]
     found = ask(admissions.admissions_removed_duplicates, admissions=given)
