@@ -1,8 +1,8 @@
 """Whole deliveries: which of their records remain, and whether they may be published.
 
-Any number of deliveries go through one plan. Rows are only ever grouped by stay, and reduced to
-counts before they are grouped by delivery, so a huge delivery spreads over the cluster like many
-small ones.
+Any number of deliveries go through one plan. The rows of a huge delivery are only ever grouped by
+stay, and reduced to counts before they are grouped by delivery, so it spreads over the cluster like
+many small ones.
 """
 
 from collections.abc import Sequence
@@ -32,6 +32,9 @@ SUMMARY_COUNTERS = (
 # The fields that deduplication, enrichment and the re-audit read.
 _WORKING_FIELDS = (*STAY, "age", "cost_eur", "readmission")
 
+# A delivery of up to so many records, some 15 MB, is light enough to go to one task whole.
+_SMALL_DELIVERY = 50_000
+
 
 def process(records: DataFrame, fields: Sequence[str] = FIELDS) -> DataFrame:
     """The first valid record of each stay in each delivery, enriched, with at least `fields`.
@@ -85,13 +88,29 @@ class Assessment:
         return join_groups(self.processed, self.failed.select(self.key), [self.key], "left_anti")
 
 
-def screen(records: DataFrame, key: str, order: str) -> DataFrame:
-    """Every invalid record, and the first valid one of each stay with its number of `copies`."""
+def screen(records: DataFrame, key: str, order: str, all_small: bool = False) -> DataFrame:
+    """Every invalid record, and the first valid one of each stay with its number of `copies`.
+
+    Deliveries that are `all_small` hold no hot stay, so they are shuffled whole and as they are,
+    which takes fewer bytes than partial aggregates and spares the sort that makes those.
+    """
     # An invalid record forms a group of its own: it neither displaces another nor is displaced.
     judged = validate(records).withColumn("_apart", F.expr(f"if(is_valid, NULL, {order})"))
+    if all_small:
+        judged = judged.repartition(key)
     return keep_first(judged, [key, *STAY, "_apart"], [order], copies=F.count("*")).drop("_apart")
 
 
+def _screen_by_size(records: DataFrame, key: str, order: str) -> DataFrame:
+    """`screen` the small deliveries whole, and the large ones stay by stay."""
+    large = materialize(records.groupBy(key).count().where(F.col("count") > _SMALL_DELIVERY))
+    if large.isEmpty():
+        return screen(records, key, order, all_small=True)
+    of_small = join_groups(records, large, [key], "left_anti")
+    of_large = join_groups(records, large, [key], "left_semi")
+    return screen(of_small, key, order, all_small=True).unionByName(screen(of_large, key, order))
+
+
 def summarize(
     screened: DataFrame,
     key: str,
@@ -130,7 +149,7 @@ def summarize(
 
 def assess(records: DataFrame) -> Assessment:
     """Validate, deduplicate and re-audit deliveries, parsing and shuffling each record once."""
-    screened = materialize(screen(records, "delivery_id", "record_id"))
+    screened = materialize(_screen_by_size(records, "delivery_id", "record_id"))
     plan_for(screened)
     return summarize(screened, "delivery_id", "record_id", ("source_file", "received_at"))
 

@@ -6,7 +6,7 @@ from datetime import datetime
 import pytest
 
 from feedwarden.errors import MissingColumnsError, PublishError
-from feedwarden.plans.admissions import outputs
+from feedwarden.plans.admissions import deliveries, outputs
 from feedwarden.plans.admissions.deliveries import process
 from feedwarden.plans.admissions.records import validate
 from feedwarden.plans.admissions.redelivery import NamedOutputs
@@ -75,6 +75,25 @@ def test_a_failed_delivery_yields_no_stay_at_any_size(spark, configured, broadca
     assert current_stays(records.where("record_id > 6")).isEmpty()
 
 
+@pytest.mark.parametrize("small_delivery", [2, 100])
+def test_odd_records_count_alike_in_deliveries_of_any_size(spark, monkeypatch, small_delivery):
+    monkeypatch.setattr(deliveries, "_SMALL_DELIVERY", small_delivery)
+    records = frame(
+        spark,
+        RECORD,
+        *[delivery(1, delivery_id=None)] * 3,
+        *[delivery(2, patient_id=None)] * 2,
+        delivery(3),
+    )
+    counters = ("delivery_id", "total_rows", "invalid_rows", "duplicates_removed", "processed_rows")
+    assert values(deliveries.assess(records).summary, *counters) == [
+        (None, 3, 0, 2, 1),
+        (2, 2, 1, 1, 0),
+        (3, 1, 0, 0, 1),
+    ]
+    assert deliveries.assess(records.limit(0)).summary.isEmpty()
+
+
 def test_files_of_a_published_and_of_a_failed_delivery(spark, tmp_path, areas):
     records = frame(
         spark,

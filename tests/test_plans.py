@@ -6,8 +6,8 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from feedwarden.plans.admissions import deliveries, rejections
 from feedwarden.plans.admissions import queries as admissions
-from feedwarden.plans.admissions import rejections
 from feedwarden.plans.landing import queries as landing
 from feedwarden.plans.stays import queries as stays
 from feedwarden.plans.trips import queries as trips
@@ -96,6 +96,17 @@ def test_lines_of_many_outputs_are_shuffled_once(plan_of, stored_plans, configur
     assert writing.count("Exchange") == 2 and "Broadcast" not in writing
 
 
+def test_only_small_deliveries_are_shuffled_whole(spark, stored_plans, monkeypatch):
+    whole, by_stay = (rf"hashpartitioning\(delivery_id#\w+, {it}" for it in (r"\d", "patient_id"))
+    records = frame(spark, RECORD, {}, {}, {"delivery_id": 2})
+    deliveries.assess(records)
+    monkeypatch.setattr(deliveries, "_SMALL_DELIVERY", 1)
+    deliveries.assess(records)
+    all_small, mixed = (plan for plan in stored_plans if "min_by" in plan)
+    assert re.search(whole, all_small) and all_small.count("Exchange") == 1
+    assert re.search(whole, mixed) and re.search(by_stay, mixed)
+
+
 def test_recovery_orders_only_the_admissions_with_a_rejected_record(spark, monkeypatch):
     over_later = Mock(wraps=rejections.over_later)
     monkeypatch.setattr(rejections, "over_later", over_later)
